@@ -1,0 +1,85 @@
+"""Fitting a linear model whose vocabulary is too large to broadcast.
+
+The weights stay a table that is partitioned by term, and each step is two joins and two
+aggregations. The method is accelerated proximal gradient descent with restarts (Beck and Teboulle,
+2009; O'Donoghue and Candes, 2015), with a step size of its own for every term.
+"""
+
+import math
+import warnings
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from moodwire.models.matrix import Matrix
+from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
+from moodwire.operators.lookup import Lookup
+from moodwire.sources.folders import scratch_path
+from moodwire.sources.outputs import Snapshots
+
+MAX_STEPS = 2000
+TOLERANCE = 1e-3
+
+# The hinge is rounded off over this distance from its kink, to give it a gradient everywhere.
+_SMOOTHING = 0.05
+# The slope of each loss at a row's `margin`, for `sign` = +1 or -1, and its largest curvature.
+_SLOPES = {
+    "logistic": "-sign / (1 + exp(sign * margin))",
+    "hinge": f"-sign * least(1D, greatest(0D, (1 - sign * margin) / {_SMOOTHING}))",
+}
+_CURVATURES = {"logistic": 0.25, "hinge": 1 / _SMOOTHING}
+# Where each penalty pulls a weight that the loss alone would move to `target`.
+_SHRINKAGE = {
+    "l2": "target * curvature / (curvature + 1)",
+    "l1": "signum(target) * greatest(0D, abs(target) - 1 / curvature)",
+}
+_STATE = "problem int, index bigint, curvature double, previous double, probe double, weight double"
+_TERM = ["problem", "index"]
+
+
+def fit_by_joins(
+    matrix: Matrix, objective: Objective, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """`(problem, index, weight)` once a step has shrunk to `tolerance` times the length of the first."""
+    spark = matrix.rows.sparkSession
+    rows = matrix.training_rows.withColumn("mass", F.expr("aggregate(`values`, 1D, (mass, v) -> mass + abs(v))"))
+    entries = matrix_entries(rows).where("value != 0").withColumn("sign", F.expr("2D * label - 1"))
+    # Stored after every step, which cuts the lineage and lets the fit outlive any executor.
+    states = Snapshots(spark, scratch_path(spark, "weights"), _STATE, keep=2)
+
+    # With this bound on each term's curvature, all weights can move at once without overshooting.
+    bound = objective.c * _CURVATURES[objective.loss] * F.sum(F.expr("abs(value) * mass"))
+    zeros = (F.lit(0.0).alias(name) for name in ("previous", "probe", "weight"))
+    state = states.write(entries.groupBy(*_TERM).agg(bound.alias("curvature"), *zeros), 0)
+
+    first_length, streak = None, 0
+    for number in range(1, max_steps + 1):
+        state = states.write(_step(entries, state, objective, momentum=streak / (streak + 3)), number)
+        squared_length, backwards = state.selectExpr(
+            "nvl(sum(curvature * pow(probe - weight, 2)), 0)",
+            "sum(curvature * (probe - weight) * (weight - previous)) > 0",
+        ).first()
+        first_length = first_length or math.sqrt(squared_length)
+        if math.sqrt(squared_length) <= tolerance * first_length:
+            break
+        streak = 0 if backwards else streak + 1
+    else:
+        warnings.warn(f"the fit for {objective} has not converged in {max_steps} steps", stacklevel=2)
+    return state.select(*_TERM, "weight")
+
+
+def _step(entries: DataFrame, state: DataFrame, objective: Objective, momentum: float) -> DataFrame:
+    ahead = state.selectExpr(*_TERM, "curvature", "weight AS previous", f"weight + {momentum}D * (weight - previous) AS probe")
+    margin = F.sum(F.expr("value * probe")).over(Window.partitionBy("problem", "row_id"))
+    gradients = (
+        Lookup(ahead.select(*_TERM, "probe"), _TERM)
+        .attach(entries)
+        .withColumn("margin", margin)
+        .groupBy(*_TERM)
+        .agg((objective.c * F.sum(F.expr(f"value * {_SLOPES[objective.loss]}"))).alias("gradient"))
+    )
+    return (
+        ahead.join(gradients, _TERM)
+        .withColumn("target", F.expr("probe - gradient / curvature"))
+        .withColumn("weight", F.expr(f"if(index = {INTERCEPT}, target, {_SHRINKAGE[objective.penalty]})"))
+    )
