@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.models.base import steady_sum
 from moodwire.models.matrix import Matrix, per_problem
-from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
+from moodwire.models.objective import FINAL, INTERCEPT, Effort, Objective, matrix_entries
 from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.lookup import Lookup
 from moodwire.session import in_parallel
@@ -30,9 +30,6 @@ from moodwire.sources.tables import small_table
 # direction. Up to this many weights (64 MB) that is fine; a wider problem is fitted by joins.
 MAX_WEIGHTS_SETTING, DEFAULT_MAX_WEIGHTS = "spark.moodwire.maxBroadcastWeights", 2**23
 
-MAX_PASSES = {"logistic": 300, "hinge": 100}
-TOLERANCE = 1e-6
-
 _ROWS_PER_TASK = 50_000
 # In a stack each problem's intercept is a constant column. The larger its value, the less of a
 # penalty falls on it: here a hundredth of a weight's for l1, and a ten-thousandth for l2.
@@ -41,7 +38,7 @@ _BALLAST_WEIGHT = 1e-12
 _WEIGHTS_PER_ROW = 256
 
 
-def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
+def fit_weights(matrix: Matrix, objectives: Sequence[Objective], effort: Effort = FINAL) -> DataFrame:
     """`(setting, problem, index, weight)` for every objective and problem. Zero weights may be absent."""
     spark = matrix.rows.sparkSession
     limit = int(spark.conf.get(MAX_WEIGHTS_SETTING, str(DEFAULT_MAX_WEIGHTS)))
@@ -51,7 +48,7 @@ def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
         size = sum(sizes[problem] for problem in problems)
         part = matrix.only(problems)
         fit = _Stack(part).fit if size <= limit else partial(fit_by_joins, part)
-        tables = in_parallel(spark, [partial(fit, objective) for objective in objectives], max(1, limit // size))
+        tables = in_parallel(spark, [partial(fit, objective, effort) for objective in objectives], max(1, limit // size))
         fitted += [table.withColumn("setting", F.lit(setting)) for setting, table in enumerate(tables)]
     return reduce(DataFrame.unionByName, fitted)
 
@@ -100,15 +97,15 @@ class _Stack:
         schema = StructType().add("label", "double").add("features", VectorUDT())
         self.rows = self.spark.read.schema(schema).parquet(path).withColumn("weight", F.lit(1.0))
 
-    def fit(self, objective: Objective) -> DataFrame:
+    def fit(self, objective: Objective, effort: Effort) -> DataFrame:
         """`(problem, index, weight)` at the minimum of `objective`."""
         settings = {
             "regParam": 1 / (objective.c * max(self.size, 1)),
             "standardization": False,
             "fitIntercept": self.is_single,
             "weightCol": "weight",
-            "maxIter": MAX_PASSES[objective.loss],
-            "tol": TOLERANCE,
+            "maxIter": effort.iterations,
+            "tol": effort.tolerance,
         }
         if objective.loss == "hinge":
             estimator = LinearSVC(**settings)

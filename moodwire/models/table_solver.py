@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.models.matrix import Matrix
-from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
+from moodwire.models.objective import INTERCEPT, Effort, Objective, matrix_entries
 from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import scratch_path
 from moodwire.sources.outputs import Snapshots
 
-MAX_STEPS = 2000
-TOLERANCE = 1e-3
-
-# The hinge is rounded off over this distance from its kink, to give it a gradient everywhere.
+# A gradient step achieves much less than the quasi-Newton iterations that an effort is stated in.
+_STEPS_PER_ITERATION = 10
+# The hinge is smoothed over this distance from its kink, to give it a gradient everywhere.
 _SMOOTHING = 0.05
 # The slope of each loss at a row's `margin`, for `sign` = +1 or -1, and its largest curvature.
 _SLOPES = {
@@ -37,10 +36,8 @@ _STATE = "problem int, index bigint, curvature double, previous double, probe do
 _TERM = ["problem", "index"]
 
 
-def fit_by_joins(
-    matrix: Matrix, objective: Objective, tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS
-) -> DataFrame:
-    """`(problem, index, weight)` once a step has shrunk to `tolerance` times the length of the first."""
+def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFrame:
+    """`(problem, index, weight)` once a step gains less than the tolerance times what the first did."""
     spark = matrix.rows.sparkSession
     rows = matrix.training_rows.withColumn("mass", F.expr("aggregate(`values`, 1D, (mass, v) -> mass + abs(v))"))
     entries = matrix_entries(rows).where("value != 0").withColumn("sign", F.expr("2D * label - 1"))
@@ -52,15 +49,15 @@ def fit_by_joins(
     zeros = (F.lit(0.0).alias(name) for name in ("previous", "probe", "weight"))
     state = states.write(entries.groupBy(*_TERM).agg(bound.alias("curvature"), *zeros), 0)
 
-    first_length, streak = None, 0
+    first_gain, streak, max_steps = None, 0, effort.iterations * _STEPS_PER_ITERATION
     for number in range(1, max_steps + 1):
         state = states.write(_step(entries, state, objective, momentum=streak / (streak + 3)), number)
-        squared_length, backwards = state.selectExpr(
+        gain, backwards = state.selectExpr(
             "nvl(sum(curvature * pow(probe - weight, 2)), 0)",
             "sum(curvature * (probe - weight) * (weight - previous)) > 0",
         ).first()
-        first_length = first_length or math.sqrt(squared_length)
-        if math.sqrt(squared_length) <= tolerance * first_length:
+        first_gain = first_gain or gain
+        if gain <= effort.tolerance * first_gain:
             break
         streak = 0 if backwards else streak + 1
     else:

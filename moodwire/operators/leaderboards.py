@@ -7,7 +7,6 @@ and an item that is cut starts from zero if it returns. Its counts are therefore
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -150,10 +149,14 @@ def _replay_span(steps: DataFrame, start: DataFrame, sizes: Mapping[str, int]) -
     entrants = top_k(steps, max(sizes.values()), by_count("item"), by=["step", "topic"]).drop("rank")
     contenders = entrants.unionByName(carried).selectExpr("topic AS their_topic", "item AS their_item")
     relevant = steps.join(F.broadcast(contenders), F.expr("topic = their_topic AND item <=> their_item"), "semi")
-    return relevant.unionByName(carried).groupBy("topic").applyInArrow(partial(_replay_topic, sizes=dict(sizes)), _HISTORY)
 
+    def replay(rows: pa.Table) -> pa.Table:
+        return _replay_topic(rows, sizes)
 
-def _replay_topic(rows: pa.Table, *, sizes: Mapping[str, int]) -> pa.Table:
+    return relevant.unionByName(carried).groupBy("topic").applyInArrow(replay, _HISTORY)
+
+
+def _replay_topic(rows: pa.Table, sizes: Mapping[str, int]) -> pa.Table:
     """The board of one topic after each step; the rows without a step are the board to start from."""
     topic = rows["topic"][0].as_py()
     last_step = pc.max(rows["step"]).as_py()
