@@ -44,18 +44,19 @@ def utc_date(time: ColumnOrName) -> Column:
 
 def whole_second_stamp(time: ColumnOrName) -> Column:
     """Like `2021-04-05 10:00:01`."""
-    return F.date_format(_utc_wall_clock(time), "yyyy-MM-dd HH:mm:ss")
+    return F.substring_index(_utc_text(time), ".", 1)
 
 
 def precise_stamp(time: ColumnOrName, separator: str = "T") -> Column:
     """Like `2021-04-05T10:00:04.250000`; a zero fraction is left out."""
-    written = F.date_format(_utc_wall_clock(time), f"yyyy-MM-dd'{separator}'HH:mm:ss.SSSSSS")
-    return F.replace(written, F.lit(".000000"))
+    seconds = F.replace(whole_second_stamp(time), F.lit(" "), F.lit(separator))
+    fraction = F.lpad(F.pmod(F.unix_micros(time), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.replace(F.concat(seconds, F.lit("."), fraction), F.lit(".000000"))
 
 
 def clock_stamp(time: ColumnOrName) -> Column:
     """Like `10:00:04`."""
-    return F.date_format(_utc_wall_clock(time), "HH:mm:ss")
+    return F.substring_index(whole_second_stamp(time), " ", -1)
 
 
 def time_of_day(stamp: ColumnOrName) -> Column:
@@ -75,5 +76,10 @@ def parse_instant(stamp: ColumnOrName) -> Column:
     return F.coalesce(zoned.try_cast("timestamp"), parse_stamp(stamp))
 
 
+def _utc_text(time: ColumnOrName) -> Column:
+    # date_format would pass through the session's zone, in which some wall-clock times don't exist.
+    return _utc_wall_clock(time).cast("string")
+
+
 def _utc_wall_clock(time: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'"))

@@ -5,7 +5,6 @@ aggregations. The method is accelerated proximal gradient descent with restarts
 2009; O'Donoghue and Candes, 2015), with a step size of its own for every term.
 """
 
-import math
 import warnings
 
 from pyspark.sql import DataFrame, Window
@@ -37,7 +36,7 @@ _TERM = ["problem", "index"]
 
 
 def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFrame:
-    """`(problem, index, weight)` once a step gains less than the tolerance times what the first did."""
+    """`(problem, index, weight)` near the minimum of `objective`."""
     spark = matrix.rows.sparkSession
     rows = matrix.training_rows.withColumn("mass", F.expr("aggregate(`values`, 1D, (mass, v) -> mass + abs(v))"))
     entries = matrix_entries(rows).where("value != 0").withColumn("sign", F.expr("2D * label - 1"))
@@ -57,7 +56,8 @@ def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFr
             "sum(curvature * (probe - weight) * (weight - previous)) > 0",
         ).first()
         first_gain = first_gain or gain
-        if gain <= effort.tolerance * first_gain:
+        # Acceleration needs about k steps where plain descent needs k^2, so k^2 such gains may remain.
+        if gain * number**2 <= effort.tolerance * first_gain:
             break
         streak = 0 if backwards else streak + 1
     else:

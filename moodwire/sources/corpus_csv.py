@@ -20,6 +20,8 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 # The second field of a header line.
 HEADER_MARK = "tweet_ID"
 
+_KEPT = ("text", "sentiment_category")
+_NEVER_IN_DATA = uuid.uuid4().hex
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 
@@ -39,9 +41,12 @@ def parse_raw_records(records: DataFrame, null_tokens: Iterable[str] = NULL_TOKE
         .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\n?\z"), f"the record doesn't have {len(schema)} fields")
         .otherwise("the record is not well-formed CSV")
     )
-    fields = F.when(F.isnull("reason"), F.from_csv(record, schema.simpleString(), _DIALECT))
-    parsed = records.withColumn("reason", reason).select("*", F.inline(F.array(fields)))
-    return _text_and_label(parsed, F.when(F.isnotnull("reason"), record), null_tokens)
+    # from_csv takes U+FFFF for the end of the record, so a stand-in takes its place meanwhile.
+    end_mark, stand_in = F.lit("\uffff"), F.lit(_NEVER_IN_DATA)
+    fields = F.from_csv(F.replace(record, end_mark, stand_in), schema.simpleString(), _DIALECT)
+    parsed = records.withColumn("reason", reason).select("*", F.inline(F.array(F.when(F.isnull("reason"), fields))))
+    restored = parsed.withColumns({name: F.replace(name, stand_in, end_mark) for name in _KEPT})
+    return _text_and_label(restored, F.when(F.isnotnull("reason"), record), null_tokens)
 
 
 def read_raw_files(spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -70,7 +75,7 @@ def write_corpus_csv(corpus: DataFrame, path: str) -> str:
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of a cleaned corpus. A bare empty field is null and `""` is the empty text."""
     # By default Spark would turn both into null; naming a null marker that never occurs keeps them apart.
-    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex, **_DIALECT)
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", nullValue=_NEVER_IN_DATA, **_DIALECT)
     return reader.csv(path, schemas.CORPUS)
 
 
@@ -81,6 +86,6 @@ def _raw_text_schema() -> StructType:
 
 def _text_and_label(parsed: DataFrame, payload: Column, null_tokens: Iterable[str]) -> DataFrame:
     null_tokens = tuple(null_tokens)
-    kept = [F.when(~is_one_of(name, null_tokens), F.col(name)).alias(name) for name in ("text", "sentiment_category")]
+    kept = [F.when(~is_one_of(name, null_tokens), F.col(name)).alias(name) for name in _KEPT]
     is_header = F.col("tweet_id").eqNullSafe(HEADER_MARK)
     return parsed.where(~is_header).select("record_id", *kept, payload.alias("payload"), "reason")

@@ -20,12 +20,16 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
+def frame(spark, records, schema):
+    """A DataFrame of dict records; fields that are left out are null."""
+    return spark.createDataFrame(_as_arrow(records, schema), schema)
+
+
 def write_table(data_dir, name, records, part="0"):
     """Add a file of dict records to the input table `name`; fields that are left out are null."""
     table_dir = Path(data_dir) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES[name]))
-    pq.write_table(pa.Table.from_pylist(records, schema), table_dir / f"part-{part}.parquet")
+    pq.write_table(_as_arrow(records, schemas.TABLES[name]), table_dir / f"part-{part}.parquet")
 
 
 def read_table(data_dir, name):
@@ -62,6 +66,10 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_same_rows(records(frame), expected.to_pylist())
 
 
+def _as_arrow(records, schema):
+    return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return [(name, _plain(value[name])) for name in sorted(value)]
