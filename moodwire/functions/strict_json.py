@@ -5,9 +5,11 @@ string "5" and ignores whatever follows the object, and `to_json` puts NaN in qu
 as variants first keeps their JSON types visible, so that they can be checked.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
 from moodwire.functions.sql import ColumnOrName, quoted
 
@@ -20,35 +22,22 @@ _VARIANT_KINDS = {
 }
 
 
-def parse_object(payload: ColumnOrName, schema: StructType) -> Column:
-    """A struct with one variant per field of `schema`; null unless `payload` is one whole JSON object."""
-    variants = StructType([StructField(name, VariantType()) for name in schema.names])
+def parse_object(payload: ColumnOrName, names: Iterable[str], kind: DataType) -> Column:
+    """The named fields, each read as `kind`; null unless `payload` is exactly one JSON object.
+
+    A variant keeps its JSON type, and a string takes anything else as its JSON text.
+    """
     # Between brackets and before a final element, anything that trails the object is an error.
     enclosed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    parsed = F.from_json(enclosed, ArrayType(variants), {"allowSingleQuotes": "false"})
+    objects = ArrayType(StructType([StructField(name, kind) for name in names]))
+    parsed = F.from_json(enclosed, objects, {"allowSingleQuotes": "false"})
     only_element = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, F.get(found, 0)))
     return F.get(only_element, 0)
 
 
-def typed_fields(parsed: str, schema: StructType) -> list[Column]:
-    """The fields of the `parse_object` column named `parsed`. Absent or mistyped values are null."""
-    return [F.expr(f"{typed_sql(f'{parsed}.`{f.name}`', f.dataType)} AS `{f.name}`") for f in schema]
-
-
-def typed_sql(variant: str, kind: DataType) -> str:
-    """SQL that reads the expression `variant` as `kind`, giving null at any level that has another type."""
-    if isinstance(kind, StructType):
-        loose = ", ".join(f"`{name}` variant" for name in kind.names)
-        members = f"try_cast({variant} AS struct<{loose}>)"
-        fields = (f"{typed_sql(f'{members}.`{f.name}`', f.dataType)} AS `{f.name}`" for f in kind)
-        return f"if({members} IS NULL, NULL, struct({', '.join(fields)}))"
-    if isinstance(_innermost(kind), VariantType):
-        return f"try_cast({variant} AS {kind.simpleString()})"
-    if isinstance(kind, ArrayType):
-        return f"transform(try_cast({variant} AS array<variant>), v -> {typed_sql('v', kind.elementType)})"
-    name = kind.simpleString()
-    found = f"substring_index(schema_of_variant({variant}), '(', 1)"
-    return f"if({found} IN ({_VARIANT_KINDS[name]}), try_cast({variant} AS {name}), NULL)"
+def typed_fields(variants: str, schema: StructType) -> list[str]:
+    """SQL for each field of `schema`, read from a struct of variants. Absent or mistyped values are null."""
+    return [f"{_typed_sql(f'{variants}.`{field.name}`', field.dataType)} AS `{field.name}`" for field in schema]
 
 
 def write_object(schema: StructType) -> Column:
@@ -71,6 +60,17 @@ def json_sql(value: str, kind: DataType) -> str:
     return f"if({value} IS NULL, 'null', {written})"
 
 
+def _typed_sql(variant: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        members = f"try_cast({variant} AS struct<{', '.join(f'`{name}` variant' for name in kind.names)}>)"
+        return f"if({members} IS NULL, NULL, struct({', '.join(typed_fields(members, kind))}))"
+    if isinstance(kind, ArrayType):
+        return f"transform(try_cast({variant} AS array<variant>), v -> {_typed_sql('v', kind.elementType)})"
+    name = kind.simpleString()
+    found = f"substring_index(schema_of_variant({variant}), '(', 1)"
+    return f"if({found} IN ({_VARIANT_KINDS[name]}), try_cast({variant} AS {name}), NULL)"
+
+
 def _object_sql(prefix: str, schema: StructType) -> str:
     members = (quoted(f'"{f.name}":') + " || " + json_sql(f"{prefix}`{f.name}`", f.dataType) for f in schema)
     return "concat('{', concat_ws(',', " + ", ".join(members) + "), '}')"

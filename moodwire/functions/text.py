@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from moodwire.functions.sql import ColumnOrName
 
-# Unicode white space, as the inside of a character class. Java's own \s covers only ASCII.
-WHITE_SPACE = (
-    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
+# Runs of Unicode white space and of anything else. With (?U), Java's \s lacks only the four ASCII
+# separators; listing all the ranges instead makes matching ten times slower.
+WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
+TOKEN = r"(?U)[^\s\x1c-\x1f]+"
 # What the cleaners delete: user mentions, links up to the next white space, and pictographs.
 MENTION = r"@[A-Za-z0-9]+"
-LINK = rf"(?:@|htt://|https?://|www)[^{WHITE_SPACE}]+"
+LINK_START = r"(?:@|htt://|https?://|www)"
 EMOJI = r"[\x{1F000}-\x{1FAFF}\x{2600}-\x{27BF}]"
 
 # The 179 English stop words, in alphabetical order.
@@ -45,7 +45,8 @@ def strip_mentions(text: ColumnOrName) -> Column:
 
 def strip_links(text: ColumnOrName) -> Column:
     """Delete from a URL scheme, `www` or a leftover `@` to the next white space, even mid-word."""
-    return F.regexp_replace(text, LINK, "")
+    # Looking at the first character spares most positions the four alternatives.
+    return F.regexp_replace(text, f"(?=[@hw]){LINK_START}{TOKEN}", "")
 
 
 def strip_emoji(text: ColumnOrName) -> Column:
@@ -65,7 +66,7 @@ def unwrap_tags(text: ColumnOrName) -> Column:
 
 def squeeze_spaces(text: ColumnOrName) -> Column:
     """Trim the text and collapse each run of Unicode white space to one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, WHITE_SPACE, " "))
 
 
 def clean_for_counts(text: ColumnOrName) -> Column:
@@ -85,7 +86,7 @@ def split_on_space(text: ColumnOrName) -> Column:
 
 def split_on_white_space(text: ColumnOrName) -> Column:
     """The non-empty runs between Unicode white space, punctuation included."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
 def mentions_keyword(text: ColumnOrName, keywords: Iterable[str]) -> Column:

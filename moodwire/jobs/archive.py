@@ -4,7 +4,6 @@ A load takes effect in one step at its very end, so one that was stopped can sim
 and running a finished one again changes nothing. Load a day only once it is over.
 """
 
-from collections.abc import Iterator
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,11 +82,15 @@ class DailyCounts:
         return self._table.read()
 
 
-def daily_deliveries(posts: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each UTC day on which posts arrived, in order, with its rows as a filter that reaches the scan."""
-    for day in _days(posts, utc_date("arrived_at")):
-        start = datetime.combine(day, time(), UTC)
-        yield day, posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + DAY))
+def deliveries_of(posts: DataFrame, day: date) -> DataFrame:
+    """The posts that arrived on one UTC day, as a filter that reaches the scan."""
+    start = datetime.combine(day, time(), UTC)
+    return posts.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < start + DAY))
+
+
+def daily_deliveries(posts: DataFrame) -> list[tuple[date, DataFrame]]:
+    """Each UTC day on which posts arrived, in order, with those posts."""
+    return [(day, deliveries_of(posts, day)) for day in _days(posts, utc_date("arrived_at"))]
 
 
 def _days(rows: DataFrame, day: Column) -> list[date]:

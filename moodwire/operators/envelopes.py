@@ -4,30 +4,32 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from moodwire import schemas
 from moodwire.functions.clock import floor_time
 from moodwire.functions.sql import quoted
-from moodwire.functions.strict_json import json_sql, typed_sql
+from moodwire.functions.strict_json import json_sql, parse_object
 from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_counts
-from moodwire.operators.messages import check_payload_fields, evaluated_once, with_payload_fields
+from moodwire.operators.messages import check_payload_fields, evaluated_once
 
 INTERVAL = timedelta(milliseconds=800)
-MAX_PAIRS = 10_000
+OCCURRENCES_PER_ENVELOPE = 20_000
 
 _TOPICS = ", ".join(map(quoted, schemas.COUNT_TOPICS))
+# Spark reads both halves of a pair as strings, so their JSON types are checked on the text of the list.
+_PAIR = r'\[\s*+(?:null|"(?:[^"\\]++|\\.)*+")\s*+,\s*+[1-9][0-9]*+\s*+\]'
+_PAIR_LIST = rf"\A\[(?:\s*+{_PAIR}\s*+,?)*+\s*+\]\z"
 _FAULTS = {
     "the topic is not a count topic": f"topic NOT IN ({_TOPICS})",
-    "data is missing or not a list of pairs": "pairs IS NULL",
-    "a pair is not [string or null, positive integer]": "exists(pairs, pair -> pair.n IS NULL OR pair.n < 1)",
+    "data is missing or not a list of pairs": "parsed.data IS NULL OR NOT startswith(parsed.data, '[')",
+    "a pair is not [string or null, positive integer]": "pairs IS NULL OR exists(pairs, pair -> pair.n IS NULL)",
 }
-_TYPED_PAIRS = f"""
-    transform(data, pair -> if(
-        size(pair) = 2 AND coalesce(schema_of_variant(get(pair, 0)), 'VOID') IN ('STRING', 'VOID'),
-        struct(try_cast(get(pair, 0) AS string) AS item, {typed_sql("get(pair, 1)", LongType())} AS n),
-        NULL
-    ))
+_PAIRS = f"""
+    if(parsed.data RLIKE {quoted(_PAIR_LIST)}, transform(
+        from_json(payload, '{schemas.ENVELOPE}').data,
+        pair -> struct(pair[0] AS item, try_cast(pair[1] AS bigint) AS n)
+    ), NULL)
 """
 # Most envelopes name every item once. The others are sorted by item and place, to keep the end of each run.
 _LAST_PAIR_PER_ITEM = """
@@ -43,8 +45,8 @@ _LAST_PAIR_PER_ITEM = """
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Check count messages and add their `pairs`. One bad pair rejects the whole envelope."""
-    decoded = evaluated_once(with_payload_fields(messages, schemas.ENVELOPE), F.expr(_TYPED_PAIRS).alias("pairs"))
-    return check_payload_fields(decoded.drop("data"), _FAULTS)
+    parsed = evaluated_once(messages, parse_object("payload", ["data"], StringType()).alias("parsed"))
+    return check_payload_fields(evaluated_once(parsed, F.expr(_PAIRS).alias("pairs")), _FAULTS)
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
@@ -57,51 +59,49 @@ def sum_counts(counts: DataFrame, *by: str) -> DataFrame:
     return counts.groupBy(*by, "topic", "item").agg(F.sum("n").alias("n"))
 
 
-def pack(counts: DataFrame, intervals: DataFrame, max_pairs: int | None = MAX_PAIRS) -> DataFrame:
-    """Pack `(interval_start, topic, item, n)` rows into envelopes, with their `pairs` and `total`.
-
-    Each `interval_start` in `intervals` gets an envelope on every topic, if only an empty one.
-    Counts with more than `max_pairs` items are dealt out over several envelopes, numbered by `part`,
-    which consumers add up like any others. That bounds the size of a message and of a group, however
-    large a burst is. With `None`, an interval has exactly one envelope per topic.
-    """
-    groups = ["interval_start", "topic"]
-    pair = F.expr(f"concat('[', {json_sql('item', StringType())}, ',', n, ']')")
-    filled = _with_parts(counts, groups, max_pairs).select(*groups, "part", pair.alias("pair"), "n")
-    blank = intervals.selectExpr("interval_start", f"explode(array({_TOPICS})) AS topic", "0L AS part")
-    return (
-        filled.unionByName(blank, allowMissingColumns=True)
-        .groupBy(*groups, "part")
-        .agg(
-            F.expr("""'{"data":[' || array_join(sort_array(collect_list(pair)), ',') || ']}'""").alias("payload"),
-            F.count("pair").alias("pairs"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
-        )
-    )
-
-
 def interval_envelopes(
     posts: DataFrame,
     interval: timedelta = INTERVAL,
     rules: CountRules = DEFAULT_RULES,
-    max_pairs: int | None = MAX_PAIRS,
+    occurrences_per_envelope: int | None = OCCURRENCES_PER_ENVELOPE,
 ) -> DataFrame:
-    """Count posts per interval of arrival time and `pack` the counts. Idle intervals give nothing."""
+    """Count posts per interval of arrival time, and pack the counts with their `pairs` and `total`.
+
+    An interval with posts gets an envelope on every topic, if only an empty one. In a burst, the
+    items are dealt out over one envelope for every so many occurrences, numbered by `part`, which
+    consumers add up like any others. That bounds the size of a message and of a group. With `None`,
+    an interval has exactly one envelope per topic.
+    """
+    groups = ["interval_start", "topic"]
     timed = posts.withColumn("interval_start", floor_time("arrived_at", interval))
-    return pack(topic_counts(timed, "interval_start", rules=rules), timed.select("interval_start").distinct(), max_pairs)
+    counts = _with_parts(topic_counts(timed, "interval_start", rules=rules), groups, occurrences_per_envelope)
+    # Every post has a location, known or not, so those rows can vouch for the interval on all topics.
+    reached = f"if(topic = '{schemas.LOCATIONS}', array({_TOPICS}), array(topic))"
+    entries = counts.selectExpr("*", f"explode({reached}) AS reached").selectExpr(
+        "interval_start",
+        "reached AS topic",
+        "if(reached = topic, part, 0) AS part",
+        f"if(reached = topic, concat('[', {json_sql('item', StringType())}, ',', n, ']'), NULL) AS pair",
+        "if(reached = topic, n, 0) AS n",
+    )
+    return entries.groupBy(*groups, "part").agg(
+        F.expr("""concat('{"data":[', array_join(sort_array(collect_list(pair)), ','), ']}') AS payload"""),
+        F.expr("count(pair) AS pairs"),
+        F.expr("sum(n) AS total"),
+    )
 
 
 def as_messages(envelopes: DataFrame, batch_id: int) -> DataFrame:
     """Packed envelopes as messages, dated by the start of their interval."""
-    message_id = F.xxhash64(F.lit(batch_id), "interval_start", "topic", "part")
-    return envelopes.select(
-        "topic", message_id.alias("message_id"), F.col("interval_start").alias("arrived_at"), "payload"
-    )
-
-
-def _with_parts(counts: DataFrame, groups: list[str], max_pairs: int | None) -> DataFrame:
-    if max_pairs is None:
-        return counts.withColumn("part", F.expr("0L"))
-    # Only oversized groups take part in the join, so adaptive execution finds that side tiny.
-    oversized = counts.groupBy(*groups).agg(F.ceil(F.count("n") / max_pairs).alias("parts")).where("parts > 1")
-    return counts.join(oversized, groups, "left").withColumn("part", F.expr("pmod(xxhash64(item), nvl(parts, 1))"))
+    message_id = f"xxhash64('{batch_id}', interval_start, topic, part)"
+    return envelopes.selectExpr("topic", f"{message_id} AS message_id", "interval_start AS arrived_at", "payload")
+
+
+def _with_parts(counts: DataFrame, groups: list[str], occurrences: int | None) -> DataFrame:
+    if occurrences is None:
+        return counts.selectExpr("*", "0L AS part")
+    # Both sides read the same shuffle, and only bursts take part, so adaptive execution finds that side tiny.
+    bursts = counts.groupBy(*groups).agg(F.expr(f"ceil(sum(n) / {occurrences}) AS parts")).where("parts > 1")
+    same_group = " AND ".join(f"counts.{name} <=> bursts.{name}" for name in groups)
+    sized = counts.alias("counts").join(bursts.alias("bursts"), F.expr(same_group), "left")
+    return sized.selectExpr("counts.*", "pmod(xxhash64(item), nvl(parts, 1)) AS part")

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from moodwire import schemas
 from moodwire.functions.clock import parse_stamp, precise_stamp, whole_second_stamp
@@ -13,7 +13,7 @@ from moodwire.operators.validation import check
 
 _BROKEN = {
     "the payload is empty": "payload IS NULL OR trim(payload) = ''",
-    "the payload is not a complete JSON object": "NOT _is_object",
+    "the payload is not a complete JSON object": "parsed IS NULL",
 }
 _POST_FAULTS = {
     "text is missing or not a string": "text IS NULL",
@@ -27,11 +27,10 @@ _ENRICHED_FAULTS = {
 
 
 def with_payload_fields(messages: DataFrame, schema: str) -> DataFrame:
-    """Add the declared fields of each JSON `payload` as columns; what can't be read is null."""
+    """Add each `payload` as `parsed`, and its declared fields as columns; what can't be read is null."""
     fields = StructType.fromDDL(schema)
-    parsed = evaluated_once(messages, parse_object("payload", fields).alias("_json"))
-    is_object = F.isnotnull("_json").alias("_is_object")
-    return evaluated_once(parsed, is_object, *typed_fields("_json", fields)).drop("_json")
+    parsed = evaluated_once(messages, parse_object("payload", fields.names, VariantType()).alias("parsed"))
+    return parsed.selectExpr("*", *typed_fields("parsed", fields))
 
 
 def read_payloads(messages: DataFrame, schema: str, *keep: str) -> DataFrame:
@@ -40,8 +39,8 @@ def read_payloads(messages: DataFrame, schema: str, *keep: str) -> DataFrame:
 
 
 def check_payload_fields(decoded: DataFrame, faults: Mapping[str, str]) -> DataFrame:
-    """Check the result of `with_payload_fields`. Only rejected messages keep their `payload`."""
-    checked = check(decoded, {**_BROKEN, **faults}).drop("_is_object")
+    """Check messages whose payload has been `parsed`. Only rejected ones keep their `payload`."""
+    checked = check(decoded, {**_BROKEN, **faults}).drop("parsed")
     return checked.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
 

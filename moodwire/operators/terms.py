@@ -13,16 +13,14 @@ from moodwire.operators.lookup import Lookup
 from moodwire.operators.ranking import numbered
 from moodwire.sources.folders import materialize
 
-# The runs of equal values in the sorted tokens. A run starts wherever a token differs from the one
-# before it; the end of the array closes the last run and leaves one entry without a term. Wrapping a
-# value in a one-element array binds it to a name, so that it is computed once.
-_RUNS = """
-    transform(array(sort_array(tokens)), sorted -> transform(
-        array(filter(sequence(0, size(sorted)), i -> NOT get(sorted, i - 1) <=> get(sorted, i))),
-        starts -> transform(starts, (start, run) ->
-            struct(get(sorted, start) AS term, bigint(get(starts, run + 1) - start) AS n)
-        )
-    )[0])[0]
+# The length of the run of equal tokens that ends at `place`. Its start is looked for nearby first,
+# so that a very long text isn't scanned from its beginning for every repeated term.
+_NEARBY = 32
+_RUN_LENGTH = f"""
+    CASE WHEN NOT get(sorted, place - 1) <=> term THEN 1
+         WHEN get(sorted, place - {_NEARBY}) != term
+         THEN {_NEARBY} + 1 - array_position(slice(sorted, place + 2 - {_NEARBY}, {_NEARBY}), term)
+         ELSE place + 2 - array_position(sorted, term) END
 """
 
 
@@ -61,7 +59,14 @@ LOWER_CASE = Tokenizer()
 
 def tally(rows: DataFrame) -> DataFrame:
     """Expand each row's `tokens` array to its distinct `term`s and their counts `n`, without a shuffle."""
-    return rows.select("*", F.inline(F.expr(_RUNS))).drop("tokens").where("term IS NOT NULL")
+    # Unlike functions that take a lambda, generators stay in generated code; the first one sorts once per row.
+    kept = [name for name in rows.columns if name != "tokens"]
+    return (
+        rows.selectExpr(*kept, "explode(array(sort_array(tokens))) AS sorted")
+        .selectExpr("*", "posexplode(sorted) AS (place, term)")
+        .where("NOT get(sorted, place + 1) <=> term")
+        .selectExpr(*kept, "term", f"{_RUN_LENGTH} AS n")
+    )
 
 
 def inverse_document_frequency(documents: Column, doc_freq: Column) -> Column:

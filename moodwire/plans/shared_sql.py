@@ -1,7 +1,10 @@
 """Pieces of DuckDB SQL that the `*_sql` modules share. Times are plain timestamps in UTC."""
 
-from moodwire.functions.text import EMOJI, LINK, MENTION, STOP_WORDS, WHITE_SPACE
+from moodwire.functions.text import EMOJI, LINK_START, MENTION, STOP_WORDS
 
+# Unicode white space, as the inside of a character class.
+WHITE_SPACE = r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+LINK = f"{LINK_START}[^{WHITE_SPACE}]+"
 STOP_LIST = ", ".join("'" + word.replace("'", "''") + "'" for word in STOP_WORDS)
 # DuckDB answers isnan() from Parquet statistics, which leave NaN out; the written value is reliable.
 IS_NAN = "(polarity::VARCHAR LIKE '%nan')"

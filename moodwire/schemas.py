@@ -1,4 +1,4 @@
-"""Declared schemas and topic names. Nothing in the library infers a schema from its input."""
+"""Declared schemas and topic names."""
 
 POSTS_TOPIC = "posts"
 FEED_TOPIC = "result"
@@ -28,7 +28,7 @@ POST = f"""
 ENRICHED_POST = """
     tweet string, length int, polarity double, sentiment string, recv_time string, fetched_at string
 """
-ENVELOPE = "data array<array<variant>>"
+ENVELOPE = "data array<array<string>>"
 
 # The 29 fields of the raw labelled corpus, in file order, and the three that cleaning keeps.
 RAW_CORPUS = """

@@ -5,18 +5,22 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-DEFAULT_SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column takes as long as a small micro-batch does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column costs more than a small micro-batch does.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for a vocabulary of about a million terms.
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
     # Running totals hold one state row per distinct word, which is too many for the JVM heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,14 +30,17 @@ DEFAULT_SETTINGS = {
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `DEFAULT_SETTINGS`; `settings` and those of `spark-submit` take precedence.
+    """Start a session with SQL settings that suit these jobs, except where it is configured otherwise.
 
-    The defaults only affect speed and memory. The library gives the same results in any session.
+    They only affect speed and memory. The library gives the same results in any other session.
     """
-    submitted = SparkConf()
-    defaults = {key: value for key, value in DEFAULT_SETTINGS.items() if not submitted.contains(key)}
-    builder = SparkSession.builder.appName("moodwire").config(map={**defaults, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("moodwire").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _UNLESS_CONFIGURED.items():
+        if key not in (settings or {}) and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -62,9 +62,9 @@ def write_output(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(Versions(spark, path).publish(rows.write.parquet))
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
+def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The current content of a table that `write_output`, `write_checked` or `Snapshots` wrote."""
-    return spark.read.parquet(Versions(spark, path).latest_path())
+    return spark.read.load(Versions(spark, path).latest_path(), "parquet", schema)
 
 
 class Outcome(NamedTuple):
@@ -100,6 +100,11 @@ class BatchLog:
         """Add a batch, unless it has been added before."""
         self.versions.publish(_conformed(rows, self._schema).write.parquet, batch_id)
 
+    def append_if_any(self, rows: DataFrame, batch_id: int) -> None:
+        """Like `append`, for rows that are rare and cheap to read: a batch without any leaves no folder."""
+        if not rows.isEmpty():
+            self.append(rows, batch_id)
+
     def read(self, after: int = -1, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those between two batch ids."""
         paths = [self.versions.path(number) for number in self.versions.numbers(before) if number > after]

@@ -65,21 +65,27 @@ class CheckingJob(StreamJob):
         self.rejects = BatchLog(spark, f"{folder}/rejects", rejects_schema)
 
     def check(self, batch: DataFrame) -> DataFrame:
-        """Decode a micro-batch, giving each unusable row a `reason`."""
+        """Decode a stream or one batch of it, giving each unusable row a `reason`."""
         raise NotImplementedError
 
     def consume(self, rows: DataFrame, batch_id: int) -> None:
         """Handle the accepted rows of a micro-batch."""
         raise NotImplementedError
 
+    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        """The checks are part of the stream's own plan, so they aren't built anew for every batch."""
+        return [self._start_query("main", self.check(source), self._process_checked, every)]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode the batch once for all outputs."""
-        with cached(self.check(batch)) as checked:
-            outputs = [
-                lambda: self.consume(accepted(checked), batch_id),
-                lambda: self.rejects.append(rejected(checked), batch_id),
-            ]
-            in_parallel(batch.sparkSession, outputs)
+        self._process_checked(self.check(batch), batch_id)
+
+    def _process_checked(self, checked: DataFrame, batch_id: int) -> None:
+        outputs = [
+            lambda: self.consume(accepted(checked), batch_id),
+            lambda: self.rejects.append_if_any(rejected(checked), batch_id),
+        ]
+        with cached(checked):
+            in_parallel(checked.sparkSession, outputs)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

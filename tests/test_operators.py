@@ -20,7 +20,7 @@ from moodwire.operators.leaderboards import replay_steps
 from moodwire.operators.lookup import Lookup
 from moodwire.operators.ranking import numbered
 from moodwire.operators.statuses import Box, Subscription
-from moodwire.operators.terms import learn_vocabulary, tfidf
+from moodwire.operators.terms import Tokenizer, learn_vocabulary, tfidf
 from moodwire.operators.trends import tag_pairs
 from moodwire.operators.validation import accepted
 from moodwire.plans import corpus, corpus_sql, history_sql, ingest, trends, trends_sql
@@ -109,7 +109,7 @@ def test_replaying_in_spans_equals_replaying_everything_step_by_step(spark):
 
 
 def test_large_envelopes_are_dealt_out_and_still_add_up(posts):
-    envelopes = interval_envelopes(posts, max_pairs=10)
+    envelopes = interval_envelopes(posts, occurrences_per_envelope=10)
     assert envelopes.agg(F.max("pairs")).first()[0] < 25 and envelopes.agg(F.max("part")).first()[0] > 10
     decoded = accepted(decode_envelopes(as_messages(envelopes, batch_id=0)))
     assert decoded.select("message_id").distinct().count() == envelopes.count()
@@ -151,6 +151,14 @@ def test_replayed_posts_decode_to_the_stored_values(spark, request, tables):
     assert_same_rows(found, [{name: row[name] for name in found[0]} for row in expected])
 
 
+def test_terms_are_tallied_in_runs_of_every_length(spark):
+    counts = {f"{first}{n}": n for first in "az" for n in range(1, 70)}
+    texts = [" ".join(Counter(counts).elements()), *("only " * n for n in (31, 32, 33))]
+    docs = frame(spark, [{"row_id": n, "text": text} for n, text in enumerate(texts)], schemas.CORPUS)
+    expected = [{"term": term, "n": n} for text in texts for term, n in Counter(text.split()).items()]
+    assert_same_rows(records(Tokenizer().term_counts(docs)), expected)
+
+
 def test_tfidf_of_a_worked_example(spark):
     docs = frame(spark, [{"row_id": n, "text": text} for n, text in enumerate(["a b", "A", "c a c"])], schemas.CORPUS)
     weights = {(row["row_id"], row["term"]): row["weight"] for row in records(tfidf(docs, "row_id", learn_vocabulary(docs)))}
