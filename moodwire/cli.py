@@ -86,9 +86,11 @@ def _load_day(spark: SparkSession, arguments: Arguments) -> None:
 
 def _produce(spark: SparkSession, arguments: Arguments) -> None:
     """Filter and score landed status lines, and publish them as posts."""
-    subscription = Subscription(arguments.keywords or None, arguments.languages or None, arguments.box and Box(*arguments.box))
+    box = Box(*arguments.box) if arguments.box else None
+    subscription = Subscription(arguments.keywords or None, arguments.languages or None, box)
     job = Producer(spark, arguments.folder, _topics(spark, arguments), arguments.model, subscription)
-    await_all(job.start(lines_as_messages(read_landed_lines(spark, arguments.landing, streaming=True)), arguments.every))
+    lines = read_landed_lines(spark, arguments.landing, streaming=True)
+    await_all(job.start(lines_as_messages(lines), arguments.every))
 
 
 def _count(spark: SparkSession, arguments: Arguments) -> None:
@@ -110,7 +112,9 @@ def _leaderboards(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _corpus(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return read_corpus_csv(spark, arguments.corpus) if arguments.csv else read_output(spark, arguments.corpus, schemas.CORPUS)
+    if arguments.csv:
+        return read_corpus_csv(spark, arguments.corpus)
+    return read_output(spark, arguments.corpus, schemas.CORPUS)
 
 
 def _topics(spark: SparkSession, arguments: Arguments) -> Topics:

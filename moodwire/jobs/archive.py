@@ -15,7 +15,6 @@ from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_items
 from moodwire.operators.deliveries import latest_delivery
 from moodwire.operators.envelopes import sum_counts
 from moodwire.operators.validation import accepted, check, rejected
-from moodwire.session import in_parallel
 from moodwire.sources.outputs import BatchLog, DailyTable
 
 _DELIVERED = ["post_id", "text", "fetched_at", "hashtags", "user_location", "polarity", "arrived_at"]
@@ -42,7 +41,8 @@ class PostArchive:
             return
         known = self._table.read().join(deliveries.select("post_id").distinct(), "post_id")
         stored = self._table.read(_days(known, F.col("stored_day")))
-        fresh = deliveries.select(*_DELIVERED).distinct().selectExpr("*", "arrived_at AS first_arrived_at", "1L AS deliveries")
+        without_copies = deliveries.select(*_DELIVERED).distinct()
+        fresh = without_copies.selectExpr("*", "arrived_at AS first_arrived_at", "1L AS deliveries")
         merged = latest_delivery(
             stored.unionByName(fresh, allowMissingColumns=True),
             F.min("first_arrived_at").alias("first_arrived_at"),
@@ -70,10 +70,8 @@ class DailyCounts:
             return
         checked = check(deliveries, {"fetched_at is missing": "fetched_at IS NULL"})
         dated = accepted(checked).withColumn("fetched_day", utc_date("fetched_at"))
-        touched, _ = in_parallel(
-            deliveries.sparkSession,
-            [lambda: _days(dated, F.col("fetched_day")), lambda: self.rejects.append(rejected(checked), day.toordinal())],
-        )
+        self.rejects.append(rejected(checked), day.toordinal())
+        touched = _days(dated, F.col("fetched_day"))
         fresh = topic_items(dated, "fetched_day", rules=self.rules).withColumn("n", F.lit(1))
         self._table.replace_days(sum_counts(self._table.read(touched).unionByName(fresh), "fetched_day"), day)
 

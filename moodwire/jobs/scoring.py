@@ -13,7 +13,9 @@ from moodwire.sources.outputs import write_output
 
 def rescore_posts(posts: DataFrame, model: Model, path: str) -> DataFrame:
     """Score the latest version of every post anew, and replace the table at `path` with old and new scores."""
-    latest = latest_delivery(posts.selectExpr("post_id", "arrived_at", "text", "polarity AS old_polarity"))
+    # Scoring reads its input twice. Stating the filter that it implies lets both reads share one shuffle.
+    keyed = posts.where("post_id IS NOT NULL")
+    latest = latest_delivery(keyed.selectExpr("post_id", "arrived_at", "text", "polarity AS old_polarity"))
     new_polarity = F.when(F.isnotnull("text"), F.col("polarity"))
     scores = model.score(latest, key="post_id").select(
         "post_id",

@@ -15,6 +15,7 @@ from moodwire.models.search import DEFAULTS, GRIDS, Candidate, Trial, best_trial
 from moodwire.models.storage import load_model, save_model
 from moodwire.operators.corpus import label_shares, preview, with_label, with_split
 from moodwire.session import in_parallel
+from moodwire.sources.folders import scratch_scope
 from moodwire.sources.outputs import write_output
 from moodwire.sources.tables import small_table
 
@@ -50,9 +51,13 @@ def hold_out_and_score(corpus: DataFrame, candidate: Candidate) -> DataFrame:
 
 def compare_candidates(corpus: DataFrame, candidates: Mapping[str, Candidate] = DEFAULTS) -> DataFrame:
     """The errors and accuracy of each named `model`, on its training rows and on the test rows."""
-    scored = in_parallel(corpus.sparkSession, [partial(hold_out_and_score, corpus, one) for one in candidates.values()])
-    named = (rows.select(F.lit(name).alias("model"), "split", "label", "prediction") for name, rows in zip(candidates, scored))
-    table = confusion(reduce(DataFrame.unionByName, named), "model", "split")
+
+    def predictions(name: str) -> DataFrame:
+        scored = hold_out_and_score(corpus, candidates[name])
+        return scored.select(F.lit(name).alias("model"), "split", "label", "prediction")
+
+    parts = in_parallel(corpus.sparkSession, [partial(predictions, name) for name in candidates])
+    table = confusion(reduce(DataFrame.unionByName, parts), "model", "split")
     return table.selectExpr("model", "split", "sum(n) OVER (PARTITION BY model) AS corpus_rows", *table.columns[2:])
 
 
@@ -88,7 +93,8 @@ def search_grids(corpus: DataFrame, folder: str, grids: Mapping[str, Sequence[Ca
     """
     examples = with_split(with_label(corpus))
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
-    trials = {trial.candidate: trial for trial in cross_validate(train, [one for grid in grids.values() for one in grid])}
+    candidates = [candidate for grid in grids.values() for candidate in grid]
+    trials = dict(zip(candidates, cross_validate(train, candidates)))
 
     def finish(name: str) -> Search:
         own = [trials[candidate] for candidate in dict.fromkeys(grids[name])]
@@ -138,5 +144,7 @@ def train_and_compare(corpus: DataFrame, folder: str, grids: Mapping[str, Sequen
 
 
 def _fit_and_save(candidate: Candidate, examples: DataFrame, path: str) -> Model:
-    save_model(examples.sparkSession, candidate.fit(examples), path)
-    return load_model(examples.sparkSession, path)
+    spark = examples.sparkSession
+    with scratch_scope(spark):
+        save_model(spark, candidate.fit(examples), path)
+    return load_model(spark, path)

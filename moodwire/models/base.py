@@ -7,6 +7,7 @@ from typing import ClassVar, Protocol, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.sql import ColumnOrName, as_column
 from moodwire.models.matrix import Features, Matrix, TermMatrix
 
 # The two kinds of score, and the value above which each predicts label 1, negative sentiment.
@@ -21,9 +22,9 @@ class Model:
     features: Features
     score_name: str
 
-    def score(self, docs: DataFrame, key: str = "row_id", text: str = "text") -> DataFrame:
+    def score(self, docs: DataFrame, key: str = "row_id", text: ColumnOrName = "text") -> DataFrame:
         """Add the column `score_name` to `docs`, whose `key` must be unique. Null text counts as empty."""
-        scores = self._scores(docs.select(F.col(key).alias("row_id"), F.col(text).alias("text")))
+        scores = self._scores(docs.select(F.col(key).alias("row_id"), as_column(text).alias("text")))
         scored = docs.join(scores.select(F.col("row_id").alias(key), F.col("score").alias("_score")), key, "left")
         return scored.withColumn(self.score_name, self._finish(F.col("_score"))).drop("_score")
 

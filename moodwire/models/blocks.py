@@ -48,7 +48,8 @@ def with_entries(rows: pa.RecordBatch, row: np.ndarray, index: np.ndarray, value
     order = np.lexsort((index, row))
     offsets = pa.array(np.searchsorted(row[order], np.arange(len(rows) + 1)), pa.int32())
     for name, entries in (("indices", index), ("values", value)):
-        rows = rows.set_column(rows.schema.get_field_index(name), name, pa.ListArray.from_arrays(offsets, entries[order]))
+        lists = pa.ListArray.from_arrays(offsets, entries[order])
+        rows = rows.set_column(rows.schema.get_field_index(name), name, lists)
     return rows
 
 

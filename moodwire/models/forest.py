@@ -29,7 +29,8 @@ from moodwire.session import cached
 MAX_NODES = 2**24
 
 _BLOCKS = "problem int, packed binary, n0 array<bigint>, n1 array<bigint>"
-_COUNTS = "problem, parent, index, bin, n0, n1, total0, total1".split(", ")
+_COUNT_FIELDS = ("problem", "parent", "index", "bin", "n0", "n1", "total0", "total1")
+_COUNTS = ", ".join(f"{name} bigint" for name in _COUNT_FIELDS)
 _FROM_THE_TOP = "OVER (PARTITION BY problem, parent, index ORDER BY bin DESC"
 # Sending `n0` + `n1` of a node's rows one way lowers its Gini impurity in proportion to this.
 _GAIN = "pow(double(n1) * total0 - double(n0) * total1, 2) / (n0 + n1) / (total0 + total1 - n0 - n1)"
@@ -89,9 +90,10 @@ class Forest:
             forests = self._roots(blocks, list(widths))
             for depth in range(1, self.max_depth + 1):
                 count = partial(_count_labels, forests, widths, depth, self.seed)
-                counts = blocks.select("problem", "packed").mapInArrow(count, " bigint, ".join(_COUNTS) + " bigint")
-                splits = best_splits(counts).toArrow().sort_by("parent")
-                forests = {p: _extended(nodes, splits.filter(pc.field("problem") == p), depth) for p, nodes in forests.items()}
+                splits = best_splits(blocks.select("problem", "packed").mapInArrow(count, _COUNTS)).toArrow()
+                for problem, nodes in forests.items():
+                    own = splits.filter(pc.field("problem") == problem).sort_by("parent")
+                    forests[problem] = _extended(nodes, own, depth)
         return forests
 
     def _node_bounds(self, matrix: Matrix) -> dict[int, int]:
@@ -100,7 +102,8 @@ class Forest:
     def _roots(self, blocks: DataFrame, problems: list[int]) -> dict[int, Nodes]:
         per_tree = blocks.select("problem", F.posexplode(F.arrays_zip("n0", "n1")).alias("tree", "drawn"))
         drawn = {problem: np.zeros((2, self.trees), np.int64) for problem in problems}
-        for problem, tree, *counts in per_tree.groupBy("problem", "tree").agg(F.sum("drawn.n0"), F.sum("drawn.n1")).collect():
+        totals = per_tree.groupBy("problem", "tree").agg(F.sum("drawn.n0"), F.sum("drawn.n1"))
+        for problem, tree, *counts in totals.collect():
             drawn[problem][:, tree] = counts
         zeros = np.zeros(self.trees, np.int64)
         return {p: Nodes(np.arange(self.trees), zeros, zeros - 1, zeros - 1, zeros, *drawn[p]) for p in problems}
@@ -157,7 +160,7 @@ def _count_labels(
             block, labels, drawn = pickle.loads(packed.as_buffer())
             counts = trees.label_counts(Block(*block), labels, drawn, nodes, terms, depth)
             counts["problem"] = np.full(len(counts["parent"]), problem)
-            yield pa.record_batch({name: counts[name].astype(np.int64) for name in _COUNTS})
+            yield pa.record_batch({name: counts[name].astype(np.int64) for name in _COUNT_FIELDS})
 
 
 def _polarities(rows: DataFrame, forests: Mapping[int, Nodes], sizes: Mapping[int, tuple[int, int]]) -> DataFrame:

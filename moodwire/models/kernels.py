@@ -69,7 +69,8 @@ class KernelMap:
         if self.kernel == "rbf":
             decay, constant = np.exp(-self.gamma * block.squared_lengths()), self.landmarks.size
             parts.append((np.arange(block.size), np.full(block.size, constant), decay))
-            parts.append((block.row, constant + 1 + block.index, np.sqrt(2 * self.gamma) * decay[block.row] * block.value))
+            linear = np.sqrt(2 * self.gamma) * decay[block.row] * block.value
+            parts.append((block.row, constant + 1 + block.index, linear))
         return [np.concatenate(column) for column in zip(*parts)]
 
     def _similarities(self, block: Block) -> np.ndarray:
@@ -93,7 +94,8 @@ def scale_gammas(matrix: Matrix) -> dict[int, float]:
     """Per problem, 1 / (columns * variance of all training entries, zeros included); 1 if they don't vary."""
     entries = matrix.training_rows.select("problem", F.explode("values").alias("value"))
     gammas = dict.fromkeys(matrix.shapes, 1.0)
-    for problem, total, squares in entries.groupBy("problem").agg(F.sum("value"), F.expr("sum(value * value)")).collect():
+    moments = entries.groupBy("problem").agg(F.sum("value"), F.expr("sum(value * value)"))
+    for problem, total, squares in moments.collect():
         rows, width = matrix.shapes[problem]
         variance = squares / (rows * width) - (total / (rows * width)) ** 2
         if variance > 1e-9 * squares / (rows * width):

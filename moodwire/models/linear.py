@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.models.base import MARGIN, POLARITY, Model, steady_sum
 from moodwire.models.matrix import Features, Matrix, TermMatrix
-from moodwire.models.objective import INTERCEPT, RANKING, Objective
+from moodwire.models.objective import INTERCEPT, Objective
 from moodwire.models.solver import fit_weights, margins
 from moodwire.operators.lookup import Lookup
 
@@ -47,7 +47,8 @@ class LinearModel(Model):
 def fit_linear_model(terms: TermMatrix, features: Features, objective: Objective) -> LinearModel:
     """Fit one weight per term of a matrix that has a single problem."""
     weights = fit_weights(terms.weighted(features.weighting), [objective]).select("index", "weight")
-    table = terms.vocabulary.join(weights, "index", "left").selectExpr("term", "doc_freq", "idf", "nvl(weight, 0D) AS weight")
+    weighted = terms.vocabulary.join(weights, "index", "left")
+    table = weighted.selectExpr("term", "doc_freq", "idf", "nvl(weight, 0D) AS weight")
     intercept = sum((row.weight for row in weights.where(f"index = {INTERCEPT}").collect()), 0.0)
     return LinearModel(features, POLARITY if objective.loss == "logistic" else MARGIN, table, intercept)
 
@@ -74,7 +75,7 @@ class Logistic:
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
-        weights = fit_weights(matrix, [learner.objective for learner in learners], RANKING)
+        weights = fit_weights(matrix, [learner.objective for learner in learners])
         return margins(matrix.held_out_rows, weights).withColumn("score", _sigmoid(F.col("score")))
 
 

@@ -5,7 +5,6 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WEIGHTS = "problem int, index bigint, weight double"
 INTERCEPT = -1
 
 
@@ -20,19 +19,6 @@ class Objective(NamedTuple):
     c: float
 
 
-class Effort(NamedTuple):
-    """When a fit stops: after so many quasi-Newton iterations, or once progress falls below the tolerance."""
-
-    iterations: int
-    tolerance: float
-
-
-# A model that will be used is fitted closely. One that only ranks candidates needs less, since
-# held-out accuracy settles long before the objective does.
-FINAL = Effort(iterations=200, tolerance=1e-4)
-RANKING = Effort(iterations=40, tolerance=1e-3)
-
-
 def matrix_entries(rows: DataFrame) -> DataFrame:
     """One row per entry of matrix rows, with its `index` and `value`, and one more for the intercept."""
     entries = F.expr(f"inline(arrays_zip(array_append(indices, {INTERCEPT}L), array_append(`values`, 1D)))")

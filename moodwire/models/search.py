@@ -9,6 +9,7 @@ from statistics import fmean
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodwire.models.base import THRESHOLDS, Learner, Model
 from moodwire.models.evaluation import accuracy
@@ -19,6 +20,8 @@ from moodwire.models.svm import KERNELS, SupportVector
 from moodwire.operators.corpus import FOLDS, with_folds
 from moodwire.operators.terms import Tokenizer
 from moodwire.session import in_parallel
+from moodwire.sources.folders import scratch_scope
+from moodwire.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -85,7 +88,8 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 def cross_validate(examples: DataFrame, candidates: Sequence[Candidate], folds: int = FOLDS) -> list[Trial]:
     """One trial per candidate, all on the same stratified folds."""
-    measured = accuracy(out_of_fold_scores(examples, candidates, folds), "candidate", "fold").collect()
+    with scratch_scope(examples.sparkSession):
+        measured = accuracy(out_of_fold_scores(examples, candidates, folds), "candidate", "fold").collect()
     accuracies = {(row.candidate, row.fold): row.accuracy for row in measured}
     return [
         Trial(candidate, tuple(accuracies.get((candidates.index(candidate), fold)) for fold in range(folds)))
@@ -119,12 +123,12 @@ def _scores_of_related(
     problems = [problem for problem in terms.shapes if problem // folds in tokenizer_of.values()]
     scores = first.learner.held_out_scores(terms.weighted(first.features.weighting).only(problems), learners)
 
-    codes = (f"{tokenizer_of[one] * len(learners) + learners.index(one.learner)}L, {place}" for one, place in places.items())
-    return scores.selectExpr(
-        f"map({', '.join(codes)})[problem DIV {folds} * {len(learners)} + setting] AS candidate",
-        f"problem % {folds} AS fold",
-        "row_id",
-        "label",
-        "score",
-        f"int(score > {THRESHOLDS[first.learner.score_name]}) AS prediction",
-    ).where("candidate IS NOT NULL")
+    fits = [
+        (learners.index(candidate.learner), tokenizer_of[candidate] * folds + fold, place, fold)
+        for candidate, place in places.items()
+        for fold in range(folds)
+    ]
+    names = small_table(scores.sparkSession, fits, "setting int, problem int, candidate int, fold int")
+    prediction = f"int(score > {THRESHOLDS[first.learner.score_name]}) AS prediction"
+    named = scores.join(F.broadcast(names), ["setting", "problem"])
+    return named.selectExpr("candidate", "fold", "row_id", "label", "score", prediction)

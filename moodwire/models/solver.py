@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from moodwire.models.base import steady_sum
 from moodwire.models.matrix import Matrix, per_problem
-from moodwire.models.objective import FINAL, INTERCEPT, Effort, Objective, matrix_entries
+from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
 from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.lookup import Lookup
 from moodwire.session import in_parallel
@@ -30,15 +30,22 @@ from moodwire.sources.tables import small_table
 # direction. Up to this many weights (64 MB) that is fine; a wider problem is fitted by joins.
 MAX_WEIGHTS_SETTING, DEFAULT_MAX_WEIGHTS = "spark.moodwire.maxBroadcastWeights", 2**23
 
-_ROWS_PER_TASK = 50_000
+# The logistic loss converges to within a millionth of its minimum at this tolerance. On the hinge,
+# MLlib levels off about half a percent above it, and a tighter tolerance only adds passes.
+TOLERANCES = {"logistic": 1e-4, "hinge": 5e-4}
+MAX_ITERATIONS = 200
+
+# Every task returns a whole gradient in every pass, so tasks should not be tiny.
+_ROWS_PER_TASK = 100_000
 # In a stack each problem's intercept is a constant column. The larger its value, the less of a
 # penalty falls on it: here a hundredth of a weight's for l1, and a ten-thousandth for l2.
 _CONSTANT = 100.0
+_MAX_FITS_AT_ONCE = 6
 _BALLAST_WEIGHT = 1e-12
 _WEIGHTS_PER_ROW = 256
 
 
-def fit_weights(matrix: Matrix, objectives: Sequence[Objective], effort: Effort = FINAL) -> DataFrame:
+def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
     """`(setting, problem, index, weight)` for every objective and problem. Zero weights may be absent."""
     spark = matrix.rows.sparkSession
     limit = int(spark.conf.get(MAX_WEIGHTS_SETTING, str(DEFAULT_MAX_WEIGHTS)))
@@ -47,8 +54,10 @@ def fit_weights(matrix: Matrix, objectives: Sequence[Objective], effort: Effort
     for problems in groups_within(sizes, limit):
         size = sum(sizes[problem] for problem in problems)
         part = matrix.only(problems)
-        fit = _Stack(part).fit if size <= limit else partial(fit_by_joins, part)
-        tables = in_parallel(spark, [partial(fit, objective, effort) for objective in objectives], max(1, limit // size))
+        at_once = max(1, min(len(objectives), limit // size, _MAX_FITS_AT_ONCE))
+        # Fits that run side by side fill the cluster together, so each can do with fewer tasks.
+        fit = _Stack(part, _ROWS_PER_TASK * at_once).fit if size <= limit else partial(fit_by_joins, part)
+        tables = in_parallel(spark, [partial(fit, objective) for objective in objectives], at_once)
         fitted += [table.withColumn("setting", F.lit(setting)) for setting, table in enumerate(tables)]
     return reduce(DataFrame.unionByName, fitted)
 
@@ -75,11 +84,12 @@ def groups_within(sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
 class _Stack:
     """The training rows of some problems as MLlib vectors. Each problem's first column is its intercept."""
 
-    def __init__(self, matrix: Matrix):
+    def __init__(self, matrix: Matrix, rows_per_task: int):
         self.spark, self.shapes = matrix.rows.sparkSession, matrix.shapes
         *starts, self.width = accumulate((shape.width + 1 for shape in self.shapes.values()), initial=0)
         self.starts = dict(zip(self.shapes, starts))
         self.size = sum(shape.rows for shape in self.shapes.values())
+        self.tasks = max(1, math.ceil(self.size / rows_per_task))
         self.is_single = len(self.shapes) == 1
 
         vector = f"""
@@ -97,23 +107,21 @@ class _Stack:
         schema = StructType().add("label", "double").add("features", VectorUDT())
         self.rows = self.spark.read.schema(schema).parquet(path).withColumn("weight", F.lit(1.0))
 
-    def fit(self, objective: Objective, effort: Effort) -> DataFrame:
+    def fit(self, objective: Objective) -> DataFrame:
         """`(problem, index, weight)` at the minimum of `objective`."""
         settings = {
             "regParam": 1 / (objective.c * max(self.size, 1)),
             "standardization": False,
             "fitIntercept": self.is_single,
             "weightCol": "weight",
-            "maxIter": effort.iterations,
-            "tol": effort.tolerance,
+            "maxIter": MAX_ITERATIONS,
+            "tol": TOLERANCES[objective.loss],
         }
         if objective.loss == "hinge":
             estimator = LinearSVC(**settings)
         else:
             estimator = LogisticRegression(elasticNetParam=float(objective.penalty == "l1"), **settings)
-        # Every task returns a whole gradient in every pass, so tasks should not be tiny.
-        tasks = max(1, math.ceil(self.size / _ROWS_PER_TASK))
-        model = estimator.fit(self.rows.unionByName(self._ballast(objective)).coalesce(tasks))
+        model = estimator.fit(self.rows.unionByName(self._ballast(objective)).coalesce(self.tasks))
 
         weights = model.coefficients.toArray().copy()
         intercepts = list(self.starts.values())

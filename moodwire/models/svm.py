@@ -13,7 +13,7 @@ from moodwire.models.base import MARGIN, Model
 from moodwire.models.kernels import KernelMap, choose_landmarks, landmark_block, map_rows, scale_gammas
 from moodwire.models.linear import fit_linear_model
 from moodwire.models.matrix import Features, Matrix, Shape, TermMatrix, vectorize
-from moodwire.models.objective import RANKING, Objective
+from moodwire.models.objective import Objective
 from moodwire.models.solver import fit_weights, margins
 from moodwire.session import in_parallel
 from moodwire.sources.folders import materialize
@@ -64,8 +64,16 @@ class SupportVector:
         matrix = terms.stored().weighted(features.weighting)
         gammas, landmarks = _gammas_and_landmarks(matrix)
         weights = fit_weights(_mapped(matrix, self.kernel, gammas, landmarks), [self.objective])
-        table = matrix.rows.sparkSession.createDataFrame(landmarks)
-        return KernelModel(features, MARGIN, terms.vocabulary, self.kernel, gammas[0], matrix.shapes[0].width, table, weights)
+        return KernelModel(
+            features=features,
+            score_name=MARGIN,
+            vocabulary=terms.vocabulary,
+            kernel=self.kernel,
+            gamma=gammas[0],
+            width=matrix.shapes[0].width,
+            landmarks=matrix.rows.sparkSession.createDataFrame(landmarks),
+            weights=weights,
+        )
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
@@ -76,7 +84,7 @@ class SupportVector:
         def scores(kernel: Kernel) -> DataFrame:
             settings = [place for place, learner in enumerate(learners) if learner.kernel == kernel]
             mapped = matrix if kernel == "linear" else _mapped(matrix, kernel, *shared)
-            weights = fit_weights(mapped, [learners[place].objective for place in settings], RANKING)
+            weights = fit_weights(mapped, [learners[place].objective for place in settings])
             return margins(mapped.held_out_rows, weights).withColumn("setting", F.get(F.lit(settings), "setting"))
 
         parts = in_parallel(matrix.rows.sparkSession, [partial(scores, kernel) for kernel in kernels])

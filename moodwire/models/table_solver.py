@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwire.models.matrix import Matrix
-from moodwire.models.objective import INTERCEPT, Effort, Objective, matrix_entries
+from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
 from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import scratch_path
 from moodwire.sources.outputs import Snapshots
 
-# A gradient step achieves much less than the quasi-Newton iterations that an effort is stated in.
-_STEPS_PER_ITERATION = 10
+TOLERANCE = 1e-4
+MAX_STEPS = 2000
+
 # The hinge is smoothed over this distance from its kink, to give it a gradient everywhere.
 _SMOOTHING = 0.05
 # The slope of each loss at a row's `margin`, for `sign` = +1 or -1, and its largest curvature.
@@ -35,7 +36,7 @@ _STATE = "problem int, index bigint, curvature double, previous double, probe do
 _TERM = ["problem", "index"]
 
 
-def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFrame:
+def fit_by_joins(matrix: Matrix, objective: Objective) -> DataFrame:
     """`(problem, index, weight)` near the minimum of `objective`."""
     spark = matrix.rows.sparkSession
     rows = matrix.training_rows.withColumn("mass", F.expr("aggregate(`values`, 1D, (mass, v) -> mass + abs(v))"))
@@ -48,8 +49,8 @@ def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFr
     zeros = (F.lit(0.0).alias(name) for name in ("previous", "probe", "weight"))
     state = states.write(entries.groupBy(*_TERM).agg(bound.alias("curvature"), *zeros), 0)
 
-    first_gain, streak, max_steps = None, 0, effort.iterations * _STEPS_PER_ITERATION
-    for number in range(1, max_steps + 1):
+    first_gain, streak = None, 0
+    for number in range(1, MAX_STEPS + 1):
         state = states.write(_step(entries, state, objective, momentum=streak / (streak + 3)), number)
         gain, backwards = state.selectExpr(
             "nvl(sum(curvature * pow(probe - weight, 2)), 0)",
@@ -57,16 +58,17 @@ def fit_by_joins(matrix: Matrix, objective: Objective, effort: Effort) -> DataFr
         ).first()
         first_gain = first_gain or gain
         # Acceleration needs about k steps where plain descent needs k^2, so k^2 such gains may remain.
-        if gain * number**2 <= effort.tolerance * first_gain:
+        if gain * number**2 <= TOLERANCE * first_gain:
             break
         streak = 0 if backwards else streak + 1
     else:
-        warnings.warn(f"the fit for {objective} has not converged in {max_steps} steps", stacklevel=2)
+        warnings.warn(f"the fit for {objective} has not converged in {MAX_STEPS} steps", stacklevel=2)
     return state.select(*_TERM, "weight")
 
 
 def _step(entries: DataFrame, state: DataFrame, objective: Objective, momentum: float) -> DataFrame:
-    ahead = state.selectExpr(*_TERM, "curvature", "weight AS previous", f"weight + {momentum}D * (weight - previous) AS probe")
+    probe = f"weight + {momentum}D * (weight - previous)"
+    ahead = state.selectExpr(*_TERM, "curvature", f"{probe} AS probe", "weight AS previous")
     margin = F.sum(F.expr("value * probe")).over(Window.partitionBy("problem", "row_id"))
     gradients = (
         Lookup(ahead.select(*_TERM, "probe"), _TERM)

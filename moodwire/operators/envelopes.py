@@ -14,7 +14,7 @@ from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_counts
 from moodwire.operators.messages import check_payload_fields, evaluated_once
 
 INTERVAL = timedelta(milliseconds=800)
-OCCURRENCES_PER_ENVELOPE = 20_000
+CHARACTERS_PER_PART = 200_000
 
 _TOPICS = ", ".join(map(quoted, schemas.COUNT_TOPICS))
 # Spark reads both halves of a pair as strings, so their JSON types are checked on the text of the list.
@@ -63,18 +63,17 @@ def interval_envelopes(
     posts: DataFrame,
     interval: timedelta = INTERVAL,
     rules: CountRules = DEFAULT_RULES,
-    occurrences_per_envelope: int | None = OCCURRENCES_PER_ENVELOPE,
+    characters_per_part: int | None = CHARACTERS_PER_PART,
 ) -> DataFrame:
     """Count posts per interval of arrival time, and pack the counts with their `pairs` and `total`.
 
     An interval with posts gets an envelope on every topic, if only an empty one. In a burst, the
-    items are dealt out over one envelope for every so many occurrences, numbered by `part`, which
-    consumers add up like any others. That bounds the size of a message and of a group. With `None`,
-    an interval has exactly one envelope per topic.
+    items are dealt out over one numbered `part` for every so many characters posted, and consumers
+    add the parts up like any other envelopes. That bounds the size of a message and of a group.
+    With `None`, an interval has exactly one envelope per topic.
     """
-    groups = ["interval_start", "topic"]
     timed = posts.withColumn("interval_start", floor_time("arrived_at", interval))
-    counts = _with_parts(topic_counts(timed, "interval_start", rules=rules), groups, occurrences_per_envelope)
+    counts = _with_parts(topic_counts(timed, "interval_start", rules=rules), timed, characters_per_part)
     # Every post has a location, known or not, so those rows can vouch for the interval on all topics.
     reached = f"if(topic = '{schemas.LOCATIONS}', array({_TOPICS}), array(topic))"
     entries = counts.selectExpr("*", f"explode({reached}) AS reached").selectExpr(
@@ -84,7 +83,7 @@ def interval_envelopes(
         f"if(reached = topic, concat('[', {json_sql('item', StringType())}, ',', n, ']'), NULL) AS pair",
         "if(reached = topic, n, 0) AS n",
     )
-    return entries.groupBy(*groups, "part").agg(
+    return entries.groupBy("interval_start", "topic", "part").agg(
         F.expr("""concat('{"data":[', array_join(sort_array(collect_list(pair)), ','), ']}') AS payload"""),
         F.expr("count(pair) AS pairs"),
         F.expr("sum(n) AS total"),
@@ -97,11 +96,11 @@ def as_messages(envelopes: DataFrame, batch_id: int) -> DataFrame:
     return envelopes.selectExpr("topic", f"{message_id} AS message_id", "interval_start AS arrived_at", "payload")
 
 
-def _with_parts(counts: DataFrame, groups: list[str], occurrences: int | None) -> DataFrame:
-    if occurrences is None:
+def _with_parts(counts: DataFrame, posts: DataFrame, characters: int | None) -> DataFrame:
+    if characters is None:
         return counts.selectExpr("*", "0L AS part")
-    # Both sides read the same shuffle, and only bursts take part, so adaptive execution finds that side tiny.
-    bursts = counts.groupBy(*groups).agg(F.expr(f"ceil(sum(n) / {occurrences}) AS parts")).where("parts > 1")
-    same_group = " AND ".join(f"counts.{name} <=> bursts.{name}" for name in groups)
-    sized = counts.alias("counts").join(bursts.alias("bursts"), F.expr(same_group), "left")
-    return sized.selectExpr("counts.*", "pmod(xxhash64(item), nvl(parts, 1)) AS part")
+    parts = f"ceil(sum(octet_length(concat_ws(' ', text, hashtags, user_location)) + 1) / {characters})"
+    # Only bursts take part in the join, so adaptive execution finds that side tiny.
+    bursts = posts.groupBy("interval_start").agg(F.expr(f"{parts} AS parts")).where("parts > 1")
+    sized = counts.join(bursts, "interval_start", "left")
+    return sized.selectExpr(*counts.columns, "pmod(xxhash64(item), nvl(parts, 1)) AS part")

@@ -77,8 +77,8 @@ def latency_by_stage(enriched_messages: DataFrame) -> DataFrame:
     Any message with two readable stamps counts, even one that the feed can't show.
     """
     stamped = with_payload_fields(enriched_messages, "fetched_at string, recv_time string")
-    timed = evaluated_once(stamped, parse_stamp("fetched_at").alias("fetched"), parse_stamp("recv_time").alias("received"))
-    delays = timed.where("fetched IS NOT NULL AND received IS NOT NULL").select(
+    times = parse_stamp("fetched_at").alias("fetched"), parse_stamp("recv_time").alias("received")
+    delays = evaluated_once(stamped, *times).where("fetched IS NOT NULL AND received IS NOT NULL").select(
         floor_time("arrived_at", MINUTE).alias("minute_start"),
         micros_between("fetched", "received").alias("to_stream"),
         micros_between("received", "arrived_at").alias("to_dashboard"),

@@ -135,7 +135,8 @@ def loss_audit(totals: DataFrame, boards: DataFrame, sizes: Mapping[str, int] =
     return (
         exact.join(F.broadcast(listed), F.expr("topic = board_topic AND item <=> board_item"), "left")
         .where(F.isnotnull("board_rank") | (F.col("exact_rank") <= _for_topic(sizes)))
-        .selectExpr("topic", "item", "exact_rank", "n AS exact_n", "board_rank", "board_n", "n - nvl(board_n, 0) AS lost")
+        .selectExpr("topic", "item", "exact_rank", "n AS exact_n", "board_rank", "board_n")
+        .withColumn("lost", F.expr("exact_n - nvl(board_n, 0)"))
     )
 
 

@@ -40,9 +40,9 @@ class Lookup:
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         # The probe only decides where rows are sent. Every row is joined, whatever it finds.
-        frequencies = rows.select(*self.keys).sample(_PROBED_SHARE, seed=0).groupBy(*self.keys).count()
-        frequent = frequencies.where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = materialize(frequent.select(F.xxhash64(*self.keys).alias("_key"), F.lit(SALTS).alias("_salts")).distinct())
+        probe = rows.select(F.xxhash64(*self.keys).alias("_key")).sample(_PROBED_SHARE, seed=0)
+        frequent = probe.groupBy("_key").count().where("count > 1").orderBy(F.desc("count")).limit(HOT_KEYS)
+        hot = materialize(frequent.select("_key", F.lit(SALTS).alias("_salts")))
         salted = self._with_salts(rows, hot).withColumn("_salt", F.pmod(F.hash(*rows.columns), "_salts"))
         copied = self._with_salts(self.table, hot).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
         return salted.drop("_salts").join(copied.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")

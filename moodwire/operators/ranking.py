@@ -50,8 +50,10 @@ def numbered(
     its own. Only one count per partition and group is collected.
     """
     groups = [by] if by else []
-    spread = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    placed = materialize(spread.withColumn("_place", F.monotonically_increasing_id()))
+    # Where a row comes from breaks ties, so that even a flood of identical rows can be split.
+    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*groups, *order, "_origin")
+    ordered = spread.drop("_origin").sortWithinPartitions(*groups, *order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS).cast("int").alias("_partition")
     runs = placed.groupBy(partition, *groups).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
 

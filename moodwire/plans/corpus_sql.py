@@ -40,7 +40,9 @@ PREPARE_LABELLED_POSTS = f"SELECT *, {_LABEL} AS label FROM ({_cleaned('labelled
 
 CORPUS_CSV_ROUND_TRIP = "SELECT row_id, text, sentiment_category FROM training_corpus"
 
-CORPUS_PREVIEW = f"SELECT row_id, text, sentiment_category, {_LABEL} AS label FROM training_corpus ORDER BY row_id LIMIT 5"
+CORPUS_PREVIEW = f"""
+    SELECT row_id, text, sentiment_category, {_LABEL} AS label FROM training_corpus ORDER BY row_id LIMIT 5
+"""
 
 CLASS_BALANCE = f"""
     SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
@@ -69,7 +71,8 @@ TFIDF_FOR_NEW_POSTS = _weights(
 
 VOCABULARY_COVERAGE = f"""
     WITH lines AS MATERIALIZED (
-        SELECT row_number() OVER () AS line, {utc("arrived_at")}::DATE AS arrived_day, text FROM posts WHERE text IS NOT NULL
+        SELECT row_number() OVER () AS line, {utc("arrived_at")}::DATE AS arrived_day, text
+        FROM posts WHERE text IS NOT NULL
     ),
     per_line AS (
         SELECT line, count(*) AS used, count(*) FILTER (term IN (SELECT term FROM {terms("training_corpus")})) AS known

@@ -25,7 +25,8 @@ SENTIMENT_COUNTS = f"""
 """
 
 TOP_HASHTAGS = f"""
-    SELECT (row_number() OVER (ORDER BY n DESC, tag))::INTEGER AS rank, tag, n FROM ({HASHTAG_COUNTS}) QUALIFY rank <= 100
+    SELECT (row_number() OVER (ORDER BY n DESC, tag))::INTEGER AS rank, tag, n
+    FROM ({HASHTAG_COUNTS}) QUALIFY rank <= 100
 """
 
 WORD_CLOUD_WEIGHTS = f"""

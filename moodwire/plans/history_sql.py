@@ -1,6 +1,15 @@
 """The results of `plans.history` in DuckDB SQL."""
 
-from moodwire.plans.shared_sql import BOARD_SIZE, ENVELOPE_PAIRS, POLLED_BOARDS, board_history, floored, items, tags, utc
+from moodwire.plans.shared_sql import (
+    BOARD_SIZE,
+    ENVELOPE_PAIRS,
+    POLLED_BOARDS,
+    board_history,
+    floored,
+    items,
+    tags,
+    utc,
+)
 
 UPSERT_POST_ARCHIVE = f"""
     SELECT post_id, text, {utc("fetched_at")} AS fetched_at, hashtags, user_location, polarity, arrived AS arrived_at,

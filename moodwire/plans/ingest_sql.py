@@ -34,14 +34,16 @@ TRACKED_STATUSES = f"""
 """
 
 TRACKED_KEYWORD_VOLUME = f"""
-    SELECT {utc("fetched_at")}::DATE AS fetched_day, keyword, lang, count(*) AS n, count(DISTINCT id) AS distinct_statuses
+    SELECT {utc("fetched_at")}::DATE AS fetched_day, keyword, lang,
+           count(*) AS n, count(DISTINCT id) AS distinct_statuses
     FROM (SELECT *, unnest(['covid19', 'vaccine', 'lockdown', 'mask']) AS keyword FROM statuses)
     WHERE {holds_keyword("keyword")}
     GROUP BY ALL
 """
 
 STATUSES_IN_BOX = f"""
-    SELECT id, {utc("fetched_at")} AS fetched_at, text, coordinates.coordinates[1] AS lon, coordinates.coordinates[2] AS lat
+    SELECT id, {utc("fetched_at")} AS fetched_at, text,
+           coordinates.coordinates[1] AS lon, coordinates.coordinates[2] AS lat
     FROM statuses
     WHERE lang = 'en' AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
 """
@@ -97,7 +99,8 @@ PACK_COUNT_ENVELOPES = f"""
     SELECT interval_start, topic, '{{"data":[' || coalesce(string_agg(pair, ',' ORDER BY pair), '') || ']}}' AS payload,
            count(pair) AS pairs, coalesce(sum(n), 0)::BIGINT AS total
     FROM (
-        SELECT DISTINCT interval_start, unnest(['word_counts', 'hashtag_counts', 'location_counts', 'sentiment_counts']) AS topic
+        SELECT DISTINCT interval_start,
+               unnest(['word_counts', 'hashtag_counts', 'location_counts', 'sentiment_counts']) AS topic
         FROM timed
     ) LEFT JOIN written USING (interval_start, topic)
     GROUP BY interval_start, topic

@@ -21,6 +21,7 @@ BREAKDOWN = """
 """
 SCORED_POSTS = f"(SELECT *, {SENTIMENT} AS sentiment FROM posts WHERE polarity IS NOT NULL)"
 BOARD_SIZE = "CASE topic WHEN 'sentiment_counts' THEN 5 ELSE 100 END"
+_BOARD_RANK = "(row_number() OVER (PARTITION BY topic ORDER BY n DESC, item NULLS LAST))::INTEGER"
 
 _UNLINKED = f"regexp_replace(regexp_replace(text, '{MENTION}', '', 'g'), '{LINK}', '', 'g')"
 CLEANED_FOR_COUNTS = f"replace(replace(replace({_UNLINKED}, '#', ''), '_', ' '), 'RT', '')"
@@ -85,7 +86,7 @@ def terms(docs: str, text: str = "lower(text)") -> str:
 def leaders(totals: str) -> str:
     """The exact leaderboards of a table `(topic, item, n)`."""
     return f"""
-        SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY n DESC, item NULLS LAST))::INTEGER AS rank, item, n
+        SELECT topic, {_BOARD_RANK} AS rank, item, n
         FROM {totals} QUALIFY rank <= {BOARD_SIZE}
     """
 
@@ -174,14 +175,14 @@ def board_history(counts: str) -> str:
         boards AS (
             SELECT topic, -1::BIGINT AS step, 0 AS rank, NULL::VARCHAR AS item, 0::BIGINT AS n FROM ends
             UNION ALL
-            SELECT topic, step, (row_number() OVER (PARTITION BY topic ORDER BY n DESC, item NULLS LAST))::INTEGER AS rank,
-                   item, n
+            SELECT topic, step, {_BOARD_RANK} AS rank, item, n
             FROM (
                 SELECT topic, step, item, sum(n)::BIGINT AS n
                 FROM (
                     SELECT topic, step + 1 AS step, item, n FROM boards
                     UNION ALL
-                    SELECT counts.* FROM counts SEMI JOIN boards ON counts.topic = boards.topic AND counts.step = boards.step + 1
+                    SELECT counts.* FROM counts SEMI JOIN boards
+                    ON counts.topic = boards.topic AND counts.step = boards.step + 1
                 ) JOIN ends USING (topic)
                 WHERE step <= last_step GROUP BY ALL
             )

@@ -39,7 +39,8 @@ DASHBOARD_SNAPSHOT_JOB = f"""
     )
     SELECT 'feed' AS panel, rank, tweet AS item, NULL::BIGINT AS n, score AS amount FROM ({RECENT_FEED})
     UNION ALL
-    SELECT 'word_cloud', rank, item, n, CASE WHEN font_size > 1 THEN font_size END FROM sized WHERE topic = 'word_counts'
+    SELECT 'word_cloud', rank, item, n, CASE WHEN font_size > 1 THEN font_size END
+    FROM sized WHERE topic = 'word_counts'
     UNION ALL
     SELECT 'hashtags', rank, item, n, NULL FROM sized WHERE topic = 'hashtag_counts'
     UNION ALL

@@ -9,7 +9,8 @@ _HOURLY_TAGS = f"""(
 )"""
 
 HOURLY_SENTIMENT_TREND = f"""
-    SELECT *, n_negative / n AS negative_share, sum(n_negative) OVER so_far / sum(n) OVER so_far AS running_negative_share
+    SELECT *, n_negative / n AS negative_share,
+           sum(n_negative) OVER so_far / sum(n) OVER so_far AS running_negative_share
     FROM (
         SELECT {floored("fetched_at", 3600)} AS hour_start, {BREAKDOWN}
         FROM {SCORED_POSTS} WHERE fetched_at IS NOT NULL GROUP BY ALL

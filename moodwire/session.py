@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column takes as long as a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 100, streams that run side by side compile their code anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _UNLESS_CONFIGURED = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,7 +49,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

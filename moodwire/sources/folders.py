@@ -5,11 +5,13 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 _scratch_lock = threading.Lock()
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
@@ -104,15 +106,23 @@ class Folder:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under the shared folder `spark.checkpoint.dir`, kept until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    key = (context.applicationId, shared)
-    with _scratch_lock:
-        if key not in _scratch_roots:
-            parent = shared or _single_machine_folder(context.master)
-            _scratch_roots[key] = Folder(spark, parent).temporary_child("moodwire")
-    return f"{_scratch_roots[key]}/{purpose}-{uuid.uuid4().hex}"
+    """A new path under the shared folder `spark.checkpoint.dir`.
+
+    What is written there is kept until the application ends, or the enclosing `scratch_scope`.
+    """
+    return f"{_scratch_scope.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths handed out within a block when it ends, so that long runs don't pile them up."""
+    root = Folder(spark, _scratch_root(spark))
+    with root.staging() as name:
+        outer = _scratch_scope.set(root.child(name))
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -122,6 +132,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    key = (context.applicationId, shared)
+    with _scratch_lock:
+        if key not in _scratch_roots:
+            parent = shared or _single_machine_folder(context.master)
+            _scratch_roots[key] = Folder(spark, parent).temporary_child("moodwire")
+        return _scratch_roots[key]
+
+
 def _single_machine_folder(master: str) -> str:
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")

@@ -67,7 +67,9 @@ class Application(CountingChain):
         return [{self.producer: source}, counting, {**leaders, self.recent: self.topics.subscribe(schemas.FEED_TOPIC)}]
 
 
-def run_application(corpus: DataFrame, lines: DataFrame, folder: str, subscription: Subscription = TRACKED) -> Application:
+def run_application(
+    corpus: DataFrame, lines: DataFrame, folder: str, subscription: Subscription = TRACKED
+) -> Application:
     """Train a model on `corpus` and pass the waiting status `lines` through all stages.
 
     A run that resumes in the same `folder` keeps the model that it finds there.

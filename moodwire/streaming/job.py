@@ -15,6 +15,7 @@ from moodwire import schemas
 from moodwire.functions.clock import interval_text
 from moodwire.operators.validation import accepted, rejected
 from moodwire.session import cached, in_parallel
+from moodwire.sources.folders import scratch_scope
 from moodwire.sources.outputs import BatchLog
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -41,8 +42,12 @@ class StreamJob:
     def _start_query(
         self, name: str, stream: DataFrame, handle: BatchHandler, every: timedelta | None, mode: str = "append"
     ) -> StreamingQuery:
+        def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, batch_id)
+
         trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle)
+        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_and_tidy_up)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
     def _start_aggregate(self, aggregate: DataFrame, every: timedelta | None) -> StreamingQuery:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.functions.clock import interval_text
 from moodwire.operators.ranking import numbered
-from moodwire.sources.folders import Folder
+from moodwire.sources.folders import Folder, scratch_scope
 from moodwire.sources.outputs import BatchLog
 from moodwire.streaming.job import BatchHandler
 
@@ -52,7 +52,8 @@ def drain_at_pace(messages: DataFrame, folder: str, pace: Pace, refresh: BatchHa
             return
         first, last = poll * pace.messages, (poll + 1) * pace.messages - 1
         due = f"segment BETWEEN {first // _SEGMENT} AND {last // _SEGMENT} AND position BETWEEN {first} AND {last}"
-        refresh(backlog.where(due).drop("segment", "position"), poll)
+        with scratch_scope(spark):
+            refresh(backlog.where(due).drop("segment", "position"), poll)
 
     ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
     writer = ticks.writeStream.trigger(processingTime=interval_text(pace.every)).foreachBatch(on_tick)

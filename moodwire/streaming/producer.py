@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.functions.clock import HOUR, floor_time
 from moodwire.functions.sentiment import SENTIMENT_LABELS
+from moodwire.functions.text import clean_for_training
 from moodwire.models.storage import load_polarity_model
 from moodwire.operators.counts import count_by
 from moodwire.operators.messages import encode, with_written_times
@@ -21,22 +22,29 @@ PUBLISHED_POST = f"line_id bigint, {schemas.POST}"
 class Producer(CheckingJob):
     """Filters status lines, flattens and scores each status, and publishes it as a JSON post.
 
-    The model sees the text as it was written, without cleaning. A post names the `line_id` that it
-    came from, and its fetch time is the time at which that line arrived.
+    The model sees the text as it was written, unless it is to be cleaned as for training first. A
+    post names the `line_id` that it came from, and its fetch time is the time at which that arrived.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, topics: Topics, model_path: str, subscription: Subscription = TRACKED
+        self,
+        spark: SparkSession,
+        folder: str,
+        topics: Topics,
+        model_path: str,
+        subscription: Subscription = TRACKED,
+        clean_first: bool = False,
     ):
         super().__init__(spark, folder)
-        self.topics, self.subscription = topics, subscription
+        self.topics, self.subscription, self.clean_first = topics, subscription, clean_first
         self.model = load_polarity_model(spark, model_path)
 
     def check(self, batch: DataFrame) -> DataFrame:
         return decode_statuses(batch)
 
     def consume(self, rows: DataFrame, batch_id: int) -> None:
-        posts = self.model.score(flatten(self.subscription.select(rows)), key="message_id")
+        text = clean_for_training("text") if self.clean_first else "text"
+        posts = self.model.score(flatten(self.subscription.select(rows)), "message_id", text)
         traced = posts.selectExpr("*", "message_id AS line_id", "arrived_at AS fetched_at")
         self.topics.publish(encode(with_written_times(traced), PUBLISHED_POST, schemas.POSTS_TOPIC), batch_id)
 
@@ -54,8 +62,9 @@ class HourlyScores(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score each text once per hour, however often it was reposted."""
         texts = self.subscription.select(batch).where("text IS NOT NULL")
-        repeats = count_by(texts, F.struct(floor_time("fetched_at", HOUR).alias("hour_start"), "text").alias("key"))
-        scored = with_sentiment(self.model.score(repeats.select("*", "key.*"), key="key"))
+        repeats = count_by(texts, floor_time("fetched_at", HOUR).alias("hour_start"), "text")
+        keyed = repeats.selectExpr("*", "sha2(concat_ws(' ', string(unix_seconds(hour_start)), text), 224) AS key")
+        scored = with_sentiment(self.model.score(keyed, "key"))
         per_label = (f"if(sentiment = '{label}', n, 0) AS n_{label.lower()}" for label in SENTIMENT_LABELS)
         parts = scored.selectExpr("hour_start", "n", *per_label, "n * polarity AS polarity_sum")
         self._sums.merge(_add_up_hours(parts), batch_id)

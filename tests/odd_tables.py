@@ -49,7 +49,10 @@ def write_odd_tables(data_dir):
 def odd_tables():
     """The records of each table by its name."""
     draw = random.Random(7)
-    labelled = [{"row_id": 3 * n, "text": _text(draw), "sentiment_category": draw.choice(CATEGORIES)} for n in range(120)]
+    labelled = [
+        {"row_id": 3 * number, "text": _text(draw), "sentiment_category": draw.choice(CATEGORIES)}
+        for number in range(120)
+    ]
     return {
         "posts": _posts(draw),
         "statuses": _statuses(draw),
@@ -97,7 +100,8 @@ def _posts(draw):
             "user_location": draw.choice(LOCATIONS),
             "polarity": draw.choice(POLARITIES),
         }
-    rows = [*deliveries.values(), {"post_id": 999, "arrived_at": at(hours=3)}, {"post_id": 999, "arrived_at": at(days=20)}]
+    nothing_but_nulls = [{"post_id": 999, "arrived_at": time} for time in (at(hours=3), at(days=20))]
+    rows = [*deliveries.values(), *nothing_but_nulls]
     return rows + rows[:20] + rows[:1] * 30
 
 
@@ -121,6 +125,7 @@ def _statuses(draw):
 
 
 def _status_object(draw):
+    tags = [{"text": "x"}, {"text": 1}, None, {"text": "x"}]
     return {
         "id": draw.choice([2**62 + 1] * 12 + [None, "7", 7.5]),
         "text": _text(draw),
@@ -128,7 +133,7 @@ def _status_object(draw):
         "created_at": draw.choice(["2021-04-05T06:54:27Z", *STAMPS]),
         "geo": _point(draw),
         "coordinates": draw.choice([_point(draw), _point(draw), "here", {"coordinates": ["1", 2]}]),
-        "entities": draw.choice([None, [], {"hashtags": []}, {"hashtags": [{"text": "x"}, {"text": 1}, None, {"text": "x"}]}]),
+        "entities": draw.choice([None, [], {"hashtags": []}, {"hashtags": tags}]),
         "user": draw.choice([None, "someone", {"location": 3}, *({"location": place} for place in LOCATIONS)]),
     }
 
@@ -159,7 +164,8 @@ def _enriched_object(draw):
 def _envelope(draw):
     items = [None, "", "null", "é", "𝐑", "Ｎ", *(f"item{number}" for number in range(200))]
     pairs = [[item, draw.randint(1, 3)] for item in draw.choices(items, k=draw.choice([0, 1, 5, 30]))]
-    return {"data": draw.choice([pairs] * 12 + [None, "many", [*pairs, draw.choice(BAD_PAIRS)], [[None, 1], [None, 9]]])}
+    unusual = [None, "many", [*pairs, draw.choice(BAD_PAIRS)], [[None, 1], [None, 9]]]
+    return {"data": draw.choice([pairs] * 12 + unusual)}
 
 
 def _messages(draw, objects):
@@ -179,7 +185,7 @@ def _csv_records(labelled):
 
 def csv_record(row_index, text, category):
     """One 29-field record of the raw export."""
-    fields = [row_index, "odd id", *["0"] * 16, category, "joy", "mask", "Ostrenia", "", text, "['a', 'b']", "", "", "", "en"]
+    fields = [row_index, "odd id", *["0"] * 16, category, "joy", "mask", "", "", text, "['a', 'b']", "", "", "", "en"]
     line = io.StringIO()
     csv.writer(line).writerow(fields)
     return line.getvalue().removesuffix("\r\n")

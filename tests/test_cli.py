@@ -52,7 +52,7 @@ def test_from_raw_files_to_the_panels(spark, run, tmp_path):
     lines = [csv_record(row["row_id"], row["text"], row["sentiment_category"]) for row in small_corpus()]
     (tmp_path / "raw.csv").write_text("\n".join(lines))
     # Made-up statuses, and a line that is none.
-    statuses = [{"id": 1, "lang": "en", "text": text} for text in ("sad flu", "sad flu", "glad flu", "sad about cricket")]
+    statuses = [{"id": 1, "lang": "en", "text": text} for text in ("sad flu", "sad flu", "glad flu", "sad cricket")]
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/0.json").write_text("\n".join([*map(json.dumps, statuses), "keep-alive"]))
 

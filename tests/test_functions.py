@@ -48,7 +48,8 @@ def test_both_cleaners(spark):
 def test_white_space_is_exactly_that_of_unicode(spark):
     every_character = "x".join(chr(point) for point in range(0xD800))
     samples = [every_character, "", " ", " a", "a ", "a  b\n", "😷 𝐑", None]
-    assert applied(spark, text.split_on_white_space, samples) == [None if one is None else one.split() for one in samples]
+    expected = [None if sample is None else sample.split() for sample in samples]
+    assert applied(spark, text.split_on_white_space, samples) == expected
 
 
 def test_keywords_match_whole_terms_in_ascii_case_only(spark):
@@ -150,13 +151,14 @@ def test_stems_of_odd_tokens_follow_the_unrevised_rules(word, expected):
 
 
 NUMBERS = st.none() | st.floats()
+NUMBER_LISTS = st.none() | st.lists(NUMBERS, max_size=3)
 STRINGS = st.none() | st.text() | st.sampled_from(["NaN", '"NaN"', "[x]", "null", '"polarity":"NaN"'])
 POSTS = st.fixed_dictionaries({
     "text": STRINGS,
     "created_at": STRINGS,
     "fetched_at": STRINGS,
-    "geo": st.none() | st.lists(NUMBERS, max_size=3),
-    "coordinates": st.none() | st.fixed_dictionaries({"type": STRINGS, "coordinates": st.none() | st.lists(NUMBERS, max_size=2)}),
+    "geo": NUMBER_LISTS,
+    "coordinates": st.none() | st.fixed_dictionaries({"type": STRINGS, "coordinates": NUMBER_LISTS}),
     "hashtags": st.none() | st.lists(STRINGS, max_size=3),
     "user_location": STRINGS,
     "polarity": NUMBERS,

@@ -46,7 +46,9 @@ def held_out(rows):
     return [row for row in rows if row["split"] == "test"]
 
 
-@pytest.mark.parametrize(("query", "penalty"), [(models.logistic_term_weights, "l2"), (models.sparse_logistic_terms, "l1")])
+@pytest.mark.parametrize(
+    ("query", "penalty"), [(models.logistic_term_weights, "l2"), (models.sparse_logistic_terms, "l1")]
+)
 def test_term_weights_minimize_their_objective(spark, sample_dir, corpus, query, penalty):
     found = keyed(query(spark, sample_dir), "term")
     intercept = found.pop(None)["weight"]
@@ -98,7 +100,11 @@ def test_cross_validated_scores_come_from_the_other_folds(spark, sample_dir, cor
 @pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "candidates", "least_accuracy"),
-    [(models.logistic_grid_search, 48, 0.72), (models.svm_grid_search, 72, 0.72), (models.forest_grid_search, 72, 0.65)],
+    [
+        (models.logistic_grid_search, 48, 0.72),
+        (models.svm_grid_search, 72, 0.72),
+        (models.forest_grid_search, 72, 0.65),
+    ],
 )
 def test_grid_search_tests_only_its_best_candidate(spark, sample_dir, corpus, query, candidates, least_accuracy):
     rows = records(query(spark, sample_dir))
@@ -114,13 +120,15 @@ def test_grid_search_tests_only_its_best_candidate(spark, sample_dir, corpus, qu
 
 def test_model_comparison_adds_up(spark, sample_dir, corpus):
     rows = records(models.model_comparison(spark, sample_dir))
-    assigned = Counter((row["split"], row["label"]) for row in records(corpus_plans.train_test_assignment(spark, sample_dir)))
+    splits = records(corpus_plans.train_test_assignment(spark, sample_dir))
+    assigned = Counter((row["split"], row["label"]) for row in splits)
     assert len({(row["model"], row["split"]) for row in rows}) == len(rows) == 6
     for row in rows:
         sizes = [row[f"right_{label}"] + row[f"wrong_{label}"] for label in (0, 1)]
         assert sizes == [assigned[row["split"], label] for label in (0, 1)]
         assert (row["corpus_rows"], row["n"]) == (len(corpus), sum(sizes))
-        assert row["accuracy"] == (row["right_0"] + row["right_1"]) / row["n"] > row["majority_share"] == max(sizes) / row["n"]
+        assert row["accuracy"] == (row["right_0"] + row["right_1"]) / row["n"]
+        assert row["accuracy"] > row["majority_share"] == max(sizes) / row["n"]
 
 
 def test_raw_records_become_a_model(spark, sample_dir):
@@ -149,8 +157,10 @@ def test_raw_and_clean_text_are_scored_by_the_same_model(spark, sample_dir, pola
     clean = {row["row_id"]: row["text"] for row in run_sql(corpus_sql.PREPARE_LABELLED_POSTS, sample_dir).to_pylist()}
     assert found.keys() == clean.keys()
     for column, texts in (("raw_polarity", raw), ("clean_polarity", clean)):
-        np.testing.assert_allclose([row[column] for row in found.values()], polarities([texts[key] for key in found]), atol=2e-3)
-    assert all(row["flipped"] == ((row["raw_polarity"] > 0.5) != (row["clean_polarity"] > 0.5)) for row in found.values())
+        exact = polarities([texts[key] for key in found])
+        np.testing.assert_allclose([row[column] for row in found.values()], exact, atol=2e-3)
+    for row in found.values():
+        assert row["flipped"] == ((row["raw_polarity"] > 0.5) != (row["clean_polarity"] > 0.5))
 
 
 def test_the_producer_publishes_every_tracked_line_with_its_score(spark, sample_dir, tracked_lines, polarities):
@@ -176,9 +186,12 @@ def test_the_whole_application_counts_what_the_producer_keeps(spark, sample_dir,
     rows = records(streams.statuses_to_dashboard_job(spark, sample_dir))
     assert {row.pop("total_posts") for row in rows} == {len(tracked_lines)}
     keyword = shared_sql.holds_keyword("'covid19'")
-    posts = f"(SELECT *, NULL::DOUBLE AS polarity FROM ({ingest_sql.READ_LANDED_STATUSES}) WHERE lang = 'en' AND {keyword})"
+    posts = f"""(
+        SELECT *, NULL::DOUBLE AS polarity FROM ({ingest_sql.READ_LANDED_STATUSES}) WHERE lang = 'en' AND {keyword}
+    )"""
     boards = shared_sql.leaders(f"(SELECT topic, item, count(*) AS n FROM {shared_sql.items(posts)} GROUP BY ALL)")
-    assert_same_rows([row for row in rows if row["topic"] != "sentiment_counts"], run_sql(boards, sample_dir).to_pylist())
+    unscored = [row for row in rows if row["topic"] != "sentiment_counts"]
+    assert_same_rows(unscored, run_sql(boards, sample_dir).to_pylist())
 
     sentiments = {row["item"]: row["n"] for row in rows if row["topic"] == "sentiment_counts"}
     exact = polarities(texts_of(tracked_lines))

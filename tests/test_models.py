@@ -72,7 +72,9 @@ def test_each_fold_has_the_matrix_of_its_own_training_rows(examples, weighting):
         np.testing.assert_allclose(dense(own, shape.width), expected, atol=1e-12)
 
 
-@pytest.mark.parametrize(("weighting", "penalty", "c"), [("tfidf", "l2", 1), ("counts", "l2", 100), ("tfidf", "l1", 10)])
+@pytest.mark.parametrize(
+    ("weighting", "penalty", "c"), [("tfidf", "l2", 1), ("counts", "l2", 100), ("tfidf", "l1", 10)]
+)
 def test_logistic_regression_reaches_the_minimum(examples, weighting, penalty, c):
     model = Candidate(Features(weighting), Logistic(penalty, c)).fit(examples)
     assert abs(objective_gap(model, weighting, penalty, c)) < 1e-4
@@ -95,7 +97,8 @@ def svm_margins(examples):
     def both(kernel):
         gram = brute_force.kernel_matrix(kernel, 1 / (x.shape[1] * x.var()), x, x)
         duals, intercept = brute_force.exact_svm(gram, signs_of(ROWS))
-        return scores_of(Candidate(CASED_TFIDF, SupportVector(kernel)).fit(examples), examples), gram @ duals + intercept
+        model = Candidate(CASED_TFIDF, SupportVector(kernel)).fit(examples)
+        return scores_of(model, examples), gram @ duals + intercept
 
     return {kernel: both(kernel) for kernel in KERNELS}
 
@@ -103,7 +106,9 @@ def svm_margins(examples):
 LEVELS_OFF = pytest.mark.xfail(reason="MLlib's LinearSVC levels off with margins 0.03 to 0.05 from the exact ones")
 
 
-@pytest.mark.parametrize("kernel", [pytest.param("linear", marks=LEVELS_OFF), pytest.param("rbf", marks=LEVELS_OFF), "poly"])
+@pytest.mark.parametrize(
+    "kernel", [pytest.param("linear", marks=LEVELS_OFF), pytest.param("rbf", marks=LEVELS_OFF), "poly"]
+)
 def test_support_vector_margins_are_near_those_of_the_exact_kernel_machine(svm_margins, kernel):
     fitted, exact = svm_margins[kernel]
     assert np.abs(fitted - exact).mean() < 0.03
@@ -120,7 +125,8 @@ def test_the_linear_support_vector_fit_comes_within_a_percent_of_the_minimum(exa
     x, signs = vectorizer.matrix(texts_of(ROWS)), signs_of(ROWS)
     duals, intercept = brute_force.exact_svm(x @ x.T, signs)
     weights = {row["term"]: row["weight"] for row in records(DEFAULTS["svm"].fit(examples).weight_table())}
-    found = brute_force.objective(x, signs, np.array([weights[term] for term in vectorizer.terms]), weights[None], "hinge")
+    fitted = np.array([weights[term] for term in vectorizer.terms])
+    found = brute_force.objective(x, signs, fitted, weights[None], "hinge")
     assert found == pytest.approx(brute_force.objective(x, signs, x.T @ duals, intercept, "hinge"), rel=0.01)
 
 
@@ -147,7 +153,8 @@ def test_every_split_of_a_forest_is_the_best_among_the_terms_it_tried(examples):
     drawn = trees.bootstrap(hashes, SMALL_FOREST.trees, SMALL_FOREST.seed).astype(int)
 
     def impurity(times, *sides):
-        return sum(times[side & labels].sum() * times[side & ~labels].sum() / max(times[side].sum(), 1) for side in sides)
+        sizes = [(times[side & ~labels].sum(), times[side & labels].sum()) for side in sides]
+        return sum(n0 * n1 / max(n0 + n1, 1) for n0, n1 in sizes)
 
     polarity = np.zeros(len(x))
     for tree, times in enumerate(drawn):
@@ -232,12 +239,12 @@ def test_a_degenerate_corpus_gives_finite_scores(spark, examples, family, rows):
 
 
 @pytest.mark.parametrize(
-    "build",
-    [lambda: Logistic("l3"), lambda: Logistic(c=0), lambda: SupportVector("sigmoid"), lambda: Forest(0), lambda: Features("x")],
+    ("kind", "settings"),
+    [(Logistic, ["l3"]), (Logistic, ["l2", 0]), (SupportVector, ["sigmoid"]), (Forest, [0]), (Features, ["binary"])],
 )
-def test_impossible_settings_are_refused(build):
+def test_impossible_settings_are_refused(kind, settings):
     with pytest.raises(ValueError):
-        build()
+        kind(*settings)
 
 
 def test_the_grids_have_distinct_candidates():

@@ -53,6 +53,12 @@ def test_numbering_spans_partitions_and_groups(spark, many_partitions):
     assert numbered(rows.limit(0), ["value"], by="kind").rows.isEmpty()
 
 
+def test_numbering_splits_a_flood_of_identical_rows(spark, many_partitions):
+    result = numbered(spark.range(800, numPartitions=8).selectExpr("'same' AS value"), ["value"])
+    assert len(result.rows.inputFiles()) > 4
+    assert sorted(row["position"] for row in records(result.rows)) == list(range(800))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, setting, many_partitions, how):
     rows = spark.range(60_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS key")
@@ -100,16 +106,18 @@ def test_replaying_in_spans_equals_replaying_everything_step_by_step(spark):
         for step in steps:
             counts = Counter(draw.choices(items, k=40))
             rows += [{"step": step, "topic": topic, "item": item, "n": n} for item, n in counts.items()]
-            kept = sorted((board + counts).items(), key=lambda pair: (-pair[1], pair[0] is None, pair[0]))[: sizes[topic]]
-            board = Counter(dict(kept))
-            expected += [{"step": step, "topic": topic, "rank": r, "item": i, "n": n} for r, (i, n) in enumerate(kept, 1)]
+            ranked = sorted((board + counts).items(), key=lambda pair: (-pair[1], pair[0] is None, pair[0]))
+            board = Counter(dict(ranked[: sizes[topic]]))
+            for rank, (item, n) in enumerate(board.items(), 1):
+                expected.append({"step": step, "topic": topic, "rank": rank, "item": item, "n": n})
     replay = replay_steps(frame(spark, rows, STEP_COUNTS), sizes, steps_per_span=5)
     assert_same_rows(records(replay.history), expected)
-    assert_same_rows(records(replay.boards.withColumn("step", F.lit(13))), [row for row in expected if row["step"] == 13])
+    final = [row for row in expected if row["step"] == 13]
+    assert_same_rows(records(replay.boards.withColumn("step", F.lit(13))), final)
 
 
 def test_large_envelopes_are_dealt_out_and_still_add_up(posts):
-    envelopes = interval_envelopes(posts, occurrences_per_envelope=10)
+    envelopes = interval_envelopes(posts, characters_per_part=50)
     assert envelopes.agg(F.max("pairs")).first()[0] < 25 and envelopes.agg(F.max("part")).first()[0] > 10
     decoded = accepted(decode_envelopes(as_messages(envelopes, batch_id=0)))
     assert decoded.select("message_id").distinct().count() == envelopes.count()
@@ -124,10 +132,11 @@ def test_stop_words_and_excluded_tags_are_settings(spark):
 
 
 def test_a_subscription_combines_its_conditions(spark):
-    def status(number, lang, lon, text):
-        return {"id": number, "lang": lang, "text": text, "coordinates": {"coordinates": [lon, 5.0]}}
-
-    rows = [status(0, "de", 10.0, "Mask"), status(1, "en", 10.0, "mask"), status(2, "de", 10.1, "mask"), status(3, "de", 0.0, "")]
+    cases = [("de", 10.0, "Mask"), ("en", 10.0, "mask"), ("de", 10.1, "mask"), ("de", 0.0, "")]
+    rows = [
+        {"id": number, "lang": lang, "text": text, "coordinates": {"coordinates": [lon, 5.0]}}
+        for number, (lang, lon, text) in enumerate(cases)
+    ]
     subscription = Subscription(["mask"], ["de", "fr"], Box(west=0, south=0, east=10, north=10))
     assert [row["id"] for row in records(subscription.select(frame(spark, rows, schemas.TABLES["statuses"])))] == [0]
 
@@ -135,7 +144,8 @@ def test_a_subscription_combines_its_conditions(spark):
 def test_the_feed_can_be_searched_and_sorted_by_other_columns(posts, odd_dir, many_partitions):
     found = records(search(posts, [F.col("sentiment") == "Positive", "length > 3"], [F.desc("tweet")]).orderBy("rank"))
     usable = [row for row in read_table(odd_dir, "posts") if row["polarity"] is not None and len(row["text"] or "") > 3]
-    assert [row["tweet"] for row in found] == sorted((row["text"] for row in usable if row["polarity"] < 0.5), reverse=True)
+    positive = [row["text"] for row in usable if row["polarity"] < 0.5]
+    assert [row["tweet"] for row in found] == sorted(positive, reverse=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -161,7 +171,8 @@ def test_terms_are_tallied_in_runs_of_every_length(spark):
 
 def test_tfidf_of_a_worked_example(spark):
     docs = frame(spark, [{"row_id": n, "text": text} for n, text in enumerate(["a b", "A", "c a c"])], schemas.CORPUS)
-    weights = {(row["row_id"], row["term"]): row["weight"] for row in records(tfidf(docs, "row_id", learn_vocabulary(docs)))}
+    rows = records(tfidf(docs, "row_id", learn_vocabulary(docs)))
+    weights = {(row["row_id"], row["term"]): row["weight"] for row in rows}
     expected = {(0, "a"): 0.5085, (0, "b"): 0.8610, (1, "a"): 1.0, (2, "a"): 0.2832, (2, "c"): 0.9591}
     assert weights == pytest.approx(expected, abs=1e-4)
 
@@ -171,7 +182,7 @@ def test_the_stemmed_corpus_keeps_order_and_repeats(spark, odd_dir, tmp_path, se
     rows = [*read_table(odd_dir, "training_corpus"), {"row_id": -1, "text": "This ΟΔΟΣ İs WORRIES worries being"}]
     write_table(tmp_path, "training_corpus", rows)
     stems = {row["row_id"]: [stem(token) for token in (row["text"] or "").lower().split()] for row in rows}
-    expected = [{"row_id": key, "stems": [one for one in found if one not in STOP_WORDS]} for key, found in stems.items()]
+    expected = [{"row_id": key, "stems": [one for one in stems[key] if one not in STOP_WORDS]} for key in stems]
     assert_same_rows(records(corpus.stemmed_corpus(spark, str(tmp_path))), expected)
 
 
@@ -191,7 +202,8 @@ def test_folds_are_balanced_within_each_label_whatever_the_layout(spark, odd_dir
     sizes = defaultdict(Counter)
     for row in rows:
         sizes[row["label"]][row["fold"]] += 1
-    assert all(sorted(folds) == [0, 1, 2, 3, 4] and max(folds.values()) - min(folds.values()) <= 1 for folds in sizes.values())
+    for folds in sizes.values():
+        assert sorted(folds) == [0, 1, 2, 3, 4] and max(folds.values()) - min(folds.values()) <= 1
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     shuffled = with_label(read_input(spark, odd_dir, "training_corpus")).repartition(7)
     assert_same_rows(records(with_folds(shuffled).select("row_id", "label", "fold")), rows)

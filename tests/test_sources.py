@@ -3,16 +3,26 @@
 import csv
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodwire import schemas
 from moodwire.jobs.corpus import write_clean_corpus
+from moodwire.session import in_parallel
 from moodwire.sources import folders
 from moodwire.sources.corpus_csv import parse_raw_records, read_corpus_csv, read_raw_files, write_corpus_csv
-from moodwire.sources.folders import Folder, materialize
-from moodwire.sources.outputs import BatchLog, DailyTable, MergedTable, Snapshots, read_output, write_checked, write_output
+from moodwire.sources.folders import Folder, materialize, scratch_scope
+from moodwire.sources.outputs import (
+    BatchLog,
+    DailyTable,
+    MergedTable,
+    Snapshots,
+    read_output,
+    write_checked,
+    write_output,
+)
 from moodwire.sources.topics import FileTopics, from_kafka_records, to_kafka_records
 from tests.helpers import assert_same_rows, at, frame, records
 from tests.odd_tables import csv_record
@@ -101,6 +111,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path, set
     assert all(str(tmp_path) in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_removes_what_its_threads_stored_and_nothing_else(spark):
+    def stored():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    outside = stored()
+    with scratch_scope(spark):
+        inside = in_parallel(spark, [stored, stored])
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     assert folders._single_machine_folder("local[2]").startswith("file:")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -99,7 +99,10 @@ def test_enriched_posts_are_published_once(spark, run_in_pieces, folder, odd_dir
 def test_either_stage_of_the_counting_chain_resumes(spark, run_in_pieces, folder, odd_dir, crash_after):
     chain = run_in_pieces(lambda: CountingChain(spark, folder), ["post_messages"], crash_after)
     assert_matches_sql(chain.leaders.boards.read(), streams_sql.MESSAGES_TO_LEADERBOARDS_JOB, odd_dir)
-    totals = f"SELECT topic, item, sum(n)::BIGINT AS n FROM ({streams_sql.STREAM_FAN_OUT_JOB}) WHERE topic <> 'result' GROUP BY ALL"
+    totals = f"""
+        SELECT topic, item, sum(n)::BIGINT AS n FROM ({streams_sql.STREAM_FAN_OUT_JOB})
+        WHERE topic <> 'result' GROUP BY ALL
+    """
     assert_matches_sql(chain.leaders.totals.read().select("topic", "item", "n"), totals, odd_dir)
     assert chain.topics.read(schemas.FEED_TOPIC).count() == len(run_sql(streams_sql.STREAM_ENRICHED_POSTS, odd_dir))
     assert chain.leaders.rejects.read().isEmpty()
@@ -111,7 +114,8 @@ def test_the_dashboard_resumes_in_the_middle_of_a_poll(spark, run_in_pieces, fol
     assert_matches_sql(job.panels.read(), streams_sql.DASHBOARD_SNAPSHOT_JOB, odd_dir)
     assert_matches_sql(job.leaders.boards.read(), streams_sql.DASHBOARD_LEADERBOARDS_JOB, odd_dir)
     assert_matches_sql(job.recent.feed.read().drop("arrived_at"), streams_sql.DASHBOARD_FEED_JOB, odd_dir)
-    assert [ids_of(part.rejects) for part in (job.recent, job.leaders)] == [rejected_ids(odd_dir, table) for table in tables]
+    assert ids_of(job.recent.rejects) == rejected_ids(odd_dir, "enriched_messages")
+    assert ids_of(job.leaders.rejects) == rejected_ids(odd_dir, "count_messages")
 
 
 def test_a_repeated_batch_is_not_added_to_the_running_totals_twice(spark, run_in_pieces, folder, odd_dir):
@@ -151,7 +155,8 @@ def test_frequent_words_stay_within_their_bound_in_a_small_summary(spark, run_in
     total = kept.pop(None)
     assert len(kept) <= counters < len(exact) and total == sum(exact.values())
     assert all(0 <= n - kept[word] <= total / (counters + 1) for word, n in exact.items())
-    assert {word for word, n in exact.items() if n >= share * total} <= {row["word"] for row in records(job.report(share))}
+    reported = {row["word"] for row in records(job.report(share))}
+    assert reported >= {word for word, n in exact.items() if n >= share * total}
     with pytest.raises(ValueError, match="can't find every word"):
         job.report(0.01)
 
@@ -163,7 +168,9 @@ def test_hourly_scores_resume(spark, run_in_pieces, folder, odd_dir, model):
     statuses = masks.select(read_input(spark, odd_dir, "statuses"))
     scored = statuses.join(fitted.score(statuses.select("text").distinct(), key="text"), "text")
     expected = scored.groupBy(F.window("fetched_at", "1 hour").start.alias("hour_start")).agg(
-        F.expr("count(*) AS n"), F.expr("count_if(polarity > 0.5) AS n_negative"), F.expr("avg(polarity) AS mean_polarity")
+        F.expr("count(*) AS n"),
+        F.expr("count_if(polarity > 0.5) AS n_negative"),
+        F.expr("avg(polarity) AS mean_polarity"),
     )
     assert_same_rows(records(job.hours().select(*expected.columns)), records(expected))
 
@@ -185,8 +192,10 @@ def test_the_application_resumes_with_every_line_accounted_for(spark, run_in_pie
 def test_live_stages_pick_up_files_that_land_while_they_run(spark, tmp_path, folder):
     def land(number):
         payload = json.dumps({"text": "", "polarity": 0.9, "hashtags": ["x"]})
-        write_table(tmp_path / "landing", "post_messages", [{"message_id": number, "arrived_at": at(), "payload": payload}])
-        (tmp_path / "landing/post_messages.parquet/part-0.parquet").rename(tmp_path / f"post_messages.parquet/{number}.parquet")
+        message = {"message_id": number, "arrived_at": at(), "payload": payload}
+        write_table(tmp_path / "landing", "post_messages", [message])
+        finished = tmp_path / "landing/post_messages.parquet/part-0.parquet"
+        finished.rename(tmp_path / f"post_messages.parquet/{number}.parquet")
 
     (tmp_path / "post_messages.parquet").mkdir()
     chain = CountingChain(spark, folder)
