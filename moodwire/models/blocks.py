@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Bounds a task's memory even where long texts share most of their terms.
+_PRODUCTS_AT_ONCE = 4_000_000
+
 
 class Block(NamedTuple):
     """The non-zero entries of `size` rows, ordered by term index."""
@@ -18,8 +21,7 @@ class Block(NamedTuple):
 
     def entries_of(self, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For all entries whose term is in `indices`: the term's place there, and the entry's place here."""
-        first = np.searchsorted(self.index, indices, side="left")
-        found = np.searchsorted(self.index, indices, side="right") - first
+        first, found = self._spans(indices)
         places = np.repeat(np.arange(len(indices)), found)
         return places, np.arange(len(places)) + np.repeat(first - (np.cumsum(found) - found), found)
 
@@ -29,11 +31,20 @@ class Block(NamedTuple):
 
     def dot(self, other: "Block") -> np.ndarray:
         """The dot products of these rows with those of `other`, computed from shared terms only."""
-        mine, theirs = other.entries_of(self.index)
-        cell = self.row[mine] * other.size + other.row[theirs]
-        products = np.bincount(cell, self.value[mine] * other.value[theirs], minlength=self.size * other.size)
+        matches = np.cumsum(other._spans(self.index)[1])
+        cuts = np.searchsorted(matches, np.arange(_PRODUCTS_AT_ONCE, matches.max(initial=0), _PRODUCTS_AT_ONCE))
+        products = np.zeros(self.size * other.size)
+        for row, index, value in zip(*(np.split(column, cuts) for column in (self.row, self.index, self.value))):
+            mine, theirs = other.entries_of(index)
+            cell = row[mine] * other.size + other.row[theirs]
+            products += np.bincount(cell, value[mine] * other.value[theirs], minlength=len(products))
         return products.reshape(self.size, other.size)
 
+    def _spans(self, indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of each of these terms start, and how many there are."""
+        first = np.searchsorted(self.index, indices, side="left")
+        return first, np.searchsorted(self.index, indices, side="right") - first
+
 
 def as_block(rows: pa.RecordBatch | pa.Table) -> Block:
     """The `indices` and `values` columns of matrix rows as a block."""

@@ -29,7 +29,6 @@ COORDINATES_PER_ROW = 48
 # A landmark may be any point, so cutting it to its heaviest terms bounds what is broadcast: 4 MB a problem.
 TERMS_PER_LANDMARK = 256
 
-_DEGREE = 3
 _RIDGE = 1e-6
 _ROWS_AT_ONCE = 1024
 
@@ -77,7 +76,7 @@ class KernelMap:
         """The part of the kernel that is left to the landmarks."""
         dots = self.gamma * block.dot(self.landmarks)
         if self.kernel == "poly":
-            return dots**_DEGREE
+            return dots * dots * dots
         lengths = self.gamma * np.add.outer(block.squared_lengths(), self.landmarks.squared_lengths())
         return np.exp(2 * dots - lengths) - np.exp(-lengths) * (1 + 2 * dots)
 

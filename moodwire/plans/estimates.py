@@ -27,7 +27,7 @@ def approx_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one small summary of the hashtags per day, and estimate every tag's count from them."""
     sketch = CountMin()
     uses = tags(read_input(spark, data_dir, "posts"), utc_date("arrived_at").alias("day"))
-    summaries = write_output(sketch.summarize(uses, "tag", "day"), scratch_path(spark, "tag-summaries"))
+    summaries = write_output(sketch.summarize(uses, "tag", "day"), scratch_path(spark, "summaries"), partition_by="day")
     return sketch.estimate(summaries, uses.select("tag").distinct(), "tag").withColumnRenamed("total", "total_tags")
 
 

@@ -15,7 +15,7 @@ from moodwire.operators.messages import read_payloads
 from moodwire.operators.validation import accepted
 from moodwire.session import in_parallel
 from moodwire.sources.folders import scratch_path
-from moodwire.sources.tables import lines_as_messages, read_input, stream_input
+from moodwire.sources.tables import lines_as_messages, read_input, replay_input, stream_input
 from moodwire.sources.topics import FileTopics
 from moodwire.streaming.application import CountingChain, run_application
 from moodwire.streaming.counting import Enricher, FanOut, TimedFanOut
@@ -60,7 +60,8 @@ def stream_fan_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_leaderboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size-limited leaderboards after all count messages."""
     job = BoundedLeaderboards(spark, scratch_path(spark, "leaderboards"))
-    job.drain(stream_input(spark, data_dir, "count_messages"))
+    for messages in replay_input(spark, data_dir, "count_messages"):
+        job.drain(messages)
     return job.boards.read()
 
 
@@ -74,8 +75,8 @@ def dashboard_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of all dashboard panels after the feed topic and the four count topics."""
     job = Dashboard(spark, scratch_path(spark, "dashboard"))
-    enriched, counts = (stream_input(spark, data_dir, table) for table in ("enriched_messages", "count_messages"))
-    job.drain(dashboard_messages(enriched, counts))
+    for counts in replay_input(spark, data_dir, "count_messages"):
+        job.drain(dashboard_messages(stream_input(spark, data_dir, "enriched_messages"), counts))
     return job.panels.read()
 
 
@@ -97,7 +98,8 @@ def statuses_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four kinds of counts per 0.8 seconds of fetch time, without posts over ten minutes late."""
     job = FetchTimeCounts(spark, scratch_path(spark, "windows"))
-    job.drain(stream_input(spark, data_dir, "posts"))
+    for posts in replay_input(spark, data_dir, "posts"):
+        job.drain(posts)
     return job.counts()
 
 
@@ -111,14 +113,16 @@ def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment breakdown of the last hour, every five minutes."""
     job = SlidingSentiment(spark, scratch_path(spark, "sliding"))
-    job.drain(stream_input(spark, data_dir, "posts"))
+    for posts in replay_input(spark, data_dir, "posts"):
+        job.drain(posts)
     return job.windows()
 
 
 def stream_counts_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of the four topics in which every post counts once."""
     job = FirstDeliveryTotals(spark, scratch_path(spark, "first-deliveries"))
-    job.drain(stream_input(spark, data_dir, "posts"))
+    for posts in replay_input(spark, data_dir, "posts"):
+        job.drain(posts)
     return job.totals.read()
 
 

@@ -38,6 +38,10 @@ class Folder:
         """Whether the child `name` exists."""
         return self._files.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in the child `name`, a file or a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob, without unfinished and hidden ones."""
         depth = pattern.count("/") + 1

@@ -6,6 +6,7 @@ result standing, and a micro-batch that is repeated after a stop finds its numbe
 
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +57,10 @@ class Versions:
             self._folder.retire(version_name(number))
 
 
-def write_output(rows: DataFrame, path: str) -> DataFrame:
+def write_output(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with `rows`, and return the stored table."""
-    spark = rows.sparkSession
-    return spark.read.schema(rows.schema).parquet(Versions(spark, path).publish(rows.write.parquet))
+    version = Versions(rows.sparkSession, path).publish(partial(rows.write.parquet, partitionBy=partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(version)
 
 
 def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -79,10 +80,8 @@ def write_checked(checked: DataFrame, path: str) -> Outcome:
 
     They go to `outcome=rejected` with their raw `payload`, if any; the rest go to `outcome=accepted`.
     """
-    spark = checked.sparkSession
     marked = checked.withColumn("outcome", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
-    version = Versions(spark, path).publish(marked.write.partitionBy("outcome").parquet)
-    stored = spark.read.schema(marked.schema).parquet(version)
+    stored = write_output(marked, path, partition_by="outcome")
     return Outcome(
         accepted=stored.where("outcome = 'accepted'").drop("outcome", "reason", "payload"),
         rejected=stored.where("outcome = 'rejected'").drop("outcome"),

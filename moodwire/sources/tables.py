@@ -1,14 +1,20 @@
 """The input tables, as batches and as streams, and small tables made in place."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodwire import schemas
+from moodwire.sources.folders import Folder, scratch_path
+
+# A job caches each micro-batch and repeats it after a stop, so a large backlog comes in pieces of this size.
+BYTES_PER_BATCH_SETTING, DEFAULT_BYTES_PER_BATCH = "spark.moodwire.bytesPerBatch", 2**37
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,19 +22,36 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream.
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream, oldest files first, `BYTES_PER_BATCH_SETTING` at a time.
 
-    By default a micro-batch takes all files that are waiting, so their order doesn't matter. With
-    `files_per_batch` they are taken oldest first, which suits files that land in arrival order.
+    That is the order of arrival only if the files landed in it. Otherwise see `replay_input`.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", _bytes_per_batch(spark))
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def replay_input(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
+    """Replay a table whose rows lie in any order as a stream in order of `arrived_at`.
+
+    Drain the stream each time it is yielded. A table too large for one batch is first cut into
+    periods of about equal size, and each turn releases the next period to the stream.
+    """
+    periods = math.ceil(Folder(spark, data_dir).size(f"{name}.parquet") / _bytes_per_batch(spark))
+    if periods <= 1:
+        yield stream_input(spark, data_dir, name)
+        return
+
+    rows = read_input(spark, data_dir, name).withColumn("time", F.unix_micros("arrived_at"))
+    cut = QuantileDiscretizer(numBuckets=periods, inputCol="time", outputCol="period", relativeError=0.1 / periods)
+    folder = Folder(spark, scratch_path(spark, "replay"))
+    cut.fit(rows).transform(rows).drop("time").write.partitionBy("period").parquet(folder.child("waiting"))
+    for period in sorted(folder.names("waiting/period=*"), key=lambda path: float(path.split("=")[-1])):
+        folder.reveal(period, f"released/{period.split('=')[-1]}")
+        yield spark.readStream.schema(schemas.TABLES[name]).parquet(folder.child("released"), recursiveFileLookup=True)
+
+
 def lines_as_messages(lines: DataFrame) -> DataFrame:
     """Give landed status lines the column names that all messages have."""
     return lines.withColumnsRenamed({"line_id": "message_id", "fetched_at": "arrived_at"})
@@ -45,3 +68,7 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any union or join."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
+def _bytes_per_batch(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH)))

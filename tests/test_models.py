@@ -132,7 +132,8 @@ def test_the_linear_support_vector_fit_comes_within_a_percent_of_the_minimum(exa
 
 @pytest.mark.parametrize("kernel", ["rbf", "poly"])
 @pytest.mark.parametrize("weighting", ["tfidf", "counts"])
-def test_kernel_features_give_the_exact_kernel_between_any_row_and_a_landmark(kernel, weighting):
+def test_kernel_features_give_the_exact_kernel_between_any_row_and_a_landmark(monkeypatch, kernel, weighting):
+    monkeypatch.setattr("moodwire.models.blocks._PRODUCTS_AT_ONCE", 500)
     x = Vectorizer(texts_of(ROWS), weighting=weighting).matrix(texts_of(ROWS))
     rows = pa.table({"indices": [np.flatnonzero(row) for row in x], "values": [row[row != 0] for row in x]})
     landmarks, gamma = kernels.COORDINATES_PER_ROW, 1 / (x.shape[1] * x.var())

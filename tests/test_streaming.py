@@ -16,7 +16,7 @@ from moodwire.operators.messages import read_payloads
 from moodwire.operators.statuses import Subscription
 from moodwire.plans import counts_sql, ingest_sql, streams, streams_sql
 from moodwire.sources.folders import Folder
-from moodwire.sources.tables import lines_as_messages, read_input, stream_input
+from moodwire.sources.tables import BYTES_PER_BATCH_SETTING, lines_as_messages, read_input, stream_input
 from moodwire.sources.topics import FileTopics
 from moodwire.streaming.application import Application, CountingChain
 from moodwire.streaming.counting import Enricher
@@ -189,6 +189,15 @@ def test_the_application_resumes_with_every_line_accounted_for(spark, run_in_pie
     assert application.recent.feed.read().count() == 50
 
 
+@pytest.mark.parametrize(
+    "name", ["dashboard_leaderboards_job", "stream_counts_without_redeliveries", "stream_fan_out_job"]
+)
+def test_a_shuffled_table_too_large_for_one_batch_gives_the_same_result(spark, odd_dir, setting, name):
+    sizes = [Folder(spark, odd_dir).size(f"{table}.parquet") for table in ("posts", "post_messages", "count_messages")]
+    setting(BYTES_PER_BATCH_SETTING, min(sizes) - 1)
+    assert_matches_sql(getattr(streams, name)(spark, odd_dir), getattr(streams_sql, name.upper()), odd_dir)
+
+
 def test_live_stages_pick_up_files_that_land_while_they_run(spark, tmp_path, folder):
     def land(number):
         payload = json.dumps({"text": "", "polarity": 0.9, "hashtags": ["x"]})
