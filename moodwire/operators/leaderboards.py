@@ -2,6 +2,11 @@
 
 A size-limited board advances in steps. Each step adds its counts and cuts the board back to size,
 and an item that is cut starts from zero if it returns. Its counts are therefore lower bounds.
+
+Each step depends on the one before, but on very little data: an item can enter a board of size k
+only if it is among the first k of the step's own counts. So in a *span* of s steps at most
+k * (s + 1) items matter. Spark sums all counts and picks out those items, and only their rows are
+replayed in order, by one task per topic. The result is exact.
 """
 
 from collections import Counter
@@ -9,7 +14,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,23 +21,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.functions.clock import HOUR, floor_time, micros
+from moodwire.functions.sql import is_one_of
 from moodwire.operators.counts import DEFAULT_RULES, CountRules, tags
 from moodwire.operators.envelopes import sum_counts, unpack
 from moodwire.operators.ranking import by_count, numbered, top_k
 from moodwire.schemas import HASHTAGS, LOCATIONS, SENTIMENTS, WORDS
-from moodwire.sources.folders import Folder, scratch_path
+from moodwire.sources.folders import Folder, materialize, scratch_path
 from moodwire.sources.tables import empty_table, small_table
 
 BOARD_SIZES = {WORDS: 100, HASHTAGS: 100, LOCATIONS: 100, SENTIMENTS: 5}
 POLL_SIZE = 50
 STEPS_PER_SPAN = 200
+_STRIDE_GROWTH = 8
 
 BOARD = "topic string, rank int, item string, n bigint"
 POLL_STATE = "part string, topic string, item string, n bigint"
+_STEPS = "step bigint, topic string, item string, n bigint"
 _HISTORY = f"{BOARD}, step bigint, is_last boolean"
 _HISTORY_FIELDS = {
-    "topic": pa.string(), "rank": pa.int32(), "item": pa.string(),
-    "n": pa.int64(), "step": pa.int64(), "is_last": pa.bool_(),
+    "topic": pa.string(),
+    "rank": pa.int32(),
+    "item": pa.string(),
+    "n": pa.int64(),
+    "step": pa.int64(),
+    "is_last": pa.bool_(),
 }
 
 
@@ -43,39 +54,44 @@ def exact_boards(totals: DataFrame, sizes: Mapping[str, int] = BOARD_SIZES) -> D
     return leading.where(F.col("rank") <= _for_topic(sizes))
 
 
-class Replay(NamedTuple):
-    """The boards after the last step, and after every step."""
-
-    boards: DataFrame
-    history: DataFrame
-
+def board_history(counts: DataFrame, sizes: Mapping[str, int], steps_per_span: int = STEPS_PER_SPAN) -> DataFrame:
+    """The size-limited boards after every step of `(step, topic, item, n)` rows.
 
-def replay_steps(
-    counts: DataFrame,
-    sizes: Mapping[str, int],
-    start: DataFrame | None = None,
-    steps_per_span: int = STEPS_PER_SPAN,
-) -> Replay:
-    """Advance size-limited boards from `start` through `(step, topic, item, n)` rows, exactly.
-
-    Each step depends on the one before, but on very little data: an item can enter a board of size
-    k only if it is among the first k of the step's own counts. So for a span of s steps at most
-    k * (s + 1) items matter. Spark sums all counts and picks out those items, and only their rows
-    are replayed in order, by one task per topic. A row with `n` = 0 marks a step without counts.
+    A row with `n` = 0 stands for a step without counts.
     """
     spark = counts.sparkSession
-    steps = sum_counts(counts.where(F.col("topic").isin(list(sizes))), "step")
-    stored, replayed = (Folder(spark, scratch_path(spark, name)) for name in ("steps", "boards"))
-    steps.withColumn("span", F.floor(F.col("step") / steps_per_span)).write.partitionBy("span").parquet(stored.path)
-
-    boards = empty_table(spark, BOARD) if start is None else start
+    replayed = Folder(spark, scratch_path(spark, "boards"))
     replayed.create()
-    for span in sorted(stored.names(), key=lambda name: int(name.removeprefix("span="))):
-        in_span = spark.read.schema(steps.schema).parquet(stored.child(span))
-        _replay_span(in_span, boards, sizes).write.parquet(replayed.child(span))
-        boards = spark.read.schema(_HISTORY).parquet(replayed.child(span)).where("is_last").drop("step", "is_last")
+    boards = empty_table(spark, BOARD)
+    for number, span in enumerate(_stored_spans(counts, sizes, steps_per_span)):
+        path = replayed.child(str(number))
+        _replay_span(spark.read.schema(_STEPS).parquet(span), boards, sizes).write.parquet(path)
+        boards = _last_boards(spark.read.schema(_HISTORY).parquet(path))
     history = spark.read.schema(_HISTORY).parquet(replayed.path, recursiveFileLookup=True)
-    return Replay(boards, history.where("step IS NOT NULL").drop("is_last"))
+    return history.where("step IS NOT NULL").drop("is_last")
+
+
+def final_boards(
+    counts: DataFrame, sizes: Mapping[str, int], start: DataFrame, steps_per_span: int = STEPS_PER_SPAN
+) -> DataFrame:
+    """The size-limited boards `start` after all steps of `(step, topic, item, n)` rows.
+
+    The lowest count on a board only grows, so soon no single step can lift an outsider onto it.
+    Stretches without such a challenger are plain sums and are taken in ever longer strides.
+    """
+    boards, spans, stride = start, _stored_spans(counts, sizes, steps_per_span), 1
+    while spans:
+        ahead = counts.sparkSession.read.schema(_STEPS).parquet(*spans[:stride])
+        if stride == 1:
+            boards = materialize(_last_boards(_replay_span(ahead, boards, sizes)))
+        elif _challengers(ahead, boards, sizes).isEmpty():
+            members = _among(ahead, boards).unionByName(boards, allowMissingColumns=True)
+            boards = materialize(exact_boards(sum_counts(members), sizes))
+        else:
+            stride //= _STRIDE_GROWTH
+            continue
+        spans, stride = spans[stride:], stride * _STRIDE_GROWTH
+    return boards
 
 
 def hourly_tag_boards(posts: DataFrame, size: int = 100, rules: CountRules = DEFAULT_RULES) -> DataFrame:
@@ -84,7 +100,7 @@ def hourly_tag_boards(posts: DataFrame, size: int = 100, rules: CountRules = DEF
     stepped = posts.select(hour.alias("step"), F.lit(HASHTAGS).alias("topic"), "hashtags")
     uses = tags(stepped, "step", "topic", rules=rules).selectExpr("step", "topic", "tag AS item", "1L AS n")
     hours = stepped.selectExpr("step", "topic", "string(NULL) AS item", "0L AS n")
-    history = replay_steps(uses.unionByName(hours), {HASHTAGS: size}).history
+    history = board_history(uses.unionByName(hours), {HASHTAGS: size})
     return history.selectExpr(f"timestamp_micros(step * {micros(HOUR)}) AS hour_start", "rank", "item AS tag", "n")
 
 
@@ -111,7 +127,7 @@ class PolledBoards:
             state.where("part = 'open'").selectExpr("0L AS step", "topic", "item", "n")
         )
         is_full = F.col("step") < _for_topic({topic: n // self.poll_size for topic, n in waiting.items()})
-        board = replay_steps(counts.where(is_full), self.sizes, start=state.where("part = 'board'")).boards
+        board = final_boards(counts.where(is_full), self.sizes, start=state.where("part = 'board'"))
         left_over = [("taken", topic, None, n % self.poll_size) for topic, n in waiting.items()]
         return (
             small_table(state.sparkSession, left_over, POLL_STATE)
@@ -145,11 +161,34 @@ def _for_topic(numbers: Mapping[str, int]) -> Column:
     return F.coalesce(*(F.when(F.col("topic") == topic, number) for topic, number in numbers.items()), F.lit(0))
 
 
+def _stored_spans(counts: DataFrame, sizes: Mapping[str, int], steps_per_span: int) -> list[str]:
+    """Sum the counts of each step, and store them in one folder per span. Returns those in order."""
+    stored = Folder(counts.sparkSession, scratch_path(counts.sparkSession, "steps"))
+    steps = sum_counts(counts.where(is_one_of("topic", sizes)), "step")
+    steps.selectExpr("*", f"step DIV {steps_per_span} AS span").write.partitionBy("span").parquet(stored.path)
+    return [stored.child(name) for name in sorted(stored.names(), key=lambda name: int(name.removeprefix("span=")))]
+
+
+def _among(steps: DataFrame, few: DataFrame, how: str = "semi") -> DataFrame:
+    """The rows whose topic and item are in a list of bounded length, or with `anti`, those that aren't."""
+    listed = F.broadcast(few.selectExpr("topic AS listed_topic", "item AS listed_item"))
+    return steps.join(listed, F.expr("topic = listed_topic AND item <=> listed_item"), how)
+
+
+def _challengers(steps: DataFrame, boards: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """The rows of outsiders that find room on their board, or count as much as its last item."""
+    full = boards.where(F.col("rank") == _for_topic(sizes)).selectExpr("topic", "n AS lowest")
+    return _among(steps, boards, "anti").join(F.broadcast(full), "topic", "left").where("n >= nvl(lowest, 0)")
+
+
+def _last_boards(history: DataFrame) -> DataFrame:
+    return history.where("is_last").drop("step", "is_last")
+
+
 def _replay_span(steps: DataFrame, start: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     carried = start.selectExpr("bigint(NULL) AS step", "topic", "item", "n")
     entrants = top_k(steps, max(sizes.values()), by_count("item"), by=["step", "topic"]).drop("rank")
-    contenders = entrants.unionByName(carried).selectExpr("topic AS their_topic", "item AS their_item")
-    relevant = steps.join(F.broadcast(contenders), F.expr("topic = their_topic AND item <=> their_item"), "semi")
+    relevant = _among(steps, entrants.unionByName(carried))
 
     def replay(rows: pa.Table) -> pa.Table:
         return _replay_topic(rows, sizes)

@@ -16,7 +16,7 @@ from moodwire.operators.corpus import with_folds, with_label, with_split
 from moodwire.operators.counts import CountRules, topic_counts
 from moodwire.operators.envelopes import as_messages, decode_envelopes, interval_envelopes, sum_counts, unpack
 from moodwire.operators.feed import search
-from moodwire.operators.leaderboards import replay_steps
+from moodwire.operators.leaderboards import BOARD, board_history, final_boards
 from moodwire.operators.lookup import Lookup
 from moodwire.operators.ranking import numbered
 from moodwire.operators.statuses import Box, Subscription
@@ -25,7 +25,7 @@ from moodwire.operators.trends import tag_pairs
 from moodwire.operators.validation import accepted
 from moodwire.plans import corpus, corpus_sql, history_sql, ingest, trends, trends_sql
 from moodwire.sources.folders import Folder
-from moodwire.sources.tables import read_input
+from moodwire.sources.tables import empty_table, read_input
 from tests.helpers import assert_matches_sql, assert_same_rows, frame, read_table, records, write_table
 
 STEP_COUNTS = "step bigint, topic string, item string, n bigint"
@@ -93,27 +93,47 @@ def test_results_are_the_same_without_broadcasts(spark, sample_dir, setting, man
 def test_an_item_that_drops_off_a_board_loses_its_count(spark):
     steps = [(0, "a", 3), (0, "b", 2), (1, "b", 2), (2, "b", 2)]
     counts = frame(spark, [{"step": step, "topic": "t", "item": item, "n": n} for step, item, n in steps], STEP_COUNTS)
-    leaders = [records(replay_steps(counts, {"t": size}).boards.where("rank = 1"))[0] for size in (1, 2)]
+    leaders = [records(board_history(counts, {"t": size}).where("step = 2 AND rank = 1"))[0] for size in (1, 2)]
     assert [(row["item"], row["n"]) for row in leaders] == [("a", 3), ("b", 6)]
 
 
-def test_replaying_in_spans_equals_replaying_everything_step_by_step(spark):
-    draw, sizes = random.Random(1), {"often": 3, "seldom": 2}
-    items = [None, "", "𝐑", "Ｎ", *"abcdefghijklmnopqrstuvwxyz"]
-    rows, expected = [], []
-    for topic, steps in (("often", range(-2, 14)), ("seldom", (1, 2, 13))):
+def replayed_by_hand(steps, sizes):
+    """The count rows of `{topic: {step: counts}}`, and the board rows after every step."""
+    rows, history = [], []
+    for topic, own_steps in steps.items():
         board = Counter()
-        for step in steps:
-            counts = Counter(draw.choices(items, k=40))
+        for step, counts in own_steps.items():
             rows += [{"step": step, "topic": topic, "item": item, "n": n} for item, n in counts.items()]
             ranked = sorted((board + counts).items(), key=lambda pair: (-pair[1], pair[0] is None, pair[0]))
             board = Counter(dict(ranked[: sizes[topic]]))
             for rank, (item, n) in enumerate(board.items(), 1):
-                expected.append({"step": step, "topic": topic, "rank": rank, "item": item, "n": n})
-    replay = replay_steps(frame(spark, rows, STEP_COUNTS), sizes, steps_per_span=5)
-    assert_same_rows(records(replay.history), expected)
-    final = [row for row in expected if row["step"] == 13]
-    assert_same_rows(records(replay.boards.withColumn("step", F.lit(13))), final)
+                history.append({"step": step, "topic": topic, "rank": rank, "item": item, "n": n})
+    return rows, history
+
+
+def test_replaying_in_spans_equals_replaying_everything_step_by_step(spark):
+    draw, sizes = random.Random(1), {"often": 3, "seldom": 2}
+    items = [None, "", "𝐑", "Ｎ", *"abcdefghijklmnopqrstuvwxyz"]
+    steps = {
+        topic: {step: Counter(draw.choices(items, k=40)) for step in numbers}
+        for topic, numbers in (("often", range(-2, 14)), ("seldom", (1, 2, 13)))
+    }
+    rows, history = replayed_by_hand(steps, sizes)
+    assert_same_rows(records(board_history(frame(spark, rows, STEP_COUNTS), sizes, steps_per_span=5)), history)
+
+
+def test_long_strides_miss_no_late_challenger(spark):
+    sizes = {"full": 2, "roomy": 2}
+    steps = {
+        "full": {step: Counter(m=2, z=1) for step in range(30)},
+        "roomy": {step: Counter(m=1) for step in range(30)},
+    }
+    steps["full"][0]["b"] = 50
+    steps["full"][3]["a"] = 50
+    steps["roomy"][5][None] = 1
+    rows, history = replayed_by_hand(steps, sizes)
+    boards = final_boards(frame(spark, rows, STEP_COUNTS), sizes, empty_table(spark, BOARD), steps_per_span=2)
+    assert_same_rows(records(boards.withColumn("step", F.lit(29))), [row for row in history if row["step"] == 29])
 
 
 def test_large_envelopes_are_dealt_out_and_still_add_up(posts):
