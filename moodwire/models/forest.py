@@ -1,4 +1,4 @@
-"""Random forests for sparse text, grown level by level with one Spark job per level.
+"""Random forests for sparse text, grown level by level with one Spark query per level.
 
 MLlib's forest expands every row to one bin per vocabulary term, which a real vocabulary rules out.
 Here tasks count labels over the non-zero entries of their own rows. Spark adds those counts up and
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from moodwire.models import trees
 from moodwire.models.base import POLARITY, Model
 from moodwire.models.blocks import Block, as_block, by_problem
-from moodwire.models.matrix import Features, Matrix, TermMatrix, vectorize
-from moodwire.models.solver import groups_within
+from moodwire.models.matrix import Features, Matrix, TermMatrix, groups_within, vectorize
 from moodwire.models.trees import Nodes
 from moodwire.session import cached
 
@@ -31,9 +30,29 @@ MAX_NODES = 2**24
 _BLOCKS = "problem int, packed binary, n0 array<bigint>, n1 array<bigint>"
 _COUNT_FIELDS = ("problem", "parent", "index", "bin", "n0", "n1", "total0", "total1")
 _COUNTS = ", ".join(f"{name} bigint" for name in _COUNT_FIELDS)
-_FROM_THE_TOP = "OVER (PARTITION BY problem, parent, index ORDER BY bin DESC"
-# Sending `n0` + `n1` of a node's rows one way lowers its Gini impurity in proportion to this.
-_GAIN = "pow(double(n1) * total0 - double(n0) * total1, 2) / (n0 + n1) / (total0 + total1 - n0 - n1)"
+
+# The split of each node that lowers its Gini impurity most. Rows without the term were never counted;
+# they are what the node's totals leave over. A cut lies midway between two occupied bins, or at half
+# the smallest weight.
+_BEST_SPLITS = f"""
+    WITH bins AS (
+        SELECT problem, parent, index, bin, sum(n0) AS n0, sum(n1) AS n1, max(total0) AS total0, max(total1) AS total1
+        FROM {{counts}} GROUP BY ALL
+    ),
+    cuts AS (
+        SELECT problem, parent, index, total0, total1,
+               floor((bin + nvl(lead(bin) OVER downwards, bin - {2 * trees.BINS_PER_DOUBLING})) / 2) AS cut,
+               sum(n0) OVER downwards AS n0, sum(n1) OVER downwards AS n1
+        FROM bins WINDOW downwards AS (PARTITION BY problem, parent, index ORDER BY bin DESC)
+    ),
+    gains AS (
+        SELECT *, try_divide(pow(double(n1) * total0 - double(n0) * total1, 2) / (n0 + n1),
+                             total0 + total1 - n0 - n1) AS gain
+        FROM cuts
+    )
+    SELECT problem, parent, best.*
+    FROM (SELECT problem, parent, max(struct(gain, index, cut, n0, n1)) AS best FROM gains WHERE gain > 0 GROUP BY ALL)
+"""
 
 
 @dataclass(frozen=True)
@@ -74,7 +93,8 @@ class Forest:
         parts = []
         for seed in {learner.seed for learner in learners}:
             sizes = {place: (one.trees, one.max_depth) for place, one in enumerate(learners) if one.seed == seed}
-            largest = cls(*map(max, zip(*sizes.values())), seed)
+            tree_counts, depths = zip(*sizes.values())
+            largest = cls(max(tree_counts), max(depths), seed)
             for problems in groups_within(largest._node_bounds(matrix), MAX_NODES):
                 part = matrix.only(problems)
                 parts.append(_polarities(part.held_out_rows, largest.grow(part), sizes))
@@ -90,7 +110,7 @@ class Forest:
             forests = self._roots(blocks, list(widths))
             for depth in range(1, self.max_depth + 1):
                 count = partial(_count_labels, forests, widths, depth, self.seed)
-                splits = best_splits(blocks.select("problem", "packed").mapInArrow(count, _COUNTS)).toArrow()
+                splits = _best_splits(blocks.select("problem", "packed").mapInArrow(count, _COUNTS))
                 for problem, nodes in forests.items():
                     own = splits.filter(pc.field("problem") == problem).sort_by("parent")
                     forests[problem] = _extended(nodes, own, depth)
@@ -105,33 +125,13 @@ class Forest:
         totals = per_tree.groupBy("problem", "tree").agg(F.sum("drawn.n0"), F.sum("drawn.n1"))
         for problem, tree, *counts in totals.collect():
             drawn[problem][:, tree] = counts
-        zeros = np.zeros(self.trees, np.int64)
-        return {p: Nodes(np.arange(self.trees), zeros, zeros - 1, zeros - 1, zeros, *drawn[p]) for p in problems}
-
+        return {problem: Nodes.roots(*counts) for problem, counts in drawn.items()}
 
-def best_splits(counts: DataFrame) -> DataFrame:
-    """The split of each node that lowers impurity most, from the partial counts of `trees.label_counts`.
 
-    Rows without the term were never counted; they are what the node's totals leave over. A cut lies
-    midway between two occupied bins, or at half the smallest weight.
-    """
-    bins = (
-        counts.repartition("problem", "parent", "index")
-        .groupBy("problem", "parent", "index", "bin")
-        .agg(*(F.expr(total) for total in ("sum(n0) n0", "sum(n1) n1", "max(total0) total0", "max(total1) total1")))
-    )
-    cuts = bins.selectExpr(
-        "problem", "parent", "index", "total0", "total1",
-        f"floor((bin + nvl(lead(bin) {_FROM_THE_TOP}), bin - {2 * trees.BINS_PER_DOUBLING})) / 2) AS cut",
-        f"sum(n0) {_FROM_THE_TOP} ROWS UNBOUNDED PRECEDING) AS n0",
-        f"sum(n1) {_FROM_THE_TOP} ROWS UNBOUNDED PRECEDING) AS n1",
-    )
-    return (
-        cuts.where("double(n1) * total0 != double(n0) * total1")
-        .groupBy("problem", "parent")
-        .agg(F.expr(f"max(struct({_GAIN} AS gain, index, cut, n0, n1)) AS best"))
-        .select("problem", "parent", "best.*")
-    )
+def _best_splits(counts: DataFrame) -> pa.Table:
+    # Tasks have combined their own rows already, and this one shuffle serves both the sums and the window.
+    by_term = counts.repartition("problem", "parent", "index")
+    return counts.sparkSession.sql(_BEST_SPLITS, counts=by_term).toArrow()
 
 
 def _extended(nodes: Nodes, splits: pa.Table, depth: int) -> Nodes:

@@ -6,7 +6,7 @@ giving them one table with a `problem` column lets every pass over the data serv
 """
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal, NamedTuple
@@ -150,6 +150,18 @@ def per_problem(numbers: Mapping[int, int]) -> Column:
     return F.expr(f"map({', '.join(f'{problem}, {number}L' for problem, number in numbers.items())})[problem]")
 
 
+def groups_within(sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
+    """Consecutive problems whose sizes add up to at most `limit`. A larger problem stands alone."""
+    group, total = [], 0
+    for problem, size in sizes.items():
+        if group and total + size > limit:
+            yield group
+            group, total = [], 0
+        group.append(problem)
+        total += size
+    yield group
+
+
 def _gathered(entries: DataFrame, row_columns: list[str]) -> DataFrame:
     """One row per text. An entry without `index` only ensures that a text without known terms stays."""
     gathered = F.expr("sort_array(collect_list(if(index IS NULL, NULL, struct(index, n, idf)))) AS entries")

@@ -5,7 +5,7 @@ Independent problems can be laid side by side, each in columns of its own. The o
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import accumulate
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.models.base import steady_sum
-from moodwire.models.matrix import Matrix, per_problem
+from moodwire.models.matrix import Matrix, groups_within, per_problem
 from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
 from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.lookup import Lookup
@@ -30,17 +30,18 @@ from moodwire.sources.tables import small_table
 # direction. Up to this many weights (64 MB) that is fine; a wider problem is fitted by joins.
 MAX_WEIGHTS_SETTING, DEFAULT_MAX_WEIGHTS = "spark.moodwire.maxBroadcastWeights", 2**23
 
-# The logistic loss converges to within a millionth of its minimum at this tolerance. On the hinge,
+# At this tolerance the standard logistic model is within a millionth of its minimum. On the hinge,
 # MLlib levels off about half a percent above it, and a tighter tolerance only adds passes.
-TOLERANCES = {"logistic": 1e-4, "hinge": 5e-4}
+TOLERANCE = 1e-4
 MAX_ITERATIONS = 200
 
 # Every task returns a whole gradient in every pass, so tasks should not be tiny.
 _ROWS_PER_TASK = 100_000
+_GRADIENTS_PER_MERGE = 32
+_MAX_FITS_AT_ONCE = 6
 # In a stack each problem's intercept is a constant column. The larger its value, the less of a
 # penalty falls on it: here a hundredth of a weight's for l1, and a ten-thousandth for l2.
 _CONSTANT = 100.0
-_MAX_FITS_AT_ONCE = 6
 _BALLAST_WEIGHT = 1e-12
 _WEIGHTS_PER_ROW = 256
 
@@ -69,18 +70,6 @@ def margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.groupBy("setting", *row_columns).agg(steady_sum("value * weight").alias("score"))
 
 
-def groups_within(sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
-    """Consecutive problems whose sizes add up to at most `limit`. A larger problem stands alone."""
-    group, total = [], 0
-    for problem, size in sizes.items():
-        if group and total + size > limit:
-            yield group
-            group, total = [], 0
-        group.append(problem)
-        total += size
-    yield group
-
-
 class _Stack:
     """The training rows of some problems as MLlib vectors. Each problem's first column is its intercept."""
 
@@ -115,7 +104,8 @@ class _Stack:
             "fitIntercept": self.is_single,
             "weightCol": "weight",
             "maxIter": MAX_ITERATIONS,
-            "tol": TOLERANCES[objective.loss],
+            "aggregationDepth": max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
+            "tol": TOLERANCE,
         }
         if objective.loss == "hinge":
             estimator = LinearSVC(**settings)
@@ -137,6 +127,7 @@ class _Stack:
         sees both labels.
         """
         value = math.sqrt(2 / (objective.c * _BALLAST_WEIGHT)) if objective.penalty == "l2" else 0.0
+        # Depending on `id` keeps the long array from being folded into the plan as a literal.
         return self.spark.range(2, numPartitions=1).select(
             F.col("id").cast("double").alias("label"),
             array_to_vector(F.expr(f"array_repeat({value}D + 0 * id, {self.width})")).alias("features"),
@@ -144,6 +135,7 @@ class _Stack:
         )
 
     def _as_table(self, weights: np.ndarray) -> DataFrame:
+        """Hand the weights back to Spark in arrays, since a local table with a row for each is slow to plan."""
         own = {problem: weights[start:][: self.shapes[problem].width + 1] for problem, start in self.starts.items()}
         pieces = [
             (problem, first + INTERCEPT, values[first : first + _WEIGHTS_PER_ROW])

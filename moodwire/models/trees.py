@@ -35,6 +35,12 @@ class Nodes(NamedTuple):
     n0: np.ndarray
     n1: np.ndarray
 
+    @classmethod
+    def roots(cls, n0: np.ndarray, n1: np.ndarray) -> "Nodes":
+        """A forest without splits, from the rows of each label that each tree has drawn."""
+        zero, none = np.zeros(len(n0), np.int64), np.full(len(n0), -1)
+        return cls(tree=np.arange(len(n0)), depth=zero, parent=none, index=none, cut=zero, n0=n0, n1=n1)
+
     @property
     def trees(self) -> int:
         """The number of trees."""

@@ -54,7 +54,8 @@ class Folder:
         if not self.has(name):
             with self.staging() as staged:
                 write(self.child(staged))
-                self.reveal(staged, name)
+                if self.reveal(staged, name):
+                    self._own_children.add(name)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -66,18 +67,18 @@ class Folder:
         finally:
             self.retire(name)
 
-    def reveal(self, staged: str, name: str) -> None:
-        """Rename something staged to `name`, unless an earlier attempt has already put it there."""
+    def reveal(self, staged: str, name: str) -> bool:
+        """Rename something staged to `name`. Returns false if an earlier attempt has put it there already."""
         target = self._at(name)
         if self._files.exists(target):
-            return
+            return False
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._at(staged), target):
             raise OSError(f"could not rename {self.child(staged)} to {self.child(name)}")
-        self._own_children.add(name)
+        return True
 
     def retire(self, name: str) -> None:
-        """Remove a child that this very object made. Anything else, such as older output, stays."""
+        """Remove a child that this very object published. Anything else, such as older output, stays."""
         if name in self._own_children:
             self._own_children.remove(name)
             self._files.delete(self._at(name), True)

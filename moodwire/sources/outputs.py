@@ -92,22 +92,21 @@ class BatchLog:
     """An append-only table with one folder per batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._schema = spark, schema
-        self.versions = Versions(spark, path)
+        self._spark, self._path, self._schema = spark, path, schema
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it has been added before."""
-        self.versions.publish(_conformed(rows, self._schema).write.parquet, batch_id)
+        Versions(self._spark, self._path).publish(_conformed(rows, self._schema).write.parquet, batch_id)
 
     def append_if_any(self, rows: DataFrame, batch_id: int) -> None:
         """Like `append`, for rows that are rare and cheap to read: a batch without any leaves no folder."""
         if not rows.isEmpty():
             self.append(rows, batch_id)
 
-    def read(self, after: int = -1, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those between two batch ids."""
-        paths = [self.versions.path(number) for number in self.versions.numbers(before) if number > after]
-        return _read(self._spark, paths, self._schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before a batch id."""
+        batches = Versions(self._spark, self._path)
+        return _read(self._spark, [batches.path(number) for number in batches.numbers(before)], self._schema)
 
 
 class Snapshots:
@@ -144,24 +143,26 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 30,
     ):
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
+        self._spark, self._schema = spark, schema
+        self._changes = Versions(spark, f"{path}/changes")
         self._compacted = Snapshots(spark, f"{path}/compacted", schema, keep=2)
         self._merge, self._compact_every = merge, compact_every
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, unless it has been merged before."""
-        self._changes.append(rows, batch_id)
+        self._changes.publish(_conformed(rows, self._schema).write.parquet, batch_id)
         compacted_at = self._compacted_at()
-        batches = self._changes.versions.numbers()
+        batches = self._changes.numbers()
         if sum(batch > compacted_at for batch in batches) >= self._compact_every:
             self._compacted.write(self.read(), batches[-1])
-            self._changes.versions.retire(batch for batch in batches if batch <= compacted_at)
+            self._changes.retire(batch for batch in batches if batch <= compacted_at)
 
     def read(self) -> DataFrame:
         """The table, with one row per key."""
         compacted_at = self._compacted_at()
         compacted = self._compacted.read(before=compacted_at + 1)
-        return self._merge(compacted.unionByName(self._changes.read(after=compacted_at)))
+        later = [self._changes.path(batch) for batch in self._changes.numbers() if batch > compacted_at]
+        return self._merge(compacted.unionByName(_read(self._spark, later, self._schema)))
 
     def _compacted_at(self) -> int:
         return max(self._compacted.versions.numbers(), default=-1)

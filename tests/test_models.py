@@ -10,9 +10,9 @@ from moodwire.models import kernels, trees
 from moodwire.models.blocks import as_block
 from moodwire.models.forest import Forest
 from moodwire.models.linear import Logistic
-from moodwire.models.matrix import Features, term_matrix
+from moodwire.models.matrix import Features, groups_within, term_matrix
 from moodwire.models.search import CASED_TFIDF, DEFAULTS, GRIDS, Candidate, out_of_fold_scores
-from moodwire.models.solver import MAX_WEIGHTS_SETTING, groups_within
+from moodwire.models.solver import MAX_WEIGHTS_SETTING
 from moodwire.models.storage import load_model, load_polarity_model, save_model
 from moodwire.models.svm import KERNELS, SupportVector
 from moodwire.operators.corpus import with_folds, with_label

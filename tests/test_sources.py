@@ -63,7 +63,7 @@ def test_a_batch_is_logged_once(spark, folder):
     assert ids(log.read()) == []
     for batch_id, first in ((0, 0), (1, 10), (1, 20)):
         log.append(spark.range(first, first + 1), batch_id)
-    assert (ids(log.read()), ids(log.read(after=0)), ids(log.read(before=1))) == ([0, 10], [10], [0])
+    assert (ids(log.read()), ids(log.read(before=1))) == ([0, 10], [0])
 
 
 def test_snapshots_clean_up_only_after_their_own_run(spark, folder):

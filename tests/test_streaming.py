@@ -48,9 +48,10 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
 
     def run(make_job, tables, crash_after, combine=lambda source: source):
         def reveal_then_crash(self, staged, name):
-            reveal(self, staged, name)
+            revealed = reveal(self, staged, name)
             if f"/{crash_after}/" in self.child(name):
                 raise RuntimeError(CRASH)
+            return revealed
 
         def drain():
             job = make_job()
