@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodwire.models.base import MARGIN, POLARITY, Model, steady_sum
 from moodwire.models.matrix import Features, Matrix, TermMatrix
 from moodwire.models.objective import INTERCEPT, Objective
-from moodwire.models.solver import fit_weights, margins
+from moodwire.models.solver import FOLD_TOLERANCES, fit_weights, margins
 from moodwire.operators.lookup import Lookup
 
 
@@ -75,7 +75,7 @@ class Logistic:
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
-        weights = fit_weights(matrix, [learner.objective for learner in learners])
+        weights = fit_weights(matrix, [learner.objective for learner in learners], FOLD_TOLERANCES)
         return margins(matrix.held_out_rows, weights).withColumn("score", _sigmoid(F.col("score")))
 
 

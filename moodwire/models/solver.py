@@ -5,7 +5,7 @@ Independent problems can be laid side by side, each in columns of its own. The o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate
 
@@ -30,10 +30,11 @@ from moodwire.sources.tables import small_table
 # direction. Up to this many weights (64 MB) that is fine; a wider problem is fitted by joins.
 MAX_WEIGHTS_SETTING, DEFAULT_MAX_WEIGHTS = "spark.moodwire.maxBroadcastWeights", 2**23
 
-# At this tolerance the standard logistic model is within a millionth of its minimum. On the hinge,
-# MLlib levels off about half a percent above it, and a tighter tolerance only adds passes.
-TOLERANCE = 1e-4
-MAX_ITERATIONS = 200
+# How closely each loss is minimized for a model that will be used, and for one that only gives a
+# fold's accuracy. On the hinge, MLlib levels off about half a percent above the minimum regardless.
+FINAL_TOLERANCES = {"logistic": 1e-6, "hinge": 1e-4}
+FOLD_TOLERANCES = {"logistic": 1e-4, "hinge": 5e-4}
+MAX_ITERATIONS = 500
 
 # Every task returns a whole gradient in every pass, so tasks should not be tiny.
 _ROWS_PER_TASK = 100_000
@@ -46,7 +47,9 @@ _BALLAST_WEIGHT = 1e-12
 _WEIGHTS_PER_ROW = 256
 
 
-def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
+def fit_weights(
+    matrix: Matrix, objectives: Sequence[Objective], tolerances: Mapping[str, float] = FINAL_TOLERANCES
+) -> DataFrame:
     """`(setting, problem, index, weight)` for every objective and problem. Zero weights may be absent."""
     spark = matrix.rows.sparkSession
     limit = int(spark.conf.get(MAX_WEIGHTS_SETTING, str(DEFAULT_MAX_WEIGHTS)))
@@ -58,7 +61,8 @@ def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
         at_once = max(1, min(len(objectives), limit // size, _MAX_FITS_AT_ONCE))
         # Fits that run side by side fill the cluster together, so each can do with fewer tasks.
         fit = _Stack(part, _ROWS_PER_TASK * at_once).fit if size <= limit else partial(fit_by_joins, part)
-        tables = in_parallel(spark, [partial(fit, objective) for objective in objectives], at_once)
+        fits = [partial(fit, objective, tolerances[objective.loss]) for objective in objectives]
+        tables = in_parallel(spark, fits, at_once)
         fitted += [table.withColumn("setting", F.lit(setting)) for setting, table in enumerate(tables)]
     return reduce(DataFrame.unionByName, fitted)
 
@@ -96,7 +100,7 @@ class _Stack:
         schema = StructType().add("label", "double").add("features", VectorUDT())
         self.rows = self.spark.read.schema(schema).parquet(path).withColumn("weight", F.lit(1.0))
 
-    def fit(self, objective: Objective) -> DataFrame:
+    def fit(self, objective: Objective, tolerance: float) -> DataFrame:
         """`(problem, index, weight)` at the minimum of `objective`."""
         settings = {
             "regParam": 1 / (objective.c * max(self.size, 1)),
@@ -105,7 +109,7 @@ class _Stack:
             "weightCol": "weight",
             "maxIter": MAX_ITERATIONS,
             "aggregationDepth": max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
-            "tol": TOLERANCE,
+            "tol": tolerance,
         }
         if objective.loss == "hinge":
             estimator = LinearSVC(**settings)

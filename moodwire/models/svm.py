@@ -14,7 +14,7 @@ from moodwire.models.kernels import KernelMap, choose_landmarks, landmark_block,
 from moodwire.models.linear import fit_linear_model
 from moodwire.models.matrix import Features, Matrix, Shape, TermMatrix, vectorize
 from moodwire.models.objective import Objective
-from moodwire.models.solver import fit_weights, margins
+from moodwire.models.solver import FOLD_TOLERANCES, fit_weights, margins
 from moodwire.session import in_parallel
 from moodwire.sources.folders import materialize
 
@@ -84,7 +84,7 @@ class SupportVector:
         def scores(kernel: Kernel) -> DataFrame:
             settings = [place for place, learner in enumerate(learners) if learner.kernel == kernel]
             mapped = matrix if kernel == "linear" else _mapped(matrix, kernel, *shared)
-            weights = fit_weights(mapped, [learners[place].objective for place in settings])
+            weights = fit_weights(mapped, [learners[place].objective for place in settings], FOLD_TOLERANCES)
             return margins(mapped.held_out_rows, weights).withColumn("setting", F.get(F.lit(settings), "setting"))
 
         parts = in_parallel(matrix.rows.sparkSession, [partial(scores, kernel) for kernel in kernels])

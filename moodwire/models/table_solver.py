@@ -16,7 +16,6 @@ from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import scratch_path
 from moodwire.sources.outputs import Snapshots
 
-TOLERANCE = 1e-4
 MAX_STEPS = 2000
 
 # The hinge is smoothed over this distance from its kink, to give it a gradient everywhere.
@@ -36,7 +35,7 @@ _STATE = "problem int, index bigint, curvature double, previous double, probe do
 _TERM = ["problem", "index"]
 
 
-def fit_by_joins(matrix: Matrix, objective: Objective) -> DataFrame:
+def fit_by_joins(matrix: Matrix, objective: Objective, tolerance: float) -> DataFrame:
     """`(problem, index, weight)` near the minimum of `objective`."""
     spark = matrix.rows.sparkSession
     rows = matrix.training_rows.withColumn("mass", F.expr("aggregate(`values`, 1D, (mass, v) -> mass + abs(v))"))
@@ -58,7 +57,7 @@ def fit_by_joins(matrix: Matrix, objective: Objective) -> DataFrame:
         ).first()
         first_gain = first_gain or gain
         # Acceleration needs about k steps where plain descent needs k^2, so k^2 such gains may remain.
-        if gain * number**2 <= TOLERANCE * first_gain:
+        if gain * number**2 <= tolerance * first_gain:
             break
         streak = 0 if backwards else streak + 1
     else:

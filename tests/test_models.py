@@ -11,10 +11,12 @@ from moodwire.models.blocks import as_block
 from moodwire.models.forest import Forest
 from moodwire.models.linear import Logistic
 from moodwire.models.matrix import Features, groups_within, term_matrix
+from moodwire.models.objective import INTERCEPT, Objective
 from moodwire.models.search import CASED_TFIDF, DEFAULTS, GRIDS, Candidate, out_of_fold_scores
-from moodwire.models.solver import MAX_WEIGHTS_SETTING
+from moodwire.models.solver import MAX_WEIGHTS_SETTING, fit_weights
 from moodwire.models.storage import load_model, load_polarity_model, save_model
 from moodwire.models.svm import KERNELS, SupportVector
+from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.corpus import with_folds, with_label
 from moodwire.operators.terms import Tokenizer
 from moodwire.sources.outputs import read_output
@@ -85,6 +87,20 @@ def test_a_vocabulary_too_large_to_broadcast_is_fitted_by_joins(examples, settin
     assert abs(objective_gap(DEFAULTS["logistic"].fit(examples), "tfidf", "l2", 1)) < 1e-4
 
 
+@pytest.mark.parametrize("objective", [Objective("logistic", "l1", 1), Objective("hinge", "l2", 0.02)], ids=str)
+def test_fitting_by_joins_agrees_with_mllib_on_the_other_objectives(examples, objective):
+    matrix = term_matrix(examples, [Tokenizer()]).stored().weighted("tfidf")
+    x = Vectorizer(texts_of(ROWS)).matrix(texts_of(ROWS))
+
+    def value_at(table):
+        weights = np.zeros(x.shape[1] + 1)
+        for row in records(table):
+            weights[row["index"]] = row["weight"]
+        return brute_force.objective(x, signs_of(ROWS), weights[:INTERCEPT], weights[INTERCEPT], *objective)
+
+    assert value_at(fit_by_joins(matrix, objective, 0.01)) <= 1.005 * value_at(fit_weights(matrix, [objective]))
+
+
 def test_problems_are_grouped_within_a_limit():
     assert list(groups_within({0: 4, 1: 5, 2: 20, 3: 1, 4: 9}, 10)) == [[0, 1], [2], [3, 4]]
 
