@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.jobs.corpus import write_clean_corpus
 from moodwire.models.base import Model
-from moodwire.models.evaluation import accuracy, confusion
+from moodwire.models.evaluation import accuracy, confusion, scores_agree
 from moodwire.models.search import DEFAULTS, GRIDS, Candidate, Trial, best_trial, cross_validate, out_of_fold_scores
 from moodwire.models.storage import load_model, save_model
 from moodwire.operators.corpus import label_shares, preview, with_label, with_split
@@ -89,7 +89,7 @@ def records_to_model(records: DataFrame, folder: str, candidate: Candidate = SCO
 def search_grids(corpus: DataFrame, folder: str, grids: Mapping[str, Sequence[Candidate]]) -> dict[str, Search]:
     """Search each named grid on the same folds of the training rows; then refit, save and test its winner.
 
-    The winners are saved as `models/<name>`, and tested as loaded from there.
+    The winners are saved as `models/<name>`, checked to score the same once loaded, and tested.
     """
     examples = with_split(with_label(corpus))
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
@@ -99,7 +99,7 @@ def search_grids(corpus: DataFrame, folder: str, grids: Mapping[str, Sequence[Ca
     def finish(name: str) -> Search:
         own = [trials[candidate] for candidate in dict.fromkeys(grids[name])]
         best = best_trial(own)
-        model = _fit_and_save(best.candidate, train, f"{folder}/models/{name}")
+        model = _fit_and_save(best.candidate, train, f"{folder}/models/{name}", check_on=test)
         return Search(own, best, *accuracy(model.predict(test)).first())
 
     return dict(zip(grids, in_parallel(corpus.sparkSession, [partial(finish, name) for name in grids])))
@@ -143,8 +143,13 @@ def train_and_compare(corpus: DataFrame, folder: str, grids: Mapping[str, Sequen
     return write_output(small_table(spark, winners, _COMPARISON).coalesce(1), f"{folder}/comparison")
 
 
-def _fit_and_save(candidate: Candidate, examples: DataFrame, path: str) -> Model:
+def _fit_and_save(candidate: Candidate, examples: DataFrame, path: str, check_on: DataFrame | None = None) -> Model:
+    """The model as loaded again; with `check_on`, after making sure that it scores those rows as before."""
     spark = examples.sparkSession
     with scratch_scope(spark):
-        save_model(spark, candidate.fit(examples), path)
-    return load_model(spark, path)
+        fitted = candidate.fit(examples)
+        save_model(spark, fitted, path)
+        loaded = load_model(spark, path)
+        if check_on is not None and not scores_agree(fitted, loaded, check_on):
+            raise RuntimeError(f"the model at {path} doesn't score like the one that was saved")
+    return loaded

@@ -15,6 +15,7 @@ from moodwire.sources.folders import materialize
 
 BREAKDOWN = ("n", "n_negative", "n_positive", "n_neutral")
 REPOST_PREFIX = "RT @"
+_LONG_TAG_LIST = 100
 
 
 def with_sentiment(posts: DataFrame) -> DataFrame:
@@ -111,12 +112,17 @@ def tag_pairs(posts: DataFrame, rules: CountRules = DEFAULT_RULES) -> DataFrame:
     """How many posts carry both of two tags (`n`), and how many carry each (`n_a`, `n_b`).
 
     Tags are paired only within the list of one post, and posts with the same tags are counted
-    first, so a list that is reposted a million times is paired up once.
+    first, so a list that is reposted a million times is paired up once. The pairs of a very
+    long list are shared out among all tasks.
     """
     counted = F.array_except(F.array_compact("hashtags"), F.array(*map(F.lit, rules.excluded_tags)))
     tag_sets = materialize(count_by(posts.where("size(hashtags) > 0"), F.sort_array(counted).alias("tags")))
+    firsts = tag_sets.select("*", F.posexplode("tags").alias("place", "tag_a"))
+    is_long = F.size("tags") > _LONG_TAG_LIST
+    tasks = posts.sparkSession.sparkContext.defaultParallelism
     pairs = (
-        tag_sets.select("*", F.posexplode("tags").alias("place", "tag_a"))
+        firsts.where(~is_long)
+        .unionByName(firsts.where(is_long).repartition(tasks, "tag_a", "place"))
         .selectExpr("tag_a", "explode(slice(tags, place + 2, size(tags))) AS tag_b", "n")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("n").alias("n"))

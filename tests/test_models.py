@@ -1,5 +1,7 @@
 """The classifiers against brute-force versions, on a small corpus that the tests build."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from moodwire import schemas
 from moodwire.jobs.training import hold_out_and_score, train_and_compare
 from moodwire.models import kernels, trees
 from moodwire.models.blocks import as_block
+from moodwire.models.evaluation import scores_agree
 from moodwire.models.forest import Forest
 from moodwire.models.linear import Logistic
 from moodwire.models.matrix import Features, groups_within, term_matrix
@@ -232,6 +235,12 @@ def test_a_saved_model_scores_the_same_and_equal_texts_score_alike(spark, exampl
             load_polarity_model(spark, folder)
 
 
+def test_models_that_differ_are_told_apart(examples):
+    model = DEFAULTS["logistic"].fit(examples)
+    assert scores_agree(model, model, examples)
+    assert not scores_agree(model, replace(model, intercept=model.intercept + 1e-6), examples)
+
+
 def test_test_rows_influence_nothing(spark, examples):
     before = records(hold_out_and_score(examples, DEFAULTS["logistic"]).orderBy("row_id"))
     changed = [
