@@ -33,14 +33,14 @@ class PostArchive:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = DailyTable(spark, f"{folder}/posts", _ARCHIVE, "stored_day")
+        self.table = DailyTable(spark, f"{folder}/posts", _ARCHIVE, "stored_day")
 
     def load(self, day: date, deliveries: DataFrame) -> None:
         """Insert the new posts of `day` and update the known ones."""
-        if self._table.has_load(day):
+        if self.table.has_load(day):
             return
-        known = self._table.read().join(deliveries.select("post_id").distinct(), "post_id")
-        stored = self._table.read(_days(known, F.col("stored_day")))
+        known = self.table.read().join(deliveries.select("post_id").distinct(), "post_id")
+        stored = self.table.read(_days(known, F.col("stored_day")))
         without_copies = deliveries.select(*_DELIVERED).distinct()
         fresh = without_copies.selectExpr("*", "arrived_at AS first_arrived_at", "1L AS deliveries")
         merged = latest_delivery(
@@ -49,11 +49,11 @@ class PostArchive:
             F.sum("deliveries").alias("deliveries"),
             F.coalesce(F.max("stored_day"), F.lit(day)).alias("stored_day"),
         )
-        self._table.replace_days(merged, day)
+        self.table.replace_days(merged, day)
 
     def read(self) -> DataFrame:
         """The archive as it stands."""
-        return self._table.read().drop("stored_day")
+        return self.table.read().drop("stored_day")
 
 
 class DailyCounts:
@@ -62,22 +62,22 @@ class DailyCounts:
     def __init__(self, spark: SparkSession, folder: str, rules: CountRules = DEFAULT_RULES):
         self.rules = rules
         self.rejects = BatchLog(spark, f"{folder}/rejects", f"{schemas.TABLES['posts']}, reason string")
-        self._table = DailyTable(spark, f"{folder}/history", _HISTORY, "fetched_day")
+        self.table = DailyTable(spark, f"{folder}/history", _HISTORY, "fetched_day")
 
     def load(self, day: date, deliveries: DataFrame) -> None:
         """Add the posts that arrived on `day`, rewriting only the days on which they were fetched."""
-        if self._table.has_load(day):
+        if self.table.has_load(day):
             return
         checked = check(deliveries, {"fetched_at is missing": "fetched_at IS NULL"})
         dated = accepted(checked).withColumn("fetched_day", utc_date("fetched_at"))
         self.rejects.append(rejected(checked), day.toordinal())
         touched = _days(dated, F.col("fetched_day"))
         fresh = topic_items(dated, "fetched_day", rules=self.rules).withColumn("n", F.lit(1))
-        self._table.replace_days(sum_counts(self._table.read(touched).unionByName(fresh), "fetched_day"), day)
+        self.table.replace_days(sum_counts(self.table.read(touched).unionByName(fresh), "fetched_day"), day)
 
     def read(self) -> DataFrame:
         """The history as it stands."""
-        return self._table.read()
+        return self.table.read()
 
 
 def deliveries_of(posts: DataFrame, day: date) -> DataFrame:

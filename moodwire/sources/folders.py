@@ -17,7 +17,7 @@ _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=Non
 class Folder:
     """A folder whose children appear all at once: each is written under a hidden name, then renamed.
 
-    Like a Structured Streaming checkpoint, it needs a file system with atomic renames, and one writer.
+    Like a Structured Streaming checkpoint, it needs a file system with atomic renames, and one writer per name.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -191,10 +191,19 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or only the files of some days."""
-        newest = {date.fromisoformat(name.split("=")[-1]): name for name in self._folder.names("*/part=*")}
-        paths = [self._folder.child(name) for day, name in newest.items() if days is None or day in days]
+        paths = [self._folder.child(name) for day, name in self._newest().items() if days is None or day in days]
         return _read(self._spark, paths, self._schema)
 
+    def superseded(self) -> list[str]:
+        """The folders that later loads have replaced. They may be deleted once no reader uses them."""
+        stored = self._folder.names("*/part=*")
+        # Listed second, so that a load which finishes in between is not taken for an old one.
+        current = set(self._newest().values())
+        return [self._folder.child(name) for name in stored if name not in current]
+
+    def _newest(self) -> dict[date, str]:
+        return {date.fromisoformat(name.split("=")[-1]): name for name in self._folder.names("*/part=*")}
+
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.to(StructType.fromDDL(schema))

@@ -28,7 +28,7 @@ class Topics(Protocol):
 
 
 class FileTopics:
-    """One folder of Parquet files per topic, each with one publishing job. Delivery is exactly once."""
+    """One folder of Parquet files per topic. Delivery is exactly once."""
 
     def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
         self._spark, self._files_per_batch = spark, files_per_batch
@@ -36,12 +36,14 @@ class FileTopics:
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Write all topics in one pass. A repeated batch reaches only the topics that it missed."""
+        # Every stream counts its batches from zero. Its id, which lasts as long as its checkpoint, tells them apart.
+        publisher = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
         with self._folder.staging() as staged:
             routed = messages.withColumn("route", F.col("topic"))
             routed.write.partitionBy("route").parquet(self._folder.child(staged))
             for route in Folder(self._spark, self._folder.child(staged)).names():
                 topic = route.removeprefix("route=")
-                self._folder.reveal(f"{staged}/{route}", f"{topic}/{version_name(batch_id)}")
+                self._folder.reveal(f"{staged}/{route}", f"{topic}/{version_name(batch_id)}-{publisher}")
 
     def subscribe(self, *topics: str) -> DataFrame:
         """The messages of some topics as a stream, from the first that was ever published."""

@@ -103,6 +103,7 @@ def test_a_daily_load_rewrites_only_the_days_that_it_names(spark, folder):
     table.replace_days(frame(spark, [{"id": 3, "day": second}], "id bigint, day date"), first)
     assert ids(table.read()) == [1, 3]
     assert table.read([first]).inputFiles() == untouched
+    assert table.superseded() == [f"{folder}/{0:012}_{second}/part={second}"]
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path, setting):

@@ -96,6 +96,13 @@ def test_enriched_posts_are_published_once(spark, run_in_pieces, folder, odd_dir
     assert ids_of(job.rejects) == rejected_ids(odd_dir, "post_messages")
 
 
+def test_two_jobs_can_publish_to_one_topic(spark, folder, odd_dir):
+    topics = FileTopics(spark, f"{folder}/topics")
+    for name in ("one", "other"):
+        Enricher(spark, f"{folder}/{name}", topics).drain(stream_input(spark, odd_dir, "post_messages"))
+    assert topics.read(schemas.FEED_TOPIC).count() == 2 * len(run_sql(streams_sql.STREAM_ENRICHED_POSTS, odd_dir))
+
+
 @pytest.mark.parametrize("crash_after", ["location_counts", "boards"])
 def test_either_stage_of_the_counting_chain_resumes(spark, run_in_pieces, folder, odd_dir, crash_after):
     chain = run_in_pieces(lambda: CountingChain(spark, folder), ["post_messages"], crash_after)
