@@ -1,7 +1,7 @@
 """Cleaning and splitting post text.
 
 There are two cleaners, and they differ on purpose. The one for live counts removes repost markers
-and leaves spacing alone. The one for training normalises spacing, removes emoji and keeps `RT`.
+and leaves spacing alone. The one for training normalizes spacing, removes emoji and keeps `RT`.
 """
 
 import re

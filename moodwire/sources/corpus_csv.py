@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from moodwire import schemas
 from moodwire.functions.sql import is_one_of
+from moodwire.sources.landing import select_with_id
 from moodwire.sources.outputs import Versions
 
 # The spellings of a missing value in the raw export.
@@ -52,18 +53,14 @@ def parse_raw_records(records: DataFrame, null_tokens: Iterable[str] = NULL_TOKE
 def read_raw_files(spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Read files of the raw export into the same columns as `parse_raw_records` gives.
 
-    Every file numbers its rows from zero, so `record_id` is a hash of file name and row index.
+    Row indexes repeat across exports, also within one file, so `record_id` follows from a record's place.
     """
     schema = _raw_text_schema().add("unparsed", StringType())
     files = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, columnNameOfCorruptRecord="unparsed")
-    # A record's width is only checked if all its fields are parsed; the generator keeps Spark from
-    # pruning those that are dropped afterwards.
-    whole = files.select("_metadata.file_name", F.inline(F.array(F.struct(*schema.names))))
-    parsed = whole.withColumns({
-        "record_id": F.xxhash64("file_name", "row_id"),
-        "reason": F.when(F.isnotnull("unparsed"), f"the record doesn't have {len(schema) - 1} fields"),
-    })
-    return _text_and_label(parsed, F.col("unparsed"), null_tokens)
+    # All fields are selected, because Spark checks a record's width only if it has to parse them all.
+    records = select_with_id(files, "record_id", *schema.names)
+    reason = F.when(F.isnotnull("unparsed"), f"the record doesn't have {len(schema) - 1} fields")
+    return _text_and_label(records.withColumn("reason", reason), F.col("unparsed"), null_tokens)
 
 
 def write_corpus_csv(corpus: DataFrame, path: str) -> str:
@@ -74,8 +71,11 @@ def write_corpus_csv(corpus: DataFrame, path: str) -> str:
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of a cleaned corpus. A bare empty field is null and `""` is the empty text."""
-    # By default Spark would turn both into null; naming a null marker that never occurs keeps them apart.
-    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", nullValue=_NEVER_IN_DATA, **_DIALECT)
+    # Left to detect line ends itself, Spark would also rewrite those inside quoted texts.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    # By default Spark turns both kinds of empty field into null; a null marker that never occurs keeps them apart.
+    reader = spark.read.options(header=True, multiLine=True, lineSep=line_end, nullValue=_NEVER_IN_DATA, **_DIALECT)
     return reader.csv(path, schemas.CORPUS)
 
 

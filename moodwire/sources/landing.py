@@ -8,25 +8,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.functions.sql import ColumnOrName
+
 
 def read_landed_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The lines of all files under `path`, in the columns of the table `status_lines`.
 
-    A line's fetch time is the time its file was written. Its id is a hash of where it stands, so
-    equal lines stay apart and a retried task gives the same ids.
+    A line's fetch time is the time its file was written.
     """
     files = (spark.readStream if streaming else spark.read).text(path)
-    lines = files.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("payload"),
-    )
-    placed = lines.mapInArrow(_number_lines, "split bigint, fetched_at timestamp, payload string, place bigint")
-    return placed.select(F.xxhash64("split", "place").alias("line_id"), "fetched_at", "payload")
+    fetched_at = F.col("_metadata.file_modification_time").alias("fetched_at")
+    return select_with_id(files, "line_id", fetched_at, F.col("value").alias("payload"))
+
+
+def select_with_id(files: DataFrame, name: str, *columns: ColumnOrName) -> DataFrame:
+    """Select from a file scan, after an id that is a hash of where each row stands.
+
+    Equal rows get different ids, and a retried task gives the same ones again.
+    """
+    rows = files.select(*columns, F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"))
+    placed = rows.mapInArrow(_number_rows, rows.withColumn("place", F.expr("bigint(NULL)")).schema)
+    return placed.select(F.xxhash64("split", "place").alias(name), *rows.columns[:-1])
 
 
-def _number_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines within each file split. A task reads a split from its start to its end."""
+def _number_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows within each file split. A task reads a split from its start to its end."""
     seen = {}
     for batch in batches:
         places = []

@@ -144,6 +144,14 @@ def test_large_envelopes_are_dealt_out_and_still_add_up(posts):
     assert_same_rows(records(sum_counts(unpack(decoded))), records(topic_counts(posts)))
 
 
+def test_a_huge_envelope_is_decoded_whole_and_a_list_inside_a_string_is_none(spark):
+    pairs = [['"\\' * 50_000, 1], *([f"é]{number % 70_000}", number + 1] for number in range(100_000))]
+    payloads = [json.dumps({"data": pairs}, indent=1), json.dumps({"data": '[["a", 1]]'})]
+    messages = frame(spark, [{"topic": schemas.WORDS, "payload": payload} for payload in payloads], schemas.MESSAGE)
+    found = records(unpack(accepted(decode_envelopes(messages))))
+    assert sorted((row["item"], row["n"]) for row in found) == sorted(dict(pairs).items())
+
+
 def test_stop_words_and_excluded_tags_are_settings(spark):
     post = frame(spark, [{"text": "the cat", "hashtags": ["COVID19", "x"]}], schemas.TABLES["posts"])
     rules = CountRules(stop_words=["cat"], excluded_tags=[])

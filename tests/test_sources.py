@@ -159,6 +159,17 @@ def test_a_corpus_survives_csv_and_other_readers_understand_the_files(spark, fol
     assert_same_rows(seen, [{name: "" if value is None else str(value) for name, value in row.items()} for row in rows])
 
 
+def test_a_corpus_with_windows_line_ends_keeps_its_labels(spark, tmp_path):
+    (tmp_path / "corpus.csv").write_bytes(b",text,sentiment_category\r\n0,sad,negative\r\n")
+    expected = {"row_id": 0, "text": "sad", "sentiment_category": "negative"}
+    assert records(read_corpus_csv(spark, str(tmp_path))) == [expected]
+
+
+def test_repeated_records_of_one_raw_file_get_ids_of_their_own(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(f"{csv_record(0, 'sad', 'negative')}\n" * 3)
+    assert len({row["record_id"] for row in records(read_raw_files(spark, str(tmp_path)))}) == 3
+
+
 def test_raw_records_keep_awkward_texts_and_null_their_missing_values(spark):
     texts = [*AWKWARD_TEXTS, "Na", " NA", "", "NA", "n/a", "null"]
     lines = [{"record_id": n, "csv_record": csv_record(n, text, "nan")} for n, text in enumerate(texts)]
