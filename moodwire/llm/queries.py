@@ -13,7 +13,10 @@ from moodwire.llm.licenses import scan_licenses
 from moodwire.llm.line_dedup import remove_repeated_lines
 from moodwire.llm.mixing import SourceMixer
 from moodwire.llm.near_dedup import MinHashDedup
+from moodwire.llm.pitman_yor import PitmanYor
 from moodwire.llm.quality import QualityModel
+from moodwire.llm.warc import page_captures, read_records, write_pages
+from moodwire.sources.folders import scratch_path
 
 STANDARD_MIX = SourceMixer(weights=(3, 1, 2), budget=1.5, max_copies=2)
 
@@ -50,6 +53,22 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a Pitman-Yor model of four fifths of them, next to a unigram baseline."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = PitmanYor().fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.training_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word window of the benchmark, and the items they come from."""
     decontaminator = Decontaminator(read_table(spark, data_dir, "benchmark"))
@@ -80,5 +99,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, with revisits for repeated payloads, and list what reading them back finds."""
+    folder = scratch_path(spark, "archives")
+    write_pages(read_table(spark, data_dir, "pages"), folder)
+    return page_captures(read_records(spark, folder)).drop("payload")
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
