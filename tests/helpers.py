@@ -46,7 +46,7 @@ def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the input tables in `data_dir`."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        if path.stem in schemas.TABLES:
+        if path.stem in sql:
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(sql).to_arrow_table()
