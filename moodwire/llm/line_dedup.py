@@ -1,9 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. It uses Spark's own functions only.
 
-A line is normalized to its lower-cased words. Its SimHash (Charikar, 2002) has 128 bits, each the majority
-vote of that bit in the hashes of its distinct words, and is cut into four blocks. By the pigeonhole principle,
-lines at most three bits apart share a block; lines a little further apart often do. Lines that share a block
-are linked if their edit similarity, counted in words, reaches a threshold.
+A line is normalized to its lower-cased words: runs of digits, letters and characters beyond ASCII. Its SimHash
+(Charikar, 2002) has 120 bits, each the majority vote of that bit in the hashes of its distinct words, and is cut
+into blocks. By the pigeonhole principle, lines that differ in fewer bits than there are blocks share one; lines
+a little further apart often do. Lines that share a block are linked if their edit similarity, counted in words,
+reaches a threshold.
 """
 
 from functools import partial
@@ -14,46 +15,49 @@ from pyspark.sql import functions as F
 from moodwire.llm.frames import document_key, store, whole_row, with_group_facts, with_results
 from moodwire.llm.grouping import connect_buckets, shared_buckets
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Listed one by one, the separators become a lookup table in Java, which is much faster than ranges.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _HALVES = ("low", "high")
-_BLOCK_BITS = 32
-# Masking a shifted hash with this counts two of its bits in one sum, each in 32 bits of its own.
-_TWO_LANES = 2**32 + 1
-_CARRY_BIT = 30
+# One sum counts the votes for six bits of a hash, in lanes of ten bits. So that none overflows, a line has
+# one SimHash for every thousand distinct words.
+_LANES, _LANE_BITS, _VOTERS_PER_PART = 6, 10, 1000
+_LANE_MASK = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
 
 
-def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """Keep only the first line, by `doc_id` and position, of every connected group of similar lines.
 
     Similarity is one minus the words to insert, delete or replace, over the words of the longer line. Each
     row comes back with its new `text`, and with `n_lines` and `n_removed` in place of any such columns.
+    More `blocks` find more near copies. Take fewer once the distinct lines outnumber `2 ** (120 / blocks)`, a
+    billion for four, or unrelated lines will meet by chance.
 
-    Lines end at line feeds. A line without a letter or digit always stays. A null text stays null and has no
+    Lines end at line feeds. A line without a word always stays. A null text stays null and has no
     lines. A null id comes before all others. Rows equal in id and text are one document, and each gets that
     document's result. Lines may have any length; only the stretch in which two candidates differ takes
     quadratic time to compare.
     """
-    return with_results(_without_repeats(documents, min_similarity), "text", "n_lines", "n_removed")
+    return with_results(_without_repeats(documents, min_similarity, blocks), "text", "n_lines", "n_removed")
 
 
-def keep_novel_text(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def keep_novel_text(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """As `remove_repeated_lines`, but only `text` changes, and documents that lose their last word go."""
-    cleaned = _without_repeats(documents, min_similarity)
+    cleaned = _without_repeats(documents, min_similarity, blocks)
     return with_results(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), "text")
 
 
-def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
     """The place (`doc_id`, `text_hash`, `line` from 0) of every line that is not the first of its group."""
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
+    if not (0 < min_similarity <= 1 and blocks >= 1):
+        raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1")
     lines = store(line_fingerprints(documents))
     identity = ["exact", *_HALVES, "n_words"]
     facts = {"first": F.min("place"), "copies": F.count("*")}
-    copies = with_group_facts(lines, identity, facts, "place", having="copies > 1").where("place != first")
+    copies = with_group_facts(lines.where("part = 0"), identity, facts, "place", "copies > 1").where("place != first")
 
     distinct = lines.groupBy(*identity).agg(F.min("place").alias("node"))
-    blocks = distinct.select("node", F.col("n_words").alias("traits"), F.explode(_blocks()).alias("bucket"))
-    members = store(shared_buckets(blocks)).withColumn("rank", F.lit(0))
+    filed = distinct.select("node", F.col("n_words").alias("traits"), F.explode(_block_keys(blocks)).alias("bucket"))
+    members = store(shared_buckets(filed)).withColumn("rank", F.lit(0))
     similar = connect_buckets(
         members,
         store(_words_at(documents, members)),
@@ -64,37 +68,39 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8) -> DataFra
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """For each line with a word: `place`, `n_words`, the `exact` hash of its words, and SimHash `low` and `high`."""
+    """For each `part` of a line with words: `place`, `n_words`, their `exact` hash, and SimHash `low` and `high`."""
     keyed = documents.select(document_key().alias("key"), "text").select("key.*", "text")
     lines = keyed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     place = ["doc_id", "text_hash", "line"]
     worded = lines.select(*place, _words(F.col("content")).alias("words"))
     described = worded.select(*place, F.xxhash64("words").alias("exact"), F.size("words").alias("n_words"), "words")
     # An inner explode would make Spark test for words first, and so match the pattern twice.
-    voters = described.withColumn("word", F.explode_outer(F.array_distinct("words"))).where("word IS NOT NULL")
-    hashed = voters.withColumn("low", F.xxhash64("word")).withColumn("high", F.xxhash64("low"))
+    voters = described.select("*", F.posexplode_outer(F.array_distinct("words"))).where("col IS NOT NULL")
+    hashed = voters.withColumn("low", F.xxhash64("col")).withColumn("high", F.xxhash64("low"))
     votes = [
-        F.expr(f"sum(shiftright({half}, {bit}) & {_TWO_LANES}) AS {half}_{bit}")
+        F.expr(f"sum(shiftright({half}, {bit}) & {_LANE_MASK}) AS {half}_{bit}")
         for half in _HALVES
-        for bit in range(_BLOCK_BITS)
+        for bit in range(_LANE_BITS)
     ]
-    counted = hashed.groupBy(*place, "exact", "n_words").agg(F.count("*").alias("voters"), *votes)
-    # With this head start, a lane reaches its carry bit exactly if more than half of the voters set the bit.
-    ready = counted.withColumn("head_start", F.expr(f"({2**_CARRY_BIT - 1} - voters DIV 2) * {_TWO_LANES}"))
-    return ready.select(F.struct(*place).alias("place"), "exact", "n_words", *map(_majority, _HALVES))
+    part = F.expr(f"pos DIV {_VOTERS_PER_PART} AS part")
+    counted = hashed.groupBy(*place, "exact", "n_words", part).agg(F.count("*").alias("voters"), *votes)
+    # With this head start, a lane reaches its top bit exactly if more than half of the voters set the bit.
+    ready = counted.withColumn("head_start", F.expr(f"({2 ** (_LANE_BITS - 1) - 1} - voters DIV 2) * {_LANE_MASK}"))
+    return ready.select(F.struct(*place).alias("place"), "part", "exact", "n_words", *map(_majority, _HALVES))
 
 
 def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The rows whose word arrays `a` and `b` reach the edit similarity."""
     first_difference = "array_position(concat(zip_with({}, {}, (x, y) -> x <=> y), array(false)), false)"
-    trimmed = pairs.withColumn("allowed", _allowed_edits(F.size("a"), F.size("b"), min_similarity))
+    allowed = _allowed_edits(F.size("a"), F.size("b"), min_similarity)
+    trimmed = pairs.select(whole_row(), "a", "b", allowed.alias("allowed"))
     for _ in ("front", "back"):
         trimmed = trimmed.withColumn("start", F.expr(first_difference.format("a", "b")).cast("int"))
         trimmed = trimmed.withColumns({side: F.reverse(F.slice(side, "start", F.size(side))) for side in "ab"})
     distance = F.expr(f"levenshtein({_one_character_per_word('a')}, {_one_character_per_word('b')}, allowed)")
     close = (F.greatest(F.size("a"), F.size("b")) <= F.col("allowed")) | (distance >= 0)
     # As a plain filter, the test would be pushed into the join with every step above inlined many times.
-    return trimmed.withColumn("close", F.explode(F.array(close))).where("close").drop("close", "start", "allowed")
+    return trimmed.withColumn("close", F.explode(F.array(close))).where("close").select("row.*")
 
 
 def _one_character_per_word(side: str) -> str:
@@ -112,15 +118,14 @@ def _words(line: Column) -> Column:
 
 
 def _majority(half: str) -> Column:
-    carried = (f"shiftright({half}_{bit} + head_start, {_CARRY_BIT}) & {_TWO_LANES}" for bit in range(_BLOCK_BITS))
+    carried = (f"shiftright({half}_{bit} + head_start, {_LANE_BITS - 1}) & {_LANE_MASK}" for bit in range(_LANE_BITS))
     return F.expr(" | ".join(f"shiftleft({lanes}, {bit})" for bit, lanes in enumerate(carried))).alias(half)
 
 
-def _blocks() -> Column:
-    """The four blocks of a SimHash, each tagged with its number."""
-    size = 2**_BLOCK_BITS
-    blocks = [F.shiftright(half, shift).bitwiseAND(size - 1) for half in _HALVES for shift in (0, _BLOCK_BITS)]
-    return F.array(*(block + number * size for number, block in enumerate(blocks)))
+def _block_keys(blocks: int) -> Column:
+    """A key for each block of a SimHash. The bits of both halves are dealt out to the blocks in turn."""
+    masks = [sum(1 << bit for bit in range(block, _LANES * _LANE_BITS, blocks)) for block in range(blocks)]
+    return F.array(*(F.expr(f"xxhash64({mask}L, low & {mask}L, high & {mask}L)") for mask in masks))
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -136,8 +141,8 @@ def _words_at(documents: DataFrame, members: DataFrame) -> DataFrame:
     return wanted.distinct().select("node", _words(F.col("line")).alias("content"))
 
 
-def _without_repeats(documents: DataFrame, min_similarity: float) -> DataFrame:
-    repeats = _by_document(repeated_lines(documents, min_similarity))
+def _without_repeats(documents: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+    repeats = _by_document(repeated_lines(documents, min_similarity, blocks))
     marked = documents.select(whole_row(), document_key().alias("key")).join(repeats, "key", "left")
     split = marked.select("row", "chosen", F.split("row.text", "\n").alias("lines"))
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), chosen), line -> lines[line])")
