@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.frames import Checkpoints, uniform_draw, with_group_facts
+from moodwire.llm.frames import Checkpoints, store, uniform_draw, with_group_facts
 
-_LEADER_GROWTH = 32
+_LEADER_GROWTH = 64
 _MEMBERS_PER_SLICE = 128
 
 
@@ -17,20 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. It alternates large-star and small-star steps (Kiveris and others, 2014), which
     never add edges and shorten a chain geometrically, until every component is a star.
     """
-    states = Checkpoints(links.sparkSession)
+    states, inner_nodes = Checkpoints(links.sparkSession), Checkpoints(links.sparkSession)
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    lowest = {"lowest": F.min("root")}
     while True:
-        edges = states.save(edges.distinct())
-        both_ways = edges.union(edges.select("root", "node"))
-        around = both_ways.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
-        if around.where("lowest < node AND degree > 1").count() == 0:
+        # Small star: a node and all its smaller neighbours attach to the smallest of them.
+        smaller = with_group_facts(edges, ["node"], {"lowest": F.min("root")}, "root")
+        edges = states.save(smaller.selectExpr("if(root = lowest, node, root)", "lowest").toDF("node", "root").distinct())
+        # Large star: the larger neighbours of a node attach to its smallest. Only nodes within a path are affected.
+        both_ways = edges.union(edges.select("root", "node")).toDF("root", "neighbour")
+        around = both_ways.groupBy("root").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
+        inner = inner_nodes.save(around.where("lowest < root AND degree > 1"))
+        if inner.isEmpty():
             return edges
-        larger = with_group_facts(both_ways, ["node"], lowest, "root").where("root > node")
-        hooked = larger.select("root", F.least("node", "lowest")).toDF("node", "root")
-        smaller = with_group_facts(hooked, ["node"], lowest, "root")
-        edges = smaller.selectExpr("if(root = lowest, node, root)", "lowest").toDF("node", "root")
+        edges = edges.join(inner, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -50,48 +50,50 @@ def connect_buckets(
     has `node` and its bulky `content`. Both should be stored tables. Two members of a bucket are linked if
     their traits are `plausible`, and `confirm` keeps their row, which has the contents as `a` and `b`.
 
-    Leaders are compared with those members of their bucket that they aren't connected to yet, and then leave
-    it. A bucket is finished once the rest is connected. It has one leader at first, which settles a bucket of
-    near copies in linear work. Later leaders are drawn from outside its largest component, 32 times as many in
-    each pass, so no link is lost and passes are few. A large bucket is compared in slices, across tasks.
+    Leaders are compared with those members of their bucket that don't follow the same leader as they do, and then
+    leave it. A bucket is finished once the rest all follow one. It has a single leader at first, which settles a
+    bucket of near copies in linear work. Later leaders are drawn from outside its largest following, 64 times as
+    many in each pass, so no link is lost and passes are few. A large bucket is compared in slices, across tasks.
     """
-    open_buckets, confirmed = Checkpoints(members.sparkSession), Checkpoints(members.sparkSession)
-    members = members.select("bucket", "node", "traits", "rank")
     facts = {"size": F.count("*"), "first": F.min(F.struct("rank", "node"))}
-    ranked = with_group_facts(members, ["bucket"], facts, "node", having="size > 1")
+    ranked = with_group_facts(members.select("bucket", "node", "traits", "rank"), ["bucket"], facts, "node", "size > 1")
     pending = ranked.selectExpr(
         "bucket", "node", "traits", "node AS root", "size", "node = first.node AS leads", "size > 2 AS goes_on"
     )
-    groups, leaders = members.select("node", F.col("node").alias("root")).limit(0), 1
+    open_buckets, links, leaders = Checkpoints(members.sparkSession), None, 1
     while True:
         pending = open_buckets.save(pending)
         pairs = _leader_pairs(pending, plausible)
         # Leaders are the hot key. Joined last, their partitions are heavy in bytes, which Spark splits.
         pairs = pairs.join(contents.toDF("node", "a"), "node").join(contents.toDF("leader", "b"), "leader")
-        links = confirmed.save(confirm(pairs).select("node", "leader"))
-        if not links.isEmpty():
-            groups = connected_components(groups.union(links))
+        confirmed = store(confirm(pairs).select("node", "leader", "size"))
+        links = confirmed if links is None else links.union(confirmed)
         rest = pending.where("goes_on AND NOT leads").select("bucket", "node", "traits")
         if rest.isEmpty():
-            return groups
+            return connected_components(links.select("node", "leader"))
         leaders *= _LEADER_GROWTH
-        pending = _draw_leaders(rest, groups, leaders)
+        pending = _draw_leaders(rest, links, leaders)
 
 
 def _leader_pairs(pending: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs to confirm, each with the `size` of the largest bucket in which it meets."""
     slices = F.ceil(F.col("size") / _MEMBERS_PER_SLICE)
-    member = F.struct("node", "root", "traits", "leads")
+    member = F.struct("node", "root", "traits", "leads", "size")
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     leaders = pending.where("leads").select("bucket", every_slice.alias("slice"), member.alias("leader"))
     others = pending.select("bucket", F.pmod(F.xxhash64("node"), slices).alias("slice"), member.alias("other"))
     met = others.join(leaders, ["bucket", "slice"])
     apart = met.where("other.root != leader.root AND (NOT other.leads OR other.node > leader.node)")
     likely = apart.where(plausible(F.col("other.traits"), F.col("leader.traits")))
-    return likely.select("other.node", F.col("leader.node").alias("leader")).distinct()
+    return likely.groupBy("other.node", F.col("leader.node").alias("leader")).agg(F.max("other.size").alias("size"))
 
 
-def _draw_leaders(members: DataFrame, groups: DataFrame, leaders: int) -> DataFrame:
-    """Keep the buckets that span several components, and mark about `leaders` members outside the largest."""
+def _draw_leaders(members: DataFrame, links: DataFrame, leaders: int) -> DataFrame:
+    """Keep the buckets with several followings, and mark about `leaders` members outside the largest.
+
+    A node follows the leader of the largest bucket in which it was linked, its `root`, or else itself.
+    """
+    groups = links.groupBy("node").agg(F.expr("min(struct(-size, leader)).leader AS root"))
     placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     weighed = with_group_facts(placed, ["bucket", "root"], {"peers": F.count("*")}, "node")
     facts = {"size": F.count("*"), "largest": F.max(F.struct("peers", "root"))}
