@@ -11,6 +11,7 @@ from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import Folder, scratch_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CORES_PER_NARROW_FILE = 3
 _SALTS = 64
 _ROW_OVERHEAD_BYTES = 256
 _TIERS_PER_HALVING = 8
@@ -22,8 +23,13 @@ class Checkpoints:
     def __init__(self, spark: SparkSession):
         self._spark, self._folder, self._version = spark, Folder(spark, scratch_path(spark, "table")), 0
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them back. The shuffle files behind them are of no more use, and Spark drops them."""
+    def save(self, rows: DataFrame, narrow: bool = False) -> DataFrame:
+        """Write `rows` and read them back. The shuffle files behind them are of no more use, and Spark drops them.
+
+        `narrow` rows are a sliver of the corpus. They go into a few files, not one per partition of a shuffle.
+        """
+        if narrow:
+            rows = rows.repartition(max(2, self._spark.sparkContext.defaultParallelism // _CORES_PER_NARROW_FILE))
         self._version += 1
         name, settings = str(self._version), self._spark.conf
         before = settings.get(_DROP_SHUFFLE_FILES)
@@ -36,9 +42,9 @@ class Checkpoints:
         return self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, narrow: bool = False) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
-    return Checkpoints(rows.sparkSession).save(rows)
+    return Checkpoints(rows.sparkSession).save(rows, narrow)
 
 
 class _ByValue:

@@ -23,11 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Small star: a node and all its smaller neighbours attach to the smallest of them.
         smaller = with_group_facts(edges, ["node"], {"lowest": F.min("root")}, "root")
-        edges = states.save(smaller.selectExpr("if(root = lowest, node, root)", "lowest").toDF("node", "root").distinct())
+        attached = smaller.selectExpr("if(root = lowest, node, root)", "lowest").toDF("node", "root")
+        edges = states.save(attached.distinct(), narrow=True)
         # Large star: the larger neighbours of a node attach to its smallest. Only nodes within a path are affected.
         both_ways = edges.union(edges.select("root", "node")).toDF("root", "neighbour")
         around = both_ways.groupBy("root").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-        inner = inner_nodes.save(around.where("lowest < root AND degree > 1"))
+        inner = inner_nodes.save(around.where("lowest < root AND degree > 1"), narrow=True)
         if inner.isEmpty():
             return edges
         edges = edges.join(inner, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
@@ -62,11 +63,11 @@ def connect_buckets(
     )
     open_buckets, links, leaders = Checkpoints(members.sparkSession), None, 1
     while True:
-        pending = open_buckets.save(pending)
+        pending = open_buckets.save(pending, narrow=True)
         pairs = _leader_pairs(pending, plausible)
         # Leaders are the hot key. Joined last, their partitions are heavy in bytes, which Spark splits.
         pairs = pairs.join(contents.toDF("node", "a"), "node").join(contents.toDF("leader", "b"), "leader")
-        confirmed = store(confirm(pairs).select("node", "leader", "size"))
+        confirmed = store(confirm(pairs).select("node", "leader", "size"), narrow=True)
         links = confirmed if links is None else links.union(confirmed)
         rest = pending.where("goes_on AND NOT leads").select("bucket", "node", "traits")
         if rest.isEmpty():

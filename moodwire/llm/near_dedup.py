@@ -80,8 +80,8 @@ class MinHashDedup:
         members = self._band_members(candidates).unionByName(self._rare_shingle_members(candidates))
         signed = members.join(candidates.select("node", "signature"), "node")
         columns = "bucket", "node", "struct(size, shareable, signature) AS traits", "size - shareable AS rank"
-        contents = candidates.select("node", "content")
-        return connect_buckets(store(signed.selectExpr(*columns)), contents, self._plausible, self._confirm)
+        members, contents = store(signed.selectExpr(*columns), narrow=True), candidates.select("node", "content")
+        return connect_buckets(members, contents, self._plausible, self._confirm)
 
     def _band_members(self, candidates: DataFrame) -> DataFrame:
         """The band buckets with a member that is in no crowd. They are small, or that member would be in one."""
@@ -98,8 +98,8 @@ class MinHashDedup:
         shingles = candidates.where("crowded").select("node", "size", F.explode("content").alias("bucket"))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("bucket_size"), "bucket")
         placed = shared_buckets(shingles).withColumn("shareable", F.row_number().over(commonest_first).cast("long"))
-        prefixes = store(placed.where(f"{self._out_of} * shareable >= {self._least} * size").drop("bucket_size"))
-        sized = with_group_facts(prefixes, ["bucket"], {"smallest": F.min("size")}, "node")
+        prefixes = placed.where(f"{self._out_of} * shareable >= {self._least} * size").drop("bucket_size")
+        sized = with_group_facts(store(prefixes, narrow=True), ["bucket"], {"smallest": F.min("size")}, "node")
         return sized.where(self._reaches(F.col("shareable"), F.col("size"), F.col("smallest"))).drop("smallest")
 
     def _reaches(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
