@@ -1,23 +1,19 @@
 """Judging the quality of documents: counted rules first, then a calibrated classifier on hashed n-grams."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from moodwire.llm.frames import bounded_sample, store, with_fields
 from moodwire.llm.scanning import scan_texts
-from moodwire.llm.textblocks import NON_SPACE, TextBlock, blocks_of, bounds_of, byte_class, combine, run_sums
-from moodwire.session import cached
+from moodwire.llm.textblocks import NON_SPACE, TextBlock, bounds_of, byte_class, combine, run_sums
+from moodwire.models.matrix import Matrix, Shape
+from moodwire.models.objective import INTERCEPT, Objective
+from moodwire.models.solver import fit_weights
 
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _FIRST_BYTES_IN_WORDS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
@@ -37,7 +33,8 @@ class NgramHasher:
     def vectors(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse row per text, as row bounds, slots and values: the square root of each slot's share of n-grams."""
         cells = []
-        for pieces, lengths in (block.words(NON_SPACE), self.word_lengths), (block.characters(), self.character_lengths):
+        units = (block.words(NON_SPACE), self.word_lengths), (block.characters(), self.character_lengths)
+        for pieces, lengths in units:
             hashes, rows = pieces.hashes(), pieces.owners() << self.bits
             for length in lengths:
                 first, grams = pieces.windows(hashes, length)
@@ -71,31 +68,34 @@ class QualityModel:
         documents: DataFrame,
         labels: DataFrame,
         hasher: NgramHasher = NgramHasher(),
-        sample_bytes: int = 2**24,
-        penalty: float = 1e-4,
+        sample_bytes: int = 2**22,
+        c: float = 10,
     ) -> "QualityModel":
         """Learn from the documents that `labels` (`doc_id`, `quality`) calls 0 or 1; other labels are ignored.
 
         It takes a sample of whole labelled documents with at most `sample_bytes` of text. Four fifths of its texts
-        fit a logistic regression with an L2 `penalty`. The rest calibrate it (Platt, 1999). Without both classes
-        to learn from, every text gets the smoothed share of good documents, which is 0.5 without labels. Without
-        both to calibrate on, the regression's own probabilities stand.
+        fit a logistic regression, whose summed loss counts `c` times against an L2 penalty. The rest calibrate it
+        (Platt, 1999). Without both classes to learn from, every text gets the smoothed share of good documents, which
+        is 0.5 without labels. Without both to calibrate on, the regression's own probabilities stand.
         """
         known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
         labelled = documents.select("doc_id", "text").where("text IS NOT NULL")
         sample = bounded_sample(labelled.join(known.distinct(), "doc_id"), sample_bytes, F.lit(0))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ONE_IN)) == 0
-        sample = store(sample.select("text", "label", calibrates.alias("calibrates")))
+        sample = store(sample.select("doc_id", "text", "label", calibrates.alias("calibrates")))
 
-        training = sample.where("NOT calibrates").select("text", "label")
+        training = sample.where("NOT calibrates")
         good, rows = training.selectExpr("count_if(label = 1)", "count(*)").first()
         if good in (0, rows):
             return cls(hasher, np.zeros(2**hasher.bits), float(np.log((good + 1) / (rows - good + 1))))
-        spread = training.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-        vectors = StructType().add("features", VectorUDT()).add("label", "double")
-        with cached(spread.mapInArrow(partial(_as_vectors, hasher), vectors)) as examples:
-            fitted = LogisticRegression(regParam=penalty, standardization=False).fit(examples)
-        return cls(hasher, fitted.coefficients.toArray(), fitted.intercept)._calibrated(sample.where("calibrates"))
+        entries = scan_texts(F.col("text"), partial(_entries, hasher), "indices array<long>, values array<double>")
+        as_matrix = "0 AS problem", "doc_id AS row_id", "label", "false AS held_out", "entries.*"
+        examples = training.withColumn("entries", entries).selectExpr(*as_matrix)
+        matrix = Matrix(examples, {0: Shape(rows, 2**hasher.bits)})
+        fitted = fit_weights(matrix, [Objective("logistic", "l2", c)]).toArrow()
+        weights = np.zeros(2**hasher.bits + 1)
+        weights[fitted["index"].to_numpy()] = fitted["weight"].to_numpy()
+        return cls(hasher, weights[:INTERCEPT], weights[INTERCEPT])._calibrated(sample.where("calibrates"))
 
     def assess(self, documents: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """Add or replace the counts of `count_signals`, the `probability` of good quality, `base_failed` and `kept`.
@@ -183,12 +183,6 @@ def _assess(hasher: NgramHasher, weights: np.ndarray, intercept: float, block: T
     return count_signals(block) | {"probability": _sigmoid(_log_odds(hasher, weights, intercept, block)["log_odds"])}
 
 
-def _as_vectors(hasher: NgramHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fields = list(to_arrow_type(VectorUDT.sqlType()))
-    for texts, labels in (batch.columns for batch in batches):
-        for rows, block in blocks_of(texts):
-            bounds, *entries = hasher.vectors(block)
-            sparse, width = np.zeros(len(block), np.int8), np.full(len(block), 2**hasher.bits, np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, part).cast(field.type) for part, field in zip(entries, fields[2:])]
-            vectors = pa.StructArray.from_arrays([sparse, width, *lists], fields=fields)
-            yield pa.record_batch({"features": vectors, "label": labels[rows]})
+def _entries(hasher: NgramHasher, block: TextBlock) -> dict:
+    bounds, slots, values = hasher.vectors(block)
+    return {"indices": np.split(slots, bounds[1:-1]), "values": np.split(values, bounds[1:-1])}
