@@ -56,7 +56,8 @@ def _tests(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
     text = _as(value, "string", "string")
     if "pattern" in schema:
         yield "pattern", ~text.rlike(schema["pattern"])
-    measures = {"number": _as(value, "number", "double"), "string": F.length(text), "array": F.array_size(_elements(value))}
+    number, size = _as(value, "number", "double"), F.array_size(_elements(value))
+    measures = {"number": number, "string": F.length(text), "array": size}
     for kind, (least, most) in _BOUNDS.items():
         if least in schema:
             yield least, measures[kind] < schema[least]

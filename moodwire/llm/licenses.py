@@ -57,7 +57,8 @@ class LicenseMatcher:
     ):
         templates = [*names, *notices]
         words = TextBlock.of(pa.array([text for _, text in templates], pa.string())).lowered().words(ALPHANUMERIC)
-        self._labels, self._lengths, self._names = [label for label, _ in templates], words.counts().tolist(), len(names)
+        self._labels, self._names = [label for label, _ in templates], len(names)
+        self._lengths = words.counts().tolist()
         if min(self._lengths, default=0) < 2 or min_match < 2 or sum(self._lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"matches and templates need two words, and all templates at most {MAX_TEMPLATE_WORDS}")
         encoded = words.strings().dictionary_encode()
@@ -120,7 +121,7 @@ class LicenseMatcher:
                 added = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
                 follows = added > 0 and match.template_first - chain.template_end <= self._max_gap
                 if follows and chain.covered + added > best.covered:
-                    best = Match(chain.first, match.end, chain.template_first, match.template_end, chain.covered + added)
+                    best = chain._replace(end=match.end, template_end=match.template_end, covered=chain.covered + added)
             nearby.append(best)
             yield best
 

@@ -26,7 +26,9 @@ _IN_DEPENDENCY_ORDER = """
         calls,
         named_struct(
             'done', CAST(array() AS array<int>),
-            'waiting', transform(calls, (c, i) -> struct(i AS i, c.id, array_intersect(c.depends_on, calls.id) AS needs))
+            'waiting', transform(
+                calls, (c, i) -> struct(i AS i, c.id, array_intersect(c.depends_on, calls.id) AS needs)
+            )
         ),
         (state, ignored) -> aggregate(
             array(filter(state.waiting, w -> size(w.needs) = 0)),
@@ -104,7 +106,8 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 
 def _results(messages: DataFrame) -> DataFrame:
-    parsed = messages.withColumn("json", F.try_parse_json("text")).withColumn("id", _field(F.col("json"), "id", "string"))
+    parsed = messages.withColumn("json", F.try_parse_json("text"))
+    parsed = parsed.withColumn("id", _field(F.col("json"), "id", "string"))
     content = _field(F.col("json"), "content", "variant").alias("content")
     well_formed = F.to_json(F.struct(content, "role", F.col("id").alias("tool_call_id")))
     as_json = F.when(F.isnull("id"), F.expr("to_json(struct(text AS content, role))")).otherwise(well_formed)
@@ -157,7 +160,8 @@ def _format_results(results: DataFrame, links: DataFrame) -> DataFrame:
         orphan_result=F.isnotnull("id") & F.isnull("called_at"),
         duplicate_result=~answers,
     )
-    return results.join(links, _CALL_KEY, "left").select("conversation", "origin", "role", position, "message", problems)
+    linked = results.join(links, _CALL_KEY, "left")
+    return linked.select("conversation", "origin", "role", position, "message", problems)
 
 
 def _after_openings() -> Column:

@@ -23,7 +23,9 @@ from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import Folder
 
 _SUFFIX = ".warc.gz"
-_RECORD = "path string, offset long, end long, headers map<string, string>, http_headers map<string, string>, payload binary"
+_RECORD = """
+    path string, offset long, end long, headers map<string, string>, http_headers map<string, string>, payload binary
+"""
 _PAGE_URN = "urn:page:"
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -54,7 +56,8 @@ def write_pages(
     originals = store(repeated.selectExpr("content", "last.page_id AS original_id", "last.url AS original_url"))
     stamp = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = _as_records(Lookup(originals, ["content"]).attach(payloads, "left"), stamp)
-    records.mapInArrow(partial(_write_archive, target.path, level), "records long").write.mode("append").save(format="noop")
+    written = records.mapInArrow(partial(_write_archive, target.path, level), "records long")
+    written.write.mode("append").save(format="noop")
 
 
 def read_records(spark: SparkSession, folder: str, split_bytes: int = 2**26) -> DataFrame:

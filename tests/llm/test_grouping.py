@@ -43,7 +43,7 @@ def test_long_shuffled_chains_become_stars(spark):
 def connect(spark, buckets, values, confirmed_pairs):
     """Connect the members of each bucket whose values are at most one apart."""
     rows = [{"bucket": b, "node": n, "traits": 0, "rank": 0} for b, nodes in enumerate(buckets) for n in nodes]
-    contents = frame(spark, [{"node": n, "content": value} for n, value in enumerate(values)], "node long, content long")
+    contents = frame(spark, [{"node": n, "content": one} for n, one in enumerate(values)], "node long, content long")
 
     def confirm(pairs):
         pairs = store(pairs)

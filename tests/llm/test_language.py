@@ -18,7 +18,7 @@ TRAINING = [{"doc_id": n, "text": prose(n, 60, lang), "lang": lang} for lang in
 
 def contexts_and_bytes(text):
     padded = b"\xff" * ORDER + text.encode()
-    return [([padded[at - depth : at] for depth in range(ORDER, -1, -1)], padded[at]) for at in range(ORDER, len(padded))]
+    return [([padded[start:at] for start in range(at - ORDER, at + 1)], padded[at]) for at in range(ORDER, len(padded))]
 
 
 def plain_code_length(training, text):
@@ -64,7 +64,7 @@ def test_code_lengths_are_exact(spark, model):
 
 def test_the_whole_of_a_long_text_decides(spark, model):
     long = f"{prose(1, 2000, 'bb')} {prose(2, 250_000)}"
-    assert [row["lang_pred"] for row in records(model.identify(documents(spark, numbered([long], lang="bb"))))] == ["aa"]
+    assert model.identify(documents(spark, numbered([long], lang="bb"))).first().lang_pred == "aa"
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
@@ -81,7 +81,7 @@ def test_unknown_scripts_are_rejected_and_kept_rows_are_unchanged(spark, model):
 
 def test_ties_go_to_the_first_language(spark):
     rows = documents(spark, [{"doc_id": 1, "text": "same", "lang": lang} for lang in ("yy", "xx")])
-    assert {(row["lang_pred"], row["score"]) for row in records(LanguageModel.fit(rows).identify(rows))} == {("xx", 0.5)}
+    assert set(LanguageModel.fit(rows).identify(rows).select("lang_pred", "score").collect()) == {("xx", 0.5)}
 
 
 def test_a_model_of_an_empty_table_names_no_language(spark, model):

@@ -43,7 +43,7 @@ def test_every_mention_of_a_name_is_found(spark):
     ]
     for text, row in zip(texts, scanned(spark, texts), strict=True):
         words, names = plain_words(text), [(label, plain_words(name)) for label, name in NAMES]
-        starts = [(label, at) for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name]
+        starts = [(label, n) for n in range(len(words)) for label, name in names if words[n : n + len(name)] == name]
         assert (row["n_words"], [tuple(found.values()) for found in row["mentions"]]) == (len(words), starts)
         assert row["score"] == "mine" and bool(row["licenses"]) == bool(starts)
 

@@ -59,7 +59,8 @@ def test_rates_are_one_exponential_tilt_per_source_that_meets_its_target(planned
 def test_copies_round_the_rates_and_miss_a_target_by_half_a_document_at_most(planned):
     for rows in planned.values():
         assert all(math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) for row in rows)
-        assert abs(sum(row["copies"] * row["size"] for row in rows) - rows[0]["target"]) <= 99 / 2
+        longest = max((row["size"] for row in rows if row["rate"] % 1), default=0)
+        assert abs(sum(row["copies"] * row["size"] for row in rows) - rows[0]["target"]) <= longest / 2
 
 
 def test_the_mix_repeats_rows_as_planned_in_any_order_and_without_broadcasts(spark, planned, setting):
