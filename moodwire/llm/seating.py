@@ -33,8 +33,9 @@ class Restaurant:
         stirling = log_stirling_numbers(self.discount, _TABULATED)
         for count in np.unique(customers[(customers > 1) & (customers <= _TABULATED)]):
             dishes = np.flatnonzero(customers == count)
-            odds = stirling[count, 1 : count + 1] + np.log(rate[dishes, None]) * np.arange(count)
-            tables[dishes] = 1 + (odds + random.gumbel(size=odds.shape)).argmax(axis=1)
+            odds = stirling[count, 1 : count + 1, None] + np.outer(np.arange(count), np.log(rate[dishes]))
+            so_far = np.exp(np.maximum(odds - odds.max(axis=0), -50)).cumsum(axis=0)
+            tables[dishes] = 1 + np.sum(so_far < random.random(len(dishes)) * so_far[-1], axis=0)
         large = customers > _TABULATED
         tables[large] = self._draw_at_saddle_point(customers[large], rate[large], random)
         return tables
@@ -51,9 +52,13 @@ class Restaurant:
             odds -= error / (1 - d * np.exp(log_z))
         mean = -rate * np.expm1(d * log_rest) / d
         chance = customers * np.exp(log_rest) / (1 - d * np.exp(log_z)) / mean
-        beyond_first = mean * (1 - 1 / customers)
-        trials = np.clip(np.ceil(beyond_first / np.maximum(chance, beyond_first / customers)), 1, customers - 1)
-        return 1 + random.binomial(trials.astype(np.int64), np.minimum(beyond_first / trials, 1))
+        # The mean lies higher by the next term of the expansion, or by one where a single table takes nearly all.
+        next_term = np.exp(log_z) * (1 - d) / (2 * (1 - d * np.exp(log_z)) ** 2)
+        large_tables = rate * np.exp(d * log_rest)
+        excess = 1 + (next_term - 1) * large_tables / (large_tables + 1)
+        beyond_first = np.clip(mean + excess - 1, 1e-300, customers - 1)
+        trials = np.maximum(np.rint(beyond_first / np.maximum(chance, 1e-6)), np.ceil(beyond_first) + (chance < 0.5))
+        return np.minimum(1 + random.binomial(trials.astype(np.int64), beyond_first / trials), customers)
 
 
 def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
