@@ -25,8 +25,8 @@ class Model:
     def score(self, docs: DataFrame, key: str = "row_id", text: ColumnOrName = "text") -> DataFrame:
         """Add the column `score_name` to `docs`, whose `key` must be unique. Null text counts as empty."""
         scores = self._scores(docs.select(F.col(key).alias("row_id"), as_column(text).alias("text")))
-        scored = docs.join(scores.select(F.col("row_id").alias(key), F.col("score").alias("_score")), key, "left")
-        return scored.withColumn(self.score_name, self._finish(F.col("_score"))).drop("_score")
+        named = scores.select(F.col("row_id").alias(key), F.col("score").alias(self.score_name))
+        return docs.drop(self.score_name).join(named, key, "left")
 
     def predict(self, docs: DataFrame, key: str = "row_id") -> DataFrame:
         """Add the score and the `prediction`, 1 or 0."""
@@ -34,13 +34,9 @@ class Model:
         return self.score(docs, key).withColumn("prediction", above.cast("int"))
 
     def _scores(self, docs: DataFrame) -> DataFrame:
-        """`(row_id, score)` for `(row_id, text)`."""
+        """`(row_id, score)` for `(row_id, text)`, in a model that scores matrix rows and keeps no other column."""
         raise NotImplementedError
 
-    def _finish(self, score: Column) -> Column:
-        """The final score, given that of `_scores`, or null where it gave no row."""
-        return score
-
 
 class Learner(Protocol):
     """A classifier family together with its settings, as a frozen dataclass."""

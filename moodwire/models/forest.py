@@ -2,19 +2,22 @@
 
 MLlib's forest expands every row to one bin per vocabulary term, which a real vocabulary rules out.
 Here tasks count labels over the non-zero entries of their own rows. Spark adds those counts up and
-picks the best split of every node, for all trees and problems at once. Only the splits are collected.
+picks the best split of every node, for many trees and problems at once. Only the splits are collected,
+and each level's are broadcast once. Trees grow in *groves*, few enough for their nodes to fit in memory.
+A tree's random draws follow from its number, so the forest is the same however they are grouped.
 """
 
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.models import trees
@@ -23,13 +26,15 @@ from moodwire.models.blocks import Block, as_block, by_problem
 from moodwire.models.matrix import Features, Matrix, TermMatrix, groups_within, vectorize
 from moodwire.models.trees import Nodes
 from moodwire.session import cached
+from moodwire.sources.folders import materialize
 
-# The most nodes that the forests of one pass could reach; they are collected and broadcast.
+# The most nodes that the groves of one pass could reach; they are collected and broadcast.
 MAX_NODES = 2**24
 
 _BLOCKS = "problem int, packed binary, n0 array<bigint>, n1 array<bigint>"
 _COUNT_FIELDS = ("problem", "parent", "index", "bin", "n0", "n1", "total0", "total1")
-_COUNTS = ", ".join(f"{name} bigint" for name in _COUNT_FIELDS)
+_VOTE_FIELDS = ("setting", "trees", "votes")
+COUNTS = ", ".join(f"{name} bigint" for name in _COUNT_FIELDS)
 
 # The split of each node that lowers its Gini impurity most. Rows without the term were never counted;
 # they are what the node's totals leave over. A cut lies midway between two occupied bins, or at half
@@ -57,16 +62,38 @@ _BEST_SPLITS = f"""
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """A vocabulary, and a table with the fields of `trees.Nodes` for each numbered `node`."""
+    """A vocabulary, and a table with the fields of `trees.Nodes` for each numbered `node` of each `grove`."""
 
     vocabulary: DataFrame
     nodes: DataFrame
+    trees: int
+    depth: int
 
     def _scores(self, docs: DataFrame) -> DataFrame:
-        table = self.nodes.toArrow().sort_by("node")
-        nodes = Nodes(*(table[name].to_numpy() for name in Nodes._fields))
-        whole = (nodes.trees, int(nodes.depth.max()))
-        return _polarities(vectorize(docs, self.features, self.vocabulary), {0: nodes}, {0: whole})
+        rows, votes = vectorize(docs, self.features, self.vocabulary), []
+        for (first,) in self.nodes.select("grove").distinct().collect():
+            table = self.nodes.where(F.col("grove") == first).toArrow().sort_by("node")
+            nodes = Nodes(*(table[name].to_numpy() for name in Nodes._fields))
+            grove = Grove(first).with_level(docs.sparkSession, {0: nodes})
+            votes.append(_votes(rows, grove, {0: (self.trees, self.depth)}))
+        return _mean_votes(votes)
+
+
+@dataclass(frozen=True)
+class Grove:
+    """Some trees of each of some problems, from tree `first` on, as broadcasts of their nodes level by level."""
+
+    first: int
+    levels: tuple[Broadcast, ...] = ()
+
+    def with_level(self, spark: SparkSession, nodes: Mapping[int, Nodes]) -> Self:
+        """The grove with further nodes."""
+        level = spark.sparkContext.broadcast({problem: tuple(own) for problem, own in nodes.items()})
+        return replace(self, levels=(*self.levels, level))
+
+    def nodes(self, problem: int) -> Nodes:
+        """All nodes of one problem's trees."""
+        return Nodes(*map(np.concatenate, zip(*(level.value[problem] for level in self.levels))))
 
 
 @dataclass(frozen=True)
@@ -83,79 +110,80 @@ class Forest:
             raise ValueError(f"{self} needs at least one tree and a depth of 0 or more")
 
     def fit(self, terms: TermMatrix, features: Features) -> ForestModel:
-        nodes = self.grow(terms.weighted(features.weighting))[0]
-        table = pa.table({"node": np.arange(len(nodes.depth)), **nodes._asdict()})
-        return ForestModel(features, POLARITY, terms.vocabulary, terms.rows.sparkSession.createDataFrame(table))
+        spark, tables = terms.rows.sparkSession, []
+        for _, grove in self._groves(terms.weighted(features.weighting)):
+            nodes = grove.nodes(0)
+            table = spark.createDataFrame(pa.table({"node": np.arange(len(nodes.depth)), **nodes._asdict()}))
+            tables.append(materialize(table.withColumn("grove", F.lit(grove.first))))
+        all_nodes = reduce(DataFrame.unionByName, tables)
+        return ForestModel(features, POLARITY, terms.vocabulary, all_nodes, self.trees, self.max_depth)
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
         """A smaller forest is the first trees of a larger one, cut short, so only the largest is grown."""
-        parts = []
+        votes = []
         for seed in {learner.seed for learner in learners}:
             sizes = {place: (one.trees, one.max_depth) for place, one in enumerate(learners) if one.seed == seed}
             tree_counts, depths = zip(*sizes.values())
-            largest = cls(max(tree_counts), max(depths), seed)
-            for problems in groups_within(largest._node_bounds(matrix), MAX_NODES):
-                part = matrix.only(problems)
-                parts.append(_polarities(part.held_out_rows, largest.grow(part), sizes))
-        return reduce(DataFrame.unionByName, parts)
-
-    def grow(self, matrix: Matrix) -> dict[int, Nodes]:
-        """One forest for each problem of `matrix`."""
-        if sum(self._node_bounds(matrix).values()) > MAX_NODES:
-            raise ValueError(f"{self} could grow beyond {MAX_NODES} nodes; use fewer or shallower trees")
-        widths = {problem: shape.width for problem, shape in matrix.shapes.items()}
+            for part, grove in cls(max(tree_counts), max(depths), seed)._groves(matrix):
+                votes.append(materialize(_votes(part.held_out_rows, grove, sizes)))
+        return _mean_votes(votes)
+
+    def _groves(self, matrix: Matrix) -> Iterator[tuple[Matrix, Grove]]:
+        """Grow the forests piece by piece, and give each grove with the part of `matrix` that it belongs to."""
+        per_tree = {problem: min(2**self.max_depth, max(shape.rows, 1)) for problem, shape in matrix.shapes.items()}
+        for problems in groups_within(per_tree, MAX_NODES // self.trees):
+            part, at_once = matrix.only(problems), max(1, MAX_NODES // sum(per_tree[problem] for problem in problems))
+            for first in range(0, self.trees, at_once):
+                yield part, self._grow(part, range(first, min(first + at_once, self.trees)))
+
+    def _grow(self, matrix: Matrix, numbers: range) -> Grove:
+        spark, widths = matrix.rows.sparkSession, {problem: shape.width for problem, shape in matrix.shapes.items()}
         rows = matrix.training_rows.select("problem", F.xxhash64("row_id").alias("hash"), "label", "indices", "values")
-        with cached(rows.mapInArrow(partial(_pack, self.trees, self.seed), _BLOCKS)) as blocks:
-            forests = self._roots(blocks, list(widths))
+        with cached(rows.mapInArrow(partial(_pack, numbers, self.seed), _BLOCKS)) as blocks:
+            grove = Grove(numbers.start).with_level(spark, _roots(blocks, list(widths), len(numbers)))
             for depth in range(1, self.max_depth + 1):
-                count = partial(_count_labels, forests, widths, depth, self.seed)
-                splits = _best_splits(blocks.select("problem", "packed").mapInArrow(count, _COUNTS))
-                for problem, nodes in forests.items():
-                    own = splits.filter(pc.field("problem") == problem).sort_by("parent")
-                    forests[problem] = _extended(nodes, own, depth)
-        return forests
+                count = partial(_count_labels, grove, numbers, widths, depth, self.seed)
+                splits = best_splits(blocks.select("problem", "packed").mapInArrow(count, COUNTS)).toArrow()
+                grove = grove.with_level(spark, {problem: _born(grove, problem, splits, depth) for problem in widths})
+        return grove
 
-    def _node_bounds(self, matrix: Matrix) -> dict[int, int]:
-        return {p: self.trees * min(2**self.max_depth, max(shape.rows, 1)) for p, shape in matrix.shapes.items()}
 
-    def _roots(self, blocks: DataFrame, problems: list[int]) -> dict[int, Nodes]:
-        per_tree = blocks.select("problem", F.posexplode(F.arrays_zip("n0", "n1")).alias("tree", "drawn"))
-        drawn = {problem: np.zeros((2, self.trees), np.int64) for problem in problems}
-        totals = per_tree.groupBy("problem", "tree").agg(F.sum("drawn.n0"), F.sum("drawn.n1"))
-        for problem, tree, *counts in totals.collect():
-            drawn[problem][:, tree] = counts
-        return {problem: Nodes.roots(*counts) for problem, counts in drawn.items()}
+def best_splits(counts: DataFrame) -> DataFrame:
+    """The best split of every node in `COUNTS` rows. Each task adds up its blocks' counts before they shuffle."""
+    return counts.sparkSession.sql(_BEST_SPLITS, counts=counts)
 
 
-def _best_splits(counts: DataFrame) -> pa.Table:
-    # Tasks have combined their own rows already, and this one shuffle serves both the sums and the window.
-    by_term = counts.repartition("problem", "parent", "index")
-    return counts.sparkSession.sql(_BEST_SPLITS, counts=by_term).toArrow()
+def _roots(blocks: DataFrame, problems: list[int], size: int) -> dict[int, Nodes]:
+    per_tree = blocks.select("problem", F.posexplode(F.arrays_zip("n0", "n1")).alias("tree", "drawn"))
+    drawn = {problem: np.zeros((2, size), np.int64) for problem in problems}
+    totals = per_tree.groupBy("problem", "tree").agg(F.sum("drawn.n0"), F.sum("drawn.n1"))
+    for problem, tree, *counts in totals.collect():
+        drawn[problem][:, tree] = counts
+    return {problem: Nodes.roots(*counts) for problem, counts in drawn.items()}
 
 
-def _extended(nodes: Nodes, splits: pa.Table, depth: int) -> Nodes:
-    born = {name: splits[name].to_numpy() for name in ("parent", "index", "cut", "n0", "n1")}
-    added = Nodes(tree=nodes.tree[born["parent"]], depth=np.full(len(splits), depth), **born)
-    return Nodes(*map(np.concatenate, zip(nodes, added)))
+def _born(grove: Grove, problem: int, splits: pa.Table, depth: int) -> Nodes:
+    own = splits.filter(pc.field("problem") == problem).sort_by("parent")
+    born = {name: own[name].to_numpy() for name in ("parent", "index", "cut", "n0", "n1")}
+    return Nodes(tree=grove.nodes(problem).tree[born["parent"]], depth=np.full(len(own), depth), **born)
 
 
-def _pack(size: int, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(numbers: range, seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Prepare each batch once for all levels: binned, ordered by term, and with its bootstrap draws."""
     for problem, rows in by_problem(batches):
         labels = rows["label"].to_numpy()
-        drawn = trees.bootstrap(rows["hash"].to_numpy(), size, seed)
+        drawn = trees.bootstrap(rows["hash"].to_numpy(), numbers, seed)
         packed = pickle.dumps((tuple(trees.binned(as_block(rows))), labels, drawn))
         per_label = {f"n{label}": [drawn[:, labels == label].sum(axis=1, dtype=np.int64)] for label in (0, 1)}
         yield pa.record_batch({"problem": pa.array([problem], pa.int32()), "packed": [packed], **per_label})
 
 
 def _count_labels(
-    forests: Mapping[int, Nodes], widths: Mapping[int, int], depth: int, seed: int, batches: Iterable[pa.RecordBatch]
+    grove: Grove, numbers: range, widths: Mapping[int, int], depth: int, seed: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for problem, blocks in by_problem(batches):
-        nodes = forests[problem]
-        terms = trees.tried_terms(nodes.trees, widths[problem], depth, seed)
+        nodes, terms = grove.nodes(problem), trees.tried_terms(numbers, widths[problem], depth, seed)
         for packed in blocks["packed"]:
             block, labels, drawn = pickle.loads(packed.as_buffer())
             counts = trees.label_counts(Block(*block), labels, drawn, nodes, terms, depth)
@@ -163,19 +191,28 @@ def _count_labels(
             yield pa.record_batch({name: counts[name].astype(np.int64) for name in _COUNT_FIELDS})
 
 
-def _polarities(rows: DataFrame, forests: Mapping[int, Nodes], sizes: Mapping[int, tuple[int, int]]) -> DataFrame:
-    """Matrix rows with their mean leaf share of label 1 as `score`, for each `setting` of trees and depth."""
+def _votes(rows: DataFrame, grove: Grove, sizes: Mapping[int, tuple[int, int]]) -> DataFrame:
+    """Matrix rows with the sum of their leaves' shares of label 1, for each `setting` of `trees` and depth.
+
+    Shares are snapped as in `steady_sum`, so the sum doesn't depend on how the trees are grouped.
+    """
 
-    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         deepest = max(depth for _, depth in sizes.values())
         for problem, batch in by_problem(batches):
-            nodes, kept = forests[problem], batch.drop_columns(["indices", "values"])
+            nodes, kept = grove.nodes(problem), batch.drop_columns(["indices", "values"])
             for reached, at in enumerate(trees.descend(trees.binned(as_block(batch)), nodes, deepest)):
                 for setting, (count, depth) in sizes.items():
                     if depth == reached:
-                        scores = np.cumsum(nodes.shares(depth)[at[:count]], axis=0)[-1] / count
-                        settings = pa.array(np.full(len(batch), setting, np.int32))
-                        yield kept.append_column("setting", settings).append_column("score", pa.array(scores))
+                        shares = np.rint(nodes.shares(depth) * 2**32) / 2**32
+                        labels = [np.full(len(batch), number, np.int32) for number in (setting, count)]
+                        added = [*labels, shares[at[: max(0, count - grove.first)]].sum(axis=0)]
+                        yield pa.record_batch([*kept.columns, *added], [*kept.column_names, *_VOTE_FIELDS])
+
+    result = rows.drop("indices", "values").selectExpr("*", "0 AS setting", "0 AS trees", "0D AS votes")
+    return rows.mapInArrow(vote, result.schema.toNullable())
+
 
-    result = rows.drop("indices", "values").selectExpr("*", "int(NULL) AS setting", "double(NULL) AS score")
-    return rows.mapInArrow(score_batches, result.schema)
+def _mean_votes(votes: Sequence[DataFrame]) -> DataFrame:
+    keys = [name for name in votes[0].columns if name != "votes"]
+    return reduce(DataFrame.unionByName, votes).groupBy(*keys).agg(F.expr("sum(votes) / trees AS score")).drop("trees")

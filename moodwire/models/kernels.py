@@ -1,22 +1,21 @@
 """Sparse features whose dot products approximate a kernel, so that a linear fit can stand in for it.
 
-An exact kernel machine compares every pair of training rows. Here each row is compared with a
-fixed number of *landmark* rows instead (the Nystrom method; Williams and Seeger, 2001), so the cost
-is linear in the corpus and every row still counts in the fit.
-
-Short texts share few terms. For the radial kernel most of the signal therefore lies in the constant
-and linear terms of its Taylor series, which are kept exactly (Cotter, Keshet and Srebro, 2011), and
-the landmarks serve only for the rest. For the same reason a row resembles few landmarks, and only
-its strongest coordinates are kept.
+Both kernels are power series in the dot product, so their exact features are products of term weights (Chang and
+others, 2010). Short texts share few terms, and mostly common ones. The map therefore has the powers of every
+term, and its products with a number of *partners*, the commonest terms. That number is the size of the
+approximation. No text is cut: its features grow in proportion to its terms.
+
+What these products leave of a text's similarity to itself goes into one more feature, which only equal texts
+share. Without it, the fit could not tell a text from its neighbours, and would lean to the commoner class.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+import hashlib
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,69 +23,65 @@ from moodwire.models.blocks import Block, as_block, by_problem, with_entries
 from moodwire.models.matrix import Matrix
 from moodwire.operators.ranking import top_k
 
-LANDMARKS = 1000
-COORDINATES_PER_ROW = 48
-# A landmark may be any point, so cutting it to its heaviest terms bounds what is broadcast: 4 MB a problem.
-TERMS_PER_LANDMARK = 256
-
-_RIDGE = 1e-6
+# The powers of a single term that each kernel has features for, and the power at which a term meets a partner.
+_POWERS = {"poly": (3,), "rbf": (1, 2, 3)}
+_POWER_WITH_PARTNER = {"poly": 2, "rbf": 1}
+_OWN_FEATURES_START = 2**62
 _ROWS_AT_ONCE = 1024
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class KernelMap:
-    """The feature map of one problem, whose rows have `width` columns, for the kernel `rbf` or `poly`."""
+    """The feature map of one problem for the kernel `rbf` or `poly`. `partners` are sorted term indices."""
 
     kernel: str
     gamma: float
-    width: int
-    landmarks: Block
-
-    @property
-    def mapped_width(self) -> int:
-        """The number of columns after mapping: one per landmark, then for `rbf` a constant and the terms."""
-        return self.landmarks.size + (1 + self.width if self.kernel == "rbf" else 0)
-
-    def whitening(self) -> np.ndarray:
-        """The matrix that turns similarities to the landmarks into orthonormal coordinates."""
-        gram = self._similarities(self.landmarks)
-        scale = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
-        correlations = gram / np.outer(scale, scale)
-        np.fill_diagonal(correlations, 1 + _RIDGE)
-        return (np.linalg.inv(np.linalg.cholesky(correlations)) / scale).T
-
-    def entries(self, block: Block, whitening: np.ndarray) -> list[np.ndarray]:
+    partners: Sequence[int]
+
+    def entries(self, block: Block) -> Entries:
         """The mapped rows of `block`, as the row, index and value of each non-zero entry."""
-        # Cutting off the last bits, which depend on the shape of the block, gives equal rows equal entries.
-        coordinates = (self._similarities(block) @ whitening).astype(np.float32)
-        weakest = max(self.landmarks.size - COORDINATES_PER_ROW, 0)
-        if weakest:
-            strength = np.abs(coordinates)
-            coordinates[strength < np.partition(strength, weakest, axis=1)[:, [weakest]]] = 0
-        row, index = np.nonzero(coordinates)
-        parts = [(row, index, coordinates[row, index].astype(float))]
-        if self.kernel == "rbf":
-            decay, constant = np.exp(-self.gamma * block.squared_lengths()), self.landmarks.size
-            parts.append((np.arange(block.size), np.full(block.size, constant), decay))
-            linear = np.sqrt(2 * self.gamma) * decay[block.row] * block.value
-            parts.append((block.row, constant + 1 + block.index, linear))
-        return [np.concatenate(column) for column in zip(*parts)]
-
-    def _similarities(self, block: Block) -> np.ndarray:
-        """The part of the kernel that is left to the landmarks."""
-        dots = self.gamma * block.dot(self.landmarks)
+        row, index, value = map(np.concatenate, zip(*self._products(block)))
+        lengths = self.gamma * block.squared_lengths()
+        value = value * np.exp(-lengths)[row] if self.kernel == "rbf" else value
+        rest = (1 if self.kernel == "rbf" else lengths**3) - np.bincount(row, value**2, block.size)
+        own = np.arange(block.size), _OWN_FEATURES_START + _text_hashes(block), np.sqrt(np.maximum(rest, 0))
+        row, index, value = map(np.concatenate, zip((row, index, value), own))
+        return row[value != 0], index[value != 0], value[value != 0]
+
+    def _products(self, block: Block) -> Iterator[Entries]:
+        """Feature 0 is the constant. After it, each term has a slot for every power and every partner."""
+        powers, power = _POWERS[self.kernel], _POWER_WITH_PARTNER[self.kernel]
+        first_slot = 1 + block.index * (len(powers) + len(self.partners))
+        yield np.arange(block.size), np.zeros(block.size, np.int64), np.full(block.size, self._coefficient(0))
+        for slot, degree in enumerate(powers):
+            yield block.row, first_slot + slot, math.sqrt(self._coefficient(degree)) * block.value**degree
+
+        partner, entry = block.entries_of(np.array(self.partners, np.int64))
+        by_row = np.argsort(block.row[entry], kind="stable")
+        partners_in_rows = Block(len(self.partners), partner[by_row], block.row[entry][by_row], entry[by_row])
+        term, met = partners_in_rows.entries_of(block.row)
+        other = partners_in_rows.value[met]
+        # The plain product of two partners is one feature, not two.
+        distinct = (term != other) & ~((power == 1) & (term > other) & np.isin(term, entry))
+        value = math.sqrt((power + 1) * self._coefficient(power + 1)) * block.value[term] ** power * block.value[other]
+        slot = first_slot[term] + len(powers) + partners_in_rows.row[met]
+        yield block.row[term][distinct], slot[distinct], value[distinct]
+
+    def _coefficient(self, degree: int) -> float:
+        """The factor of that power of the dot product in the kernel's series."""
         if self.kernel == "poly":
-            return dots * dots * dots
-        lengths = self.gamma * np.add.outer(block.squared_lengths(), self.landmarks.squared_lengths())
-        return np.exp(2 * dots - lengths) - np.exp(-lengths) * (1 + 2 * dots)
+            return self.gamma**3 * (degree == 3)
+        return (2 * self.gamma) ** degree / math.factorial(degree)
 
 
-def choose_landmarks(matrix: Matrix) -> DataFrame:
-    """`(problem, rank, indices, values)` of up to `LANDMARKS` random training rows per problem."""
-    usable = matrix.training_rows.where("size(indices) > 0")
-    chosen = top_k(usable, LANDMARKS, [F.xxhash64(F.lit("landmark"), "row_id"), "row_id"], by=["problem"])
-    heaviest = F.slice(F.sort_array(F.arrays_zip("values", "indices"), asc=False), 1, TERMS_PER_LANDMARK)
-    return chosen.withColumn("kept", heaviest).select("problem", "rank", "kept.indices", "kept.values")
+def commonest_terms(matrix: Matrix, count: int) -> dict[int, list[int]]:
+    """Per problem, the indices of the `count` terms that most training rows have, the commonest first."""
+    holders = matrix.training_rows.selectExpr("problem", "explode(indices) AS term").groupBy("problem", "term").count()
+    terms = {problem: [] for problem in matrix.shapes}
+    for row in sorted(top_k(holders, count, [F.desc("count"), "term"], by=["problem"]).collect()):
+        terms[row.problem].append(row.term)
+    return terms
 
 
 def scale_gammas(matrix: Matrix) -> dict[int, float]:
@@ -102,19 +97,21 @@ def scale_gammas(matrix: Matrix) -> dict[int, float]:
     return gammas
 
 
-def landmark_block(landmarks: pa.Table, problem: int) -> Block:
-    """One problem's share of the collected result of `choose_landmarks`."""
-    return as_block(landmarks.filter(pc.field("problem") == problem).sort_by("rank"))
-
-
 def map_rows(rows: DataFrame, maps: Mapping[int, KernelMap]) -> DataFrame:
     """Replace the entries of matrix rows by their image under their problem's map, without a shuffle."""
 
     def map_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whitening = lru_cache(maxsize=4)(lambda problem: maps[problem].whitening())
         for problem, batch in by_problem(batches):
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 piece = batch.slice(first, _ROWS_AT_ONCE)
-                yield with_entries(piece, *maps[problem].entries(as_block(piece), whitening(problem)))
+                yield with_entries(piece, *maps[problem].entries(as_block(piece)))
 
     return rows.mapInArrow(map_batches, rows.schema)
+
+
+def _text_hashes(block: Block) -> np.ndarray:
+    """A 56-bit hash of each row's entries."""
+    by_row = np.argsort(block.row, kind="stable")
+    entries = np.column_stack([block.index, block.value])[by_row]
+    rows = np.split(entries, np.searchsorted(block.row[by_row], np.arange(1, block.size)))
+    return np.array([int.from_bytes(hashlib.blake2b(row.tobytes(), digest_size=7).digest()) for row in rows])

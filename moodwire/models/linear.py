@@ -8,11 +8,13 @@ from typing import ClassVar, Literal, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.functions.sql import ColumnOrName, as_column
 from moodwire.models.base import MARGIN, POLARITY, Model, steady_sum
 from moodwire.models.matrix import Features, Matrix, TermMatrix
 from moodwire.models.objective import INTERCEPT, Objective
-from moodwire.models.solver import FOLD_TOLERANCES, fit_weights, margins
+from moodwire.models.solver import fit_weights, margins
 from moodwire.operators.lookup import Lookup
+from moodwire.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -27,28 +29,30 @@ class LinearModel(Model):
         intercept = self.terms.sparkSession.range(1, numPartitions=1).select(F.lit(self.intercept).alias("weight"))
         return self.terms.select("term", "doc_freq", "weight").unionByName(intercept, allowMissingColumns=True)
 
-    @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup(self.terms.select("term", "idf", "weight"), ["term"])
-
-    def _scores(self, docs: DataFrame) -> DataFrame:
-        known = self._lookup.attach(self.features.tokenizer.term_counts(docs, "row_id"))
+    def score(self, docs: DataFrame, key: str = "row_id", text: ColumnOrName = "text") -> DataFrame:
+        """One scan and one shuffle: each row rides along with its text's blank term, through the sum of its terms."""
+        texts = docs.select(F.col(key).alias("key"), F.struct("*").alias("row"), as_column(text).alias("text"))
+        counts = self.features.tokenizer.term_counts(texts, "key", "row", with_blank=True)
+        known = self._lookup.attach(counts.withColumn("row", F.expr("if(term = '', row, NULL)")), "left")
         if self.features.weighting == "tfidf":
-            score = steady_sum("n * idf * weight") / F.sqrt(steady_sum("n * idf * n * idf"))
+            weighed = steady_sum("n * idf * weight") / F.sqrt(steady_sum("n * idf * n * idf"))
         else:
-            score = steady_sum("n * weight")
-        return known.groupBy("row_id").agg(score.alias("score"))
+            weighed = steady_sum("n * weight")
+        margin = F.coalesce(weighed, F.lit(0.0)) + self.intercept
+        score = _sigmoid(margin) if self.score_name == POLARITY else margin
+        scored = F.first("row", ignorenulls=True).withField(self.score_name, score)
+        return known.groupBy("key").agg(scored.alias("row")).select("row.*")
 
-    def _finish(self, score: Column) -> Column:
-        margin = F.coalesce(score, F.lit(0.0)) + self.intercept
-        return _sigmoid(margin) if self.score_name == POLARITY else margin
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.terms.select("term", "idf", "weight"), ["term"])
 
 
 def fit_linear_model(terms: TermMatrix, features: Features, objective: Objective) -> LinearModel:
     """Fit one weight per term of a matrix that has a single problem."""
     weights = fit_weights(terms.weighted(features.weighting), [objective]).select("index", "weight")
     weighted = terms.vocabulary.join(weights, "index", "left")
-    table = weighted.selectExpr("term", "doc_freq", "idf", "nvl(weight, 0D) AS weight")
+    table = materialize(weighted.selectExpr("term", "doc_freq", "idf", "nvl(weight, 0D) AS weight"))
     intercept = sum((row.weight for row in weights.where(f"index = {INTERCEPT}").collect()), 0.0)
     return LinearModel(features, POLARITY if objective.loss == "logistic" else MARGIN, table, intercept)
 
@@ -75,7 +79,7 @@ class Logistic:
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
-        weights = fit_weights(matrix, [learner.objective for learner in learners], FOLD_TOLERANCES)
+        weights = fit_weights(matrix, [learner.objective for learner in learners])
         return margins(matrix.held_out_rows, weights).withColumn("score", _sigmoid(F.col("score")))
 
 

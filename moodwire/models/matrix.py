@@ -107,14 +107,9 @@ def term_matrix(examples: DataFrame, tokenizers: Sequence[Tokenizer], folds: int
         copies = rows.withColumn("problem", F.expr(f"explode(sequence({first}, {first + count - 1}))"))
         return copies.withColumn("held_out", F.expr(f"fold = problem % {folds}")).drop("fold")
 
-    counts = reduce(
-        DataFrame.unionByName,
-        (
-            in_problems(tokenizer.term_counts(folded, "row_id", "label", "fold"), place * folds, folds)
-            for place, tokenizer in enumerate(tokenizers)
-        ),
-    )
-    doc_freqs = counts.where("NOT held_out").groupBy("problem", "term").agg(F.count("*").alias("doc_freq"))
+    tallies = [tokenizer.term_counts(folded, "row_id", "label", "fold") for tokenizer in tokenizers]
+    counts = reduce(DataFrame.unionByName, (in_problems(own, t * folds, folds) for t, own in enumerate(tallies)))
+    doc_freqs = reduce(DataFrame.unionByName, (_doc_freqs(own, t * folds, folds) for t, own in enumerate(tallies)))
     indexed, fold_sizes = in_parallel(
         spark,
         [
@@ -162,6 +157,14 @@ def groups_within(sizes: Mapping[int, int], limit: int) -> Iterator[list[int]]:
     yield group
 
 
+def _doc_freqs(counts: DataFrame, first_problem: int, folds: int) -> DataFrame:
+    """Count each term's texts once. A problem's count is that total less the texts of the fold that it holds out."""
+    outside = ", ".join(f"count(*) - count_if(fold = {fold})" for fold in range(folds))
+    counted = counts.groupBy("term").agg(F.expr(f"array({outside}) AS outside"))
+    per_fold = counted.select("term", F.posexplode("outside"))
+    return per_fold.selectExpr(f"{first_problem} + pos AS problem", "term", "col AS doc_freq").where("doc_freq > 0")
+
+
 def _gathered(entries: DataFrame, row_columns: list[str]) -> DataFrame:
     """One row per text. An entry without `index` only ensures that a text without known terms stays."""
     gathered = F.expr("sort_array(collect_list(if(index IS NULL, NULL, struct(index, n, idf)))) AS entries")

@@ -1,70 +1,74 @@
-"""Fitting linear models with MLlib, many problems in one fit.
+"""Fitting linear models by consensus between blocks of rows (ADMM; Boyd and others, 2011, section 7.2).
 
-Independent problems can be laid side by side, each in columns of its own. The objective of that
-*stack* is the sum of theirs, so one MLlib fit minimizes them all in the passes that one would need.
+The rows of each problem are dealt into blocks once. In a round, each block minimizes its share of the objective,
+pulled towards the weights agreed so far on the terms that it shares with other blocks. Spark then averages the
+blocks' votes per term. Weights stay a table throughout, so a vocabulary may have any size, and only they are
+shuffled from round to round. A problem with one block shares nothing, and is mostly done after one round.
+
+Every fit stops by one rule: its duality gap, measured over all blocks, proves it near enough to the minimum.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
-from itertools import accumulate
+from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodwire.models.base import steady_sum
-from moodwire.models.matrix import Matrix, groups_within, per_problem
+from moodwire.models.block_solver import Design, HingeFit, LogisticFit, Penalty, minimize
+from moodwire.models.blocks import as_block
+from moodwire.models.matrix import Matrix, per_problem
 from moodwire.models.objective import INTERCEPT, Objective, matrix_entries
-from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.lookup import Lookup
-from moodwire.session import in_parallel
-from moodwire.sources.folders import scratch_path
-from moodwire.sources.tables import small_table
-
-# MLlib broadcasts the weights in every pass and keeps some 25 vectors of that size for its search
-# direction. Up to this many weights (64 MB) that is fine; a wider problem is fitted by joins.
-MAX_WEIGHTS_SETTING, DEFAULT_MAX_WEIGHTS = "spark.moodwire.maxBroadcastWeights", 2**23
-
-# How closely each loss is minimized for a model that will be used, and for one that only gives a
-# fold's accuracy. On the hinge, MLlib levels off about half a percent above the minimum regardless.
-FINAL_TOLERANCES = {"logistic": 1e-6, "hinge": 1e-4}
-FOLD_TOLERANCES = {"logistic": 1e-4, "hinge": 5e-4}
-MAX_ITERATIONS = 500
-
-# Every task returns a whole gradient in every pass, so tasks should not be tiny.
-_ROWS_PER_TASK = 100_000
-_GRADIENTS_PER_MERGE = 32
-_MAX_FITS_AT_ONCE = 6
-# In a stack each problem's intercept is a constant column. The larger its value, the less of a
-# penalty falls on it: here a hundredth of a weight's for l1, and a ten-thousandth for l2.
-_CONSTANT = 100.0
-_BALLAST_WEIGHT = 1e-12
-_WEIGHTS_PER_ROW = 256
-
-
-def fit_weights(
-    matrix: Matrix, objectives: Sequence[Objective], tolerances: Mapping[str, float] = FINAL_TOLERANCES
-) -> DataFrame:
-    """`(setting, problem, index, weight)` for every objective and problem. Zero weights may be absent."""
+from moodwire.session import cached
+from moodwire.sources.folders import materialize, scratch_path
+from moodwire.sources.outputs import Snapshots
+from moodwire.sources.tables import empty_table, small_table
+
+# A task holds one block, at about 60 bytes for each non-zero entry.
+BLOCK_ENTRIES_SETTING, DEFAULT_BLOCK_ENTRIES = "spark.moodwire.entriesPerBlock", 2**22
+# By how much of its objective a fit may lie above the minimum, for each loss and penalty.
+TOLERANCES = {("logistic", "l2"): 1e-7, ("logistic", "l1"): 1e-3, ("hinge", "l2"): 2e-3}
+MAX_ROUNDS = 1000
+
+_OVER_RELAXATION = 1.6
+# A block solves its share this much more exactly than the blocks agree so far.
+_BLOCK_LEAD = 30
+_FIT, _TERM = ["setting", "problem"], ["setting", "problem", "index"]
+# Per block and term: its own `local` weight and the measured `weight`, which is the agreed one if the term has
+# several `holders`; its `vote` and `say` in the next agreement; and the force of each class's dual variables.
+# The intercept's row also has the block's loss, each class's dual value, and the dual variables.
+_STATE = """
+    setting int, problem int, block int, index bigint, holders bigint, local double, weight double, vote double,
+    say double, force_0 double, force_1 double, loss double, value_0 double, value_1 double, duals binary
+"""
+_CARRIED = [*_TERM, "block", "holders", "local", "vote", "duals"]
+Fits = Collection[tuple[int, int]]
+
+
+class NotConverged(ArithmeticError):
+    """A fit could not be proven to be near its minimum."""
+
+
+def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
+    """`(setting, problem, index, weight)` for every objective and problem. Zero weights of terms are left out."""
     spark = matrix.rows.sparkSession
-    limit = int(spark.conf.get(MAX_WEIGHTS_SETTING, str(DEFAULT_MAX_WEIGHTS)))
-    sizes = {problem: shape.width + 1 for problem, shape in matrix.shapes.items()}
-    fitted = []
-    for problems in groups_within(sizes, limit):
-        size = sum(sizes[problem] for problem in problems)
-        part = matrix.only(problems)
-        at_once = max(1, min(len(objectives), limit // size, _MAX_FITS_AT_ONCE))
-        # Fits that run side by side fill the cluster together, so each can do with fewer tasks.
-        fit = _Stack(part, _ROWS_PER_TASK * at_once).fit if size <= limit else partial(fit_by_joins, part)
-        fits = [partial(fit, objective, tolerances[objective.loss]) for objective in objectives]
-        tables = in_parallel(spark, fits, at_once)
-        fitted += [table.withColumn("setting", F.lit(setting)) for setting, table in enumerate(tables)]
-    return reduce(DataFrame.unionByName, fitted)
+    block_entries = int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(DEFAULT_BLOCK_ENTRIES)))
+    with cached(matrix.training_rows.select("problem", "row_id", "label", "indices", "values")) as rows:
+        entries = rows.groupBy("problem").agg(F.sum(F.size("indices") + 1)).collect()
+        blocks = {problem: math.ceil(count / block_entries) for problem, count in entries}
+        fitted = _agree(rows, blocks, objectives) if blocks else []
+    without_rows = product(range(len(objectives)), matrix.shapes.keys() - blocks)
+    unfitted = [(setting, problem, INTERCEPT, 0.0) for setting, problem in without_rows]
+    zeros = small_table(spark, unfitted, "setting int, problem int, index bigint, weight double")
+    return reduce(DataFrame.unionByName, fitted, zeros)
 
 
 def margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
@@ -74,81 +78,143 @@ def margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.groupBy("setting", *row_columns).agg(steady_sum("value * weight").alias("score"))
 
 
-class _Stack:
-    """The training rows of some problems as MLlib vectors. Each problem's first column is its intercept."""
-
-    def __init__(self, matrix: Matrix, rows_per_task: int):
-        self.spark, self.shapes = matrix.rows.sparkSession, matrix.shapes
-        *starts, self.width = accumulate((shape.width + 1 for shape in self.shapes.values()), initial=0)
-        self.starts = dict(zip(self.shapes, starts))
-        self.size = sum(shape.rows for shape in self.shapes.values())
-        self.tasks = max(1, math.ceil(self.size / rows_per_task))
-        self.is_single = len(self.shapes) == 1
-
-        vector = f"""
-            struct(
-                0Y AS type,
-                {self.width} AS size,
-                transform(array_prepend(indices, {INTERCEPT}L), i -> int(start + i - {INTERCEPT})) AS indices,
-                array_prepend(`values`, {0.0 if self.is_single else _CONSTANT}D) AS `values`
-            )
-        """
-        # Parquet stores a vector as this struct, so reading it back as one needs no Python function.
-        path = scratch_path(self.spark, "vectors")
-        placed = matrix.training_rows.withColumn("start", per_problem(self.starts))
-        placed.selectExpr("double(label) AS label", f"{vector} AS features").write.parquet(path)
-        schema = StructType().add("label", "double").add("features", VectorUDT())
-        self.rows = self.spark.read.schema(schema).parquet(path).withColumn("weight", F.lit(1.0))
-
-    def fit(self, objective: Objective, tolerance: float) -> DataFrame:
-        """`(problem, index, weight)` at the minimum of `objective`."""
-        settings = {
-            "regParam": 1 / (objective.c * max(self.size, 1)),
-            "standardization": False,
-            "fitIntercept": self.is_single,
-            "weightCol": "weight",
-            "maxIter": MAX_ITERATIONS,
-            "aggregationDepth": max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
-            "tol": tolerance,
-        }
-        if objective.loss == "hinge":
-            estimator = LinearSVC(**settings)
-        else:
-            estimator = LogisticRegression(elasticNetParam=float(objective.penalty == "l1"), **settings)
-        model = estimator.fit(self.rows.unionByName(self._ballast(objective)).coalesce(self.tasks))
-
-        weights = model.coefficients.toArray().copy()
-        intercepts = list(self.starts.values())
-        weights[intercepts] = model.intercept if self.is_single else weights[intercepts] * _CONSTANT
-        return self._as_table(weights)
-
-    def _ballast(self, objective: Objective) -> DataFrame:
-        """Two rows, one per label, that are too light to move the minimum but speed up the way to it.
-
-        MLlib searches in units of each column's standard deviation even without standardization.
-        That of a rare term is tiny, which makes its l2 penalty steep and the search ten times longer.
-        These rows add the penalty's own curvature to every variance. They also ensure that MLlib
-        sees both labels.
-        """
-        value = math.sqrt(2 / (objective.c * _BALLAST_WEIGHT)) if objective.penalty == "l2" else 0.0
-        # Depending on `id` keeps the long array from being folded into the plan as a literal.
-        return self.spark.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"),
-            array_to_vector(F.expr(f"array_repeat({value}D + 0 * id, {self.width})")).alias("features"),
-            F.lit(_BALLAST_WEIGHT).alias("weight"),
-        )
-
-    def _as_table(self, weights: np.ndarray) -> DataFrame:
-        """Hand the weights back to Spark in arrays, since a local table with a row for each is slow to plan."""
-        own = {problem: weights[start:][: self.shapes[problem].width + 1] for problem, start in self.starts.items()}
-        pieces = [
-            (problem, first + INTERCEPT, values[first : first + _WEIGHTS_PER_ROW])
-            for problem, values in own.items()
-            for first in range(0, len(values), _WEIGHTS_PER_ROW)
-        ]
-        return (
-            small_table(self.spark, pieces, "problem int, first bigint, weights array<double>")
-            .select("problem", "first", F.posexplode("weights").alias("place", "weight"))
-            .selectExpr("problem", "first + place AS index", "weight")
-            .where(f"weight != 0 OR index = {INTERCEPT}")
-        )
+def _agree(rows: DataFrame, blocks: Mapping[int, int], objectives: Sequence[Objective]) -> list[DataFrame]:
+    """Run rounds until every fit has left with its weights. Each state is stored, and outlives any executor."""
+    spark, fitted = rows.sparkSession, []
+    states = Snapshots(spark, scratch_path(spark, "weights"), _STATE, keep=2)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "row_id"), per_problem(blocks)).cast("int"))
+    gaps = {(setting, problem): 1.0 for setting in range(len(objectives)) for problem in blocks}
+    carried = _shared_terms(dealt, blocks, len(objectives))
+    tasks = max(sum(blocks.values()), spark.sparkContext.defaultParallelism)
+    with cached(dealt.repartition(tasks, "problem", "block")) as placed:
+        for number in range(MAX_ROUNDS):
+            both = placed.groupBy("problem", "block").cogroup(carried.groupBy("problem", "block"))
+            improve = partial(_improve_block, objectives, gaps, to_arrow_schema(StructType.fromDDL(_STATE)))
+            state = states.write(both.applyInArrow(improve, _STATE), number)
+            measured = {(row.setting, row.problem): _gap(row, objectives[row.setting]) for row in _totals(state)}
+            gaps = {fit: gap for fit, gap in measured.items() if not gap <= TOLERANCES[objectives[fit[0]][:2]]}
+            weights = _weights(state.where(_among(measured.keys() - gaps)))
+            if not gaps:
+                return [*fitted, weights]
+            if len(gaps) < len(measured):
+                fitted.append(materialize(weights))
+            carried = _with_agreement(state.where(_among(gaps)))
+    raise NotConverged(f"after {MAX_ROUNDS} rounds, a fit may still lie {max(gaps.values()):.2g} above its minimum")
+
+
+def _shared_terms(rows: DataFrame, blocks: Mapping[int, int], settings: int) -> DataFrame:
+    """What blocks need to know before the first round: how many of them hold each term."""
+    divided = [problem for problem, count in blocks.items() if count > 1]
+    if not divided:
+        return _with_agreement(empty_table(rows.sparkSession, _STATE))
+    held = matrix_entries(rows.where(F.col("problem").isin(divided))).select("problem", "block", "index").distinct()
+    counted = held.join(held.groupBy("problem", "index").agg(F.count("*").alias("holders")), ["problem", "index"])
+    start = "0D AS local", "0D AS vote", "binary(NULL) AS duals", "0D AS agreed"
+    return materialize(counted).selectExpr("*", f"explode(sequence(0, {settings - 1})) AS setting", *start)
+
+
+def _with_agreement(state: DataFrame) -> DataFrame:
+    agreed = state.where("holders > 1").groupBy(*_TERM).agg(F.expr("sum(vote) / sum(say) AS agreed"))
+    return state.select(*_CARRIED).join(agreed, _TERM, "left").fillna({"agreed": 0})
+
+
+def _among(fits: Fits) -> Column:
+    listed = ", ".join(f"'{setting} {problem}'" for setting, problem in fits)
+    return F.expr(f"concat(setting, ' ', problem) IN ({listed})") if fits else F.lit(False)
+
+
+def _by_term(state: DataFrame) -> DataFrame:
+    """One row per term. Only shared terms need a shuffle for that."""
+    summed = ["force_0", "force_1", "loss", "value_0", "value_1"]
+    shared = state.where("holders > 1").groupBy(*_TERM).agg(F.max("weight"), *map(F.sum, summed))
+    return state.where("holders = 1").select(*_TERM, "weight", *summed).union(shared)
+
+
+def _weights(state: DataFrame) -> DataFrame:
+    return _by_term(state).select(*_TERM, "weight").where(f"weight != 0 OR index = {INTERCEPT}")
+
+
+def _totals(state: DataFrame) -> list[Row]:
+    """For each fit, the few sums that its duality gap follows from."""
+    of_intercept = {name: f"sum({name})" for name in ("force_0", "force_1", "loss", "value_0", "value_1")}
+    of_terms = {
+        "l1": "sum(abs(weight))",
+        "l2": "sum(weight * weight / 2)",
+        "net_squares": "sum(pow(force_1 - force_0, 2))",
+        "gross_squares": "sum(pow(greatest(abs(force_0), abs(force_1)), 2))",
+        "net_most": "max(abs(force_1 - force_0))",
+        "gross_most": "max(greatest(abs(force_0), abs(force_1)))",
+    }
+    aggregates = (
+        F.expr(f"nvl({aggregate} FILTER (WHERE index {test} {INTERCEPT}), 0) AS {name}")
+        for test, named in (("=", of_intercept), ("!=", of_terms))
+        for name, aggregate in named.items()
+    )
+    return _by_term(state).groupBy(*_FIT).agg(*aggregates).collect()
+
+
+def _gap(totals: Row, objective: Objective) -> float:
+    """A bound on how far the objective lies above its minimum, as a share of it.
+
+    The dual objective is below that minimum wherever both classes weigh the same and, for `l1`, no term feels
+    a force above one. The dual variables are scaled down to that, which lowers their concave values no more than
+    in proportion, and changes a term's net force by no more than that share of its gross force.
+    """
+    classes = (totals.force_0, totals.value_0), (totals.force_1, totals.value_1)
+    (lighter, light_value), (heavier, heavy_value) = sorted(classes)
+    balance = lighter / heavier if heavier else 1
+    value = light_value + balance * heavy_value
+    if objective.penalty == "l1":
+        lower = value / max(1, totals.net_most + (1 - balance) * totals.gross_most)
+    else:
+        lower = value - (math.sqrt(totals.net_squares) + (1 - balance) * math.sqrt(totals.gross_squares)) ** 2 / 2
+    upper = totals.loss + totals[objective.penalty]
+    return (upper - lower) / max(upper, 1)
+
+
+def _improve_block(
+    objectives: Sequence[Objective], gaps: Mapping, schema: pa.Schema, key: tuple, rows: pa.Table, carried: pa.Table
+) -> pa.Table:
+    """One round for every unfinished fit of a block. Sorted rows give the same result in a repeated task."""
+    problem, block = (part.as_py() for part in key)
+    rows, states = rows.sort_by("row_id"), [schema.empty_table()]
+    design = Design(as_block(rows), rows["label"].to_numpy())
+    for setting in (setting for setting, own_problem in gaps if own_problem == problem):
+        own = carried.filter(pc.field("setting") == setting)
+        columns = _improve_fit(design, objectives[setting], own, gaps[setting, problem])
+        names = {"setting": setting, "problem": problem, "block": block}
+        states.append(pa.table(columns | {name: np.full(len(design.indices), n) for name, n in names.items()}, schema))
+    return pa.concat_tables(states)
+
+
+def _improve_fit(design: Design, objective: Objective, carried: pa.Table, gap: float) -> dict:
+    holders, local, vote, agreed = known = np.zeros((4, len(design.indices)))
+    at = np.searchsorted(design.indices, carried["index"].to_numpy())
+    known[:, at] = [carried[name].to_numpy() for name in ("holders", "local", "vote", "agreed")]
+    holders, stored = np.maximum(holders, 1), carried["duals"].drop_null()
+    duals = np.frombuffer(stored[0].as_py()) if len(stored) else np.zeros(len(design.signs))
+
+    # How hard a term is pulled affects only the number of rounds. These strengths were found by trial.
+    strength = objective.c**0.25 if objective.penalty == "l2" else 0.1
+    say = (holders > 1) * strength * np.sqrt(design.by_column(np.ones(len(duals)), 2) + 1e-2)
+    multiplier, share = vote - say * agreed, (design.indices != INTERCEPT) / holders
+    is_l1 = objective.penalty == "l1"
+    penalty = Penalty(square=say + share * (not is_l1), absolute=share * is_l1, pull=say * agreed - multiplier)
+    fit = (HingeFit if objective.loss == "hinge" else LogisticFit)(design, penalty, objective.c)
+    local, duals = minimize(fit, local, duals, gap / _BLOCK_LEAD if say.any() else TOLERANCES[objective[:2]] / 2)
+
+    weight, ones = np.where(holders > 1, agreed, local), design.signs > 0
+    value_0, value_1 = np.bincount(ones, fit.dual_values(duals), 2)
+    of_block = {"loss": fit.losses(design.by_row(weight)).sum(), "value_0": value_0, "value_1": value_1}
+    padding = [None] * (len(weight) - 1)
+    return {
+        "index": design.indices,
+        "holders": holders,
+        "local": local,
+        "weight": weight,
+        "vote": multiplier + say * (agreed + _OVER_RELAXATION * (local - agreed)),
+        "say": say,
+        "force_0": -design.by_column(duals * ~ones),
+        "force_1": design.by_column(duals * ones),
+        **{name: [value, *padding] for name, value in (of_block | {"duals": duals.tobytes()}).items()},
+    }

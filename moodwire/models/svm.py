@@ -1,22 +1,21 @@
 """Support vector classifiers with a linear, radial or cubic kernel."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import ClassVar, Literal, Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.models.base import MARGIN, Model
-from moodwire.models.kernels import KernelMap, choose_landmarks, landmark_block, map_rows, scale_gammas
+from moodwire.models.kernels import KernelMap, commonest_terms, map_rows, scale_gammas
 from moodwire.models.linear import fit_linear_model
-from moodwire.models.matrix import Features, Matrix, Shape, TermMatrix, vectorize
+from moodwire.models.matrix import Features, Matrix, TermMatrix, vectorize
 from moodwire.models.objective import Objective
-from moodwire.models.solver import FOLD_TOLERANCES, fit_weights, margins
+from moodwire.models.solver import fit_weights, margins
 from moodwire.session import in_parallel
-from moodwire.sources.folders import materialize
 
 Kernel = Literal["linear", "rbf", "poly"]
 KERNELS: tuple[Kernel, ...] = ("linear", "rbf", "poly")
@@ -29,29 +28,30 @@ class KernelModel(Model):
     vocabulary: DataFrame
     kernel: str
     gamma: float
-    width: int
-    landmarks: DataFrame
+    partners: Sequence[int]
     weights: DataFrame
 
     def _scores(self, docs: DataFrame) -> DataFrame:
-        kernel_map = KernelMap(self.kernel, self.gamma, self.width, landmark_block(self.landmarks.toArrow(), 0))
-        return margins(map_rows(vectorize(docs, self.features, self.vocabulary), {0: kernel_map}), self.weights)
+        maps = {0: KernelMap(self.kernel, self.gamma, self.partners)}
+        return margins(map_rows(vectorize(docs, self.features, self.vocabulary), maps), self.weights)
 
 
 @dataclass(frozen=True)
 class SupportVector:
     """A support vector classifier; `rbf` is exp(-g * squared distance) and `poly` is (g * dot product)^3.
 
-    g is scaled to the variance of the training matrix. See `kernels` for how both are approximated.
+    g is scaled to the variance of the training matrix. Both are approximated by letting each term interact with
+    the `partners` commonest terms. More come closer to the exact kernel, at more features per text; see `kernels`.
     """
 
     kernel: Kernel = "linear"
     c: float = 1
+    partners: int = 64
     score_name: ClassVar[str] = MARGIN
 
     def __post_init__(self) -> None:
-        if self.kernel not in KERNELS or self.c <= 0:
-            raise ValueError(f"{self} needs one of the kernels {KERNELS} and a positive c")
+        if self.kernel not in KERNELS or self.c <= 0 or self.partners < 0:
+            raise ValueError(f"{self} needs one of the kernels {KERNELS}, a positive c, and 0 or more partners")
 
     @property
     def objective(self) -> Objective:
@@ -62,43 +62,33 @@ class SupportVector:
         if self.kernel == "linear":
             return fit_linear_model(terms, features, self.objective)
         matrix = terms.stored().weighted(features.weighting)
-        gammas, landmarks = _gammas_and_landmarks(matrix)
-        weights = fit_weights(_mapped(matrix, self.kernel, gammas, landmarks), [self.objective])
-        return KernelModel(
-            features=features,
-            score_name=MARGIN,
-            vocabulary=terms.vocabulary,
-            kernel=self.kernel,
-            gamma=gammas[0],
-            width=matrix.shapes[0].width,
-            landmarks=matrix.rows.sparkSession.createDataFrame(landmarks),
-            weights=weights,
-        )
+        maps = self._maps(matrix)
+        weights = fit_weights(_mapped(matrix, maps), [self.objective])
+        return KernelModel(features, MARGIN, terms.vocabulary, self.kernel, maps[0].gamma, maps[0].partners, weights)
 
     @classmethod
     def held_out_scores(cls, matrix: Matrix, learners: Sequence[Self]) -> DataFrame:
         """Rows are mapped once per kernel, for all values of `c`."""
-        kernels = list(dict.fromkeys(learner.kernel for learner in learners))
-        shared = _gammas_and_landmarks(matrix) if kernels != ["linear"] else None
+        alike = defaultdict(list)
+        for place, learner in enumerate(learners):
+            alike[replace(learner, c=1)].append(place)
 
-        def scores(kernel: Kernel) -> DataFrame:
-            settings = [place for place, learner in enumerate(learners) if learner.kernel == kernel]
-            mapped = matrix if kernel == "linear" else _mapped(matrix, kernel, *shared)
-            weights = fit_weights(mapped, [learners[place].objective for place in settings], FOLD_TOLERANCES)
+        def scores(learner: Self, settings: list[int]) -> DataFrame:
+            mapped = matrix if learner.kernel == "linear" else _mapped(matrix, learner._maps(matrix))
+            weights = fit_weights(mapped, [learners[place].objective for place in settings])
             return margins(mapped.held_out_rows, weights).withColumn("setting", F.get(F.lit(settings), "setting"))
 
-        parts = in_parallel(matrix.rows.sparkSession, [partial(scores, kernel) for kernel in kernels])
+        parts = in_parallel(matrix.rows.sparkSession, [partial(scores, *related) for related in alike.items()])
         return reduce(DataFrame.unionByName, parts)
 
+    def _maps(self, matrix: Matrix) -> dict[int, KernelMap]:
+        measures = [partial(scale_gammas, matrix), partial(commonest_terms, matrix, self.partners)]
+        gammas, terms = in_parallel(matrix.rows.sparkSession, measures)
+        return {problem: KernelMap(self.kernel, gammas[problem], sorted(terms[problem])) for problem in matrix.shapes}
 
-def _gammas_and_landmarks(matrix: Matrix) -> list:
-    return in_parallel(matrix.rows.sparkSession, [partial(scale_gammas, matrix), choose_landmarks(matrix).toArrow])
 
-
-def _mapped(matrix: Matrix, kernel: Kernel, gammas: Mapping[int, float], landmarks: pa.Table) -> Matrix:
-    maps = {
-        problem: KernelMap(kernel, gammas[problem], shape.width, landmark_block(landmarks, problem))
-        for problem, shape in matrix.shapes.items()
-    }
-    shapes = {problem: Shape(shape.rows, maps[problem].mapped_width) for problem, shape in matrix.shapes.items()}
-    return Matrix(materialize(map_rows(matrix.rows, maps)), shapes)
+def _mapped(matrix: Matrix, maps: Mapping[int, KernelMap]) -> Matrix:
+    """The parts are mapped apart, so that asking for one doesn't compute the other."""
+    parts = {False: matrix.training_rows, True: matrix.held_out_rows}
+    mapped = (map_rows(rows, maps).withColumn("held_out", F.lit(held_out)) for held_out, rows in parts.items())
+    return Matrix(reduce(DataFrame.unionByName, mapped), matrix.shapes)

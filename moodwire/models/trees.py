@@ -63,9 +63,9 @@ def binned(block: Block) -> Block:
     return block._replace(value=np.floor(BINS_PER_DOUBLING * np.log2(block.value)).astype(np.int16))
 
 
-def bootstrap(row_hashes: np.ndarray, trees: int, seed: int) -> np.ndarray:
+def bootstrap(row_hashes: np.ndarray, trees: range, seed: int) -> np.ndarray:
     """How often each tree draws each row. It follows from the row's hash, however rows are partitioned."""
-    multipliers = np.random.default_rng(seed).integers(2**64, size=(trees, 1), dtype=np.uint64) | np.uint64(1)
+    multipliers = np.random.default_rng(seed).integers(2**64, size=(trees.stop, 1), dtype=np.uint64)[trees] | 1
     times_drawn = np.searchsorted(_BOOTSTRAP_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
     return times_drawn[(multipliers * row_hashes.view(np.uint64)) >> np.uint64(48)]
 
@@ -89,14 +89,14 @@ def descend(block: Block, nodes: Nodes, max_depth: int) -> Iterator[np.ndarray]:
         yield at.reshape(nodes.trees, block.size)
 
 
-def tried_terms(trees: int, width: int, depth: int, seed: int) -> np.ndarray:
+def tried_terms(trees: range, width: int, depth: int, seed: int) -> np.ndarray:
     """For each tree, the random square root of the vocabulary that its nodes try at `depth`.
 
     The nodes of one level share their tree's draw. A text passes one node per level, so along its
     path the draws are as independent as if every node had its own.
     """
     random = np.random.default_rng([seed, depth])
-    return np.sort([random.choice(width, math.isqrt(width), replace=False) for _ in range(trees)])
+    return np.sort([random.choice(width, math.isqrt(width), replace=False) for _ in range(trees.stop)])[trees]
 
 
 def label_counts(

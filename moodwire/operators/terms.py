@@ -43,9 +43,13 @@ class Tokenizer:
         stop_words = ", ".join(map(quoted, STOP_WORDS))
         return lists.withColumn("terms", F.expr(f"filter(terms, term -> term NOT IN ({stop_words}))"))
 
-    def term_counts(self, docs: DataFrame, *keep: ColumnOrName) -> DataFrame:
-        """One row per text and distinct `term`, with its count `n` in that text."""
-        counts = tally(docs.select(*keep, self._tokens().alias("tokens")))
+    def term_counts(self, docs: DataFrame, *keep: ColumnOrName, with_blank: bool = False) -> DataFrame:
+        """One row per text and distinct `term`, with its count `n` in that text.
+
+        `with_blank` gives every text one more row, for the empty term, which no vocabulary has.
+        """
+        tokens = F.array_append(self._tokens(), "") if with_blank else self._tokens()
+        counts = tally(docs.select(*keep, tokens.alias("tokens")))
         return counts.where(~is_one_of("term", STOP_WORDS)) if self.drop_stop_words else counts
 
     def _tokens(self) -> Column:

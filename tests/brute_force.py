@@ -97,6 +97,14 @@ def exact_svm(gram, signs, c=1):
         slack -= step * (gram[up] - gram[down])
 
 
+def least_objective(x, signs, loss, penalty, c):
+    """The objective at the exact solution."""
+    if loss == "logistic":
+        return objective(x, signs, *logistic_optimum(x, signs, penalty, c, steps=5000), loss, penalty, c)
+    duals, intercept = exact_svm(x @ x.T, signs, c)
+    return objective(x, signs, x.T @ duals, intercept, loss, penalty, c)
+
+
 def area_under_curve(rows, score):
     negative, positive = (np.array([row[score] for row in rows if row["label"] == label]) for label in (1, 0))
     return (np.sign(np.subtract.outer(negative, positive)).mean() + 1) / 2

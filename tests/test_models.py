@@ -8,7 +8,7 @@ import pytest
 
 from moodwire import schemas
 from moodwire.jobs.training import hold_out_and_score, train_and_compare
-from moodwire.models import kernels, trees
+from moodwire.models import forest, kernels, solver, trees
 from moodwire.models.blocks import as_block
 from moodwire.models.evaluation import scores_agree
 from moodwire.models.forest import Forest
@@ -16,10 +16,9 @@ from moodwire.models.linear import Logistic
 from moodwire.models.matrix import Features, groups_within, term_matrix
 from moodwire.models.objective import INTERCEPT, Objective
 from moodwire.models.search import CASED_TFIDF, DEFAULTS, GRIDS, Candidate, out_of_fold_scores
-from moodwire.models.solver import MAX_WEIGHTS_SETTING, fit_weights
+from moodwire.models.solver import BLOCK_ENTRIES_SETTING, TOLERANCES, NotConverged, fit_weights
 from moodwire.models.storage import load_model, load_polarity_model, save_model
 from moodwire.models.svm import KERNELS, SupportVector
-from moodwire.models.table_solver import fit_by_joins
 from moodwire.operators.corpus import with_folds, with_label
 from moodwire.operators.terms import Tokenizer
 from moodwire.sources.outputs import read_output
@@ -85,23 +84,26 @@ def test_logistic_regression_reaches_the_minimum(examples, weighting, penalty, c
     assert abs(objective_gap(model, weighting, penalty, c)) < 1e-4
 
 
-def test_a_vocabulary_too_large_to_broadcast_is_fitted_by_joins(examples, setting):
-    setting(MAX_WEIGHTS_SETTING, "10")
-    assert abs(objective_gap(DEFAULTS["logistic"].fit(examples), "tfidf", "l2", 1)) < 1e-4
-
-
-@pytest.mark.parametrize("objective", [Objective("logistic", "l1", 1), Objective("hinge", "l2", 0.02)], ids=str)
-def test_fitting_by_joins_agrees_with_mllib_on_the_other_objectives(examples, objective):
+@pytest.mark.parametrize("block_entries", [10**6, 400], ids=["one block", "several blocks"])
+def test_every_objective_comes_within_its_tolerance_however_rows_are_divided(examples, setting, block_entries):
+    setting(BLOCK_ENTRIES_SETTING, block_entries)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    objectives = [Objective("logistic", "l2", 1), Objective("logistic", "l1", 1), Objective("hinge", "l2", 10)]
     matrix = term_matrix(examples, [Tokenizer()]).stored().weighted("tfidf")
-    x = Vectorizer(texts_of(ROWS)).matrix(texts_of(ROWS))
+    x, signs = Vectorizer(texts_of(ROWS)).matrix(texts_of(ROWS)), signs_of(ROWS)
+    fitted = np.zeros((len(objectives), x.shape[1] + 1))
+    for row in records(fit_weights(matrix, objectives)):
+        fitted[row["setting"], row["index"]] = row["weight"]
+    for objective, weights in zip(objectives, fitted):
+        found = brute_force.objective(x, signs, weights[:INTERCEPT], weights[INTERCEPT], *objective)
+        assert found * (1 - TOLERANCES[objective[:2]]) <= brute_force.least_objective(x, signs, *objective), objective
 
-    def value_at(table):
-        weights = np.zeros(x.shape[1] + 1)
-        for row in records(table):
-            weights[row["index"]] = row["weight"]
-        return brute_force.objective(x, signs_of(ROWS), weights[:INTERCEPT], weights[INTERCEPT], *objective)
 
-    assert value_at(fit_by_joins(matrix, objective, 0.01)) <= 1.005 * value_at(fit_weights(matrix, [objective]))
+def test_a_fit_that_runs_out_of_rounds_is_an_error(examples, setting, monkeypatch):
+    setting(BLOCK_ENTRIES_SETTING, 400)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 1)
+    with pytest.raises(NotConverged):
+        DEFAULTS["svm"].fit(examples)
 
 
 def test_problems_are_grouped_within_a_limit():
@@ -122,12 +124,7 @@ def svm_margins(examples):
     return {kernel: both(kernel) for kernel in KERNELS}
 
 
-LEVELS_OFF = pytest.mark.xfail(reason="MLlib's LinearSVC levels off with margins 0.03 to 0.05 from the exact ones")
-
-
-@pytest.mark.parametrize(
-    "kernel", [pytest.param("linear", marks=LEVELS_OFF), pytest.param("rbf", marks=LEVELS_OFF), "poly"]
-)
+@pytest.mark.parametrize("kernel", KERNELS)
 def test_support_vector_margins_are_near_those_of_the_exact_kernel_machine(svm_margins, kernel):
     fitted, exact = svm_margins[kernel]
     assert np.abs(fitted - exact).mean() < 0.03
@@ -149,19 +146,44 @@ def test_the_linear_support_vector_fit_comes_within_a_percent_of_the_minimum(exa
     assert found == pytest.approx(brute_force.objective(x, signs, x.T @ duals, intercept, "hinge"), rel=0.01)
 
 
-@pytest.mark.parametrize("kernel", ["rbf", "poly"])
+def mapped_products(kernel_map, x):
+    rows = pa.table({"indices": [np.flatnonzero(row) for row in x], "values": [row[row != 0] for row in x]})
+    row, index, value = kernel_map.entries(as_block(rows))
+    features, column = np.unique(index, return_inverse=True)
+    mapped = np.zeros((len(x), len(features)))
+    mapped[row, column] = value
+    return mapped @ mapped.T
+
+
 @pytest.mark.parametrize("weighting", ["tfidf", "counts"])
-def test_kernel_features_give_the_exact_kernel_between_any_row_and_a_landmark(monkeypatch, kernel, weighting):
-    monkeypatch.setattr("moodwire.models.blocks._PRODUCTS_AT_ONCE", 500)
+def test_cubic_features_are_exact_for_equal_texts_and_those_that_share_two_terms_at_most(weighting):
     x = Vectorizer(texts_of(ROWS), weighting=weighting).matrix(texts_of(ROWS))
-    rows = pa.table({"indices": [np.flatnonzero(row) for row in x], "values": [row[row != 0] for row in x]})
-    landmarks, gamma = kernels.COORDINATES_PER_ROW, 1 / (x.shape[1] * x.var())
-    kernel_map = kernels.KernelMap(kernel, gamma, x.shape[1], as_block(rows.slice(0, landmarks)))
-    row, index, value = kernel_map.entries(as_block(rows), kernel_map.whitening())
-    mapped = np.zeros((len(x), kernel_map.mapped_width))
-    mapped[row, index] = value
-    exact = brute_force.kernel_matrix(kernel, gamma, x, x[:landmarks])
-    np.testing.assert_allclose(mapped @ mapped[:landmarks].T, exact, atol=1e-4, rtol=1e-4)
+    found = mapped_products(kernels.KernelMap("poly", 0.7, range(x.shape[1])), x)
+    covered = (np.sign(x) @ np.sign(x).T <= 2) | (x[:, None] == x).all(axis=2)
+    np.testing.assert_allclose(found[covered], brute_force.kernel_matrix("poly", 0.7, x, x)[covered], atol=1e-9)
+
+
+def test_radial_features_are_exact_for_equal_texts_and_up_to_the_third_power_of_the_dot_product():
+    x = Vectorizer(texts_of(ROWS)).matrix(texts_of(ROWS))
+    found = mapped_products(kernels.KernelMap("rbf", 0.7, range(x.shape[1])), x)
+    exact, dots = brute_force.kernel_matrix("rbf", 0.7, x, x), 1.4 * x @ x.T
+    np.testing.assert_allclose(found[(x[:, None] == x).all(axis=2)], 1)
+    assert np.all(found <= exact + 1e-9) and np.all(found >= exact * np.exp(-dots) * (1 + dots + dots**2 / 2) - 1e-9)
+
+
+def test_every_term_of_a_long_text_counts_in_the_kernel():
+    x = np.vstack([np.linspace(0.01, 1, 400), np.eye(400)])
+    found = mapped_products(kernels.KernelMap("poly", 1, [0]), x)
+    np.testing.assert_allclose(found[0], brute_force.kernel_matrix("poly", 1, x, x)[0])
+
+
+def test_a_forest_too_large_for_one_pass_is_the_same_in_groves(examples, monkeypatch):
+    candidate = Candidate(Features(), Forest(trees=5, max_depth=2))
+    whole = scores_of(candidate.fit(examples), examples)
+    monkeypatch.setattr(forest, "MAX_NODES", 12)
+    in_groves = candidate.fit(examples)
+    assert in_groves.nodes.select("grove").distinct().count() == 2
+    assert list(scores_of(in_groves, examples)) == list(whole)
 
 
 def test_every_split_of_a_forest_is_the_best_among_the_terms_it_tried(examples):
@@ -170,7 +192,7 @@ def test_every_split_of_a_forest_is_the_best_among_the_terms_it_tried(examples):
     x = Vectorizer(texts_of(ROWS), weighting="counts").matrix(texts_of(ROWS))
     labels = signs_of(ROWS) > 0
     hashes = examples.orderBy("row_id").selectExpr("xxhash64(row_id)").toArrow()[0].to_numpy()
-    drawn = trees.bootstrap(hashes, SMALL_FOREST.trees, SMALL_FOREST.seed).astype(int)
+    drawn = trees.bootstrap(hashes, range(SMALL_FOREST.trees), SMALL_FOREST.seed).astype(int)
 
     def impurity(times, *sides):
         sizes = [(times[side & ~labels].sum(), times[side & labels].sum()) for side in sides]
@@ -180,7 +202,7 @@ def test_every_split_of_a_forest_is_the_best_among_the_terms_it_tried(examples):
     for tree, times in enumerate(drawn):
         at = np.full(len(x), tree)
         for depth in range(1, SMALL_FOREST.max_depth + 1):
-            tried = trees.tried_terms(SMALL_FOREST.trees, x.shape[1], depth, SMALL_FOREST.seed)[tree]
+            tried = trees.tried_terms(range(SMALL_FOREST.trees), x.shape[1], depth, SMALL_FOREST.seed)[tree]
             children = {node["parent"]: node for node in nodes if node["depth"] == depth}
             for parent in set(at):
                 inside, moving = at == parent, np.zeros(len(x), bool)
@@ -197,7 +219,7 @@ def test_every_split_of_a_forest_is_the_best_among_the_terms_it_tried(examples):
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
-    drawn = trees.bootstrap(np.random.default_rng(0).integers(-(2**63), 2**63, 50_000), 4, seed=1)
+    drawn = trees.bootstrap(np.random.default_rng(0).integers(-(2**63), 2**63, 50_000), range(4), seed=1)
     np.testing.assert_allclose(drawn.mean(axis=1), 1, atol=0.03)
     np.testing.assert_allclose(np.cov(drawn), np.eye(4), atol=0.04)
 

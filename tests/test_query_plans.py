@@ -5,11 +5,14 @@ import re
 import pytest
 
 from moodwire.jobs.archive import deliveries_of
+from moodwire.models.forest import COUNTS, best_splits
+from moodwire.models.linear import LinearModel
+from moodwire.models.matrix import Features
 from moodwire.operators.messages import decode_posts
 from moodwire.operators.validation import accepted
 from moodwire.plans import corpus, counts, estimates, feed, ingest, trends
 from moodwire.sources.tables import read_input
-from tests.helpers import at
+from tests.helpers import at, frame
 
 
 @pytest.fixture
@@ -60,6 +63,18 @@ def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(trends.rising_hashtags(spark, sample_dir)))
 
 
+def test_linear_scoring_scans_the_texts_once_and_shuffles_once(spark, sample_dir, plan_of):
+    terms = frame(spark, [{"term": "sad", "idf": 1.0, "weight": 2.0}], "term string, idf double, weight double")
+    model = LinearModel(Features(), "polarity", terms, 0.0)
+    plan = plan_of(model.score(read_input(spark, sample_dir, "training_corpus")))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_forest_adds_up_its_counts_before_they_shuffle(spark, plan_of):
+    plan = plan_of(best_splits(frame(spark, [{"problem": 0}] * 9, COUNTS)))
+    assert "partial_sum(n0" in plan.rsplit("Exchange ", 1)[1]
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(lang,en)" in plan_of(ingest.tracked_statuses(spark, sample_dir))
     assert "LessThan(arrived_at," in plan_of(deliveries_of(read_input(spark, sample_dir, "posts"), at().date()))
