@@ -1,13 +1,26 @@
 """From the raw labelled export to the cleaned corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.operators.corpus import clean_corpus
 from moodwire.operators.validation import accepted, rejected
 from moodwire.session import cached, in_parallel
+from moodwire.sources.corpus_csv import read_raw_files
 from moodwire.sources.outputs import Outcome, write_output
 
 
+def load_raw_files(spark: SparkSession, path: str, folder: str) -> Outcome:
+    """Load raw CSV files into the table `records`, with all 29 fields typed, and bad lines into `rejects`.
+
+    A rerun replaces both tables.
+    """
+    with cached(read_raw_files(spark, path, keep=None)) as records:
+        typed = accepted(records).drop("record_id", "file")
+        rejects = rejected(records).select("file", "payload", "reason")
+        writes = [lambda: write_output(typed, f"{folder}/records"), lambda: write_output(rejects, f"{folder}/rejects")]
+        return Outcome(*in_parallel(spark, writes))
+
+
 def write_clean_corpus(records: DataFrame, folder: str) -> Outcome:
     """Clean raw records, as `sources.corpus_csv` reads them, into the tables `corpus` and `rejects`.
 

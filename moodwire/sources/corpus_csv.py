@@ -1,66 +1,58 @@
-"""Labelled corpora as CSV: the raw 29-column export, and the cleaned corpus that training reads.
+"""Labelled corpora as CSV: the raw 29-column export, and the cleaned corpus that training reads."""
 
-In this dialect quoted fields may hold commas and line breaks, inner quotes are doubled, and a
-backslash is an ordinary character.
-"""
-
-import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from moodwire import schemas
 from moodwire.functions.sql import is_one_of
-from moodwire.sources.landing import select_with_id
+from moodwire.sources.csv_records import fault_of, field_value, read_records, written_fields
 from moodwire.sources.outputs import Versions
 
 # The spellings of a missing value in the raw export.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 # The second field of a header line.
 HEADER_MARK = "tweet_ID"
+TEXT_AND_LABEL = ("text", "sentiment_category")
 
-_KEPT = ("text", "sentiment_category")
-_NEVER_IN_DATA = uuid.uuid4().hex
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
 
 
-def parse_raw_records(records: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Parse `(record_id, csv_record)` rows of the raw export, skipping headers and dropping metadata.
+def parse_raw_records(
+    records: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS, keep: Iterable[str] | None = TEXT_AND_LABEL
+) -> DataFrame:
+    """Replace each `csv_record` of the raw export by its typed fields to `keep`, or by all, skipping headers.
 
-    Gives `record_id`, `text` and `sentiment_category`. A record that is missing, malformed or not
-    29 fields wide has a `reason` instead, and its raw form as `payload`.
+    An unreadable number is null. A record that is missing, malformed or not 29 fields wide has a `reason`
+    instead of fields, and its raw form as `payload`.
     """
-    schema = _raw_text_schema()
-    record = F.col("csv_record")
-    # Spark's CSV reader repairs broken quoting silently, so the shape is checked beforehand.
-    reason = (
-        F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\r?\n?\z"), None)
-        .when(record.isNull(), "the record is missing")
-        .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\n?\z"), f"the record doesn't have {len(schema)} fields")
-        .otherwise("the record is not well-formed CSV")
-    )
-    # from_csv takes U+FFFF for the end of the record, so a stand-in takes its place meanwhile.
-    end_mark, stand_in = F.lit("\uffff"), F.lit(_NEVER_IN_DATA)
-    fields = F.from_csv(F.replace(record, end_mark, stand_in), schema.simpleString(), _DIALECT)
-    parsed = records.withColumn("reason", reason).select("*", F.inline(F.array(F.when(F.isnull("reason"), fields))))
-    restored = parsed.withColumns({name: F.replace(name, stand_in, end_mark) for name in _KEPT})
-    return _text_and_label(restored, F.when(F.isnotnull("reason"), record), null_tokens)
-
-
-def read_raw_files(spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Read files of the raw export into the same columns as `parse_raw_records` gives.
-
-    Row indexes repeat across exports, also within one file, so `record_id` follows from a record's place.
+    schema, record, null_tokens = StructType.fromDDL(schemas.RAW_CORPUS), F.col("csv_record"), tuple(null_tokens)
+    names = list(keep or schema.names)
+    # Through generators, the patterns are matched once however often their results are used.
+    checked = records.withColumn("reason", F.explode(F.array(fault_of(record, len(schema)))))
+    split = checked.withColumn("fields", F.explode(F.array(F.when(F.isnull("reason"), written_fields(record)))))
+    values = {name: field_value(F.col("fields")[schema.names.index(name)]) for name in names}
+    parsed = split.where(~field_value(F.col("fields")[1]).eqNullSafe(HEADER_MARK)).withColumns(values)
+    typed = (F.when(~is_one_of(n, null_tokens), F.col(n)).try_cast(schema[n].dataType).alias(n) for n in names)
+    payload = F.when(F.isnotnull("reason"), record).alias("payload")
+    return parsed.select(*records.drop("csv_record").columns, *typed, payload, "reason")
+
+
+def read_raw_files(
+    spark: SparkSession,
+    path: str,
+    null_tokens: Iterable[str] = NULL_TOKENS,
+    keep: Iterable[str] | None = TEXT_AND_LABEL,
+) -> DataFrame:
+    """Read files of the raw export as `parse_raw_records` does, with each record's `file`.
+
+    Of a broken record only the first line is rejected. Row indexes repeat across exports, also within one file,
+    so `record_id` follows from a record's place.
     """
-    schema = _raw_text_schema().add("unparsed", StringType())
-    files = spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, columnNameOfCorruptRecord="unparsed")
-    # All fields are selected, because Spark checks a record's width only if it has to parse them all.
-    records = select_with_id(files, "record_id", *schema.names)
-    reason = F.when(F.isnotnull("unparsed"), f"the record doesn't have {len(schema) - 1} fields")
-    return _text_and_label(records.withColumn("reason", reason), F.col("unparsed"), null_tokens)
+    records = read_records(spark, path, len(StructType.fromDDL(schemas.RAW_CORPUS)))
+    return parse_raw_records(records.drop("is_first"), null_tokens, keep)
 
 
 def write_corpus_csv(corpus: DataFrame, path: str) -> str:
@@ -70,22 +62,14 @@ def write_corpus_csv(corpus: DataFrame, path: str) -> str:
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of a cleaned corpus. A bare empty field is null and `""` is the empty text."""
-    # Left to detect line ends itself, Spark would also rewrite those inside quoted texts.
-    header = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    # By default Spark turns both kinds of empty field into null; a null marker that never occurs keeps them apart.
-    reader = spark.read.options(header=True, multiLine=True, lineSep=line_end, nullValue=_NEVER_IN_DATA, **_DIALECT)
-    return reader.csv(path, schemas.CORPUS)
-
-
-def _raw_text_schema() -> StructType:
-    """The raw export's fields as text, so that an odd value in a dropped field costs no record."""
-    return StructType([StructField(name, StringType()) for name in StructType.fromDDL(schemas.RAW_CORPUS).names])
+    """Read CSV files of a cleaned corpus, each with a header. A bare empty field is null and `""` the empty text.
 
-
-def _text_and_label(parsed: DataFrame, payload: Column, null_tokens: Iterable[str]) -> DataFrame:
-    null_tokens = tuple(null_tokens)
-    kept = [F.when(~is_one_of(name, null_tokens), F.col(name)).alias(name) for name in _KEPT]
-    is_header = F.col("tweet_id").eqNullSafe(HEADER_MARK)
-    return parsed.where(~is_header).select("record_id", *kept, payload.alias("payload"), "reason")
+    Blank lines are skipped. A damaged record is an error, since cleaning writes none.
+    """
+    schema, record = StructType.fromDDL(schemas.CORPUS), F.col("csv_record")
+    records = read_records(spark, path, len(schema)).where("NOT is_first AND csv_record != ''")
+    fault = fault_of(record, len(schema))
+    fields = F.when(fault.isNull(), written_fields(record)).otherwise(F.raise_error(F.concat_ws(": ", "file", fault)))
+    split = records.select(F.explode(F.array(fields)).alias("fields"))
+    values = (field_value(F.col("fields")[place]).try_cast(field.dataType) for place, field in enumerate(schema))
+    return split.select(*values).toDF(*schema.names)

@@ -1,7 +1,6 @@
 """The raw status feed, as files of JSON lines that some collector drops into a folder."""
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +25,19 @@ def select_with_id(files: DataFrame, name: str, *columns: ColumnOrName) -> DataF
 
     Equal rows get different ids, and a retried task gives the same ones again.
     """
-    rows = files.select(*columns, F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"))
-    placed = rows.mapInArrow(_number_rows, rows.withColumn("place", F.expr("bigint(NULL)")).schema)
-    return placed.select(F.xxhash64("split", "place").alias(name), *rows.columns[:-1])
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return files.select(F.xxhash64(split, F.arrow_udf(_places, "bigint")(split)).alias(name), *columns)
 
 
-def _number_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows within each file split. A task reads a split from its start to its end."""
+def _places(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number the rows within each file split, which a task reads from its start to its end.
+
+    Streams allow neither windows nor running ids in the JVM. Only the split's hash comes here, not the row.
+    """
     seen = {}
-    for batch in batches:
-        places = []
-        for split, run in groupby(batch["split"].to_pylist()):
-            first = seen.get(split, 0)
-            seen[split] = first + len(list(run))
-            places.append(np.arange(first, seen[split]))
-        if places:
-            yield batch.append_column("place", pa.array(np.concatenate(places)))
+    for batch in map(np.asarray, splits):
+        places = np.arange(len(batch))
+        for split, first, count in zip(*np.unique(batch, return_index=True, return_counts=True)):
+            places[first : first + count] += seen.get(split, 0) - first
+            seen[split] = seen.get(split, 0) + count
+        yield pa.array(places)
