@@ -118,7 +118,14 @@ def _corpus(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _topics(spark: SparkSession, arguments: Arguments) -> Topics:
-    return KafkaTopics(spark, arguments.brokers) if arguments.brokers else FileTopics(spark, arguments.topics)
+    if arguments.brokers:
+        return KafkaTopics(spark, arguments.brokers, dict(arguments.kafka_option))
+    return FileTopics(spark, arguments.topics)
+
+
+def _option(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _seconds(text: str) -> timedelta:
@@ -142,6 +149,14 @@ def _parser() -> argparse.ArgumentParser:
         transport = added.add_mutually_exclusive_group(required=True)
         transport.add_argument("--topics", help="the folder that holds the topics")
         transport.add_argument("--brokers", help="Kafka bootstrap servers")
+        added.add_argument(
+            "--kafka-option",
+            type=_option,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="such as maxOffsetsPerTrigger=25, startingOffsets=earliest or kafka.security.protocol=SSL",
+        )
         added.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; otherwise drain and stop")
         return added
 

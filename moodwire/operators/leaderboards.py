@@ -4,9 +4,9 @@ A size-limited board advances in steps. Each step adds its counts and cuts the b
 and an item that is cut starts from zero if it returns. Its counts are therefore lower bounds.
 
 Each step depends on the one before, but on very little data: an item can enter a board of size k
-only if it is among the first k of the step's own counts. So in a *span* of s steps at most
-k * (s + 1) items matter. Spark sums all counts and picks out those items, and only their rows are
-replayed in order, by one task per topic. The result is exact.
+only if it is among the first k of the step's own counts, and reaches the board's lowest count.
+So in a *span* of s steps at most k * (s + 1) items matter. Spark sums all counts and picks out those
+items, and only their rows are replayed in order, by one task per topic. The result is exact.
 """
 
 from collections import Counter
@@ -165,7 +165,9 @@ def _stored_spans(counts: DataFrame, sizes: Mapping[str, int], steps_per_span: i
     """Sum the counts of each step, and store them in one folder per span. Returns those in order."""
     stored = Folder(counts.sparkSession, scratch_path(counts.sparkSession, "steps"))
     steps = sum_counts(counts.where(is_one_of("topic", sizes)), "step")
-    steps.selectExpr("*", f"step DIV {steps_per_span} AS span").write.partitionBy("span").parquet(stored.path)
+    # Rebalancing gives a span few files, and still splits one that is too large for a task.
+    spanned = steps.selectExpr("*", f"step DIV {steps_per_span} AS span").hint("rebalance", "span")
+    spanned.write.partitionBy("span").parquet(stored.path)
     return [stored.child(name) for name in sorted(stored.names(), key=lambda name: int(name.removeprefix("span=")))]
 
 
@@ -177,7 +179,7 @@ def _among(steps: DataFrame, few: DataFrame, how: str = "semi") -> DataFrame:
 
 def _challengers(steps: DataFrame, boards: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """The rows of outsiders that find room on their board, or count as much as its last item."""
-    full = boards.where(F.col("rank") == _for_topic(sizes)).selectExpr("topic", "n AS lowest")
+    full = boards.groupBy("topic").agg(F.when(F.count("*") >= _for_topic(sizes), F.min("n")).alias("lowest"))
     return _among(steps, boards, "anti").join(F.broadcast(full), "topic", "left").where("n >= nvl(lowest, 0)")
 
 
@@ -187,8 +189,10 @@ def _last_boards(history: DataFrame) -> DataFrame:
 
 def _replay_span(steps: DataFrame, start: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     carried = start.selectExpr("bigint(NULL) AS step", "topic", "item", "n")
-    entrants = top_k(steps, max(sizes.values()), by_count("item"), by=["step", "topic"]).drop("rank")
-    relevant = _among(steps, entrants.unionByName(carried))
+    challengers = _challengers(steps, start, sizes).drop("lowest")
+    entrants = top_k(challengers, max(sizes.values()), by_count("item"), by=["step", "topic"]).drop("rank")
+    every_step = steps.selectExpr("step", "topic", "string(NULL) AS item", "0L AS n").distinct()
+    relevant = _among(steps, entrants.unionByName(carried)).unionByName(every_step)
 
     def replay(rows: pa.Table) -> pa.Table:
         return _replay_topic(rows, sizes)
@@ -203,7 +207,7 @@ def _replay_topic(rows: pa.Table, sizes: Mapping[str, int]) -> pa.Table:
     ordered = rows.sort_by("step", null_placement="at_start")
     board, history = Counter(), []
     for step, counts in groupby(zip(*(ordered[name].to_pylist() for name in ("step", "item", "n"))), itemgetter(0)):
-        board += {item: n for _, item, n in counts}
+        board += {item: n for _, item, n in counts if n}
         kept = sorted(board.items(), key=lambda entry: (-entry[1], entry[0] is None, entry[0]))[: sizes[topic]]
         board = Counter(dict(kept))
         history += [(topic, rank, item, n, step, step == last_step) for rank, (item, n) in enumerate(kept, 1)]

@@ -1,8 +1,6 @@
 """Queries that run a stream job over a whole input table and return what the job has stored."""
 
-import math
-from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +16,14 @@ from moodwire.sources.folders import scratch_path
 from moodwire.sources.tables import lines_as_messages, read_input, replay_input, stream_input
 from moodwire.sources.topics import FileTopics
 from moodwire.streaming.application import CountingChain, run_application
+from moodwire.streaming.backfill import BackfilledTotals
 from moodwire.streaming.counting import Enricher, FanOut, TimedFanOut
-from moodwire.streaming.dashboard import BoundedLeaderboards, Dashboard, RecentFeed, dashboard_messages
-from moodwire.streaming.pacing import COUNTS_PACE, FEED_PACE, Pace, drain_at_pace, log_paced_intake
+from moodwire.streaming.dashboard import BoundedLeaderboards, Dashboard, RecentFeed, TimedDashboard, dashboard_messages
+from moodwire.streaming.pacing import COUNTS_PACE, FEED_PACE, drain_at_pace
 from moodwire.streaming.producer import PUBLISHED_POST, HourlyScores, Producer
 from moodwire.streaming.totals import FirstDeliveryTotals, RunningTotals
 from moodwire.streaming.windows import FetchTimeCounts, SlidingSentiment
 
-TIMED_BATCHES = 4
-
 
 def score_and_publish_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter and score the status feed, publish the posts, and read the published messages back."""
@@ -80,6 +77,21 @@ def dashboard_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.panels.read()
 
 
+def dashboard_refresh_timings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the dashboard's refreshes take for each topic, and how often they overrun their period."""
+    job = TimedDashboard(spark, scratch_path(spark, "dashboard"))
+    for counts in replay_input(spark, data_dir, "count_messages"):
+        job.drain(dashboard_messages(stream_input(spark, data_dir, "enriched_messages"), counts))
+    return job.overruns()
+
+
+def backfill_then_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seed the totals from the post archive, then continue them from the live topic where the archive ends."""
+    job = BackfilledTotals(spark, scratch_path(spark, "backfill"), read_input(spark, data_dir, "posts"))
+    job.drain(stream_input(spark, data_dir, "post_messages"))
+    return job.totals.read()
+
+
 def messages_to_leaderboards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact leaderboards from post messages, by way of published count envelopes."""
     chain = CountingChain(spark, scratch_path(spark, "chain"))
@@ -138,16 +150,16 @@ def stream_scored_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_paced_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the five dashboard topics at the dashboard's pace; one row per topic and refresh."""
     feed = read_input(spark, data_dir, "enriched_messages").withColumn("topic", F.lit(schemas.FEED_TOPIC))
-    backlogs = [(feed, FEED_PACE), (read_input(spark, data_dir, "count_messages"), COUNTS_PACE)]
-    intakes = [partial(log_paced_intake, messages, scratch_path(spark, "intake"), pace) for messages, pace in backlogs]
-    return DataFrame.unionByName(*in_parallel(spark, intakes))
+    counts = read_input(spark, data_dir, "count_messages")
+    backlogs = [(counts.where(F.col("topic") == topic), COUNTS_PACE) for topic in schemas.COUNT_TOPICS]
+    backlogs.append((feed, FEED_PACE))
+    intakes = [partial(drain_at_pace, messages, scratch_path(spark, "intake"), pace) for messages, pace in backlogs]
+    return reduce(DataFrame.unionByName, in_parallel(spark, intakes))
 
 
 def stream_stage_timings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay all post messages through the counting stage in four batches, and time each of them."""
+    """Run the counting stage over all post messages, and hold each batch's time against the 0.8-second interval."""
     folder = scratch_path(spark, "timings")
-    messages = read_input(spark, data_dir, "post_messages").withColumn("topic", F.lit(schemas.POSTS_TOPIC))
-    back_to_back = Pace(max(1, math.ceil(messages.count() / TIMED_BATCHES)), every=timedelta(0))
     job = TimedFanOut(spark, folder, FileTopics(spark, f"{folder}/topics"))
-    drain_at_pace(messages, folder, back_to_back, job.process)
+    job.drain(stream_input(spark, data_dir, "post_messages"))
     return job.timings()

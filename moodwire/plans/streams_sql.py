@@ -74,3 +74,14 @@ STREAM_COUNTS_WITHOUT_REDELIVERIES = f"""
     WITH earliest AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY arrived_at) = 1)
     SELECT topic, item, count(*) AS n FROM {items("earliest")} GROUP BY ALL
 """
+
+_USABLE_POSTS = "(SELECT * FROM posts WHERE text IS NOT NULL AND polarity IS NOT NULL)"
+_LIVE_POSTS = f"(SELECT * FROM {VALID_POSTS} WHERE coalesce(arrived_at > (SELECT max(arrived_at) FROM posts), true))"
+BACKFILL_THEN_STREAM_JOB = f"""
+    SELECT topic, item, count(*) FILTER (NOT live) AS archive_n, count(*) FILTER (live) AS live_n, count(*) AS n
+    FROM (
+        SELECT topic, item, false AS live FROM {items(_USABLE_POSTS)}
+        UNION ALL SELECT topic, item, true FROM {items(_LIVE_POSTS)}
+    )
+    GROUP BY ALL
+"""

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import empty_table
 
+# Opening a folder of changes costs a reader about as much as scanning so many bytes.
+_FOLDER_BYTES = 2**22
+
 
 def version_name(number: int) -> str:
     """The folder name of a version or batch; these names sort like their numbers."""
@@ -37,6 +40,10 @@ class Versions:
         """Where version `number` lies."""
         return self._folder.child(version_name(number))
 
+    def size(self, numbers: Iterable[int]) -> int:
+        """The bytes in some versions."""
+        return sum(self._folder.size(version_name(number)) for number in numbers)
+
     def latest_path(self) -> str:
         """Where the newest version lies."""
         numbers = self.numbers()
@@ -92,11 +99,11 @@ class BatchLog:
     """An append-only table with one folder per batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+        self._spark, self._schema, self.batches = spark, schema, Versions(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it has been added before."""
-        Versions(self._spark, self._path).publish(_conformed(rows, self._schema).write.parquet, batch_id)
+        self.batches.publish(_conformed(rows, self._schema).write.parquet, batch_id)
 
     def append_if_any(self, rows: DataFrame, batch_id: int) -> None:
         """Like `append`, for rows that are rare and cheap to read: a batch without any leaves no folder."""
@@ -105,8 +112,11 @@ class BatchLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before a batch id."""
-        batches = Versions(self._spark, self._path)
-        return _read(self._spark, [batches.path(number) for number in batches.numbers(before)], self._schema)
+        return self.read_batches(self.batches.numbers(before))
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of just these batches."""
+        return _read(self._spark, [self.batches.path(number) for number in batch_ids], self._schema)
 
 
 class Snapshots:
@@ -132,7 +142,8 @@ class MergedTable:
     """A keyed table that batches are merged into without being rewritten by each of them.
 
     A batch stores only its own rows. Reading applies `merge`, an aggregation by key, to the last
-    compacted version and the batches after it; every `compact_every` batches that result is stored.
+    compacted version and the batches after it; that result is stored once those batches cost as much
+    to read as it does, which is looked at every `compact_every` batches. So rewriting stays in proportion to changes.
     """
 
     def __init__(
@@ -153,7 +164,8 @@ class MergedTable:
         self._changes.publish(_conformed(rows, self._schema).write.parquet, batch_id)
         compacted_at = self._compacted_at()
         batches = self._changes.numbers()
-        if sum(batch > compacted_at for batch in batches) >= self._compact_every:
+        later = [batch for batch in batches if batch > compacted_at]
+        if later and len(later) % self._compact_every == 0 and self._outweigh_compacted(later):
             self._compacted.write(self.read(), batches[-1])
             self._changes.retire(batch for batch in batches if batch <= compacted_at)
 
@@ -164,6 +176,10 @@ class MergedTable:
         later = [self._changes.path(batch) for batch in self._changes.numbers() if batch > compacted_at]
         return self._merge(compacted.unionByName(_read(self._spark, later, self._schema)))
 
+    def _outweigh_compacted(self, batches: list[int]) -> bool:
+        compacted = self._compacted.versions
+        return self._changes.size(batches) + len(batches) * _FOLDER_BYTES >= compacted.size(compacted.numbers()[-1:])
+
     def _compacted_at(self) -> int:
         return max(self._compacted.versions.numbers(), default=-1)
 

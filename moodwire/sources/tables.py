@@ -4,8 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +26,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     That is the order of arrival only if the files landed in it. Otherwise see `replay_input`.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", _bytes_per_batch(spark))
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch(spark))
     # A file stream refuses the plain path of a single file, but takes a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -35,23 +34,29 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def replay_input(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
     """Replay a table whose rows lie in any order as a stream in order of `arrived_at`.
 
-    Drain the stream each time it is yielded. A table too large for one batch is first cut into
-    periods of about equal size, and each turn releases the next period to the stream.
+    Drain the stream each time it is yielded. The table is cut into periods of about one batch's bytes,
+    and each turn releases the next period to the stream.
     """
-    periods = math.ceil(Folder(spark, data_dir).size(f"{name}.parquet") / _bytes_per_batch(spark))
-    if periods <= 1:
-        yield stream_input(spark, data_dir, name)
-        return
-
-    rows = read_input(spark, data_dir, name).withColumn("time", F.unix_micros("arrived_at"))
-    cut = QuantileDiscretizer(numBuckets=periods, inputCol="time", outputCol="period", relativeError=0.1 / periods)
-    folder = Folder(spark, scratch_path(spark, "replay"))
-    cut.fit(rows).transform(rows).drop("time").write.partitionBy("period").parquet(folder.child("waiting"))
-    for period in sorted(folder.names("waiting/period=*"), key=lambda path: float(path.split("=")[-1])):
-        folder.reveal(period, f"released/{period.split('=')[-1]}")
+    periods = max(1, math.ceil(Folder(spark, data_dir).size(f"{name}.parquet") / bytes_per_batch(spark)))
+    rows, time = read_input(spark, data_dir, name), F.unix_micros("arrived_at")
+    cuts = rows.agg(F.percentile_approx(time, [n / periods for n in range(periods)], 10 * periods)).first()[0]
+    folder, starts = Folder(spark, scratch_path(spark, "replay")), sorted(set(cuts or [0]))
+    rows.withColumn("period", _period_of(time, starts)).write.partitionBy("period").parquet(folder.child("waiting"))
+    Folder(spark, folder.child("released")).create()
+    for start in starts:
+        if folder.has(f"waiting/period={start}"):
+            folder.reveal(f"waiting/period={start}", f"released/{start}")
         yield spark.readStream.schema(schemas.TABLES[name]).parquet(folder.child("released"), recursiveFileLookup=True)
 
 
+def _period_of(time: Column, starts: Sequence[int]) -> Column:
+    """The last of the sorted `starts` that a time has reached, by binary search."""
+    if len(starts) == 1:
+        return F.lit(starts[0])
+    earlier, later = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    return F.when(time < later[0], _period_of(time, earlier)).otherwise(_period_of(time, later))
+
+
 def lines_as_messages(lines: DataFrame) -> DataFrame:
     """Give landed status lines the column names that all messages have."""
     return lines.withColumnsRenamed({"line_id": "message_id", "fetched_at": "arrived_at"})
@@ -70,5 +75,6 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
 
 
-def _bytes_per_batch(spark: SparkSession) -> int:
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch takes."""
     return int(spark.conf.get(BYTES_PER_BATCH_SETTING, str(DEFAULT_BYTES_PER_BATCH)))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from moodwire import schemas
 from moodwire.sources.folders import Folder
 from moodwire.sources.outputs import version_name
+from moodwire.sources.tables import bytes_per_batch
+
+MESSAGES_PER_BATCH = 10**8
 
 
 class Topics(Protocol):
@@ -30,9 +33,8 @@ class Topics(Protocol):
 class FileTopics:
     """One folder of Parquet files per topic. Delivery is exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
-        self._spark, self._files_per_batch = spark, files_per_batch
-        self._folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Write all topics in one pass. A repeated batch reaches only the topics that it missed."""
@@ -46,11 +48,9 @@ class FileTopics:
                 self._folder.reveal(f"{staged}/{route}", f"{topic}/{version_name(batch_id)}-{publisher}")
 
     def subscribe(self, *topics: str) -> DataFrame:
-        """The messages of some topics as a stream, from the first that was ever published."""
-        reader = self._spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", True)
-        if self._files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        return reader.parquet(self._glob(topics))
+        """The messages of some topics as a stream in bounded batches, from the first that was ever published."""
+        reader = self._spark.readStream.schema(schemas.MESSAGE).options(maxBytesPerTrigger=bytes_per_batch(self._spark))
+        return reader.parquet(self._glob(topics), recursiveFileLookup=True)
 
     def read(self, *topics: str) -> DataFrame:
         """The messages published to some topics so far."""
@@ -67,24 +67,26 @@ class KafkaTopics:
 
     Spark's Kafka sink is at least once: a batch that is repeated after a stop is sent again.
     `options` go to the connector, for example `maxOffsetsPerTrigger`, `startingOffsets` or `kafka.*`.
+    Unless they say otherwise, a batch takes at most `MESSAGES_PER_BATCH`.
     """
 
     def __init__(self, spark: SparkSession, brokers: str, options: Mapping[str, str] | None = None):
         self._spark = spark
-        self._options = {"kafka.bootstrap.servers": brokers, **(options or {})}
+        self.options = {"kafka.bootstrap.servers": brokers, "maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)}
+        self.options |= options or {}
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send every payload as one unkeyed UTF-8 record."""
-        to_kafka_records(messages).write.format("kafka").options(**self._options).save()
+        to_kafka_records(messages).write.format("kafka").options(**self.options).save()
 
     def subscribe(self, *topics: str) -> DataFrame:
         """The messages of some topics as a stream; by default a new consumer starts at the latest."""
-        reader = self._spark.readStream.format("kafka").options(subscribe=",".join(topics), **self._options)
+        reader = self._spark.readStream.format("kafka").options(subscribe=",".join(topics), **self.options)
         return from_kafka_records(reader.load())
 
     def read(self, *topics: str) -> DataFrame:
         """The messages that the brokers still hold for some topics."""
-        reader = self._spark.read.format("kafka").options(subscribe=",".join(topics), **self._options)
+        reader = self._spark.read.format("kafka").options(subscribe=",".join(topics), **self.options)
         return from_kafka_records(reader.option("startingOffsets", "earliest").load())
 
 

@@ -5,9 +5,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import schemas
-from moodwire.functions.clock import floor_time
 from moodwire.operators.counts import DEFAULT_RULES, CountRules
 from moodwire.operators.envelopes import INTERVAL, as_messages, interval_envelopes
 from moodwire.operators.feed import enrich
@@ -18,9 +18,8 @@ from moodwire.sources.tables import small_table
 from moodwire.sources.topics import Topics
 from moodwire.streaming.job import CheckingJob
 
-_TIMINGS = """
-    batch_id bigint, posts bigint, envelopes bigint, intervals bigint, collect_seconds double, publish_seconds double
-"""
+_STEPS = "batch_id bigint, posts bigint, envelopes bigint, collect_seconds double, publish_seconds double"
+_REPORTS = "batch_id bigint, total_seconds double"
 
 
 class Enricher(CheckingJob):
@@ -64,28 +63,41 @@ class FanOut(Enricher):
 
 
 class TimedFanOut(FanOut):
-    """A `FanOut` that records how long each batch spends collecting its messages and publishing them."""
+    """A `FanOut` that records how long each batch takes: collecting, publishing, and by Spark's report in all."""
+
+    def __init__(self, spark: SparkSession, folder: str, topics: Topics, interval: timedelta = INTERVAL):
+        super().__init__(spark, folder, topics, interval)
+        self._steps = BatchLog(spark, f"{folder}/timings/steps", _STEPS)
+        self._reports = BatchLog(spark, f"{folder}/timings/reports", _REPORTS)
+        self._queries: list[StreamingQuery] = []
+
+    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        self._queries = super().start(source, every)
+        return self._queries
+
+    def drain(self, source: DataFrame) -> None:
+        super().drain(source)
+        self._store_last_report()
 
     def consume(self, rows: DataFrame, batch_id: int) -> None:
+        self._store_last_report()
         started = time.monotonic()
         with cached(self.messages(rows, batch_id)) as messages:
             is_post = F.col("topic") == schemas.FEED_TOPIC
-            intervals = F.count_distinct(floor_time("arrived_at", self.interval))
-            sizes = messages.agg(F.count_if(is_post), F.count_if(~is_post), intervals).first()
+            sizes = messages.agg(F.count_if(is_post), F.count_if(~is_post)).first()
             collected = time.monotonic()
             self.topics.publish(messages, batch_id)
             record = (batch_id, *sizes, collected - started, time.monotonic() - collected)
-        self._log().append(small_table(self.spark, [record], _TIMINGS), batch_id)
+        self._steps.append(small_table(self.spark, [record], _STEPS), batch_id)
 
     def timings(self) -> DataFrame:
-        """One row per batch. It `keeps_up` if it took no longer than the busy intervals that it covers."""
-        seconds = self.interval.total_seconds()
-        totals = self._log().read().withColumn("total_seconds", F.expr("collect_seconds + publish_seconds"))
-        verdicts = {
-            "within_one_interval": F.col("total_seconds") <= seconds,
-            "keeps_up": F.col("total_seconds") <= F.greatest("intervals", F.lit(1)) * seconds,
-        }
-        return totals.withColumns(verdicts)
-
-    def _log(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.folder}/timings", _TIMINGS)
+        """One row per reported batch. It `keeps_up` if all of it took no longer than one interval."""
+        timed = self._steps.read().join(self._reports.read(), "batch_id")
+        return timed.withColumn("keeps_up", F.col("total_seconds") <= self.interval.total_seconds())
+
+    def _store_last_report(self) -> None:
+        """Spark reports on a batch once it is over, so the next batch, or the end of the run, stores that."""
+        reports = [one for query in self._queries for one in query.recentProgress if "addBatch" in one.durationMs]
+        for report in reports[-1:]:
+            record = report.batchId, report.durationMs["triggerExecution"] / 1000
+            self._reports.append(small_table(self.spark, [record], _REPORTS), report.batchId)

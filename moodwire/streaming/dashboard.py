@@ -1,6 +1,8 @@
 """The last stage: the feed, the size-limited leaderboards, and the panels built from both."""
 
+import time
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,19 @@ from moodwire.operators.leaderboards import BOARD, BOARD_SIZES, POLL_SIZE, POLL_
 from moodwire.operators.messages import decode_enriched
 from moodwire.operators.panels import PANELS, dashboard_panels
 from moodwire.session import in_parallel
-from moodwire.sources.outputs import Snapshots
+from moodwire.sources.outputs import BatchLog, Snapshots
+from moodwire.sources.tables import small_table
 from moodwire.streaming.job import CheckingJob, StreamJob
+from moodwire.streaming.pacing import COUNTS_PACE, FEED_PACE
 
 FEED = """
     rank int, message_id bigint, tweet string, score double, fetched_time string, dashboard_time string,
     arrived_at timestamp
 """
+_REFRESHES = """
+    topic string, batch_id bigint, started_at timestamp, messages bigint, valid_messages bigint,
+    update_seconds double, panel_seconds double, seconds double
+"""
 
 
 class RecentFeed(CheckingJob):
@@ -77,15 +85,58 @@ class Dashboard(StreamJob):
         self.panels = Snapshots(spark, f"{folder}/panels", PANELS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._update(batch, batch_id)
+        self._build_panels(batch_id)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         for_feed = F.col("topic") == schemas.FEED_TOPIC
         refreshes = [
             partial(self.recent.process, batch.where(for_feed), batch_id),
             partial(self.leaders.process, batch.where(~for_feed), batch_id),
         ]
         in_parallel(batch.sparkSession, refreshes)
+
+    def _build_panels(self, batch_id: int) -> None:
         self.panels.write(dashboard_panels(self.recent.feed.read(), self.leaders.boards.read()), batch_id)
 
 
+class TimedDashboard(Dashboard):
+    """A `Dashboard` that records each refresh in the table `refreshes`, once for every topic that it took in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.refreshes = BatchLog(spark, f"{folder}/refreshes", _REFRESHES)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        started_at, started = datetime.now(UTC), time.monotonic()
+        self._update(batch, batch_id)
+        updated = time.monotonic()
+        self._build_panels(batch_id)
+        stored = time.monotonic()
+
+        feed = self.recent.check(batch.where(F.col("topic") == schemas.FEED_TOPIC))
+        counts = self.leaders.check(batch.where(F.col("topic").isin(*schemas.COUNT_TOPICS)))
+        checked = feed.select("topic", "reason").union(counts.select("topic", "reason"))
+        sizes = checked.groupBy("topic").agg(F.count("*"), F.count_if(F.isnull("reason"))).collect()
+        seconds = updated - started, stored - updated, stored - started
+        rows = [(topic, batch_id, started_at, messages, valid, *seconds) for topic, messages, valid in sizes]
+        self.refreshes.append(small_table(self.spark, rows, _REFRESHES), batch_id)
+
+    def overruns(self) -> DataFrame:
+        """Per topic: what its refreshes took in, how long they lasted, and how many outlasted their period."""
+        feed_period, counts_period = (pace.every.total_seconds() for pace in (FEED_PACE, COUNTS_PACE))
+        period = F.when(F.col("topic") == schemas.FEED_TOPIC, feed_period).otherwise(counts_period)
+        return self.refreshes.read().groupBy("topic").agg(
+            F.sum("messages").alias("messages"),
+            F.sum("valid_messages").alias("valid_messages"),
+            F.count("*").alias("refreshes"),
+            F.avg("seconds").alias("mean_seconds"),
+            F.max("seconds").alias("max_seconds"),
+            period.alias("period_seconds"),
+            F.count_if(F.col("seconds") > period).alias("overruns"),
+        )
+
+
 def dashboard_messages(enriched_messages: DataFrame, count_messages: DataFrame) -> DataFrame:
     """Combine separate sources into the one stream of five topics that `Dashboard` consumes."""
     # A stray count message that names the feed topic must be rejected, not shown.

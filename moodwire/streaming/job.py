@@ -50,7 +50,7 @@ class StreamJob:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(handle_and_tidy_up)
         return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
 
-    def _start_aggregate(self, aggregate: DataFrame, every: timedelta | None) -> StreamingQuery:
+    def _start_aggregate(self, aggregate: DataFrame, every: timedelta | None, name: str = "main") -> StreamingQuery:
         """Keep an aggregate in Spark's state store, and pass the rows that a batch changes to `process`."""
 
         def handle(changes: DataFrame, batch_id: int) -> None:
@@ -59,7 +59,7 @@ class StreamJob:
                 if changes.count():
                     self.process(changes, batch_id)
 
-        return self._start_query("main", aggregate, handle, every, mode="update")
+        return self._start_query(name, aggregate, handle, every, mode="update")
 
 
 class CheckingJob(StreamJob):
@@ -79,12 +79,13 @@ class CheckingJob(StreamJob):
 
     def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """The checks are part of the stream's own plan, so they aren't built anew for every batch."""
-        return [self._start_query("main", self.check(source), self._process_checked, every)]
+        return [self._start_query("main", self.check(source), self.process_checked, every)]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._process_checked(self.check(batch), batch_id)
+        self.process_checked(self.check(batch), batch_id)
 
-    def _process_checked(self, checked: DataFrame, batch_id: int) -> None:
+    def process_checked(self, checked: DataFrame, batch_id: int) -> None:
+        """Handle a micro-batch that `check` has been applied to."""
         outputs = [
             lambda: self.consume(accepted(checked), batch_id),
             lambda: self.rejects.append_if_any(rejected(checked), batch_id),

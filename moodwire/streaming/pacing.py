@@ -1,11 +1,9 @@
-"""Draining a stored backlog of messages at a capped pace.
+"""Draining a stored backlog of messages at a capped pace, by Spark's own source limit and trigger.
 
-Kafka sources cap a batch by rows with `maxOffsetsPerTrigger`, but file sources only by whole files.
-Here the backlog is given offsets, and a stream of ticks releases the next few on each trigger.
+A Kafka source caps a batch with `maxOffsetsPerTrigger`. A file source caps it by files, so the backlog is queued
+in files of one refresh each. Spark starts no trigger while the last one runs, so refreshes never overlap.
 """
 
-import math
-import threading
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -14,17 +12,11 @@ from pyspark.sql import functions as F
 
 from moodwire import schemas
 from moodwire.functions.clock import interval_text
-from moodwire.operators.ranking import numbered
-from moodwire.sources.folders import Folder, scratch_scope
-from moodwire.sources.outputs import BatchLog
-from moodwire.streaming.job import BatchHandler
-
-# Offsets per folder of the stored backlog, so that a poll opens only the files near it.
-_SEGMENT = 100_000
+from moodwire.sources.folders import Folder
 
 
 class Pace(NamedTuple):
-    """At most `messages` per topic in a refresh, and at most one refresh `every` so often."""
+    """At most `messages` in a refresh, and at most one refresh `every` so often."""
 
     messages: int
     every: timedelta
@@ -34,59 +26,24 @@ FEED_PACE = Pace(25, timedelta(milliseconds=100))
 COUNTS_PACE = Pace(50, timedelta(milliseconds=250))
 
 
-def drain_at_pace(messages: DataFrame, folder: str, pace: Pace, refresh: BatchHandler) -> None:
-    """Hand all `messages` to `refresh` in arrival order, one poll per trigger, and return when done.
+def drain_at_pace(messages: DataFrame, folder: str, pace: Pace) -> DataFrame:
+    """Move the `messages` of one topic to `<folder>/taken` at `pace`, and report each refresh.
 
-    `refresh` may be the `process` of a stream job. Spark starts no trigger while the last one runs,
-    so a slow refresh delays the next instead of overlapping it. Called again with the same `folder`,
-    this goes on with the backlog stored there, from the poll at which it stopped.
+    Called again with the same `folder`, it goes on with the backlog queued there. Each message is taken once.
     """
-    spark = messages.sparkSession
-    backlog = _stored_backlog(messages, Folder(spark, folder))
-    polls = math.ceil(backlog.selectExpr("nvl(max(position) + 1, 0)").first()[0] / pace.messages)
-    drained = threading.Event()
-
-    def on_tick(_: DataFrame, poll: int) -> None:
-        if poll >= polls:
-            drained.set()
-            return
-        first, last = poll * pace.messages, (poll + 1) * pace.messages - 1
-        due = f"segment BETWEEN {first // _SEGMENT} AND {last // _SEGMENT} AND position BETWEEN {first} AND {last}"
-        with scratch_scope(spark):
-            refresh(backlog.where(due).drop("segment", "position"), poll)
-
-    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    writer = ticks.writeStream.trigger(processingTime=interval_text(pace.every)).foreachBatch(on_tick)
-    query = writer.start(checkpointLocation=f"{folder}/checkpoints/ticks")
+    spark, place = messages.sparkSession, Folder(messages.sparkSession, folder)
+    place.publish("backlog", messages.orderBy("arrived_at").write.option("maxRecordsPerFile", pace.messages).parquet)
+    backlog = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(place.child("backlog"))
+    stamped = backlog.withColumn("refreshed_at", F.current_timestamp())
+    writer = stamped.writeStream.format("parquet").trigger(processingTime=interval_text(pace.every))
+    query = writer.start(place.child("taken"), checkpointLocation=place.child("checkpoint"))
     try:
-        while not (drained.is_set() or query.awaitTermination(0.1)):
-            continue
+        query.processAllAvailable()
     finally:
         query.stop()
-
-
-def log_paced_intake(messages: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Drain `messages` at `pace` into the table `<folder>/taken`, and report each refresh per topic."""
-    schema = f"{schemas.MESSAGE}, refresh bigint, refreshed_at timestamp"
-    taken = BatchLog(messages.sparkSession, f"{folder}/taken", schema)
-
-    def take(poll: DataFrame, number: int) -> None:
-        taken.append(poll.selectExpr("*", f"{number}L AS refresh", "current_timestamp() AS refreshed_at"), number)
-
-    drain_at_pace(messages, folder, pace, take)
-    return taken.read().groupBy("topic", "refresh", "refreshed_at").agg(
+    return spark.read.schema(stamped.schema).parquet(place.child("taken")).groupBy("topic", "refreshed_at").agg(
         F.count("*").alias("messages"),
         F.lit(pace.messages).alias("max_messages"),
         F.min("arrived_at").alias("first_arrived_at"),
         F.max("arrived_at").alias("last_arrived_at"),
     )
-
-
-def _stored_backlog(messages: DataFrame, folder: Folder) -> DataFrame:
-    def store(path: str) -> None:
-        queued = numbered(messages, ["arrived_at", "message_id"], by="topic").rows
-        queued.withColumn("segment", F.expr(f"position DIV {_SEGMENT}")).write.partitionBy("segment").parquet(path)
-
-    folder.publish("backlog", store)
-    reader = messages.sparkSession.read.schema(f"{schemas.MESSAGE}, position bigint, segment bigint")
-    return reader.parquet(folder.child("backlog"))

@@ -1,62 +1,97 @@
 """Running totals since the start of a stream: exact, without redeliveries, or in bounded memory."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodwire import schemas
 from moodwire.operators.counts import DEFAULT_RULES, CountRules, count_by, topic_counts, words
 from moodwire.operators.deliveries import earliest_delivery
 from moodwire.operators.envelopes import decode_envelopes, sum_counts, unpack
 from moodwire.operators.leaderboards import BOARD, BOARD_SIZES, exact_boards
 from moodwire.operators.sketches import FREQUENT_WORDS, FrequentWords
-from moodwire.operators.validation import accepted, rejected
 from moodwire.session import cached, in_parallel
+from moodwire.sources.folders import Folder
 from moodwire.sources.outputs import BatchLog, MergedTable, Snapshots
-from moodwire.streaming.job import StreamJob
+from moodwire.sources.tables import bytes_per_batch
+from moodwire.streaming.job import CheckingJob, StreamJob, await_all
 
 COUNTS = "topic string, item string, n bigint"
 TOTALS = f"{COUNTS}, envelopes bigint, last_arrived_at timestamp"
 
 
-class RunningTotals(StreamJob):
+class RunningTotals(CheckingJob):
     """Keeps the table `totals`, with the exact total of every item on the four count topics.
 
-    The totals live in Spark's state store, so a batch costs as much as the items that it names,
-    however many have been seen before.
+    A batch parses its envelopes once and stores only their sums, however many items have been seen before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = MergedTable(spark, f"{folder}/totals", TOTALS, _newest_totals)
-        self.rejects = BatchLog(spark, f"{folder}/rejects", schemas.REJECTED_MESSAGE)
+        self.totals = MergedTable(spark, f"{folder}/totals", TOTALS, _add_up_totals)
 
-    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        checked = decode_envelopes(source)
-        totals = unpack(accepted(checked)).groupBy("topic", "item").agg(
-            F.sum("n").alias("n"), F.count("*").alias("envelopes"), F.max("arrived_at").alias("last_arrived_at")
-        )
-        return [
-            self._start_aggregate(totals, every),
-            self._start_query("rejects", rejected(checked), self.rejects.append, every),
-        ]
+    def check(self, batch: DataFrame) -> DataFrame:
+        return decode_envelopes(batch)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the totals that have changed."""
-        self.totals.merge(batch, batch_id)
+    def consume(self, rows: DataFrame, batch_id: int) -> None:
+        self.totals.merge(_totals_of(rows), batch_id)
 
 
-class ExactLeaderboards(RunningTotals):
-    """Keeps the running totals, and the table `boards` with the leading items of each topic."""
+class ExactLeaderboards(CheckingJob):
+    """Keeps the running `totals` of the count topics, and the table `boards` with the leading items of each."""
 
     def __init__(self, spark: SparkSession, folder: str, sizes: Mapping[str, int] = BOARD_SIZES):
         super().__init__(spark, folder)
-        self.sizes = sizes
+        self._leading = LeadingTotals(spark, folder, TOTALS, _add_up_totals, sizes)
+        self.totals, self.boards = self._leading.totals, self._leading.boards
+
+    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        return self._leading.follow(super().start(source, every), every)
+
+    def check(self, batch: DataFrame) -> DataFrame:
+        return decode_envelopes(batch)
+
+    def consume(self, rows: DataFrame, batch_id: int) -> None:
+        self._leading.add(_totals_of(rows), batch_id)
+
+
+class LeadingTotals(StreamJob):
+    """The second half of a job: adds up the partial counts that the first half stores, into `totals` and `boards`.
+
+    The totals are held in Spark's state store, so finding the leaders costs as much as the items that a batch
+    names, and not a scan of all items.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        add_up: Callable[[DataFrame], DataFrame],
+        sizes: Mapping[str, int],
+    ):
+        super().__init__(spark, folder)
+        self._schema, self._add_up, self.sizes = schema, add_up, sizes
+        self._parts = BatchLog(spark, f"{folder}/parts", schema)
+        self.totals = MergedTable(spark, f"{folder}/totals", schema, _newest_totals)
         self.boards = Snapshots(spark, f"{folder}/boards", BOARD)
 
+    def add(self, counts: DataFrame, number: int) -> None:
+        """Store a numbered part of the counts, unless it has been stored before."""
+        self._parts.append(counts, number)
+
+    def follow(self, first_half: list[StreamingQuery], every: timedelta | None) -> list[StreamingQuery]:
+        """Start beside the queries that store the parts or, where those only take what is waiting, after them."""
+        if every is None:
+            await_all(first_half)
+        parts = Folder(self.spark, f"{self.folder}/parts")
+        parts.create()
+        reader = self.spark.readStream.schema(self._schema).option("maxBytesPerTrigger", bytes_per_batch(self.spark))
+        totals = self._add_up(reader.parquet(parts.path, recursiveFileLookup=True))
+        return [*first_half, self._start_aggregate(totals, every, name="totals")]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Totals only grow, so the new leaders are among the old ones and the items that have changed."""
         leaders = self.boards.read(before=batch_id).drop("rank")
@@ -112,6 +147,15 @@ class FrequentWordTracker(StreamJob):
         return self._sketch.report(self.summary.read(), share)
 
 
+def _totals_of(envelopes: DataFrame) -> DataFrame:
+    return _add_up_totals(unpack(envelopes).selectExpr("*", "1L AS envelopes", "arrived_at AS last_arrived_at"))
+
+
+def _add_up_totals(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n", "envelopes"))
+    return parts.groupBy("topic", "item").agg(*sums, F.max("last_arrived_at").alias("last_arrived_at"))
+
+
 def _newest_totals(versions: DataFrame) -> DataFrame:
     """Of several versions of an item's totals the newest is the largest, in every column."""
     measures = [F.max(name).alias(name) for name in versions.columns if name not in ("topic", "item")]

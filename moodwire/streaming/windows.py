@@ -1,33 +1,43 @@
 """Windowed counts over a stream of decoded posts that come in order of arrival."""
 
+import json
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import schemas
 from moodwire.functions.clock import HOUR, MINUTE, floor_time, interval_text, micros
-from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_items
+from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_counts
 from moodwire.operators.envelopes import INTERVAL, sum_counts
 from moodwire.operators.trends import BREAKDOWN, breakdown, combine_breakdowns, with_negative_share, with_sentiment
-from moodwire.operators.validation import check
-from moodwire.session import cached
-from moodwire.sources.outputs import BatchLog, MergedTable, Snapshots
-from moodwire.streaming.job import CheckingJob, StreamJob
+from moodwire.operators.validation import accepted, check, rejected
+from moodwire.session import cached, in_parallel
+from moodwire.sources.folders import Folder
+from moodwire.sources.outputs import BatchLog, MergedTable, Versions
+from moodwire.streaming.job import StreamJob
 
+_PROGRESS = "progress.json"
 WINDOW_COUNTS = "window_start timestamp, topic string, item string, n bigint"
 
 
-class FetchTimeCounts(CheckingJob):
+class _Progress(NamedTuple):
+    """Windows that start by `horizon` are closed. `pending` has each batch with later ones, and its first and last."""
+
+    horizon: int = -(2**62)
+    pending: tuple[tuple[int, int, int], ...] = ()
+
+
+class FetchTimeCounts(StreamJob):
     """Counts the four topics per window of fetch time, so that a replay gives the same windows.
 
     A post is set aside if it has no fetch time or arrives more than `lateness` after it. That
     depends on the post alone, whereas a watermark would drop different posts for different batch
     cuts, and a single fetch time in the future would make it drop good ones.
 
-    Once arrivals have passed a window's end by `lateness`, the window moves from the job's state,
-    `open_windows`, to the append-only table `closed_windows`.
+    A batch stores only its own counts. Once any arrival, even of a post set aside, has passed a window's end by
+    `lateness`, the window is summed into the append-only table `closed_windows`, and its partial counts go.
     """
 
     def __init__(
@@ -38,71 +48,91 @@ class FetchTimeCounts(CheckingJob):
         lateness: timedelta = 10 * MINUTE,
         rules: CountRules = DEFAULT_RULES,
     ):
-        super().__init__(spark, folder, rejects_schema=f"{schemas.TABLES['posts']}, reason string")
+        super().__init__(spark, folder)
+        self.rejects = BatchLog(spark, f"{folder}/rejects", f"{schemas.TABLES['posts']}, reason string")
         self.window, self.lateness, self.rules = window, lateness, rules
-        self.open_windows = Snapshots(spark, f"{folder}/open", WINDOW_COUNTS)
         self.closed_windows = BatchLog(spark, f"{folder}/closed", WINDOW_COUNTS)
+        self._partial = BatchLog(spark, f"{folder}/partial", WINDOW_COUNTS)
+        self._finished = Versions(spark, f"{folder}/progress")
 
-    def check(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         too_late = f"unix_micros(arrived_at) - unix_micros(fetched_at) > {micros(self.lateness)}"
-        return check(batch, {"fetched_at is missing": "fetched_at IS NULL", "the post arrived too late": too_late})
-
-    def consume(self, rows: DataFrame, batch_id: int) -> None:
-        now = rows.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        if now is None:
-            return
-        windowed = rows.withColumn("window_start", floor_time("fetched_at", self.window))
-        fresh = topic_items(windowed, "window_start", rules=self.rules).withColumn("n", F.lit(1))
-        is_closed = F.unix_micros("window_start") <= now - micros(self.window + self.lateness)
-        with cached(sum_counts(self.open_windows.read(before=batch_id).unionByName(fresh), "window_start")) as counts:
-            # The open windows come last, because readers take them as the mark of a finished batch.
-            self.closed_windows.append(counts.where(is_closed), batch_id)
-            self.open_windows.write(counts.where(~is_closed), batch_id)
+        checked = check(batch, {"fetched_at is missing": "fetched_at IS NULL", "the post arrived too late": too_late})
+        start, before = F.when(F.isnull("reason"), floor_time("fetched_at", self.window)), self._progress(batch_id)
+        with cached(checked):
+            times = F.max("arrived_at"), F.min(start), F.max(start)
+            now, first, last = checked.agg(*map(F.unix_micros, times)).first()
+            if now is None:
+                return
+            horizon = max(before.horizon, now - micros(self.window + self.lateness))
+            windowed = accepted(checked.withColumn("window_start", start))
+            with cached(topic_counts(windowed, "window_start", rules=self.rules)) as fresh:
+                due = self._open_counts(before, until=horizon).unionByName(fresh).where(~_starts_after(horizon))
+                outputs = [
+                    lambda: self.closed_windows.append(sum_counts(due, "window_start"), batch_id),
+                    lambda: self._partial.append(fresh.where(_starts_after(horizon)), batch_id),
+                    lambda: self.rejects.append_if_any(rejected(checked), batch_id),
+                ]
+                in_parallel(batch.sparkSession, outputs)
+        pending = [*before.pending, *([(batch_id, first, last)] if first is not None else [])]
+        self._finish(batch_id, before, _Progress(horizon, tuple(entry for entry in pending if entry[2] > horizon)))
+
+    def open_windows(self) -> DataFrame:
+        """The counts of the windows that can still change."""
+        return sum_counts(self._open_counts(self._progress()), "window_start")
 
     def counts(self) -> DataFrame:
         """The counts of all windows, open ones included.
 
         A post that comes out of order adds a second row to a closed window, so the rows are summed.
         """
-        unfinished = max(self.open_windows.versions.numbers(), default=-1) + 1
-        stored = self.closed_windows.read(before=unfinished).unionByName(self.open_windows.read(before=unfinished))
+        unfinished = max(self._finished.numbers(), default=-1) + 1
+        stored = self.closed_windows.read(before=unfinished).unionByName(self._open_counts(self._progress(unfinished)))
         return sum_counts(stored, "window_start")
 
+    def _progress(self, before: int | None = None) -> _Progress:
+        for batch_id in self._finished.numbers(before)[-1:]:
+            return _Progress(*json.loads(Folder(self.spark, self._finished.path(batch_id)).read_text(_PROGRESS)))
+        return _Progress()
+
+    def _open_counts(self, progress: _Progress, until: float = float("inf")) -> DataFrame:
+        """The partial counts of open windows, from just those batches that have one starting by `until`."""
+        batches = [batch_id for batch_id, first, _ in progress.pending if first <= until]
+        return self._partial.read_batches(batches).where(_starts_after(progress.horizon))
+
+    def _finish(self, batch_id: int, before: _Progress, after: _Progress) -> None:
+        """Mark a batch as finished, and remove what even a repetition of it would not read."""
+        self._finished.publish(lambda path: Folder(self.spark, path).write_text(_PROGRESS, json.dumps(after)), batch_id)
+        self._finished.retire(self._finished.numbers(batch_id)[:-1])
+        needed = {number for number, _, _ in before.pending}
+        self._partial.batches.retire(set(self._partial.batches.numbers(batch_id)) - needed)
+
 
 class SlidingSentiment(StreamJob):
-    """Keeps the sentiment breakdown of every window of `length` that starts at a multiple of `slide`.
+    """Keeps the sentiment breakdown of every window of arrival time, of `length`, from each multiple of `slide`.
 
-    Windows are of arrival time. One leaves the state store when arrivals have passed its end by
-    `disorder`, which must cover how far the partitions of the source can drift apart.
+    A batch stores its own counts, which add up. So there is no watermark, and a post counts however late it is read.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: timedelta = HOUR,
-        slide: timedelta = 5 * MINUTE,
-        disorder: timedelta = HOUR,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, length: timedelta = HOUR, slide: timedelta = 5 * MINUTE):
         super().__init__(spark, folder)
-        self.length, self.slide, self.disorder = length, slide, disorder
+        self.length, self.slide = length, slide
         schema = f"window_start timestamp, {', '.join(f'{name} bigint' for name in BREAKDOWN)}"
-        self._windows = MergedTable(spark, f"{folder}/windows", schema, _newest_windows)
-
-    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        window = F.window("arrived_at", interval_text(self.length), interval_text(self.slide))
-        posts = with_sentiment(source).withWatermark("arrived_at", interval_text(self.disorder))
-        windows = posts.groupBy(window).agg(*breakdown()).selectExpr("window.start AS window_start", *BREAKDOWN)
-        return [self._start_aggregate(windows, every)]
+        self._windows = MergedTable(spark, f"{folder}/windows", schema, _add_up_windows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the windows that have changed."""
-        self._windows.merge(batch, batch_id)
+        window = F.window("arrived_at", interval_text(self.length), interval_text(self.slide))
+        counts = with_sentiment(batch).groupBy(window).agg(*breakdown())
+        self._windows.merge(counts.selectExpr("window.start AS window_start", *BREAKDOWN), batch_id)
 
     def windows(self) -> DataFrame:
         """The stored breakdown and negative share of all windows, open ones included."""
         return with_negative_share(self._windows.read())
 
 
-def _newest_windows(versions: DataFrame) -> DataFrame:
-    return versions.groupBy("window_start").agg(*combine_breakdowns(F.max))
+def _starts_after(horizon: int) -> Column:
+    return F.col("window_start") > F.timestamp_micros(F.lit(horizon))
+
+
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start").agg(*combine_breakdowns(F.sum))

@@ -39,6 +39,17 @@ def test_one_day_can_be_loaded(spark, run, odd_dir, folder):
     assert [row["post_id"] for row in records(PostArchive(spark, folder).read())] == [999]
 
 
+def test_kafka_options_reach_the_connector(run, folder, monkeypatch):
+    def stop_before_connecting(topics, *names):
+        raise ConnectionError(topics.options)
+
+    monkeypatch.setattr("moodwire.cli.KafkaTopics.subscribe", stop_before_connecting)
+    options = {"maxOffsetsPerTrigger": "25", "kafka.client.id": "a=b"}
+    with pytest.raises(ConnectionError) as stopped:
+        run("count", folder, "--brokers", "broker:9092", *(f"--kafka-option={k}={v}" for k, v in options.items()))
+    assert stopped.value.args == ({"kafka.bootstrap.servers": "broker:9092", **options},)
+
+
 def test_equal_landed_lines_get_ids_of_their_own(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "200")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")

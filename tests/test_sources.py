@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire import schemas
-from moodwire.jobs.corpus import write_clean_corpus
+from moodwire.jobs.corpus import load_raw_files, write_clean_corpus
 from moodwire.session import in_parallel
 from moodwire.sources import folders
 from moodwire.sources.corpus_csv import parse_raw_records, read_corpus_csv, read_raw_files, write_corpus_csv
@@ -94,6 +94,14 @@ def test_compaction_does_not_change_a_merged_table(spark, folder):
     assert len(Folder(spark, f"{folder}/changes").names()) == 3
 
 
+def test_a_large_merged_table_is_not_rewritten_for_a_few_changes(spark, folder, monkeypatch):
+    monkeypatch.setattr("moodwire.sources.outputs._FOLDER_BYTES", 0)
+    table = MergedTable(spark, folder, "id bigint", lambda rows: rows.distinct(), compact_every=1)
+    for batch_id, size in enumerate([50_000, 1, 1]):
+        table.merge(spark.range(size, numPartitions=1), batch_id)
+    assert Folder(spark, f"{folder}/compacted").names() == [f"{0:012}"]
+
+
 def test_a_daily_load_rewrites_only_the_days_that_it_names(spark, folder):
     first, second = date(2021, 4, 5), date(2021, 4, 6)
     table = DailyTable(spark, folder, "id bigint, day date", "day")
@@ -165,6 +173,32 @@ def test_a_corpus_with_windows_line_ends_keeps_its_labels(spark, tmp_path):
     assert records(read_corpus_csv(spark, str(tmp_path))) == [expected]
 
 
+def test_a_corpus_with_mixed_line_ends_keeps_its_labels_and_a_damaged_one_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b',text,sentiment_category\n0,"a\r\nb",negative\n')
+    (tmp_path / "b.csv").write_bytes(b',text,sentiment_category\r\n1,"a\nb",negative\r\n2,c,negative\n')
+    expected = [(0, "a\r\nb", "negative"), (1, "a\nb", "negative"), (2, "c", "negative")]
+    assert sorted(read_corpus_csv(spark, str(tmp_path)).collect()) == expected
+    (tmp_path / "c.csv").write_bytes(b',text,sentiment_category\n3,"cut on purpose\n')
+    with pytest.raises(Exception, match="c.csv: the record is not well-formed"):
+        read_corpus_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("split_bytes", ["45", "1MB"])
+def test_good_records_survive_broken_ones_however_a_file_is_split(spark, tmp_path, folder, setting, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    texts = ["plain", "also plain", 'with "quotes",\r\nand' + "\nmany lines" * 15, "\n", "last"]
+    good = [csv_record(n, text, "negative").replace("\"['a', 'b']\"", "") for n, text in enumerate(texts)]
+    # Deliberately damaged records.
+    broken = ['0,"cut', csv_record(9, "x", "negative").replace(",x,", ',"bad"quote,'), '1,"cut']
+    lines = [broken[0], *good[:3], broken[1], good[3], broken[2], good[4]]
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    outcome = load_raw_files(spark, f"{tmp_path}/*.csv", folder)
+    found = outcome.accepted.select("row_id", "tweet_id", "t1", "text", "lang").collect()
+    assert sorted(found) == sorted([(n, None, 0, text, "en") for n, text in enumerate(texts)] * 2)
+    assert sorted(row["payload"] for row in records(outcome.rejected)) == sorted(broken * 2)
+
+
 def test_repeated_records_of_one_raw_file_get_ids_of_their_own(spark, tmp_path):
     (tmp_path / "raw.csv").write_text(f"{csv_record(0, 'sad', 'negative')}\n" * 3)
     assert len({row["record_id"] for row in records(read_raw_files(spark, str(tmp_path)))}) == 3

@@ -15,17 +15,19 @@ from moodwire.jobs.training import train_scoring_model
 from moodwire.operators.messages import read_payloads
 from moodwire.operators.statuses import Subscription
 from moodwire.plans import counts_sql, ingest_sql, streams, streams_sql
+from moodwire.plans.shared_sql import leaders
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import BYTES_PER_BATCH_SETTING, lines_as_messages, read_input, stream_input
 from moodwire.sources.topics import FileTopics
 from moodwire.streaming.application import Application, CountingChain
-from moodwire.streaming.counting import Enricher
-from moodwire.streaming.dashboard import Dashboard, RecentFeed, dashboard_messages
+from moodwire.streaming.backfill import BackfilledTotals
+from moodwire.streaming.counting import Enricher, TimedFanOut
+from moodwire.streaming.dashboard import Dashboard, TimedDashboard, dashboard_messages
 from moodwire.streaming.pacing import Pace, drain_at_pace
 from moodwire.streaming.producer import PUBLISHED_POST, HourlyScores
 from moodwire.streaming.totals import FirstDeliveryTotals, FrequentWordTracker, RunningTotals
 from moodwire.streaming.windows import FetchTimeCounts, SlidingSentiment
-from tests.helpers import assert_matches_sql, assert_same_rows, at, records, run_sql, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, records, run_sql, write_table
 from tests.odd_tables import odd_tables
 
 TABLES = odd_tables()
@@ -140,14 +142,42 @@ def test_redeliveries_are_recognized_across_batches_and_restarts(spark, run_in_p
 def test_fetch_time_windows_close_without_losing_posts(spark, run_in_pieces, folder, odd_dir):
     job = run_in_pieces(lambda: FetchTimeCounts(spark, folder), ["posts"], crash_after="closed")
     assert_matches_sql(job.counts(), streams_sql.STREAM_EVENT_TIME_COUNTS, odd_dir)
-    closed, still_open = records(job.closed_windows.read()), records(job.open_windows.read())
+    closed, still_open = records(job.closed_windows.read()), records(job.open_windows())
     assert len(closed) + len(still_open) == job.counts().count()
 
     posts = TABLES["posts"]
     counted = [row for row in posts if row.get("fetched_at") and row["arrived_at"] - row["fetched_at"] <= job.lateness]
     assert job.rejects.read().count() == len(posts) - len(counted)
-    horizon = max(row["arrived_at"] for row in counted) - job.lateness - job.window
-    assert max(row["window_start"] for row in closed) <= horizon < min(row["window_start"] for row in still_open)
+    horizon = max(row["arrived_at"] for row in posts) - job.lateness - job.window
+    assert max(row["window_start"] for row in closed) <= horizon
+    assert all(row["window_start"] > horizon for row in still_open)
+
+
+def test_a_batch_of_only_late_posts_closes_windows_and_untouched_ones_are_not_rewritten(spark, folder):
+    job = FetchTimeCounts(spark, folder)
+    for batch_id, (fetched, arrived) in enumerate([(0, 1), (60, 61), (0, 630), (0, 108_000), (0, 108_001)]):
+        post = {"post_id": 1, "fetched_at": at(seconds=fetched), "arrived_at": at(seconds=arrived)}
+        job.process(frame(spark, [post], schemas.TABLES["posts"]), batch_id)
+        stored = spark.read.parquet(f"{folder}/partial/*").count()
+        assert (stored, job.open_windows().count()) == [(1, 1), (2, 2), (2, 1), (1, 0), (0, 0)][batch_id]
+    assert job.closed_windows.read().count() == 2 and job.rejects.read().count() == 3
+
+
+def test_a_post_that_is_read_a_day_late_still_counts_in_its_sliding_windows(spark, tmp_path, folder):
+    job = SlidingSentiment(spark, folder)
+    for part, days in enumerate([1, 2, 0]):
+        write_table(tmp_path, "posts", [{"post_id": part, "polarity": 0.9, "arrived_at": at(days=days)}], part)
+        job.drain(stream_input(spark, str(tmp_path), "posts"))
+    assert job.windows().count() == 3 * 12
+
+
+def test_backfilled_totals_skip_what_the_archive_holds_and_resume(spark, run_in_pieces, folder, tmp_path):
+    cutover = sorted(row["arrived_at"] for row in TABLES["post_messages"])[20]
+    write_table(tmp_path / "input", "posts", [row | {"arrived_at": cutover} for row in TABLES["posts"]])
+    archive = read_input(spark, str(tmp_path / "input"), "posts")
+    job = run_in_pieces(lambda: BackfilledTotals(spark, folder, archive), ["post_messages"], crash_after="parts")
+    assert_matches_sql(job.totals.read(), streams_sql.BACKFILL_THEN_STREAM_JOB, tmp_path / "input")
+    assert_matches_sql(job.boards.read(), leaders(f"({streams_sql.BACKFILL_THEN_STREAM_JOB})"), tmp_path / "input")
 
 
 def test_sliding_windows_are_kept_current(spark, run_in_pieces, folder, odd_dir):
@@ -198,11 +228,18 @@ def test_the_application_resumes_with_every_line_accounted_for(spark, run_in_pie
 
 
 @pytest.mark.parametrize(
-    "name", ["dashboard_leaderboards_job", "stream_counts_without_redeliveries", "stream_fan_out_job"]
+    ("name", "table"),
+    [
+        ("dashboard_leaderboards_job", "count_messages"),
+        ("dashboard_snapshot_job", "count_messages"),
+        ("stream_counts_without_redeliveries", "posts"),
+        ("stream_event_time_counts", "posts"),
+        ("stream_sliding_sentiment", "posts"),
+        ("stream_fan_out_job", "post_messages"),
+    ],
 )
-def test_a_shuffled_table_too_large_for_one_batch_gives_the_same_result(spark, odd_dir, setting, name):
-    sizes = [Folder(spark, odd_dir).size(f"{table}.parquet") for table in ("posts", "post_messages", "count_messages")]
-    setting(BYTES_PER_BATCH_SETTING, min(sizes) - 1)
+def test_a_shuffled_table_too_large_for_one_batch_gives_the_same_result(spark, odd_dir, setting, name, table):
+    setting(BYTES_PER_BATCH_SETTING, Folder(spark, odd_dir).size(f"{table}.parquet") // 3 + 1)
     assert_matches_sql(getattr(streams, name)(spark, odd_dir), getattr(streams_sql, name.upper()), odd_dir)
 
 
@@ -229,30 +266,20 @@ def test_live_stages_pick_up_files_that_land_while_they_run(spark, tmp_path, fol
             query.stop()
 
 
-def test_a_paced_backlog_comes_in_order_in_capped_polls_and_resumes(spark, odd_dir, folder):
+def test_a_paced_backlog_is_taken_once_also_when_it_is_drained_again(spark, odd_dir, folder):
     messages = read_input(spark, odd_dir, "enriched_messages").withColumn("topic", F.lit(schemas.FEED_TOPIC))
-    pace, job = Pace(100, timedelta(milliseconds=100)), RecentFeed(spark, f"{folder}/recent")
-    polls, crashes = {}, [CRASH]
-
-    def refresh(poll, number):
-        polls[number] = sorted(records(poll), key=arrival_order)
-        job.process(poll, number)
-        if number == 1 and crashes:
-            raise RuntimeError(crashes.pop())
-
-    with pytest.raises(StreamingQueryException, match=CRASH):
-        drain_at_pace(messages, folder, pace, refresh)
-    drain_at_pace(messages, folder, pace, refresh)
-    in_order = sorted(records(messages), key=arrival_order)
-    assert list(polls.values()) == [in_order[:100], in_order[100:200], in_order[200:]]
-    assert_matches_sql(job.feed.read().drop("arrived_at"), streams_sql.DASHBOARD_FEED_JOB, odd_dir)
+    first, second = (records(drain_at_pace(messages, folder, Pace(100, timedelta(milliseconds=100)))) for _ in "12")
+    assert_same_rows(first, second)
+    assert len(first) >= 3 and max(row["messages"] for row in first) == 100
+    assert_same_rows(records(spark.read.parquet(f"{folder}/taken").drop("refreshed_at")), records(messages))
 
 
 def test_the_paced_intake_takes_every_message_and_respects_both_paces(spark, odd_dir):
     rows = records(streams.stream_paced_intake(spark, odd_dir))
-    assert sum(row["messages"] for row in rows) == len(TABLES["enriched_messages"]) + len(TABLES["count_messages"])
-    for cap, seconds in ((25, 0.1), (50, 0.25)):
-        refreshes = [row for row in rows if row["max_messages"] == cap]
+    counts = [row for row in TABLES["count_messages"] if row["topic"] in schemas.COUNT_TOPICS]
+    assert sum(row["messages"] for row in rows) == len(TABLES["enriched_messages"]) + len(counts)
+    for topic, cap, seconds in ((schemas.FEED_TOPIC, 25, 0.1), (schemas.WORDS, 50, 0.25)):
+        refreshes = [row for row in rows if row["topic"] == topic]
         assert max(row["messages"] for row in refreshes) == cap
         times = sorted({row["refreshed_at"] for row in refreshes})
         assert (times[-1] - times[0]).total_seconds() >= seconds * (len(times) - 2)
@@ -260,8 +287,34 @@ def test_the_paced_intake_takes_every_message_and_respects_both_paces(spark, odd
 
 def test_stage_timings_cover_every_post(spark, odd_dir):
     rows = records(streams.stream_stage_timings(spark, odd_dir))
-    assert sorted(row["batch_id"] for row in rows) == list(range(streams.TIMED_BATCHES))
     assert sum(row["posts"] for row in rows) == len(run_sql(streams_sql.STREAM_ENRICHED_POSTS, odd_dir))
+    assert all(0 < row["collect_seconds"] + row["publish_seconds"] < row["total_seconds"] for row in rows)
+
+
+def test_a_slow_batch_does_not_keep_up_however_many_intervals_it_covers(spark, tmp_path, folder, setting):
+    class SlowTopics:
+        def publish(self, messages, batch_id):
+            time.sleep(0.9)
+
+    for part in range(3):
+        write_table(tmp_path, "post_messages", TABLES["post_messages"][part::3], part)
+    setting(BYTES_PER_BATCH_SETTING, 1)
+    job = TimedFanOut(spark, folder, SlowTopics())
+    job.drain(stream_input(spark, str(tmp_path), "post_messages"))
+    assert [row["keeps_up"] for row in records(job.timings())] == [False] * 3
+    leisurely = TimedFanOut(spark, folder, SlowTopics(), interval=timedelta(hours=1))
+    assert [row["keeps_up"] for row in records(leisurely.timings())] == [True] * 3
+
+
+def test_timed_refreshes_account_for_every_message_and_leave_the_panels_alone(spark, run_in_pieces, folder, odd_dir):
+    tables = ["enriched_messages", "count_messages"]
+    job = run_in_pieces(lambda: TimedDashboard(spark, folder), tables, "refreshes", combine=dashboard_messages)
+    assert_matches_sql(job.panels.read(), streams_sql.DASHBOARD_SNAPSHOT_JOB, odd_dir)
+    rows = records(job.overruns())
+    sizes = Counter(row["topic"] for row in TABLES["count_messages"] if row["topic"] in schemas.COUNT_TOPICS)
+    assert {row["topic"]: row["messages"] for row in rows} == {**sizes, "result": len(TABLES["enriched_messages"])}
+    valid = sum(len(TABLES[table]) - len(rejected_ids(odd_dir, table)) for table in tables)
+    assert sum(row["valid_messages"] for row in rows) == valid
     for row in rows:
-        assert 0 < row["collect_seconds"] < row["total_seconds"]
-        assert row["keeps_up"] == (row["total_seconds"] <= 0.8 * row["intervals"])
+        assert row["refreshes"] == 3 and 0 < row["mean_seconds"] <= row["max_seconds"]
+        assert (row["overruns"] == 0) == (row["max_seconds"] <= row["period_seconds"])
