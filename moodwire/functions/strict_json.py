@@ -5,11 +5,12 @@ string "5" and ignores whatever follows the object, and `to_json` puts NaN in qu
 as variants first keeps their JSON types visible, so that they can be checked.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructField, StructType
 
 from moodwire.functions.sql import ColumnOrName, quoted
 
@@ -20,6 +21,8 @@ _VARIANT_KINDS = {
     "bigint": "'BIGINT'",
     "double": "'DECIMAL', 'DOUBLE', 'BIGINT'",
 }
+# A field name that is new in every process, so that no payload can supply it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def parse_object(payload: ColumnOrName, names: Iterable[str], kind: DataType) -> Column:
@@ -27,12 +30,15 @@ def parse_object(payload: ColumnOrName, names: Iterable[str], kind: DataType) ->
 
     A variant keeps its JSON type, and a string takes anything else as its JSON text.
     """
-    # Between brackets and before a final element, anything that trails the object is an error.
-    enclosed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    objects = ArrayType(StructType([StructField(name, kind) for name in names]))
-    parsed = F.from_json(enclosed, objects, {"allowSingleQuotes": "false"})
-    only_element = F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 2, F.get(found, 0)))
-    return F.get(only_element, 0)
+    # Between brackets and before a marked final element, anything that trails the object is an error.
+    enclosed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARK}":0}}]'))
+    fields = [*(StructField(name, kind) for name in names), StructField(_END_MARK, IntegerType())]
+    parsed = F.from_json(enclosed, ArrayType(StructType(fields)), {"allowSingleQuotes": "false"})
+
+    def only_element(found: Column) -> Column:
+        return F.when(F.get(found, 1)[_END_MARK].isNotNull(), F.get(found, 0))
+
+    return F.get(F.transform(F.array(parsed), only_element), 0)
 
 
 def typed_fields(variants: str, schema: StructType) -> list[str]:

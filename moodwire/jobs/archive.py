@@ -4,7 +4,9 @@ A load takes effect in one step at its very end, so one that was stopped can sim
 and running a finished one again changes nothing. Load a day only once it is over.
 """
 
+import json
 from datetime import UTC, date, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,45 +17,59 @@ from moodwire.operators.counts import DEFAULT_RULES, CountRules, topic_items
 from moodwire.operators.deliveries import latest_delivery
 from moodwire.operators.envelopes import sum_counts
 from moodwire.operators.validation import accepted, check, rejected
-from moodwire.sources.outputs import BatchLog, DailyTable
+from moodwire.sources.folders import Folder
+from moodwire.sources.outputs import BatchLog, DailyTable, Versions
 
 _DELIVERED = ["post_id", "text", "fetched_at", "hashtags", "user_location", "polarity", "arrived_at"]
 _ARCHIVE = """
     post_id bigint, text string, fetched_at timestamp, hashtags array<string>, user_location string,
-    polarity double, arrived_at timestamp, first_arrived_at timestamp, deliveries bigint, stored_day date
+    polarity double, arrived_at timestamp, first_arrived_at timestamp, deliveries bigint
 """
+_MERGED_DAYS = "_days.json"
 _HISTORY = "fetched_day date, topic string, item string, n bigint"
 
 
 class PostArchive:
     """Every post once, in its latest version, with its first arrival and its number of deliveries.
 
-    A post stays in the partition of the day that first brought it. A load reads only the ids of the
-    whole archive, and rewrites only the days that hold posts delivered again.
+    A load stores only its own day's posts, and reading merges the loads. Once the unmerged ones hold
+    `COMPACT_AT` times the bytes of the last compacted version, that is rewritten with them.
     """
 
+    COMPACT_AT = 2
+
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = DailyTable(spark, f"{folder}/posts", _ARCHIVE, "stored_day")
+        self._spark = spark
+        self._loads = BatchLog(spark, f"{folder}/posts/loads", _ARCHIVE)
+        self._compacted = Versions(spark, f"{folder}/posts/compacted")
 
     def load(self, day: date, deliveries: DataFrame) -> None:
         """Insert the new posts of `day` and update the known ones."""
-        if self.table.has_load(day):
-            return
-        known = self.table.read().join(deliveries.select("post_id").distinct(), "post_id")
-        stored = self.table.read(_days(known, F.col("stored_day")))
-        without_copies = deliveries.select(*_DELIVERED).distinct()
-        fresh = without_copies.selectExpr("*", "arrived_at AS first_arrived_at", "1L AS deliveries")
-        merged = latest_delivery(
-            stored.unionByName(fresh, allowMissingColumns=True),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            F.sum("deliveries").alias("deliveries"),
-            F.coalesce(F.max("stored_day"), F.lit(day)).alias("stored_day"),
-        )
-        self.table.replace_days(merged, day)
+        arrivals = F.min("arrived_at").alias("first_arrived_at"), F.count_distinct("arrived_at").alias("deliveries")
+        self._loads.append(latest_delivery(deliveries.select(*_DELIVERED), *arrivals), day.toordinal())
+        days, newest = self._loads.batches.numbers(), self._compacted.numbers()[-1:]
+        unmerged = self._unmerged(days, newest)
+        if len(unmerged) > 2 and self._loads.batches.size(unmerged) >= self.COMPACT_AT * self._compacted.size(newest):
+            self._compacted.publish(partial(self._compact, days, newest))
 
     def read(self) -> DataFrame:
         """The archive as it stands."""
-        return self.table.read().drop("stored_day")
+        return self._merged(self._loads.batches.numbers(), self._compacted.numbers()[-1:])
+
+    def _compact(self, days: list[int], newest: list[int], path: str) -> None:
+        self._merged(days, newest).write.parquet(path)
+        Folder(self._spark, path).write_text(_MERGED_DAYS, json.dumps(days))
+
+    def _unmerged(self, days: list[int], newest: list[int]) -> set[int]:
+        listed = (Folder(self._spark, self._compacted.path(version)).read_text(_MERGED_DAYS) for version in newest)
+        return set(days).difference(*map(json.loads, listed))
+
+    def _merged(self, days: list[int], newest: list[int]) -> DataFrame:
+        parts = self._loads.read_batches(self._unmerged(days, newest))
+        for version in newest:
+            parts = parts.union(self._spark.read.schema(_ARCHIVE).parquet(self._compacted.path(version)))
+        arrivals = F.min("first_arrived_at").alias("first_arrived_at"), F.sum("deliveries").alias("deliveries")
+        return latest_delivery(parts, *arrivals)
 
 
 class DailyCounts:

@@ -1,8 +1,12 @@
-"""Reducing the deliveries of a post, which may be repeated or changed, to one row."""
+"""Reducing the deliveries of a post, which may be repeated or changed, to one row, and the gaps between them."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.functions.clock import MINUTE, floor_time, micros, micros_between
+
 
 def latest_delivery(posts: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per `post_id`, with the values that arrived last and any further `aggregates`."""
@@ -14,6 +18,25 @@ def earliest_delivery(posts: DataFrame, *aggregates: Column) -> DataFrame:
     return _one_per_post(posts, F.min_by(_values(posts), "arrived_at"), aggregates)
 
 
+def silences(statuses: DataFrame, longer_than: timedelta = 5 * MINUTE) -> DataFrame:
+    """The stretches in which no new status `id` was fetched, with the last id before each and the first after it.
+
+    No silence fits within a slot of its own length. So only each slot's first and last receipt are put in order,
+    a hundred thousand rows for a year, however many statuses it has.
+    """
+    receipts = statuses.groupBy("id").agg(F.min("fetched_at").alias("time"))
+    ends = F.min(F.struct("time", "id")).alias("first"), F.max(F.struct("time", "id")).alias("last")
+    slots = receipts.groupBy(floor_time("time", longer_than).alias("slot")).agg(*ends)
+    gaps = slots.withColumn("before", F.lag("last").over(Window.orderBy("slot"))).select(
+        F.col("before.time").alias("silent_from"),
+        F.col("first.time").alias("silent_until"),
+        micros_between("before.time", "first.time").alias("silent_micros"),
+        F.col("before.id").alias("last_id"),
+        F.col("first.id").alias("next_id"),
+    )
+    return gaps.where(F.col("silent_micros") > micros(longer_than))
+
+
 def _values(posts: DataFrame) -> Column:
     return F.struct(*(name for name in posts.columns if name != "post_id"))
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,6 +16,7 @@ from moodwire.operators.messages import check_payload_fields, evaluated_once
 INTERVAL = timedelta(milliseconds=800)
 CHARACTERS_PER_PART = 200_000
 
+_OPENING, _CLOSING = '{"data":[', "]}"
 _TOPICS = ", ".join(map(quoted, schemas.COUNT_TOPICS))
 # Spark reads both halves of a pair as strings, so their JSON types are checked on the text of the list.
 _PAIR = r'\[\s*+(?:null|"(?:[^"\\]++|\\.)*+")\s*+,\s*+[1-9][0-9]*+\s*+\]'
@@ -63,14 +64,13 @@ def interval_envelopes(
     posts: DataFrame,
     interval: timedelta = INTERVAL,
     rules: CountRules = DEFAULT_RULES,
-    characters_per_part: int | None = CHARACTERS_PER_PART,
+    characters_per_part: int = CHARACTERS_PER_PART,
 ) -> DataFrame:
     """Count posts per interval of arrival time, and pack the counts with their `pairs` and `total`.
 
     An interval with posts gets an envelope on every topic, if only an empty one. In a burst, the
     items are dealt out over one numbered `part` for every so many characters posted, and consumers
     add the parts up like any other envelopes. That bounds the size of a message and of a group.
-    With `None`, an interval has exactly one envelope per topic.
     """
     timed = posts.withColumn("interval_start", floor_time("arrived_at", interval))
     counts = _with_parts(topic_counts(timed, "interval_start", rules=rules), timed, characters_per_part)
@@ -84,21 +84,30 @@ def interval_envelopes(
         "if(reached = topic, n, 0) AS n",
     )
     return entries.groupBy("interval_start", "topic", "part").agg(
-        F.expr("""concat('{"data":[', array_join(sort_array(collect_list(pair)), ','), ']}') AS payload"""),
+        _payload_of("pair"),
         F.expr("count(pair) AS pairs"),
         F.expr("sum(n) AS total"),
     )
 
 
+def joined_parts(envelopes: DataFrame) -> DataFrame:
+    """Exactly one envelope per interval and topic. The parts were packed in parallel, and are only strung together."""
+    inner = f"nullif(substring(payload, {len(_OPENING) + 1}, length(payload) - {len(_OPENING + _CLOSING)}), '')"
+    sizes = F.sum("pairs").alias("pairs"), F.sum("total").alias("total")
+    return envelopes.groupBy("interval_start", "topic").agg(F.min("part").alias("part"), _payload_of(inner), *sizes)
+
+
+def _payload_of(pairs: str) -> Column:
+    return F.expr(f"concat('{_OPENING}', array_join(collect_list({pairs}), ','), '{_CLOSING}') AS payload")
+
+
 def as_messages(envelopes: DataFrame, batch_id: int) -> DataFrame:
     """Packed envelopes as messages, dated by the start of their interval."""
     message_id = f"xxhash64('{batch_id}', interval_start, topic, part)"
     return envelopes.selectExpr("topic", f"{message_id} AS message_id", "interval_start AS arrived_at", "payload")
 
 
-def _with_parts(counts: DataFrame, posts: DataFrame, characters: int | None) -> DataFrame:
-    if characters is None:
-        return counts.selectExpr("*", "0L AS part")
+def _with_parts(counts: DataFrame, posts: DataFrame, characters: int) -> DataFrame:
     parts = f"ceil(sum(octet_length(concat_ws(' ', text, hashtags, user_location)) + 1) / {characters})"
     # Only bursts take part in the join, so adaptive execution finds that side tiny.
     bursts = posts.groupBy("interval_start").agg(F.expr(f"{parts} AS parts")).where("parts > 1")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.jobs.ingest import enrich_posts
+from moodwire.operators.deliveries import silences
 from moodwire.operators.feed import last_fetched, latency_by_stage, search
 from moodwire.sources.folders import scratch_path
 from moodwire.sources.tables import read_input
@@ -32,3 +33,8 @@ def feed_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how long posts took to reach the counting stage and the dashboard."""
     return latency_by_stage(read_input(spark, data_dir, "enriched_messages"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of over five minutes in which the producer received no new status."""
+    return silences(read_input(spark, data_dir, "statuses"))

@@ -37,3 +37,11 @@ STAGE_LATENCY = f"""
     )
     GROUP BY ALL
 """
+
+FEED_OUTAGES = """
+    WITH receipts AS (SELECT id, min(epoch_us(fetched_at)) AS micros FROM statuses GROUP BY id)
+    SELECT make_timestamp(lag(micros) OVER in_order) AS silent_from, make_timestamp(micros) AS silent_until,
+           micros - lag(micros) OVER in_order AS silent_micros,
+           lag(max(id)) OVER in_order AS last_id, min(id) AS next_id
+    FROM receipts GROUP BY micros WINDOW in_order AS (ORDER BY micros) QUALIFY silent_micros > 300000000
+"""

@@ -32,6 +32,7 @@ STAMPS = [
 BROKEN = [
     None, "", "  ", "hello", "null", "42", "[]", '"text"', "{", "{}", '{"text": "cut", "polarity": 0.5',
     '[{"text": "a", "polarity": 1}]', '{"text": "a", "polarity": 1} trailing', "{'text': 'a', 'polarity': 1}",
+    '{"text":"a","polarity":0.5},null] junk', '{"text":"a","polarity":0.5},{}', '{"text":"a","polarity":0.5}]',
 ]
 BAD_PAIRS = [["a"], ["a", None], ["a", 0], ["a", -1], ["a", "2"], ["a", 1.0], ["a", True], [5, 1], ["a", 1, 1], None]
 CATEGORIES = ["very negative", "negative", "negative", "neutral", "positive", "very positive", "Negative", "NA", None]

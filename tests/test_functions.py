@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from moodwire import schemas
@@ -61,8 +62,17 @@ def test_keywords_match_whole_terms_in_ascii_case_only(spark):
     assert dict(zip(cases, matches)) == cases
 
 
-def test_the_stop_list_has_179_words():
-    assert len(set(text.STOP_WORDS)) == 179
+def test_the_stop_list_is_sparks_english_one_with_contraction_stems_for_most_contractions(spark):
+    added = """
+        ain aren couldn d didn doesn hadn hasn haven isn ll m ma mightn mightn't mustn needn needn't o re shan
+        should've shouldn that'll ve wasn weren won wouldn y
+    """
+    removed = """
+        can't cannot could he'd he'll he's here's how's i'd i'll i'm i've let's ought she'd she'll that's there's
+        they'd they'll they're they've we'd we'll we're we've what's when's where's who's why's would
+    """
+    expected = {*StopWordsRemover.loadDefaultStopWords("english"), *added.split()} - set(removed.split())
+    assert sorted(text.STOP_WORDS) == sorted(expected) and len(expected) == 179
 
 
 def test_word_lists_may_hold_any_character(spark):

@@ -14,7 +14,15 @@ from moodwire.functions.text import STOP_WORDS
 from moodwire.jobs.archive import DailyCounts, PostArchive, daily_deliveries
 from moodwire.operators.corpus import with_folds, with_label, with_split
 from moodwire.operators.counts import CountRules, topic_counts
-from moodwire.operators.envelopes import as_messages, decode_envelopes, interval_envelopes, sum_counts, unpack
+from moodwire.operators.deliveries import silences
+from moodwire.operators.envelopes import (
+    as_messages,
+    decode_envelopes,
+    interval_envelopes,
+    joined_parts,
+    sum_counts,
+    unpack,
+)
 from moodwire.operators.feed import search
 from moodwire.operators.leaderboards import BOARD, board_history, final_boards
 from moodwire.operators.lookup import Lookup
@@ -26,7 +34,7 @@ from moodwire.operators.validation import accepted
 from moodwire.plans import corpus, corpus_sql, history_sql, ingest, trends, trends_sql
 from moodwire.sources.folders import Folder
 from moodwire.sources.tables import empty_table, read_input
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, read_table, records, write_table
+from tests.helpers import assert_matches_sql, assert_same_rows, at, frame, read_table, records, write_table
 
 STEP_COUNTS = "step bigint, topic string, item string, n bigint"
 
@@ -144,6 +152,29 @@ def test_large_envelopes_are_dealt_out_and_still_add_up(posts):
     assert_same_rows(records(sum_counts(unpack(decoded))), records(topic_counts(posts)))
 
 
+def test_joined_parts_are_one_valid_envelope_per_interval_and_topic(posts):
+    envelopes = joined_parts(interval_envelopes(posts, characters_per_part=50))
+    assert envelopes.groupBy("interval_start", "topic").count().where("count > 1").isEmpty()
+    decoded = accepted(decode_envelopes(as_messages(envelopes, batch_id=0)))
+    assert_same_rows(records(sum_counts(unpack(decoded))), records(topic_counts(posts)))
+
+
+def test_only_a_new_status_ends_a_silence(spark):
+    fetches = [(1, 0), (2, 300), (3, 300), (1, 450), (9, 601), (8, 601), (4, 90_000)]
+    statuses = frame(spark, [{"id": n, "fetched_at": at(seconds=s)} for n, s in fetches], schemas.TABLES["statuses"])
+    found = silences(statuses).select("silent_micros", "last_id", "next_id").collect()
+    assert sorted(found) == [(301 * 10**6, 3, 8), (89_399 * 10**6, 9, 4)]
+
+
+def test_a_redelivered_post_rewrites_nothing_of_the_archive(spark, folder):
+    archive = PostArchive(spark, folder)
+    for day, ids in enumerate([range(50), [7, 7]]):
+        posts = [{"post_id": n, "text": f"day {day}", "arrived_at": at(days=day)} for n in ids]
+        archive.load(at(days=day).date(), frame(spark, posts, schemas.TABLES["posts"]))
+    assert spark.read.parquet(folder, recursiveFileLookup=True).count() == 51
+    assert archive.read().where("post_id = 7").select("text", "deliveries").collect() == [("day 1", 2)]
+
+
 def test_a_huge_envelope_is_decoded_whole_and_a_list_inside_a_string_is_none(spark):
     pairs = [['"\\' * 50_000, 1], *([f"é]{number % 70_000}", number + 1] for number in range(100_000))]
     payloads = [json.dumps({"data": pairs}, indent=1), json.dumps({"data": '[["a", 1]]'})]
