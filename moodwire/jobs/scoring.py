@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.functions.sentiment import sentiment_label
+from moodwire.functions.sentiment import fold_category, sentiment_label
 from moodwire.models.base import Model
 from moodwire.models.evaluation import accuracy
 from moodwire.operators.corpus import clean_corpus, with_label
 from moodwire.operators.deliveries import latest_delivery
 from moodwire.sources.outputs import write_output
 
+_CATEGORIES = ("negative", "neutral", "positive")
+
 
 def rescore_posts(posts: DataFrame, model: Model, path: str) -> DataFrame:
     """Score the latest version of every post anew, and replace the table at `path` with old and new scores."""
-    # Scoring reads its input twice. Stating the filter that it implies lets both reads share one shuffle.
-    keyed = posts.where("post_id IS NOT NULL")
-    latest = latest_delivery(keyed.selectExpr("post_id", "arrived_at", "text", "polarity AS old_polarity"))
+    latest = latest_delivery(posts.selectExpr("post_id", "arrived_at", "text", "polarity AS old_polarity"))
     new_polarity = F.when(F.isnotnull("text"), F.col("polarity"))
     scores = model.score(latest, key="post_id").select(
         "post_id",
@@ -42,3 +42,21 @@ def score_raw_and_clean(labelled_posts: DataFrame, model: Model, folder: str) ->
     predictions = stored.selectExpr("label", "int(raw_polarity > 0.5) AS raw", "int(clean_polarity > 0.5) AS clean")
     write_output(accuracy(predictions.unpivot("label", None, "way", "prediction"), "way"), f"{folder}/accuracy")
     return stored
+
+
+def calibration_bands(labelled_posts: DataFrame, model: Model, bands: int = 10) -> DataFrame:
+    """For equal bands of polarity: the labels of the raw posts scored into each, next to their mean polarity.
+
+    Where the scores are probabilities, `negative_share` is near `mean_polarity`. Both leave neutral posts out.
+    """
+    labelled = labelled_posts.select("row_id", "text", fold_category("sentiment_category").alias("category"))
+    scored = model.score(labelled.where(F.isnotnull("text") & F.col("category").isin(*_CATEGORIES)))
+    banded = scored.selectExpr(f"int(least(floor(polarity * {bands}), {bands - 1})) AS band", "category", "polarity")
+    every_band = labelled_posts.sparkSession.range(bands, numPartitions=1).selectExpr("int(id) AS band")
+    table = banded.unionByName(every_band, allowMissingColumns=True).groupBy("band").agg(
+        F.count("category").alias("n"),
+        *(F.expr(f"count_if(category = '{category}') AS n_{category}") for category in _CATEGORIES),
+        F.expr("avg(polarity) FILTER (WHERE category != 'neutral') AS mean_polarity"),
+    )
+    share = "try_divide(n_negative, n_negative + n_positive) AS negative_share"
+    return table.selectExpr("*", share, "sum(n) OVER () AS total_rows")

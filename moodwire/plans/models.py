@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.jobs import training
-from moodwire.jobs.scoring import rescore_posts, score_raw_and_clean
+from moodwire.jobs.promotion import retrain_and_promote
+from moodwire.jobs.scoring import calibration_bands, rescore_posts, score_raw_and_clean
 from moodwire.models.base import Model
 from moodwire.models.linear import Logistic
 from moodwire.models.matrix import Features
@@ -100,6 +101,17 @@ def raw_versus_clean_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_raw_and_clean(labelled, _scoring_model(spark, data_dir), scratch_path(spark, "raw-and-clean"))
 
 
+def polarity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the scores can be read as probabilities, and where neutral posts fall on their scale."""
+    return calibration_bands(read_input(spark, data_dir, "labelled_posts"), _scoring_model(spark, data_dir))
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the scoring model with newly labelled posts, and put it into service only if it tests better."""
+    labelled = read_input(spark, data_dir, "labelled_posts")
+    return retrain_and_promote(_corpus(spark, data_dir), labelled, scratch_path(spark, "models"))
+
+
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "training_corpus")
 

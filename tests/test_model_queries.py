@@ -7,11 +7,19 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from moodwire import schemas
+from moodwire.jobs.promotion import retrain_and_promote
+from moodwire.models.matrix import term_matrix
+from moodwire.models.objective import INTERCEPT, Objective
+from moodwire.models.solver import fit_weights
+from moodwire.operators.corpus import with_label
+from moodwire.operators.terms import Tokenizer
 from moodwire.plans import corpus as corpus_plans
 from moodwire.plans import corpus_sql, ingest_sql, models, shared_sql, streams
+from moodwire.sources.tables import read_input
 from tests import brute_force
 from tests.brute_force import Vectorizer, accuracy_of, area_under_curve, logistic_scorer, signs_of, texts_of
-from tests.helpers import assert_same_rows, read_table, records, run_sql
+from tests.helpers import assert_same_rows, frame, read_table, records, run_sql
 
 KEYWORD = re.compile(r"\bcovid19\b", re.ASCII | re.IGNORECASE)
 
@@ -87,6 +95,24 @@ def test_held_out_quality(spark, sample_dir, corpus, query, score, least_accurac
     assert len({(row["text"], found[row["row_id"]][score]) for row in corpus}) == len(set(texts_of(corpus)))
 
 
+def test_the_cubic_kernel_clearly_beats_always_naming_the_commoner_label(spark, data_root):
+    tested = held_out(records(models.polynomial_svm_scores(spark, str(data_root / "sf0.1"))))
+    assert accuracy_of(tested) >= max(Counter(row["label"] for row in tested).values()) / len(tested) + 0.07
+
+
+def test_hinge_fits_side_by_side_come_within_a_percent_of_their_minima(spark, sample_dir, corpus):
+    objectives = [Objective("hinge", "l2", c) for c in (1, 10, 100)]
+    examples = with_label(read_input(spark, sample_dir, "training_corpus"))
+    matrix = term_matrix(examples, [Tokenizer(lowercase=False), Tokenizer()]).weighted("tfidf")
+    x, signs = Vectorizer(texts_of(corpus), lowercase=False).matrix(texts_of(corpus)), signs_of(corpus)
+    fitted = np.zeros((len(objectives), x.shape[1] + 1))
+    for row in records(fit_weights(matrix, objectives).where("problem = 0")):
+        fitted[row["setting"], row["index"]] = row["weight"]
+    for objective, weights in zip(objectives, fitted):
+        found = brute_force.objective(x, signs, weights[:INTERCEPT], weights[INTERCEPT], *objective)
+        assert found == pytest.approx(brute_force.least_objective(x, signs, *objective), rel=0.01)
+
+
 def test_cross_validated_scores_come_from_the_other_folds(spark, sample_dir, corpus):
     found = keyed(models.cross_validated_scores(spark, sample_dir), "row_id")
     folds = keyed(corpus_plans.stratified_folds(spark, sample_dir), "row_id")
@@ -118,6 +144,38 @@ def test_grid_search_tests_only_its_best_candidate(spark, sample_dir, corpus, qu
         assert (row["test_accuracy"] is not None) == row["is_best"]
 
 
+@pytest.mark.slow
+def test_the_full_search_compares_the_winners_of_all_families(spark, data_root):
+    found = keyed(models.train_and_compare_models_job(spark, str(data_root / "sf0.001")), "family")
+    assert {family: row["candidates"] for family, row in found.items()} == {"logistic": 48, "svm": 72, "forest": 72}
+    assert {row["corpus_rows"] for row in found.values()} == {len(read_table(data_root / "sf0.001", "training_corpus"))}
+    assert all(0.5 < row["cv_accuracy"] <= 1 and 0 < row["test_accuracy"] <= 1 for row in found.values())
+
+
+def test_calibration_bands_hold_every_labelled_post(spark, sample_dir, polarities):
+    labels = {"negative", "very negative", "neutral", "positive", "very positive"}
+    posts = [row for row in read_table(sample_dir, "labelled_posts") if row["sentiment_category"] in labels]
+    posts = [row for row in posts if row["text"] is not None]
+    found = keyed(models.polarity_calibration(spark, sample_dir), "band")
+    exact = np.bincount((10 * polarities(texts_of(posts))).astype(int), minlength=10)
+    np.testing.assert_allclose([found[band]["n"] for band in range(10)], exact, atol=2)
+    for category, size in Counter(row["sentiment_category"].removeprefix("very ") for row in posts).items():
+        assert sum(row[f"n_{category}"] for row in found.values()) == size
+    for band, row in found.items():
+        assert row["total_rows"] == len(posts) and int(10 * (row["mean_polarity"] or band / 10 + 0.05)) == band
+
+
+def test_only_a_better_model_is_promoted(spark, folder):
+    corpus = frame(spark, brute_force.small_corpus(), schemas.CORPUS)
+    slang = [("bummer", "very negative"), ("stoked", "positive")] * 40
+    posts = [{"row_id": n, "text": text, "sentiment_category": label} for n, (text, label) in enumerate(slang)]
+    first, second = (records(retrain_and_promote(corpus, frame(spark, posts, schemas.CORPUS), folder)) for _ in "12")
+    assert len(first) == len(posts) and all(row["promoted"] for row in first)
+    assert all(row["served_polarity"] == row["new_polarity"] != row["old_polarity"] for row in first)
+    assert not any(row["promoted"] for row in second)
+    assert {row["served_polarity"] for row in second} == {row["new_polarity"] for row in first}
+
+
 def test_model_comparison_adds_up(spark, sample_dir, corpus):
     rows = records(models.model_comparison(spark, sample_dir))
     splits = records(corpus_plans.train_test_assignment(spark, sample_dir))
