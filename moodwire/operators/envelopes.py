@@ -98,7 +98,8 @@ def joined_parts(envelopes: DataFrame) -> DataFrame:
 
 
 def _payload_of(pairs: str) -> Column:
-    return F.expr(f"concat('{_OPENING}', array_join(collect_list({pairs}), ','), '{_CLOSING}') AS payload")
+    """Sorting the few pairs of a part, or the parts, gives a repeated task the same bytes."""
+    return F.expr(f"concat('{_OPENING}', array_join(sort_array(collect_list({pairs})), ','), '{_CLOSING}') AS payload")
 
 
 def as_messages(envelopes: DataFrame, batch_id: int) -> DataFrame:
