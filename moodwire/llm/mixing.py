@@ -18,7 +18,8 @@ from moodwire.llm.frames import Checkpoints, store, uniform_draw, whole_row, wit
 from moodwire.operators.lookup import Lookup
 from moodwire.operators.ranking import numbered
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, this is a run of anything but ASCII white space.
+WORD = r"\S+"
 _MAX_NEWTON_STEPS = 200
 
 
