@@ -4,7 +4,7 @@ A line is normalized to its lower-cased words: runs of digits, letters and chara
 (Charikar, 2002) has 120 bits, each the majority vote of that bit in the hashes of its distinct words, and is cut
 into blocks. By the pigeonhole principle, lines that differ in fewer bits than there are blocks share one; lines
 a little further apart often do. Lines that share a block are linked if their edit similarity, counted in words,
-reaches a threshold.
+reaches a threshold. Equal lines are told by a 64-bit hash, and within two such lines, equal words by 20 bits.
 """
 
 from functools import partial
@@ -17,11 +17,20 @@ from moodwire.llm.grouping import connect_buckets, shared_buckets
 
 # Listed one by one, the separators become a lookup table in Java, which is much faster than ranges.
 WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+_PLACE = ("doc_id", "text_hash", "line")
 _HALVES = ("low", "high")
 # One sum counts the votes for six bits of a hash, in lanes of ten bits. So that none overflows, a line has
 # one SimHash for every thousand distinct words.
 _LANES, _LANE_BITS, _VOTERS_PER_PART = 6, 10, 1000
 _LANE_MASK = sum(1 << lane * _LANE_BITS for lane in range(_LANES))
+# Updating the sums costs far more than a vote, so each row brings the votes of several words.
+_VOTERS_PER_ROW = 5
+# How many characters at the left or right end of `a` and `b` are the same, by binary search.
+_COMMON_END = """
+    aggregate(sequence(int(log2(length(a) + 1)), 0), 0, (same, bit) -> if(
+        {end}(a, same + shiftleft(1, bit)) = {end}(b, same + shiftleft(1, bit)), same + shiftleft(1, bit), same
+    ))
+"""
 
 
 def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: int = 4) -> DataFrame:
@@ -51,62 +60,74 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
     if not (0 < min_similarity <= 1 and blocks >= 1):
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1")
     lines = store(line_fingerprints(documents))
-    identity = ["exact", *_HALVES, "n_words"]
-    facts = {"first": F.min("place"), "copies": F.count("*")}
-    copies = with_group_facts(lines.where("part = 0"), identity, facts, "place", "copies > 1").where("place != first")
+    any_place = (F.first(name).alias(name) for name in _PLACE)
+    distinct = store(lines.groupBy("node", "part", "n_words", *_HALVES).agg(F.count("*").alias("copies"), *any_place))
+    whole = distinct.where("part = 0")
 
-    distinct = lines.groupBy(*identity).agg(F.min("place").alias("node"))
     filed = distinct.select("node", F.col("n_words").alias("traits"), F.explode(_block_keys(blocks)).alias("bucket"))
-    members = store(shared_buckets(filed)).withColumn("rank", F.lit(0))
+    members = store(shared_buckets(filed), narrow=True).withColumn("rank", F.lit(0))
+    examples = whole.join(members.select("node").hint("shuffle_hash"), "node", "left_semi")
     similar = connect_buckets(
         members,
-        store(_words_at(documents, members)),
+        store(_spellings_at(documents, examples), narrow=True),
         lambda a, b: F.abs(a - b) <= _allowed_edits(a, b, min_similarity),
         partial(within_edit_similarity, min_similarity=min_similarity),
     )
-    return copies.select("place.*").union(similar.select("node.*"))
+
+    own_roots = similar.select("root").union(whole.where("copies > 1").select("node")).select("root", "root")
+    groups = store(similar.union(own_roots).groupBy("node").agg(F.min("root").alias("root")), narrow=True)
+    grouped = lines.where("part = 0").join(groups.hint("shuffle_hash"), "node")
+    placed = grouped.select("root", F.struct(*_PLACE).alias("place"))
+    ranked = with_group_facts(placed, ["root"], {"first": F.min("place")}, "place")
+    return ranked.where("place != first").select("place.*")
 
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
-    """For each `part` of a line with words: `place`, `n_words`, their `exact` hash, and SimHash `low` and `high`."""
+    """For each `part` of a line with words: its place, `n_words`, their hash `node`, and SimHash `low` and `high`."""
+    # The row number only keeps repeated rows from voting together, which could overflow a lane.
     keyed = documents.select(document_key().alias("key"), "text").select("key.*", "text")
-    lines = keyed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    place = ["doc_id", "text_hash", "line"]
-    worded = lines.select(*place, _words(F.col("content")).alias("words"))
-    described = worded.select(*place, F.xxhash64("words").alias("exact"), F.size("words").alias("n_words"), "words")
+    counted_off = keyed.withColumn("row", F.monotonically_increasing_id())
+    lines = counted_off.select("*", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    described = lines.select(*_PLACE, "row", _words(F.col("content")).alias("words")).selectExpr(
+        *_PLACE, "row", "xxhash64(words) AS node", "size(words) AS n_words", "array_distinct(words) AS words"
+    )
     # An inner explode would make Spark test for words first, and so match the pattern twice.
-    voters = described.select("*", F.posexplode_outer(F.array_distinct("words"))).where("col IS NOT NULL")
-    hashed = voters.withColumn("low", F.xxhash64("col")).withColumn("high", F.xxhash64("low"))
+    starts = f"explode_outer(if(n_words > 0, sequence(0, size(words) - 1, {_VOTERS_PER_ROW}), NULL)) AS start"
+    seats = range(_VOTERS_PER_ROW)
+    hashed = (
+        described.selectExpr("*", starts)
+        .where("start IS NOT NULL")
+        .withColumn("voters", F.expr(f"least(size(words) - start, {_VOTERS_PER_ROW})"))
+        .withColumns({f"low{n}": F.expr(f"if({n} < voters, xxhash64(get(words, start + {n})), 0L)") for n in seats})
+        .withColumns({f"high{n}": F.expr(f"if({n} < voters, xxhash64(low{n}), 0L)") for n in seats})
+    )
     votes = [
-        F.expr(f"sum(shiftright({half}, {bit}) & {_LANE_MASK}) AS {half}_{bit}")
+        F.expr(f"sum({' + '.join(f'(shiftright({half}{n}, {bit}) & {_LANE_MASK})' for n in seats)}) AS {half}_{bit}")
         for half in _HALVES
         for bit in range(_LANE_BITS)
     ]
-    part = F.expr(f"pos DIV {_VOTERS_PER_PART} AS part")
-    counted = hashed.groupBy(*place, "exact", "n_words", part).agg(F.count("*").alias("voters"), *votes)
+    part = F.expr(f"start DIV {_VOTERS_PER_PART} AS part")
+    counted = hashed.groupBy(*_PLACE, "row", "node", "n_words", part).agg(F.sum("voters").alias("voters"), *votes)
     # With this head start, a lane reaches its top bit exactly if more than half of the voters set the bit.
     ready = counted.withColumn("head_start", F.expr(f"({2 ** (_LANE_BITS - 1) - 1} - voters DIV 2) * {_LANE_MASK}"))
-    return ready.select(F.struct(*place).alias("place"), "part", "exact", "n_words", *map(_majority, _HALVES))
+    return ready.select(*_PLACE, "part", "node", "n_words", *map(_majority, _HALVES))
 
 
-def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The rows whose word arrays `a` and `b` reach the edit similarity."""
-    first_difference = "array_position(concat(zip_with({}, {}, (x, y) -> x <=> y), array(false)), false)"
-    allowed = _allowed_edits(F.size("a"), F.size("b"), min_similarity)
-    trimmed = pairs.select(whole_row(), "a", "b", allowed.alias("allowed"))
-    for _ in ("front", "back"):
-        trimmed = trimmed.withColumn("start", F.expr(first_difference.format("a", "b")).cast("int"))
-        trimmed = trimmed.withColumns({side: F.reverse(F.slice(side, "start", F.size(side))) for side in "ab"})
-    distance = F.expr(f"levenshtein({_one_character_per_word('a')}, {_one_character_per_word('b')}, allowed)")
-    close = (F.greatest(F.size("a"), F.size("b")) <= F.col("allowed")) | (distance >= 0)
-    # As a plain filter, the test would be pushed into the join with every step above inlined many times.
-    return trimmed.withColumn("close", F.explode(F.array(close))).where("close").select("row.*")
+def spelling(words: Column) -> Column:
+    """A string with one character for each word, by its hash, so that edits of characters are edits of words."""
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(2**16 + F.pmod(F.hash(word), F.lit(2**20))), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
 
 
-def _one_character_per_word(side: str) -> str:
-    """SQL for a string that stands for a word array: each word becomes a code point, by its first position in `a`."""
-    code_point = "lpad(hex(65536 + array_position(a, word) % 1048576), 8, '0')"
-    return f"decode(unhex(array_join(transform({side}, word -> {code_point}), '')), 'UTF-32')"
+def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows whose strings `a` and `b` reach the edit similarity. Their common ends are set aside first."""
+    allowed = _allowed_edits(F.length("a"), F.length("b"), min_similarity)
+    trimmed = pairs.select(whole_row(), "a", "b", allowed.alias("allowed"))
+    for end, other_end in (("left", "right"), ("right", "left")):
+        # A generator keeps the search from being repeated wherever its result is used.
+        trimmed = trimmed.withColumn("same", F.explode(F.array(F.expr(_COMMON_END.format(end=end)))))
+        trimmed = trimmed.withColumns({side: F.expr(f"{other_end}({side}, length({side}) - same)") for side in "ab"})
+    return trimmed.where("levenshtein(a, b, allowed) >= 0").select("row.*")
 
 
 def _allowed_edits(size_a: Column, size_b: Column, min_similarity: float) -> Column:
@@ -128,21 +149,20 @@ def _block_keys(blocks: int) -> Column:
     return F.array(*(F.expr(f"xxhash64({mask}L, low & {mask}L, high & {mask}L)") for mask in masks))
 
 
-def _by_document(places: DataFrame) -> DataFrame:
+def _by_document(places: DataFrame, chosen: Column) -> DataFrame:
     key = F.struct("doc_id", "text_hash").alias("key")
-    return places.groupBy(key).agg(F.collect_set("line").alias("chosen")).hint("shuffle_hash")
+    return places.groupBy(key).agg(F.collect_set(chosen).alias("chosen")).hint("shuffle_hash")
 
 
-def _words_at(documents: DataFrame, members: DataFrame) -> DataFrame:
-    texts = documents.select(document_key().alias("key"), "text").join(_by_document(members.select("node.*")), "key")
-    split = texts.select("key.*", F.split("text", "\n").alias("lines"), "chosen")
-    lines = split.withColumn("line", F.explode("chosen"))
-    wanted = lines.select(F.struct("doc_id", "text_hash", "line").alias("node"), F.get("lines", "line").alias("line"))
-    return wanted.distinct().select("node", _words(F.col("line")).alias("content"))
+def _spellings_at(documents: DataFrame, places: DataFrame) -> DataFrame:
+    wanted = _by_document(places, F.struct("line", "node"))
+    texts = documents.select(document_key().alias("key"), "text").join(wanted, "key")
+    lines = texts.select(F.split("text", "\n").alias("lines"), "chosen").select("lines", F.inline("chosen"))
+    return lines.select("node", spelling(_words(F.get("lines", "line"))).alias("content")).distinct()
 
 
 def _without_repeats(documents: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
-    repeats = _by_document(repeated_lines(documents, min_similarity, blocks))
+    repeats = _by_document(repeated_lines(documents, min_similarity, blocks), F.col("line"))
     marked = documents.select(whole_row(), document_key().alias("key")).join(repeats, "key", "left")
     split = marked.select("row", "chosen", F.split("row.text", "\n").alias("lines"))
     staying = F.expr("transform(array_except(sequence(0, size(lines) - 1), chosen), line -> lines[line])")

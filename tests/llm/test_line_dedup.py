@@ -6,7 +6,13 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import functions as F
 
-from moodwire.llm.line_dedup import keep_novel_text, line_fingerprints, remove_repeated_lines, within_edit_similarity
+from moodwire.llm.line_dedup import (
+    keep_novel_text,
+    line_fingerprints,
+    remove_repeated_lines,
+    spelling,
+    within_edit_similarity,
+)
 from tests.helpers import assert_same_rows, frame, records
 from tests.llm.corpora import ODD_TEXTS, documents, edited, numbered, plain_words, prose, smallest_connected
 
@@ -34,7 +40,7 @@ def simhashes(spark, lines):
 
 def test_fingerprints_are_majority_votes_and_long_lines_get_several(spark):
     lines = [["one"], ["two", "words", "two"], prose(0, 90).split(), [f"w{n}" for n in range(2100)]]
-    found = records(line_fingerprints(documents(spark, numbered(map(" ".join, lines)))).orderBy("place", "part"))
+    found = records(line_fingerprints(documents(spark, numbered(map(" ".join, lines)))).orderBy("doc_id", "part"))
     parts = [*lines[:3], lines[3][:1000], lines[3][1000:2000], lines[3][2000:]]
     expected = [(bits @ (1 << np.arange(60))).tolist() for bits in simhashes(spark, parts)]
     assert [[row["low"], row["high"]] for row in found] == expected
@@ -44,7 +50,9 @@ def test_edit_similarity_is_exact(spark):
     draw = random.Random(0)
     bases = [" ".join(draw.choices("abcé😷", k=draw.randint(6, 25))) for _ in range(300)]
     pairs = [{"a": base.split(), "b": edited(base, n, n % 6).split()} for n, base in enumerate(bases)]
-    found = records(within_edit_similarity(frame(spark, pairs, "a array<string>, b array<string>"), 0.8))
+    table = frame(spark, pairs, "a array<string>, b array<string>")
+    spelled = table.select(F.struct("a", "b").alias("words"), *(spelling(F.col(side)).alias(side) for side in "ab"))
+    found = records(within_edit_similarity(spelled, 0.8).select("words.*"))
     assert found == [pair for pair in pairs if similar(**pair)] and 100 < len(found) < 280
 
 
@@ -74,9 +82,9 @@ def test_the_first_line_of_each_connected_group_stays(spark):
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     long = prose(0, 100_000)
     unchanged = [*numbered(ODD_TEXTS), {"text": "menu\n\n---"}, {"doc_id": 20, "text": long}]
-    changed = [{"doc_id": 21, "text": "Menu\n\n---\nnew"}] * 2 + [{"doc_id": 22, "text": f"{long} end\ntail"}]
+    changed = [{"doc_id": 21, "text": "Menu\n\n---\nnew"}] * 1200 + [{"doc_id": 22, "text": f"{long} end\ntail"}]
     emptied = [{"doc_id": 23, "text": "new\n***"}]
-    expected = unchanged + [{"doc_id": 21, "text": "\n---\nnew"}] * 2 + [{"doc_id": 22, "text": "tail"}]
+    expected = unchanged + [{"doc_id": 21, "text": "\n---\nnew"}] * 1200 + [{"doc_id": 22, "text": "tail"}]
     found = keep_novel_text(documents(spark, unchanged + changed + emptied))
     assert_same_rows(records(found), records(documents(spark, expected)))
 
