@@ -16,6 +16,7 @@ from moodwire.operators.messages import check_payload_fields, evaluated_once
 INTERVAL = timedelta(milliseconds=800)
 CHARACTERS_PER_PART = 200_000
 
+_PART_BITS = 20
 _OPENING, _CLOSING = '{"data":[', "]}"
 _TOPICS = ", ".join(map(quoted, schemas.COUNT_TOPICS))
 # Spark reads both halves of a pair as strings, so their JSON types are checked on the text of the list.
@@ -45,9 +46,13 @@ _LAST_PAIR_PER_ITEM = """
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
-    """Check count messages and add their `pairs`. One bad pair rejects the whole envelope."""
-    parsed = evaluated_once(messages, parse_object("payload", ["data"], StringType()).alias("parsed"))
-    return check_payload_fields(evaluated_once(parsed, F.expr(_PAIRS).alias("pairs")), _FAULTS)
+    """Check count messages, and add their `pairs` and whether each `continues` the message before it.
+
+    One bad pair rejects the whole envelope.
+    """
+    parsed = evaluated_once(messages, parse_object("payload", ["data", "continues"], StringType()).alias("parsed"))
+    decoded = evaluated_once(parsed, F.expr(_PAIRS).alias("pairs"), F.expr("parsed.continues <=> 'true' AS continues"))
+    return check_payload_fields(decoded, _FAULTS)
 
 
 def unpack(envelopes: DataFrame) -> DataFrame:
@@ -74,14 +79,14 @@ def interval_envelopes(
     """
     timed = posts.withColumn("interval_start", floor_time("arrived_at", interval))
     counts = _with_parts(topic_counts(timed, "interval_start", rules=rules), timed, characters_per_part)
-    # Every post has a location, known or not, so those rows can vouch for the interval on all topics.
-    reached = f"if(topic = '{schemas.LOCATIONS}', array({_TOPICS}), array(topic))"
-    entries = counts.selectExpr("*", f"explode({reached}) AS reached").selectExpr(
+    # Every post has a location, known or not, so those rows can vouch for the interval's first part on all topics.
+    vouched = f"if(topic = '{schemas.LOCATIONS}', array(NULL, {_TOPICS}), array(NULL))"
+    entries = counts.selectExpr("*", f"explode({vouched}) AS vouched").selectExpr(
         "interval_start",
-        "reached AS topic",
-        "if(reached = topic, part, 0) AS part",
-        f"if(reached = topic, concat('[', {json_sql('item', StringType())}, ',', n, ']'), NULL) AS pair",
-        "if(reached = topic, n, 0) AS n",
+        "nvl(vouched, topic) AS topic",
+        "if(vouched IS NULL, part, 0) AS part",
+        f"if(vouched IS NULL, concat('[', {json_sql('item', StringType())}, ',', n, ']'), NULL) AS pair",
+        "if(vouched IS NULL, n, 0) AS n",
     )
     return entries.groupBy("interval_start", "topic", "part").agg(
         _payload_of("pair"),
@@ -103,9 +108,10 @@ def _payload_of(pairs: str) -> Column:
 
 
 def as_messages(envelopes: DataFrame, batch_id: int) -> DataFrame:
-    """Packed envelopes as messages, dated by the start of their interval."""
-    message_id = f"xxhash64('{batch_id}', interval_start, topic, part)"
-    return envelopes.selectExpr("topic", f"{message_id} AS message_id", "interval_start AS arrived_at", "payload")
+    """Packed envelopes as messages, dated by the start of their interval. Later parts follow the first, and say so."""
+    message_id = f"shiftleft(xxhash64('{batch_id}', interval_start, topic), {_PART_BITS}) + part AS message_id"
+    payload = """if(part > 0, concat('{"continues":true,', substring(payload, 2)), payload) AS payload"""
+    return envelopes.selectExpr("topic", message_id, "interval_start AS arrived_at", payload)
 
 
 def _with_parts(counts: DataFrame, posts: DataFrame, characters: int) -> DataFrame:

@@ -24,7 +24,7 @@ from moodwire.functions.clock import HOUR, floor_time, micros
 from moodwire.functions.sql import is_one_of
 from moodwire.operators.counts import DEFAULT_RULES, CountRules, tags
 from moodwire.operators.envelopes import sum_counts, unpack
-from moodwire.operators.ranking import by_count, numbered, top_k
+from moodwire.operators.ranking import Numbered, by_count, numbered, top_k
 from moodwire.schemas import HASHTAGS, LOCATIONS, SENTIMENTS, WORDS
 from moodwire.sources.folders import Folder, materialize, scratch_path
 from moodwire.sources.tables import empty_table, small_table
@@ -33,6 +33,7 @@ BOARD_SIZES = {WORDS: 100, HASHTAGS: 100, LOCATIONS: 100, SENTIMENTS: 5}
 POLL_SIZE = 50
 STEPS_PER_SPAN = 200
 _STRIDE_GROWTH = 8
+_LATER_PARTS = "later parts of "
 
 BOARD = "topic string, rank int, item string, n bigint"
 POLL_STATE = "part string, topic string, item string, n bigint"
@@ -83,14 +84,15 @@ def final_boards(
     while spans:
         ahead = counts.sparkSession.read.schema(_STEPS).parquet(*spans[:stride])
         if stride == 1:
-            boards = materialize(_last_boards(_replay_span(ahead, boards, sizes)))
+            boards = _last_boards(_replay_span(ahead, boards, sizes))
         elif _challengers(ahead, boards, sizes).isEmpty():
             members = _among(ahead, boards).unionByName(boards, allowMissingColumns=True)
-            boards = materialize(exact_boards(sum_counts(members), sizes))
+            boards = exact_boards(sum_counts(members), sizes)
         else:
             stride //= _STRIDE_GROWTH
             continue
         spans, stride = spans[stride:], stride * _STRIDE_GROWTH
+        boards = materialize(boards) if spans else boards
     return boards
 
 
@@ -119,7 +121,7 @@ class PolledBoards:
     def advance(self, state: DataFrame, envelopes: DataFrame) -> DataFrame:
         """The state after further accepted envelopes."""
         taken = Counter({row.topic: row.n for row in state.where("part = 'taken'").collect()})
-        queued = numbered(envelopes, ["arrived_at", "message_id"], by="topic")
+        queued = _queued(envelopes)
         waiting = taken + Counter(queued.sizes)
 
         poll = F.floor((F.col("position") + _for_topic(taken)) / self.poll_size)
@@ -156,6 +158,17 @@ def loss_audit(totals: DataFrame, boards: DataFrame, sizes: Mapping[str, int] =
     )
 
 
+def _queued(envelopes: DataFrame) -> Numbered:
+    """Number each topic's envelopes in arrival order. The later parts of a burst share the position of its first."""
+    order, kind = ["arrived_at", "message_id"], F.expr(f"if(continues, concat('{_LATER_PARTS}', topic), topic)")
+    rows, sizes = numbered(envelopes.withColumn("kind", kind), order, by="kind")
+    whole = {topic: size for topic, size in sizes.items() if not topic.startswith(_LATER_PARTS)}
+    if len(whole) < len(sizes):
+        placed = numbered(rows, order, by="topic", name="place").rows
+        rows = placed.withColumn("position", F.expr("if(continues, greatest(place - position - 1, 0), position)"))
+    return Numbered(rows, whole)
+
+
 def _for_topic(numbers: Mapping[str, int]) -> Column:
     """The number given for the row's topic, or 0."""
     return F.coalesce(*(F.when(F.col("topic") == topic, number) for topic, number in numbers.items()), F.lit(0))

@@ -14,6 +14,7 @@ from moodwire.sources.folders import Folder, scratch_path
 
 # A job caches each micro-batch and repeats it after a stop, so a large backlog comes in pieces of this size.
 BYTES_PER_BATCH_SETTING, DEFAULT_BYTES_PER_BATCH = "spark.moodwire.bytesPerBatch", 2**37
+_EARLIEST = -(2**62)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,8 +40,9 @@ def replay_input(spark: SparkSession, data_dir: str, name: str) -> Iterator[Data
     """
     periods = max(1, math.ceil(Folder(spark, data_dir).size(f"{name}.parquet") / bytes_per_batch(spark)))
     rows, time = read_input(spark, data_dir, name), F.unix_micros("arrived_at")
-    cuts = rows.agg(F.percentile_approx(time, [n / periods for n in range(periods)], 10 * periods)).first()[0]
-    folder, starts = Folder(spark, scratch_path(spark, "replay")), sorted(set(cuts or [0]))
+    shares = [number / periods for number in range(1, periods)]
+    cuts = shares and rows.agg(F.percentile_approx(time, shares, 10 * periods)).first()[0]
+    folder, starts = Folder(spark, scratch_path(spark, "replay")), sorted({_EARLIEST, *(cuts or ())})
     rows.withColumn("period", _period_of(time, starts)).write.partitionBy("period").parquet(folder.child("waiting"))
     Folder(spark, folder.child("released")).create()
     for start in starts:

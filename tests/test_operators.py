@@ -24,7 +24,7 @@ from moodwire.operators.envelopes import (
     unpack,
 )
 from moodwire.operators.feed import search
-from moodwire.operators.leaderboards import BOARD, board_history, final_boards
+from moodwire.operators.leaderboards import BOARD, BOARD_SIZES, PolledBoards, board_history, final_boards
 from moodwire.operators.lookup import Lookup
 from moodwire.operators.ranking import numbered
 from moodwire.operators.statuses import Box, Subscription
@@ -159,6 +159,12 @@ def test_joined_parts_are_one_valid_envelope_per_interval_and_topic(posts):
     assert_same_rows(records(sum_counts(unpack(decoded))), records(topic_counts(posts)))
 
 
+def test_the_parts_of_a_burst_count_as_one_envelope_in_a_poll(posts):
+    parts, polls = interval_envelopes(posts, characters_per_part=50), PolledBoards(dict.fromkeys(BOARD_SIZES, 3), 2)
+    split, whole = (accepted(decode_envelopes(as_messages(sent, 0))) for sent in (parts, joined_parts(parts)))
+    assert_same_rows(records(polls.after(split)), records(polls.after(whole)))
+
+
 def test_only_a_new_status_ends_a_silence(spark):
     fetches = [(1, 0), (2, 300), (3, 300), (1, 450), (9, 601), (8, 601), (4, 90_000)]
     statuses = frame(spark, [{"id": n, "fetched_at": at(seconds=s)} for n, s in fetches], schemas.TABLES["statuses"])
