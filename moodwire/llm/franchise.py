@@ -46,17 +46,19 @@ class Franchise:
             yield deal(dish_keys(context, word) % self.shards, context=context, word=word, customers=customers)
 
     def merge_dishes(self, shard: int, given: Arrays) -> Batches:
-        """Add the counts up. A dish with a lone customer has one table for good, and is set apart from the others."""
+        """Add the counts up, and seat each dish at one table. A lone customer stays there, and is set apart."""
         context, word, customers = _sum_by_dish(given["context"], given["word"], given["customers"])
         order = np.argsort(context)
         lone, rest = order[customers[order] == 1], order[customers[order] > 1]
+        dishes = {"context": context[rest], "word": word[rest], "customers": customers[rest]}
         yield deal(shard, lone_context=context[lone], lone_word=word[lone])
-        yield deal(shard, context=context[rest], word=word[rest], customers=customers[rest])
+        yield deal(shard, **dishes, weight=customers[rest].astype(float))
+        yield self._report_tables(shard, dishes, np.ones(len(rest)))
 
     def report_words(self, shard: int, given: Arrays) -> Batches:
         """Tell each word how often it occurs here, and how many lone customers it has as a dish and as a context."""
-        words, (as_lone_word, as_lone_context, as_word) = _encode(given["lone_word"], given["lone_context"], given["word"])
-        served, hosted = _tally(as_lone_word, None, len(words)), _tally(as_lone_context, None, len(words))
+        words, (as_word, *as_lone) = _encode(given["word"], given["lone_word"], given["lone_context"])
+        served, hosted = (_tally(at, None, len(words)) for at in as_lone)
         count = served + _tally(as_word, given["customers"], len(words))
         yield deal(words % self.shards, key=words, count=count, lone_served=served, lone_hosted=hosted)
 
@@ -67,36 +69,44 @@ class Franchise:
         once = sums["count"] == 1
         yield deal(shard, once=words[once])
         yield deal(shard, key=words[~once], **{name: values[~once] for name, values in sums.items()})
+        yield pa.record_batch({"n_once": [once.sum()], "n_words": [len(words)], "n_tokens": [sums["count"].sum()]})
 
-    def report_tables(self, shard: int, given: Arrays) -> Batches:
-        """Tell each word how many tables here serve it, and how many stand in its restaurant."""
-        words, (as_word, as_context) = _encode(given["word"], given["context"])
-        served, hosted = (_tally(at, given["tables"], len(words)) for at in (as_word, as_context))
-        yield deal(words % self.shards, asked=words, asker=np.full(len(words), shard), served=served, hosted=hosted)
+    def seat_parent(self, sweep: int, rate: float, sample: int | None, shard: int, given: Arrays) -> Batches:
+        """Every table of a context is a customer of the parent. Reseat those, and keep the counts of a `sample`.
 
-    def seat_parent(self, sweep: int, rate: float, shard: int, given: Arrays) -> Batches:
-        """Every table of a context is a customer of the parent. Reseat those, and draw the weights the contexts need."""
+        Each shard that reported tables gets the weights that its next sweep is conditioned on.
+        """
         random = np.random.default_rng([self.seed, sweep, shard, 0])
-        asked, served, hosted = (given.pop(name) for name in ("asked", "served", "hosted"))
+        asked, asker, served, hosted = (given.pop(name) for name in ("asked", "asker", "served", "hosted"))
         words = _in_order(given, given["key"])
         at = _positions(asked, words["key"])
         customers = words["lone_served"] + _tally(at, served, len(words["key"]))
         context_tables = words["lone_hosted"] + _tally(at, hosted, len(customers))
         tables = self.parent.draw_tables(customers, np.full(len(customers), rate), random)
-        drawn = {
-            "opening": self.contexts.draw_opening_weight(context_tables, random),
-            "mass": random.gamma(customers - self.parent.discount * tables),
-        }
-        yield deal(shard, **words, **drawn, guests=customers, parent_tables=tables, context_tables=context_tables)
-
-    def seat_contexts(self, sweep: int, totals: ParentTotals, shard: int, given: Arrays) -> Batches:
-        """Reseat the customers of every dish, given its restaurant's opening weight and its word's mass."""
+        mass = customers - self.parent.discount * tables
+        kept = {} if sample is None else {f"tables_{sample}": context_tables, f"mass_{sample}": mass}
+        opening = self.contexts.draw_opening_weight(context_tables, random)
+        yield deal(shard, **words, **kept)
+        yield deal(asker, answered=asked, opening=opening[at], mass=random.gamma(mass)[at])
+        yield pa.record_batch({"n_customers": [customers.sum()], "n_tables": [tables.sum()]})
+
+    def seat_contexts(self, sweep: int, totals: ParentTotals, share: float, shard: int, given: Arrays) -> Batches:
+        """Reseat the customers of every dish. Its `weight` loses this seating's `share` of the mean discount."""
         random = np.random.default_rng([self.seed, sweep, shard, 1])
-        words, opening, mass = (given.pop(name) for name in ("key", "opening", "mass"))
+        words, opening, mass = (given.pop(name) for name in ("answered", "opening", "mass"))
         dishes = _in_order(given, dish_keys(given["context"], given["word"]))
-        from_parent = (mass[_positions(dishes["word"], words)] + totals.floor) / totals.total
-        rate = opening[_positions(dishes["context"], words)] * from_parent
-        yield deal(shard, **dishes, tables=self.contexts.draw_tables(dishes["customers"], rate, random))
+        as_context, as_word = np.split(_positions(np.concatenate([dishes["context"], dishes["word"]]), words), 2)
+        rate = opening[as_context] * (mass[as_word] + totals.floor) / totals.total
+        tables = self.contexts.draw_tables(dishes["customers"], rate, random)
+        dishes["weight"] -= share * self.contexts.discount * tables
+        yield deal(shard, **dishes)
+        yield self._report_tables(shard, dishes, tables)
+
+    def _report_tables(self, shard: int, dishes: Arrays, tables: np.ndarray) -> pa.RecordBatch:
+        """Tell each word how many tables here serve it, and how many stand in its restaurant."""
+        words, places = _encode(dishes["word"], dishes["context"])
+        served, hosted = (_tally(at, tables, len(words)) for at in places)
+        return deal(words % self.shards, asked=words, asker=np.full(len(words), shard), served=served, hosted=hosted)
 
 
 @dataclass(frozen=True)
@@ -127,6 +137,15 @@ class Scorer:
         words = pc.unique(np.concatenate([given["after"], given["token"]])).to_numpy()
         yield deal(words % self.franchise.shards, asked=words, asker=np.full(len(words), shard))
 
+    def answer(self, shard: int, given: Arrays) -> Batches:
+        """Send what is known about words to the shards that asked. Unknown words get no answer."""
+        asked, asker, once = (given.pop(name) for name in ("asked", "asker", "once"))
+        others = given.pop("key")
+        at = np.minimum(_positions(asked, np.concatenate([others, once])), len(others))
+        if_once = {name: 1 - self.franchise.parent.discount if name.startswith("mass") else 1 for name in given}
+        facts = {name: np.append(values, if_once[name])[at[at >= 0]] for name, values in given.items()}
+        yield deal(asker[at >= 0], key=asked[at >= 0], **facts)
+
     def score_tokens(self, shard: int, given: Arrays) -> Batches:
         """Sum each document's tokens here. Unknown words and dishes find the zero appended to every column."""
         as_context, as_word = np.split(_positions(np.concatenate([given["after"], given["token"]]), given["key"]), 2)
@@ -146,20 +165,27 @@ class Scorer:
             "score": np.log10(weight / (restaurant.strength + counts[as_context])),
         }
         sums = {name: np.bincount(of_token, values).astype(float) for name, values in per_token.items()}
-        yield pa.record_batch({"document": documents, **sums})
+        shards = self.franchise.shards
+        yield deal(shard // shards * shards + documents % shards, document=documents, **sums)
 
     def _seated_weights(self, given: Arrays) -> np.ndarray:
         """For each token: the customers of its dish, less the discount on their mean number of tables."""
-        context, word, weight = (np.concatenate([self.spread[name], given[name]]) for name in ("context", "word", "weight"))
-        known = np.concatenate([dish_keys(context, word), dish_keys(given["lone_context"], given["lone_word"])])
-        weights = np.concatenate([weight, np.full(len(given["lone_word"]), 1 - self.franchise.contexts.discount), [0]])
+        dishes = {name: np.concatenate([values, given[name]]) for name, values in self.spread.items()}
+        lone = dish_keys(given["lone_context"], given["lone_word"])
+        known = np.concatenate([dish_keys(dishes["context"], dishes["word"]), lone])
+        weights = np.concatenate([dishes["weight"], np.full(len(lone), 1 - self.franchise.contexts.discount), [0]])
         return weights[_positions(dish_keys(given["after"], given["token"]), known)]
 
 
-def answer(shard: int, given: Arrays) -> Batches:
-    """Send the records of the words that were asked for to the shards that asked. Unknown words get no answer."""
-    at, asker = _positions(given.pop("asked"), given["key"]), given.pop("asker")
-    yield deal(asker[at >= 0], **{name: values[at[at >= 0]] for name, values in given.items()})
+def heavy_dishes(min_weight: float, shard: int, given: Arrays) -> Batches:
+    """The dishes above a weight, as plain rows."""
+    yield pa.record_batch({name: values[given["weight"] > min_weight] for name, values in given.items()})
+
+
+def sum_by_document(shard: int, given: Arrays) -> Batches:
+    """Add up what the shards have found for each document, as plain rows."""
+    documents, (at,) = _encode(given.pop("document"))
+    yield pa.record_batch({"document": documents, **{name: np.bincount(at, values) for name, values in given.items()}})
 
 
 def dish_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -174,7 +200,8 @@ def token_pairs(batches: Batches) -> Iterator[list[np.ndarray]]:
         for rows, block in blocks_of(batch["text"]):
             words = block.lowered().words(NON_SPACE)
             tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], END)
-            pending.append((np.repeat(batch["document"][rows].to_numpy(), words.counts() + 1), np.roll(tokens, 1), tokens))
+            documents = np.repeat(batch["document"][rows].to_numpy(), words.counts() + 1)
+            pending.append((documents, np.roll(tokens, 1), tokens))
             if sum(len(part[0]) for part in pending) >= _TOKENS_PER_FLUSH:
                 yield [np.concatenate(column) for column in zip(*pending)]
                 pending = []

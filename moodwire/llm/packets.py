@@ -1,6 +1,6 @@
-"""Shuffling many tiny numeric records as packets: rows of a `shard` number and parallel arrays.
+"""Shuffling many tiny numeric records as packets: rows of a `shard` number and one array of bytes per field.
 
-A record per token would cost Spark a row per token. In packets, it costs a few array elements.
+A record per token would cost Spark a row per token. In packets, it only moves the token's bytes.
 """
 
 from collections.abc import Callable, Iterable
@@ -9,19 +9,26 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 Arrays = dict[str, np.ndarray]
-_RECORDS_PER_PACKET = 512
+_RECORDS_PER_PACKET = 1024
 
 
-def packet_schema(fields: str) -> StructType:
-    """The schema of packets whose records have these `fields`."""
+def packet_schema(*fields: str, totals: Iterable[str] = ()) -> StructType:
+    """The schema of packets whose records have some of these `fields`, and of rows with plain `totals`."""
     schema = StructType().add("shard", "long")
-    for field in StructType.fromDDL(fields):
-        schema.add(field.name, ArrayType(field.dataType))
-    return schema
+    for field in StructType.fromDDL(", ".join(fields)):
+        schema.add(field.name, "binary", metadata={"dtype": str(to_arrow_type(field.dataType))})
+    return reduce(lambda schema, name: schema.add(name, "long"), totals, schema)
+
+
+def packets_of(table: DataFrame, *fields: str) -> DataFrame:
+    """One kind of packets, from a table that holds several."""
+    names = packet_schema(*fields).names
+    return table.select(*names).where(F.isnotnull(names[-1]))
 
 
 def deal(shard: np.ndarray | int, **columns: np.ndarray) -> pa.RecordBatch:
@@ -31,25 +38,33 @@ def deal(shard: np.ndarray | int, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     shard = shard[order]
     starts = np.union1d(np.flatnonzero(np.diff(shard)) + 1, np.arange(0, count, _RECORDS_PER_PACKET))
-    offsets = pa.array(np.append(starts, count), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(offsets, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"shard": shard[starts], **lists})
+
+    def packed(values: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(np.append(starts, count) * values.itemsize), pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+
+    return pa.record_batch({"shard": shard[starts], **{name: packed(values) for name, values in columns.items()}})
 
 
 def per_shard(
     work: Callable[[int, Arrays], Iterable[pa.RecordBatch]], schema: StructType, packets: DataFrame, *more: DataFrame
 ) -> DataFrame:
-    """Call `work` with each shard's number and its records from all tables, by column name.
+    """Call `work` with each shard's number and its records from all tables, by field name.
 
-    The tables must differ in their column names. Columns that a resulting batch leaves out are null.
+    The tables must differ in their field names. Columns that a resulting batch leaves out are null.
     """
     arrow_schema = to_arrow_schema(schema)
+    dtypes = {field.name: field.metadata["dtype"] for table in (packets, *more) for field in table.drop("shard").schema}
+
+    def padded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        given = dict(zip(batch.column_names, batch.columns))
+        nulls = {field.name: pa.nulls(len(batch), field.type) for field in arrow_schema if field.name not in given}
+        return pa.record_batch(given | nulls, schema=arrow_schema)
 
     def on_shard(key, *tables):
-        columns = {name: table[name] for table in tables for name in table.column_names if name != "shard"}
-        records = {name: column.combine_chunks().flatten().to_numpy() for name, column in columns.items()}
-        results = (pa.Table.from_batches([batch]) for batch in work(key[0].as_py(), records))
-        return pa.concat_tables([arrow_schema.empty_table(), *results], promote_options="permissive").cast(arrow_schema)
+        columns = {name: table[name].drop_null() for table in tables for name in table.column_names if name != "shard"}
+        records = {name: np.frombuffer(b"".join(column.to_pylist()), dtypes[name]) for name, column in columns.items()}
+        return pa.Table.from_batches(map(padded, work(key[0].as_py(), records)), arrow_schema)
 
     if not more:
         return packets.groupBy("shard").applyInArrow(lambda key, table: on_shard(key, table), schema)

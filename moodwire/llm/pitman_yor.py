@@ -10,26 +10,34 @@ compared by 64-bit hashes. No word or word pair is pruned: the model is a set of
 the corpus, and only a few totals reach the driver.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodwire.llm.frames import Checkpoints, store
-from moodwire.llm.franchise import Franchise, ParentTotals, Scorer, answer
-from moodwire.llm.packets import packet_schema, per_shard
+from moodwire.llm.franchise import Franchise, ParentTotals, Scorer, heavy_dishes, sum_by_document
+from moodwire.llm.packets import Arrays, packet_schema, packets_of, per_shard
 from moodwire.llm.seating import Restaurant
 
+# The kinds of records. A dish's weight is its customers, less the discount on their mean number of tables.
 _DISH = "context long, word long, customers long"
-_WORD = "key long, count long, lone_served long, lone_hosted long"
+_SEATED_DISH = f"{_DISH}, weight double"
+_WEIGHED_DISH = "context long, word long, weight double"
+_LONE_DISH = "lone_context long, lone_word long"
+_WORD = "key long, count long"
+_LONE_TABLES = "lone_served long, lone_hosted long"
+_ONCE = "once long"
 _ASK = "asked long, asker long"
-_SEATED_WORD = "opening double, mass double, guests long, parent_tables long, context_tables long"
-_SUMS = ("n_tokens", "n_known", "n_ends", "unigram_score", "score")
-_MAX_SPREAD_DISHES = 2**18
+_REPORT = f"{_ASK}, served long, hosted long"
+_DRAWN = "answered long, opening double, mass double"
+_SUMS = "document long, n_tokens double, n_known double, n_ends double, unigram_score double, score double"
+_MAX_SPREAD_DISHES = 2**16
 
 
 @dataclass(frozen=True)
@@ -47,78 +55,68 @@ class PitmanYor:
     shard_bytes: int = 6 * 2**20
     min_shards: int = 64
 
+    def __post_init__(self):
+        if self.samples < 1 or self.burn_in < 0:
+            raise ValueError("a model needs at least one sample, after a burn-in of 0 sweeps or more")
+
     def fit(self, documents: DataFrame) -> "PitmanYorModel":
         """Learn from the `text` of every row, repeated or not. A null text is an empty one. Reruns agree."""
         texts = documents.select(F.lit(0).alias("document"), "text")
         shards = max(self.min_shards, math.ceil(_bytes_of(texts) / self.shard_bytes))
         franchise = Franchise(shards, self.contexts, self.parent, self.seed)
         counted = texts.mapInArrow(franchise.count_dishes, packet_schema(_DISH))
-        with_lone = packet_schema(f"{_DISH}, lone_context long, lone_word long")
-        all_dishes = store(per_shard(franchise.merge_dishes, with_lone, counted))
-        reports = per_shard(franchise.report_words, packet_schema(_WORD), all_dishes.drop("context"))
-        all_words = store(per_shard(franchise.merge_words, packet_schema(f"{_WORD}, once long"), reports))
-
-        sizes = F.sum(F.array_size("once")), F.sum(F.array_size("key")), _total("count")
-        n_once, n_others, n_other_tokens = (size or 0 for size in all_words.agg(*sizes).first())
-        words, dishes = _packets(all_words, *packet_schema(_WORD).names), _packets(all_dishes, *packet_schema(_DISH).names)
-        dishes, words, samples = self._sample(franchise, dishes, words, n_once, n_once + n_others)
-
-        like_once = {"count": 1} | {f"tables_{number}": 1 for number in range(self.samples)}
-        like_once |= {f"mass_{number}": 1 - self.parent.discount for number in range(self.samples)}
-        once = _packets(all_words, "shard", "once").toDF("shard", "key")
-        once = once.withColumns({name: F.array_repeat(F.lit(value), F.size("key")) for name, value in like_once.items()})
-        n_tokens = n_once + n_other_tokens
-        scorer = Scorer(franchise, samples, _commonest(dishes, n_tokens / shards / 16), n_tokens, n_once + n_others)
-        lone = _packets(all_dishes, "shard", "lone_context", "lone_word")
-        return PitmanYorModel(self, scorer, dishes, lone, words.select(once.columns).union(once))
+        merged = store(per_shard(franchise.merge_dishes, packet_schema(_SEATED_DISH, _LONE_DISH, _REPORT), counted))
+
+        served = merged.select("shard", "word", "customers", "lone_context", "lone_word")
+        reports = per_shard(franchise.report_words, packet_schema(_WORD, _LONE_TABLES), served)
+        sizes = "n_once", "n_words", "n_tokens"
+        all_kinds = packet_schema(_WORD, _LONE_TABLES, _ONCE, totals=sizes)
+        words = store(per_shard(franchise.merge_words, all_kinds, reports))
+        n_once, n_words, n_tokens = _totals(words, *sizes)
+
+        dishes, sampled_words, samples = self._sample(franchise, merged, words, n_once, n_words)
+        scorer = Scorer(franchise, samples, _commonest(dishes, n_tokens / shards / 16), n_tokens, n_words)
+        lone_dishes, lone_words = packets_of(merged, _LONE_DISH), packets_of(words, _ONCE)
+        return PitmanYorModel(self, scorer, dishes, lone_dishes, sampled_words, lone_words)
 
     def _sample(
         self, franchise: Franchise, dishes: DataFrame, words: DataFrame, n_once: int, n_words: int
     ) -> tuple[DataFrame, DataFrame, list[ParentTotals]]:
-        """Run the sweeps from one table per dish. Words keep each sample's counts, and dishes their mean `weight`."""
-        dish_states, word_states, report_states = (Checkpoints(dishes.sparkSession) for _ in range(3))
-        random, samples, parent_tables = np.random.default_rng(self.seed), [], n_words
-        dishes = dishes.selectExpr("*", "CAST(customers AS array<double>) AS weight", "array_repeat(1L, size(word)) AS tables")
-        for sweep in range(self.burn_in + self.samples + 1):
-            reported = packet_schema(f"{_ASK}, served long, hosted long")
-            reports = report_states.save(per_shard(franchise.report_tables, reported, dishes.drop("customers", "weight")))
-            rate = self.parent.draw_opening_weight(parent_tables, random) / (n_words + 1)
-            seated = StructType([*words.schema, *packet_schema(_SEATED_WORD)[1:]])
-            seat_parent = partial(franchise.seat_parent, sweep, rate)
-            state = word_states.save(per_shard(seat_parent, seated, words, reports.drop("asker")))
-            guests, parent_tables = (n_once + (n or 0) for n in state.agg(_total("guests"), _total("parent_tables")).first())
-            floor = (self.parent.strength + self.parent.discount * parent_tables) / (n_words + 1)
-            totals = ParentTotals(floor, self.parent.strength + guests)
-
-            words = state.select(*words.columns, *(self._sample_columns(len(samples)) if sweep > self.burn_in else ()))
-            samples += [totals] if sweep > self.burn_in else []
-            if len(samples) < self.samples:
-                drawn = state.select("shard", "key", "opening", "mass")
-                answers = per_shard(answer, drawn.schema, drawn, reports.drop("served", "hosted"))
-                seat_contexts = partial(franchise.seat_contexts, sweep, totals)
-                dishes = dish_states.save(per_shard(seat_contexts, dishes.schema, dishes.drop("tables"), answers))
-                dishes = self._discounted(dishes) if sweep >= self.burn_in else dishes
-        return dishes.select("shard", "context", "word", "weight"), words, samples
-
-    def _sample_columns(self, number: int) -> tuple[Column, Column]:
-        mass = F.zip_with("guests", "parent_tables", lambda guests, tables: guests - self.parent.discount * tables)
-        return F.col("context_tables").alias(f"tables_{number}"), mass.alias(f"mass_{number}")
-
-    def _discounted(self, dishes: DataFrame) -> DataFrame:
-        """Take this sample's share of the mean discount from each dish's weight."""
-        share = self.contexts.discount / self.samples
-        return dishes.withColumn("weight", F.zip_with("weight", "tables", lambda weight, tables: weight - share * tables))
+        """Reseat the parent and the contexts in turn. Each state but the last also holds its messages to the other."""
+        dish_states, word_states = Checkpoints(dishes.sparkSession), Checkpoints(dishes.sparkSession)
+        random, tables, samples, sampled = np.random.default_rng(self.seed), n_words, [], []
+        for sweep in itertools.count():
+            known = packets_of(words, _WORD, _LONE_TABLES, *sampled)
+            sample = len(samples) if sweep > self.burn_in else None
+            sampled += [] if sample is None else [f"tables_{sample} long, mass_{sample} double"]
+            rate = self.parent.draw_opening_weight(tables, random) / (n_words + 1)
+            seated = packet_schema(_WORD, _LONE_TABLES, *sampled, _DRAWN, totals=["n_customers", "n_tables"])
+            seat_parent = partial(franchise.seat_parent, sweep, rate, sample)
+            words = word_states.save(per_shard(seat_parent, seated, known, packets_of(dishes, _REPORT)))
+
+            customers, tables = (n_once + total for total in _totals(words, "n_customers", "n_tables"))
+            floor = (self.parent.strength + self.parent.discount * tables) / (n_words + 1)
+            totals = ParentTotals(floor, self.parent.strength + customers)
+            samples += [] if sample is None else [totals]
+            if len(samples) == self.samples:
+                dishes, words = packets_of(dishes, _WEIGHED_DISH), packets_of(words, _WORD, *sampled)
+                return dish_states.save(dishes), word_states.save(words), samples
+
+            seat_contexts = partial(franchise.seat_contexts, sweep, totals, (sweep >= self.burn_in) / self.samples)
+            given = packets_of(dishes, _SEATED_DISH), packets_of(words, _DRAWN)
+            dishes = dish_states.save(per_shard(seat_contexts, packet_schema(_SEATED_DISH, _REPORT), *given))
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model: stored packets of its dishes, of its dishes with a lone customer, and of its words."""
+    """A fitted model: stored packets of its dishes and words, with those seen only once apart."""
 
     settings: PitmanYor
     scorer: Scorer
     dishes: DataFrame
     lone_dishes: DataFrame
     words: DataFrame
+    lone_words: DataFrame
 
     @property
     def training_tokens(self) -> int:
@@ -139,7 +137,8 @@ class PitmanYorModel:
         # A corpus much larger than the training set would overfill the shards, so it gets copies of them.
         cohorts = max(1, round(_bytes_of(texts) / (self.scorer.franchise.shards * self.settings.shard_bytes)))
         parts = [store(self._sum_wave(texts.drop("doc_id"), cohorts, wave, waves)) for wave in range(waves)]
-        sums = _sum_by_document(reduce(lambda a, b: a.union(b), parts))
+        totals = (F.sum(name).alias(name) for name in parts[0].drop("document").columns)
+        sums = reduce(lambda a, b: a.union(b), parts).groupBy("document").agg(*totals)
         return texts.drop("text").join(sums, "document").selectExpr(
             "doc_id",
             "CAST(n_tokens / n_ends AS long) AS n_tokens",
@@ -153,34 +152,25 @@ class PitmanYorModel:
         send = partial(self.scorer.send_tokens, cohorts, wave, waves)
         tokens = texts.mapInArrow(send, packet_schema("document long, after long, token long"))
         asked = per_shard(self.scorer.ask_words, packet_schema(_ASK), tokens)
-        words = per_shard(answer, self.words.schema, self.words, asked)
+        words = per_shard(self.scorer.answer, self.words.schema, self.words, self.lone_words, asked)
         shards = self.scorer.franchise.shards
         in_every_cohort = F.explode(F.sequence("shard", F.lit(cohorts * shards - 1), F.lit(shards).cast("long")))
         due = (table.where(F.col("shard") % waves == wave) for table in (self.dishes, self.lone_dishes))
         dishes = [table.withColumn("shard", in_every_cohort) for table in due]
-        sums = StructType.fromDDL(", ".join(["document long", *(f"{name} double" for name in _SUMS)]))
-        return _sum_by_document(per_shard(self.scorer.score_tokens, sums, tokens, words, *dishes))
+        found = per_shard(self.scorer.score_tokens, packet_schema(_SUMS), tokens, words, *dishes)
+        return per_shard(sum_by_document, StructType.fromDDL(_SUMS), found)
 
 
 def _bytes_of(texts: DataFrame) -> int:
     return texts.selectExpr("coalesce(sum(octet_length(text)), 0) + count(*)").first()[0]
 
 
-def _packets(table: DataFrame, *columns: str) -> DataFrame:
-    """One kind of packets, from a table that holds several."""
-    return table.select(*columns).where(F.col(columns[-1]).isNotNull())
-
-
-def _total(name: str) -> Column:
-    return F.expr(f"sum(aggregate({name}, 0L, (total, value) -> total + value))")
-
-
-def _sum_by_document(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("document").agg(*(F.sum(name).alias(name) for name in _SUMS))
+def _totals(table: DataFrame, *names: str) -> list[int]:
+    return [total or 0 for total in table.agg(*map(F.sum, names)).first()]
 
 
-def _commonest(dishes: DataFrame, min_weight: float) -> dict[str, np.ndarray]:
+def _commonest(dishes: DataFrame, min_weight: float) -> Arrays:
     """The dishes that every shard is told about. The choice decides where tokens are scored, but not how."""
-    heavy = dishes.where(F.array_max("weight") > min_weight).selectExpr("inline(arrays_zip(context, word, weight))")
-    top = heavy.where(F.col("weight") > min_weight).orderBy(F.desc("weight")).limit(_MAX_SPREAD_DISHES).toArrow()
+    heavy = per_shard(partial(heavy_dishes, min_weight), StructType.fromDDL(_WEIGHED_DISH), dishes)
+    top = heavy.orderBy(F.desc("weight")).limit(_MAX_SPREAD_DISHES).toArrow()
     return {name: top[name].to_numpy() for name in top.column_names}

@@ -37,6 +37,11 @@ def scores(model, spark, texts, waves=1):
     return records(model.score(documents(spark, numbered(texts)), waves).orderBy("doc_id"))
 
 
+def unpacked(packets):
+    rows, fields = records(packets), packets.drop("shard").schema
+    return {f.name: np.frombuffer(b"".join(row[f.name] for row in rows), f.metadata["dtype"]) for f in fields}
+
+
 def token_keys(words):
     _, _, keys = next(token_pairs([pa.record_batch({"document": [0], "text": [" ".join(words)]})]))
     return keys[:-1]
@@ -103,11 +108,10 @@ def test_every_context_predicts_a_proper_distribution(spark, model):
     texts = ["?", "? ?", *(f"? {word} ?" for word in known)]
     texts += [text for c in contexts for text in (f"? {c}", *(f"? {c} {word} ?" for word in known))]
     likelihood = {text: 10 ** row["score"] for text, row in zip(texts, scores(model, spark, texts, waves=2))}
-    masses = records(model.words.selectExpr("inline(arrays_zip(key, mass_0, mass_1))"))
-    parent = {
-        row["key"]: np.mean([(row[f"mass_{n}"] + floor) / total for n, (floor, total) in enumerate(model.scorer.samples)])
-        for row in masses
-    }
+    words = unpacked(model.words)
+    masses = [np.append(words[f"mass_{n}"], 1 - SETTINGS.parent.discount) for n in range(SETTINGS.samples)]
+    shares = [(mass + floor) / total for mass, (floor, total) in zip(masses, model.scorer.samples)]
+    parent = dict(zip([*words["key"], *token_keys(["rare"])], np.mean(shares, axis=0)))
     unknown = likelihood["? ?"] / likelihood["?"]
     assert len(parent) == len(COUNTS) and sum(parent.values()) + unknown == pytest.approx(1)
     after_unknown = dict(zip(known, (parent[key] for key in token_keys(known))))
@@ -132,8 +136,7 @@ def test_odd_rows_are_counted_exactly_and_context_beats_word_counts(spark, model
 
 def test_a_refit_on_rows_in_another_order_agrees(spark, model):
     again = SETTINGS.fit(documents(spark, numbered(TRAINING[::-1])).repartition(3))
-    dishes = "inline(arrays_zip(context, word, weight))"
-    first, second = (sorted(fitted.dishes.selectExpr(dishes).collect()) for fitted in (model, again))
+    first, second = (sorted(zip(*unpacked(fitted.dishes).values())) for fitted in (model, again))
     assert first == second and again.scorer.samples == model.scorer.samples
 
 
