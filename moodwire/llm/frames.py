@@ -35,7 +35,7 @@ class Checkpoints:
         before = settings.get(_DROP_SHUFFLE_FILES)
         settings.set(_DROP_SHUFFLE_FILES, "true")
         try:
-            self._folder.publish(name, rows.write.parquet)
+            self._folder.publish(name, rows.write.option("compression", "zstd").parquet)
         finally:
             settings.set(_DROP_SHUFFLE_FILES, before)
         self._folder.retire(str(self._version - 1))
