@@ -12,6 +12,7 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +58,24 @@ class NotConverged(ArithmeticError):
     """A fit could not be proven to be near its minimum."""
 
 
-def fit_weights(matrix: Matrix, objectives: Sequence[Objective]) -> DataFrame:
+class _Goal(NamedTuple):
+    """An `Objective` with its tolerance."""
+
+    loss: str
+    penalty: str
+    c: float
+    tolerance: float
+
+
+def fit_weights(matrix: Matrix, objectives: Sequence[Objective], tolerances: Mapping = TOLERANCES) -> DataFrame:
     """`(setting, problem, index, weight)` for every objective and problem. Zero weights of terms are left out."""
     spark = matrix.rows.sparkSession
     block_entries = int(spark.conf.get(BLOCK_ENTRIES_SETTING, str(DEFAULT_BLOCK_ENTRIES)))
     with cached(matrix.training_rows.select("problem", "row_id", "label", "indices", "values")) as rows:
         entries = rows.groupBy("problem").agg(F.sum(F.size("indices") + 1)).collect()
         blocks = {problem: math.ceil(count / block_entries) for problem, count in entries}
-        fitted = _agree(rows, blocks, objectives) if blocks else []
+        goals = [_Goal(*objective, tolerances[objective.loss, objective.penalty]) for objective in objectives]
+        fitted = _agree(rows, blocks, goals) if blocks else []
     without_rows = product(range(len(objectives)), matrix.shapes.keys() - blocks)
     unfitted = [(setting, problem, INTERCEPT, 0.0) for setting, problem in without_rows]
     zeros = small_table(spark, unfitted, "setting int, problem int, index bigint, weight double")
@@ -78,7 +89,7 @@ def margins(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.groupBy("setting", *row_columns).agg(steady_sum("value * weight").alias("score"))
 
 
-def _agree(rows: DataFrame, blocks: Mapping[int, int], objectives: Sequence[Objective]) -> list[DataFrame]:
+def _agree(rows: DataFrame, blocks: Mapping[int, int], objectives: Sequence[_Goal]) -> list[DataFrame]:
     """Run rounds until every fit has left with its weights. Each state is stored, and outlives any executor."""
     spark, fitted = rows.sparkSession, []
     states = Snapshots(spark, scratch_path(spark, "weights"), _STATE, keep=2)
@@ -92,7 +103,7 @@ def _agree(rows: DataFrame, blocks: Mapping[int, int], objectives: Sequence[Obje
             improve = partial(_improve_block, objectives, gaps, to_arrow_schema(StructType.fromDDL(_STATE)))
             state = states.write(both.applyInArrow(improve, _STATE), number)
             measured = {(row.setting, row.problem): _gap(row, objectives[row.setting]) for row in _totals(state)}
-            gaps = {fit: gap for fit, gap in measured.items() if not gap <= TOLERANCES[objectives[fit[0]][:2]]}
+            gaps = {fit: gap for fit, gap in measured.items() if not gap <= objectives[fit[0]].tolerance}
             weights = _weights(state.where(_among(measured.keys() - gaps)))
             if not gaps:
                 return [*fitted, weights]
@@ -153,7 +164,7 @@ def _totals(state: DataFrame) -> list[Row]:
     return _by_term(state).groupBy(*_FIT).agg(*aggregates).collect()
 
 
-def _gap(totals: Row, objective: Objective) -> float:
+def _gap(totals: Row, objective: _Goal) -> float:
     """A bound on how far the objective lies above its minimum, as a share of it.
 
     The dual objective is below that minimum wherever both classes weigh the same and, for `l1`, no term feels
@@ -173,7 +184,7 @@ def _gap(totals: Row, objective: Objective) -> float:
 
 
 def _improve_block(
-    objectives: Sequence[Objective], gaps: Mapping, schema: pa.Schema, key: tuple, rows: pa.Table, carried: pa.Table
+    objectives: Sequence[_Goal], gaps: Mapping, schema: pa.Schema, key: tuple, rows: pa.Table, carried: pa.Table
 ) -> pa.Table:
     """One round for every unfinished fit of a block. Sorted rows give the same result in a repeated task."""
     problem, block = (part.as_py() for part in key)
@@ -187,7 +198,7 @@ def _improve_block(
     return pa.concat_tables(states)
 
 
-def _improve_fit(design: Design, objective: Objective, carried: pa.Table, gap: float) -> dict:
+def _improve_fit(design: Design, objective: _Goal, carried: pa.Table, gap: float) -> dict:
     holders, local, vote, agreed = known = np.zeros((4, len(design.indices)))
     at = np.searchsorted(design.indices, carried["index"].to_numpy())
     known[:, at] = [carried[name].to_numpy() for name in ("holders", "local", "vote", "agreed")]
@@ -201,7 +212,7 @@ def _improve_fit(design: Design, objective: Objective, carried: pa.Table, gap: f
     is_l1 = objective.penalty == "l1"
     penalty = Penalty(square=say + share * (not is_l1), absolute=share * is_l1, pull=say * agreed - multiplier)
     fit = (HingeFit if objective.loss == "hinge" else LogisticFit)(design, penalty, objective.c)
-    local, duals = minimize(fit, local, duals, gap / _BLOCK_LEAD if say.any() else TOLERANCES[objective[:2]] / 2)
+    local, duals = minimize(fit, local, duals, gap / _BLOCK_LEAD if say.any() else objective.tolerance / 2)
 
     weight, ones = np.where(holders > 1, agreed, local), design.signs > 0
     value_0, value_1 = np.bincount(ones, fit.dual_values(duals), 2)
