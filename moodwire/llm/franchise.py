@@ -5,13 +5,13 @@ commonest context is spread evenly. What is known about a word, as a context and
 restaurant, lives in that word's shard, and is sent to just those dish shards that ask for it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from moodwire.llm.packets import Arrays, deal
 from moodwire.llm.seating import Restaurant
@@ -41,26 +41,27 @@ class Franchise:
 
     def count_dishes(self, texts: Batches) -> Batches:
         """Count the dishes of some texts, and send each count to its dish's shard."""
-        for _, context, word in token_pairs(texts):
-            context, word, customers = _sum_by_dish(context, word, np.ones(len(word)))
-            yield deal(dish_keys(context, word) % self.shards, context=context, word=word, customers=customers)
+        for context, word in _in_portions(pairs for _, *pairs in token_pairs(texts)):
+            keys, context, word, customers = _sum_by_dish(context, word, None)
+            yield deal(_remainder(keys, self.shards), context=context, word=word, customers=customers)
 
     def merge_dishes(self, shard: int, given: Arrays) -> Batches:
-        """Add the counts up, and seat each dish at one table. A lone customer stays there, and is set apart."""
-        context, word, customers = _sum_by_dish(given["context"], given["word"], given["customers"])
-        order = np.argsort(context)
-        lone, rest = order[customers[order] == 1], order[customers[order] > 1]
-        dishes = {"context": context[rest], "word": word[rest], "customers": customers[rest]}
-        yield deal(shard, lone_context=context[lone], lone_word=word[lone])
-        yield deal(shard, **dishes, weight=customers[rest].astype(float))
-        yield self._report_tables(shard, dishes, np.ones(len(rest)))
-
-    def report_words(self, shard: int, given: Arrays) -> Batches:
-        """Tell each word how often it occurs here, and how many lone customers it has as a dish and as a context."""
-        words, (as_word, *as_lone) = _encode(given["word"], given["lone_word"], given["lone_context"])
-        served, hosted = (_tally(at, None, len(words)) for at in as_lone)
-        count = served + _tally(as_word, given["customers"], len(words))
-        yield deal(words % self.shards, key=words, count=count, lone_served=served, lone_hosted=hosted)
+        """Add the counts up, and seat each dish at one table. A lone customer stays there, so its key is enough.
+
+        Each word is told how often it occurs here, and how many lone customers it has as a dish and as a context.
+        """
+        keys, context, word, customers = _sum_by_dish(given["context"], given["word"], given["customers"])
+        lone, rest = np.flatnonzero(customers == 1), np.flatnonzero(customers > 1)
+        dishes = _in_order({"context": context[rest], "word": word[rest], "customers": customers[rest]}, keys[rest])
+        yield deal(shard, lone=keys[lone])
+        yield deal(shard, **dishes, weight=dishes["customers"].astype(float))
+        words, places = _encode(dishes["word"], dishes["context"])
+        yield self._report_tables(shard, words, *places, None)
+
+        words, (as_word, as_context) = _encode(word, context)
+        count = _tally(as_word, customers, len(words))
+        served, hosted = (_tally(at[lone], None, len(words)) for at in (as_word, as_context))
+        yield deal(_remainder(words, self.shards), key=words, count=count, lone_served=served, lone_hosted=hosted)
 
     def merge_words(self, shard: int, given: Arrays) -> Batches:
         """Add the reports up. A word that occurs once has one customer and one table everywhere, and is set apart."""
@@ -100,13 +101,15 @@ class Franchise:
         tables = self.contexts.draw_tables(dishes["customers"], rate, random)
         dishes["weight"] -= share * self.contexts.discount * tables
         yield deal(shard, **dishes)
-        yield self._report_tables(shard, dishes, tables)
+        yield self._report_tables(shard, words, as_word, as_context, tables)
 
-    def _report_tables(self, shard: int, dishes: Arrays, tables: np.ndarray) -> pa.RecordBatch:
-        """Tell each word how many tables here serve it, and how many stand in its restaurant."""
-        words, places = _encode(dishes["word"], dishes["context"])
-        served, hosted = (_tally(at, tables, len(words)) for at in places)
-        return deal(words % self.shards, asked=words, asker=np.full(len(words), shard), served=served, hosted=hosted)
+    def _report_tables(
+        self, shard: int, words: np.ndarray, as_word: np.ndarray, as_context: np.ndarray, tables: np.ndarray | None
+    ) -> pa.RecordBatch:
+        """Tell each word how many tables here serve it, and how many stand in its restaurant; by default one a dish."""
+        served, hosted = (_tally(at, tables, len(words)) for at in (as_word, as_context))
+        asker = np.full(len(words), shard)
+        return deal(_remainder(words, self.shards), asked=words, asker=asker, served=served, hosted=hosted)
 
 
 @dataclass(frozen=True)
@@ -124,18 +127,24 @@ class Scorer:
 
     def send_tokens(self, cohorts: int, wave: int, waves: int, texts: Batches) -> Batches:
         """Send tokens to their dish's shard, if it is in this wave. Each cohort of documents has its own shards."""
-        shards, spread = self.franchise.shards, dish_keys(self.spread["context"], self.spread["word"])
-        for document, context, word in token_pairs(texts):
+        shards, spread = self.franchise.shards, pd.Index(dish_keys(self.spread["context"], self.spread["word"]))
+        in_wave = np.arange(shards) % waves == wave
+
+        def due(document: np.ndarray, context: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
             keys = dish_keys(context, word)
-            shard = np.where(_positions(keys, spread) >= 0, document, keys) % shards
-            now = np.flatnonzero(shard % waves == wave)
-            to = shard[now] + shards * ((document[now] >> 32) % cohorts)
-            yield deal(to, document=document[now], after=context[now], token=word[now])
+            now = np.flatnonzero(in_wave[_remainder(keys, shards)])
+            return [column[now] for column in (keys, document, context, word)]
+
+        for keys, document, context, word in _in_portions(due(*block) for block in token_pairs(texts)):
+            shard, common = _remainder(keys, shards), np.flatnonzero(spread.get_indexer(keys) >= 0)
+            shard[common] = wave + waves * _remainder(document[common], max(1, in_wave.sum()))
+            shard += shards * _remainder(document >> 32, cohorts)
+            yield deal(shard, document=document, after=context, token=word)
 
     def ask_words(self, shard: int, given: Arrays) -> Batches:
         """Ask the shard of each word that the tokens here involve for what it knows."""
-        words = pc.unique(np.concatenate([given["after"], given["token"]])).to_numpy()
-        yield deal(words % self.franchise.shards, asked=words, asker=np.full(len(words), shard))
+        words, _ = _encode(given["after"], given["token"])
+        yield deal(_remainder(words, self.franchise.shards), asked=words, asker=np.full(len(words), shard))
 
     def answer(self, shard: int, given: Arrays) -> Batches:
         """Send what is known about words to the shards that asked. Unknown words get no answer."""
@@ -150,11 +159,12 @@ class Scorer:
         """Sum each document's tokens here. Unknown words and dishes find the zero appended to every column."""
         as_context, as_word = np.split(_positions(np.concatenate([given["after"], given["token"]]), given["key"]), 2)
         restaurant, counts = self.franchise.contexts, np.append(given["count"], 0)
-        weight = self._seated_weights(given)
+        opening, from_parent = [], []
         for number, totals in enumerate(self.samples):
-            opening = restaurant.strength + restaurant.discount * np.append(given[f"tables_{number}"], 0)
-            from_parent = (np.append(given[f"mass_{number}"], 0) + totals.floor) / totals.total
-            weight += opening[as_context] * from_parent[as_word] / len(self.samples)
+            opening.append(restaurant.strength + restaurant.discount * np.append(given[f"tables_{number}"], 0))
+            from_parent.append((np.append(given[f"mass_{number}"], 0) + totals.floor) / totals.total)
+        per_sample = np.column_stack(opening).take(as_context, 0), np.column_stack(from_parent).take(as_word, 0)
+        weight = self._seated_weights(given) + np.einsum("ij,ij->i", *per_sample) / len(self.samples)
         documents, (of_token,) = _encode(given["document"])
         by_count = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
         per_token = {
@@ -170,10 +180,11 @@ class Scorer:
 
     def _seated_weights(self, given: Arrays) -> np.ndarray:
         """For each token: the customers of its dish, less the discount on their mean number of tables."""
-        dishes = {name: np.concatenate([values, given[name]]) for name, values in self.spread.items()}
-        lone = dish_keys(given["lone_context"], given["lone_word"])
-        known = np.concatenate([dish_keys(dishes["context"], dishes["word"]), lone])
-        weights = np.concatenate([dishes["weight"], np.full(len(lone), 1 - self.franchise.contexts.discount), [0]])
+        own, spread = (dish_keys(dishes["context"], dishes["word"]) for dishes in (given, self.spread))
+        foreign = _positions(spread, own) < 0
+        known = np.concatenate([spread[foreign], own, given["lone"]])
+        lone_weights = np.full(len(given["lone"]), 1 - self.franchise.contexts.discount)
+        weights = np.concatenate([self.spread["weight"][foreign], given["weight"], lone_weights, [0]])
         return weights[_positions(dish_keys(given["after"], given["token"]), known)]
 
 
@@ -193,46 +204,57 @@ def dish_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return combine(context.view(np.uint64), word.view(np.uint64)).view(np.int64)
 
 
-def token_pairs(batches: Batches) -> Iterator[list[np.ndarray]]:
-    """The document, the context and the hash of every token of (`document`, `text`) rows, in bounded portions."""
-    pending = []
+def token_pairs(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The document, the context and the hash of every token of (`document`, `text`) rows, block by block."""
     for batch in batches:
         for rows, block in blocks_of(batch["text"]):
             words = block.lowered().words(NON_SPACE)
             tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], END)
-            documents = np.repeat(batch["document"][rows].to_numpy(), words.counts() + 1)
-            pending.append((documents, np.roll(tokens, 1), tokens))
-            if sum(len(part[0]) for part in pending) >= _TOKENS_PER_FLUSH:
-                yield [np.concatenate(column) for column in zip(*pending)]
-                pending = []
-    if pending:
+            yield np.repeat(batch["document"][rows].to_numpy(), words.counts() + 1), np.roll(tokens, 1), tokens
+
+
+def _in_portions(blocks: Iterable[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Join the columns of consecutive blocks until they fill many packets, but not a task's memory."""
+    pending, size = [], 0
+    for columns in blocks:
+        pending, size = [*pending, columns], size + len(columns[0])
+        if size >= _TOKENS_PER_FLUSH:
+            yield [np.concatenate(column) for column in zip(*pending)]
+            pending, size = [], 0
+    if size:
         yield [np.concatenate(column) for column in zip(*pending)]
 
 
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """`values % divisor`, by the division that NumPy vectorizes."""
+    return values - values // divisor * divisor
+
+
 def _encode(*parts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct values of several arrays, and each array as positions among them."""
-    encoded = pa.array(np.concatenate(parts)).dictionary_encode()
-    cuts = np.cumsum([len(part) for part in parts[:-1]], dtype=np.int64)
-    return encoded.dictionary.to_numpy(), np.split(encoded.indices.to_numpy().astype(np.intp), cuts)
+    values = np.concatenate(parts)
+    codes, distinct = pd.factorize(values, size_hint=len(values) // 8)
+    return distinct, np.split(codes, np.cumsum([len(part) for part in parts[:-1]], dtype=np.int64))
 
 
 def _positions(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Where each key stands in `known`, or -1."""
-    return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy().astype(np.intp)
+    """Where each key stands among the distinct values `known`, or -1."""
+    return pd.Index(known).get_indexer(keys)
 
 
 def _tally(at: np.ndarray, values: np.ndarray | None, size: int) -> np.ndarray:
     return np.bincount(at, values, size).astype(np.int64)
 
 
-def _sum_by_dish(context: np.ndarray, word: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    keys, (at,) = _encode(dish_keys(context, word))
+def _sum_by_dish(context: np.ndarray, word: np.ndarray, values: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The key, the context, the word and the summed values of each distinct dish."""
+    at, keys = pd.factorize(dish_keys(context, word))
     example = np.empty(len(keys), np.intp)
     example[at] = np.arange(len(at))
-    return context[example], word[example], _tally(at, values, len(keys))
+    return keys, context[example], word[example], _tally(at, values, len(keys))
 
 
 def _in_order(records: Arrays, keys: np.ndarray) -> Arrays:
     """Sorted records get the same random draws in whatever order they arrived, as after a lost executor."""
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")
     return {name: values[order] for name, values in records.items()}

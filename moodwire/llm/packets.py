@@ -34,9 +34,9 @@ def packets_of(table: DataFrame, *fields: str) -> DataFrame:
 def deal(shard: np.ndarray | int, **columns: np.ndarray) -> pa.RecordBatch:
     """Pack records for the shard that each is bound for, or all for one shard. They keep their order."""
     count = len(next(iter(columns.values())))
-    shard = np.broadcast_to(np.int64(shard), count)
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    shard = shard[order]
+    narrowest = np.min_scalar_type(np.max(shard, initial=0))
+    order = slice(None) if np.isscalar(shard) else np.argsort(shard.astype(narrowest), kind="stable")
+    shard = np.broadcast_to(np.int64(shard), count)[order]
     starts = np.union1d(np.flatnonzero(np.diff(shard)) + 1, np.arange(0, count, _RECORDS_PER_PACKET))
 
     def packed(values: np.ndarray) -> pa.Array:

@@ -7,7 +7,7 @@ the mean of its predictive probabilities under the last seatings.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. They are
 compared by 64-bit hashes. No word or word pair is pruned: the model is a set of sharded tables that grow with
-the corpus, and only a few totals reach the driver.
+the corpus, and only a few totals and a bounded list of the commonest pairs are collected.
 """
 
 import itertools
@@ -29,7 +29,7 @@ from moodwire.llm.seating import Restaurant
 _DISH = "context long, word long, customers long"
 _SEATED_DISH = f"{_DISH}, weight double"
 _WEIGHED_DISH = "context long, word long, weight double"
-_LONE_DISH = "lone_context long, lone_word long"
+_LONE_DISH = "lone long"
 _WORD = "key long, count long"
 _LONE_TABLES = "lone_served long, lone_hosted long"
 _ONCE = "once long"
@@ -65,10 +65,11 @@ class PitmanYor:
         shards = max(self.min_shards, math.ceil(_bytes_of(texts) / self.shard_bytes))
         franchise = Franchise(shards, self.contexts, self.parent, self.seed)
         counted = texts.mapInArrow(franchise.count_dishes, packet_schema(_DISH))
-        merged = store(per_shard(franchise.merge_dishes, packet_schema(_SEATED_DISH, _LONE_DISH, _REPORT), counted))
+        kinds = _SEATED_DISH, _LONE_DISH, _REPORT, _WORD, _LONE_TABLES
+        all_dishes = Checkpoints(documents.sparkSession)
+        merged = all_dishes.save(per_shard(franchise.merge_dishes, packet_schema(*kinds), counted))
 
-        served = merged.select("shard", "word", "customers", "lone_context", "lone_word")
-        reports = per_shard(franchise.report_words, packet_schema(_WORD, _LONE_TABLES), served)
+        reports = packets_of(merged, _WORD, _LONE_TABLES)
         sizes = "n_once", "n_words", "n_tokens"
         all_kinds = packet_schema(_WORD, _LONE_TABLES, _ONCE, totals=sizes)
         words = store(per_shard(franchise.merge_words, all_kinds, reports))
@@ -76,7 +77,7 @@ class PitmanYor:
 
         dishes, sampled_words, samples = self._sample(franchise, merged, words, n_once, n_words)
         scorer = Scorer(franchise, samples, _commonest(dishes, n_tokens / shards / 16), n_tokens, n_words)
-        lone_dishes, lone_words = packets_of(merged, _LONE_DISH), packets_of(words, _ONCE)
+        lone_dishes, lone_words = all_dishes.save(packets_of(merged, _LONE_DISH)), packets_of(words, _ONCE)
         return PitmanYorModel(self, scorer, dishes, lone_dishes, sampled_words, lone_words)
 
     def _sample(
