@@ -11,6 +11,7 @@ from moodwire.operators.lookup import Lookup
 from moodwire.sources.folders import Folder, scratch_path
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 _CORES_PER_NARROW_FILE = 3
 _SALTS = 64
 _ROW_OVERHEAD_BYTES = 256
@@ -35,7 +36,7 @@ class Checkpoints:
         before = settings.get(_DROP_SHUFFLE_FILES)
         settings.set(_DROP_SHUFFLE_FILES, "true")
         try:
-            self._folder.publish(name, rows.write.option("compression", "zstd").parquet)
+            self._folder.publish(name, rows.write.options(**_FAST_ZSTD).parquet)
         finally:
             settings.set(_DROP_SHUFFLE_FILES, before)
         self._folder.retire(str(self._version - 1))
@@ -104,15 +105,15 @@ def with_group_facts(
 
 
 def bounded_sample(rows: DataFrame, max_bytes: int, stratum: Column) -> DataFrame:
-    """A repeatable random sample of whole rows whose texts hold at most `max_bytes`, shared equally by the strata.
+    """A repeatable sample of rows whose `n_bytes` add up to at most `max_bytes`, shared equally by the strata.
 
     Rows fall into ever rarer tiers by a hash of `doc_id`, and a stratum takes tiers from the rarest on while
     they fit. Its rarest tier, as a rule a single row, is always taken. Each row counts 256 bytes on top of
-    its text, which also bounds the number of rows. Rows of a null stratum are left out.
+    its own, which also bounds the number of rows. Rows of a null stratum are left out.
     """
     tier = F.floor(-_TIERS_PER_HALVING * F.log2(uniform_draw("doc_id", F.lit("sample"))))
     tiered = rows.select(whole_row(), stratum.alias("stratum"), tier.alias("tier"))
-    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+    size = F.col("row.n_bytes") + _ROW_OVERHEAD_BYTES
     tiers = store(tiered.where("stratum IS NOT NULL").groupBy("stratum", "tier").agg(F.sum(size).alias("size")))
     allowance = max_bytes // max(1, tiers.select("stratum").distinct().count())
     so_far = F.sum("size").over(Window.partitionBy("stratum").orderBy(F.desc("tier")))

@@ -76,7 +76,7 @@ class LanguageModel:
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-        labelled = documents.select("doc_id", "text", "lang").where("text != ''")
+        labelled = documents.selectExpr("doc_id", "text", "lang", "octet_length(text) AS n_bytes").where("text != ''")
         sample = bounded_sample(labelled, sample_bytes, F.col("lang")).select("lang", F.make_valid_utf8("text"))
         counted = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
         counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()

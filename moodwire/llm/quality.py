@@ -19,6 +19,8 @@ _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _FIRST_BYTES_IN_WORDS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _REPEAT_WORDS = 3
 _CALIBRATE_ONE_IN = 5
+# Calibration rescales the fit anyway, so a thousandth above the minimum is near enough.
+_TOLERANCES = {("logistic", "l2"): 1e-3}
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -79,7 +81,8 @@ class QualityModel:
         is 0.5 without labels. Without both to calibrate on, the regression's own probabilities stand.
         """
         known = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-        labelled = documents.select("doc_id", "text").where("text IS NOT NULL")
+        # Sized before the join, only the texts that are drawn get shuffled.
+        labelled = documents.selectExpr("doc_id", "text", "octet_length(text) AS n_bytes").where("text IS NOT NULL")
         sample = bounded_sample(labelled.join(known.distinct(), "doc_id"), sample_bytes, F.lit(0))
         calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATE_ONE_IN)) == 0
         sample = store(sample.select("doc_id", "text", "label", calibrates.alias("calibrates")))
@@ -92,7 +95,7 @@ class QualityModel:
         as_matrix = "0 AS problem", "doc_id AS row_id", "label", "false AS held_out", "entries.*"
         examples = training.withColumn("entries", entries).selectExpr(*as_matrix)
         matrix = Matrix(examples, {0: Shape(rows, 2**hasher.bits)})
-        fitted = fit_weights(matrix, [Objective("logistic", "l2", c)]).toArrow()
+        fitted = fit_weights(matrix, [Objective("logistic", "l2", c)], _TOLERANCES).toArrow()
         weights = np.zeros(2**hasher.bits + 1)
         weights[fitted["index"].to_numpy()] = fitted["weight"].to_numpy()
         return cls(hasher, weights[:INTERCEPT], weights[INTERCEPT])._calibrated(sample.where("calibrates"))

@@ -27,7 +27,7 @@ def test_a_hot_group_gets_its_facts_without_meeting_in_one_task(spark, setting):
 
 
 def test_a_sample_stays_within_its_bytes_and_keeps_rare_strata_whole(spark):
-    rows = spark.range(5000).selectExpr("id AS doc_id", "repeat('x', 744) AS text", "if(id < 7, 'rare', 'big') AS lang")
+    rows = spark.range(5000).selectExpr("id AS doc_id", "744 AS n_bytes", "if(id < 7, 'rare', 'big') AS lang")
     sizes = dict(bounded_sample(rows, 400_000, F.col("lang")).groupBy("lang").count().collect())
     assert sizes["rare"] == 7 and 150 < sizes["big"] <= 200
 
