@@ -96,8 +96,11 @@ def with_term_index(vocabulary: DataFrame) -> DataFrame:
 
 def tfidf(docs: DataFrame, key: str, vocabulary: DataFrame, tokenizer: Tokenizer = LOWER_CASE) -> DataFrame:
     """`(key, term, weight)`, each text scaled to length 1 after unknown terms have been dropped."""
-    known = Lookup(materialize(vocabulary.select("term", "idf")), ["term"]).attach(tokenizer.term_counts(docs, key))
-    raw = known.select(key, "term", F.expr("n * idf AS raw"))
+    known, texts = Lookup(materialize(vocabulary.select("term", "idf")), ["term"]), docs.select(key, "text")
+    if known.fits_broadcast:
+        # A broadcast join keeps this partitioning, so one row is shuffled for a text and none for its terms.
+        texts = texts.repartition(key)
+    raw = known.attach(tokenizer.term_counts(texts, key)).select(key, "term", F.expr("n * idf AS raw"))
     length = F.sqrt(F.sum(F.expr("raw * raw")).over(Window.partitionBy(key)))
     return raw.select(key, "term", (F.col("raw") / length).alias("weight"))
 

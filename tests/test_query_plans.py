@@ -70,6 +70,11 @@ def test_linear_scoring_scans_the_texts_once_and_shuffles_once(spark, sample_dir
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
 
 
+def test_tfidf_shuffles_the_texts_and_not_their_terms(spark, sample_dir, plan_of):
+    above, below = plan_of(corpus.tfidf_weights(spark, sample_dir)).split("Exchange hashpartitioning")
+    assert "Generate" in above and "Generate" not in below
+
+
 def test_a_forest_adds_up_its_counts_before_they_shuffle(spark, plan_of):
     plan = plan_of(best_splits(frame(spark, [{"problem": 0}] * 9, COUNTS)))
     assert "partial_sum(n0" in plan.rsplit("Exchange ", 1)[1]
