@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns they were given, whatever those are called. The operators in `moodwire.llm` define
-what happens to nulls, empty texts, ties and repeated rows; an empty table passes through every stage.
+the last return the columns they were given, whatever those are called. Every stage reads texts of any length
+whole, passes an empty table through, and can run without the stages before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,47 @@ from moodwire.sources.folders import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that have no letter or fit none of them."""
+    """Learn the languages that `lang` names, and drop the documents that have no letter or fit none of them.
+
+    So null and empty texts go. A row with a null `lang` teaches nothing, but is judged like any other, as are
+    rows with a null id and repeated rows. A text that two languages fit equally well stays.
+    """
     return LanguageModel.fit(docs).keep_recognized(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, update `n_chars`, and drop the documents that lose every word."""
+    """Keep one of each group of similar lines, update `n_chars`, and drop the documents that lose every word.
+
+    The line with the smallest id and position stays, a null id first. Null and empty texts have no word to
+    lose, and stay. Rows equal in id and text are one document, and each gets its result.
+    """
     return keep_novel_text(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are connected by a similarity of 0.8."""
+    """Keep one of each group of documents whose five-word shingles are connected by a similarity of 0.8.
+
+    The smallest id stays. Rows without a word or an id resemble nothing, and stay. Of rows equal in id and text,
+    only one does.
+    """
     return MinHashDedup().keep_first(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with an item of the `benchmark` table."""
+    """Drop the documents that share ten consecutive words with an item of the `benchmark` table.
+
+    A shorter item counts if it occurs whole. Null and empty texts stay. Each row is judged by its text alone,
+    repeated or not.
+    """
     return Decontaminator(read_table(spark, data_dir, "benchmark")).drop_documents(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it, numbered from 1 in the column `copy`."""
+    """Give each document as often as the standard mix takes it, numbered from 1 in the column `copy`.
+
+    The null source is a source. Null and empty texts are given once, and repeated rows equally often. An input
+    column called `copy` is replaced.
+    """
     return STANDARD_MIX.mix(docs)
 
 

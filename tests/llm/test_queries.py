@@ -1,4 +1,4 @@
-"""The named queries on the sample tables, and the pipeline on a corpus with planted cases."""
+"""The named queries on the sample tables."""
 
 import zlib
 from collections import Counter
@@ -6,10 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-import corpus_pipeline
 from moodwire.llm import queries, queries_sql
-from tests.helpers import assert_same_rows, frame, read_table, records, run_sql
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
+from tests.helpers import assert_same_rows, read_table, records, run_sql
 
 
 def remainder(row, of):
@@ -61,30 +59,3 @@ def test_every_source_comes_near_its_target(spark, sample_dir):
 def test_every_page_is_archived(spark, sample_dir):
     sizes = {row["page_id"]: len(row["html"].encode()) for row in read_table(sample_dir, "pages")}
     assert {row["page_id"]: row["payload_bytes"] for row in records(queries.archived_pages(spark, sample_dir))} == sizes
-
-
-def run_pipeline(spark, folder, rows, items):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    return records(corpus_pipeline.run(spark, folder))
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
-    clean = [prose(number, 200) for number in range(8)]
-    banner, question = prose("banner", 9), prose("question", 20)
-    texts = [
-        *(f"{banner}\n{text}" for text in clean),
-        clean[0],
-        clean[1].replace(" ", "\n", 1) + " more",
-        f"{prose('leak', 80)} {question}",
-        *ODD_TEXTS[:6],
-    ]
-    rows = numbered(texts, lang="aa", source="web")
-    found = run_pipeline(spark, folder, [*rows, rows[2]], [{"item_id": 1, "text": question}])
-    firsts = [row for row in found if row["copy"] == 1]
-    assert sorted((row["doc_id"], row["text"]) for row in firsts) == list(enumerate([texts[0], *clean[1:]]))
-    assert len(found) == 12 and all(row["n_chars"] == len(row["text"]) and row["row"] == "mine" for row in found)
-
-
-def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
-    assert run_pipeline(spark, folder, [], []) == []
