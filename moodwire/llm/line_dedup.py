@@ -2,9 +2,10 @@
 
 A line is normalized to its lower-cased words: runs of digits, letters and characters beyond ASCII. Its SimHash
 (Charikar, 2002) has 120 bits, each the majority vote of that bit in the hashes of its distinct words, and is cut
-into blocks. By the pigeonhole principle, lines that differ in fewer bits than there are blocks share one; lines
-a little further apart often do. Lines that share a block are linked if their edit similarity, counted in words,
-reaches a threshold. Equal lines are told by a 64-bit hash, and within two such lines, equal words by 20 bits.
+into blocks. Lines that share a block are compared. One changed word often changes every block, so lines that share
+one of their rarest runs of words are compared too, which leaves out no similar pair. They are linked if their edit
+similarity, counted in words, reaches a threshold. Equal lines are told by a 64-bit hash, and within two compared
+lines, equal words by 20 bits.
 """
 
 from functools import partial
@@ -12,7 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.frames import document_key, store, whole_row, with_group_facts, with_results
+from moodwire.llm.edit_candidates import GramFilter
+from moodwire.llm.frames import Checkpoints, document_key, store, whole_row, with_group_facts, with_results
 from moodwire.llm.grouping import connect_buckets, shared_buckets
 
 # Listed one by one, the separators become a lookup table in Java, which is much faster than ranges.
@@ -38,8 +40,8 @@ def remove_repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blo
 
     Similarity is one minus the words to insert, delete or replace, over the words of the longer line. Each
     row comes back with its new `text`, and with `n_lines` and `n_removed` in place of any such columns.
-    More `blocks` find more near copies. Take fewer once the distinct lines outnumber `2 ** (120 / blocks)`, a
-    billion for four, or unrelated lines will meet by chance.
+    Every similar pair counts, whatever the number of `blocks`. Take fewer once the distinct lines outnumber
+    `2 ** (120 / blocks)`, a billion for four, or unrelated lines will be compared by chance.
 
     Lines end at line feeds. A line without a word always stays. A null text stays null and has no
     lines. A null id comes before all others. Rows equal in id and text are one document, and each gets that
@@ -59,24 +61,24 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
     """The place (`doc_id`, `text_hash`, `line` from 0) of every line that is not the first of its group."""
     if not (0 < min_similarity <= 1 and blocks >= 1):
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1")
-    lines = store(line_fingerprints(documents))
-    any_place = (F.first(name).alias(name) for name in _PLACE)
-    distinct = store(lines.groupBy("node", "part", "n_words", *_HALVES).agg(F.count("*").alias("copies"), *any_place))
-    whole = distinct.where("part = 0")
-
-    filed = distinct.select("node", F.col("n_words").alias("traits"), F.explode(_block_keys(blocks)).alias("bucket"))
-    members = store(shared_buckets(filed), narrow=True).withColumn("rank", F.lit(0))
-    examples = whole.join(members.select("node").hint("shuffle_hash"), "node", "left_semi")
+    grams, states = GramFilter(min_similarity), Checkpoints(documents.sparkSession)
+    lines = states.save(_worded_lines(documents))
+    lines = states.save(grams.without_loners(lines))
+    any_words = F.first("words").alias("words")
+    distinct = store(lines.groupBy("node", "n_words").agg(F.count("*").alias("copies"), any_words))
+
+    members = store(shared_buckets(_filed(distinct, grams, blocks)), narrow=True).withColumn("rank", F.lit(0))
+    examples = distinct.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
     similar = connect_buckets(
         members,
-        store(_spellings_at(documents, examples), narrow=True),
-        lambda a, b: F.abs(a - b) <= _allowed_edits(a, b, min_similarity),
+        store(examples.select("node", spelling(F.col("words")).alias("content")), narrow=True),
+        partial(_plausible, grams=grams, min_similarity=min_similarity),
         partial(within_edit_similarity, min_similarity=min_similarity),
     )
 
-    own_roots = similar.select("root").union(whole.where("copies > 1").select("node")).select("root", "root")
+    own_roots = similar.select("root").union(distinct.where("copies > 1").select("node")).select("root", "root")
     groups = store(similar.union(own_roots).groupBy("node").agg(F.min("root").alias("root")), narrow=True)
-    grouped = lines.where("part = 0").join(groups.hint("shuffle_hash"), "node")
+    grouped = lines.join(groups.hint("shuffle_hash"), "node")
     placed = grouped.select("root", F.struct(*_PLACE).alias("place"))
     ranked = with_group_facts(placed, ["root"], {"first": F.min("place")}, "place")
     return ranked.where("place != first").select("place.*")
@@ -84,21 +86,46 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
     """For each `part` of a line with words: its place, `n_words`, their hash `node`, and SimHash `low` and `high`."""
-    # The row number only keeps repeated rows from voting together, which could overflow a lane.
+    return _fingerprints(_worded_lines(documents), *_PLACE, "row").drop("row")
+
+
+def spelling(words: Column) -> Column:
+    """A string with one character for each word, by its hash, so that edits of characters are edits of words."""
+    code_points = F.transform(words, lambda word: F.lpad(F.hex(2**16 + F.pmod(F.hash(word), F.lit(2**20))), 8, "0"))
+    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+
+
+def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
+    """The rows whose strings `a` and `b` reach the edit similarity. Their common ends are set aside first."""
+    allowed = _allowed_edits(F.length("a"), F.length("b"), min_similarity)
+    trimmed = pairs.select(whole_row(), "a", "b", allowed.alias("allowed"))
+    for end, other_end in (("left", "right"), ("right", "left")):
+        # A generator keeps the search from being repeated wherever its result is used.
+        trimmed = trimmed.withColumn("same", F.explode(F.array(F.expr(_COMMON_END.format(end=end)))))
+        trimmed = trimmed.withColumns({side: F.expr(f"{other_end}({side}, length({side}) - same)") for side in "ab"})
+    return trimmed.where("levenshtein(a, b, allowed) >= 0").select("row.*")
+
+
+def _worded_lines(documents: DataFrame) -> DataFrame:
+    """Each line with words: its place, a `row` number, the hashes of its `words`, `n_words`, and their hash `node`."""
     keyed = documents.select(document_key().alias("key"), "text").select("key.*", "text")
-    counted_off = keyed.withColumn("row", F.monotonically_increasing_id())
-    lines = counted_off.select("*", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    described = lines.select(*_PLACE, "row", _words(F.col("content")).alias("words")).selectExpr(
-        *_PLACE, "row", "xxhash64(words) AS node", "size(words) AS n_words", "array_distinct(words) AS words"
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    hashes = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
+    # Without an outer explode, Spark would test for words first, and so match the pattern twice.
+    worded = lines.select(*_PLACE, F.explode_outer(F.array(hashes)).alias("words")).where("size(words) > 0")
+    return worded.selectExpr(
+        "*", "monotonically_increasing_id() AS row", "xxhash64(words) AS node", "size(words) AS n_words"
     )
-    # An inner explode would make Spark test for words first, and so match the pattern twice.
-    starts = f"explode_outer(if(n_words > 0, sequence(0, size(words) - 1, {_VOTERS_PER_ROW}), NULL)) AS start"
+
+
+def _fingerprints(lines: DataFrame, *keys: str) -> DataFrame:
+    """The SimHashes of lines. Their `keys` must keep equal lines from voting together, which could overflow a lane."""
+    described = lines.selectExpr(*keys, "node", "n_words", "array_distinct(words) AS words")
     seats = range(_VOTERS_PER_ROW)
     hashed = (
-        described.selectExpr("*", starts)
-        .where("start IS NOT NULL")
+        described.selectExpr("*", f"explode(sequence(0, size(words) - 1, {_VOTERS_PER_ROW})) AS start")
         .withColumn("voters", F.expr(f"least(size(words) - start, {_VOTERS_PER_ROW})"))
-        .withColumns({f"low{n}": F.expr(f"if({n} < voters, xxhash64(get(words, start + {n})), 0L)") for n in seats})
+        .withColumns({f"low{n}": F.expr(f"if({n} < voters, get(words, start + {n}), 0L)") for n in seats})
         .withColumns({f"high{n}": F.expr(f"if({n} < voters, xxhash64(low{n}), 0L)") for n in seats})
     )
     votes = [
@@ -107,27 +134,24 @@ def line_fingerprints(documents: DataFrame) -> DataFrame:
         for bit in range(_LANE_BITS)
     ]
     part = F.expr(f"start DIV {_VOTERS_PER_PART} AS part")
-    counted = hashed.groupBy(*_PLACE, "row", "node", "n_words", part).agg(F.sum("voters").alias("voters"), *votes)
+    counted = hashed.groupBy(*keys, "node", "n_words", part).agg(F.sum("voters").alias("voters"), *votes)
     # With this head start, a lane reaches its top bit exactly if more than half of the voters set the bit.
     ready = counted.withColumn("head_start", F.expr(f"({2 ** (_LANE_BITS - 1) - 1} - voters DIV 2) * {_LANE_MASK}"))
-    return ready.select(*_PLACE, "part", "node", "n_words", *map(_majority, _HALVES))
+    return ready.select(*keys, "part", "node", "n_words", *map(_majority, _HALVES))
 
 
-def spelling(words: Column) -> Column:
-    """A string with one character for each word, by its hash, so that edits of characters are edits of words."""
-    code_points = F.transform(words, lambda word: F.lpad(F.hex(2**16 + F.pmod(F.hash(word), F.lit(2**20))), 8, "0"))
-    return F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+def _filed(distinct: DataFrame, grams: GramFilter, blocks: int) -> DataFrame:
+    """Each `node` with its `traits`, in a `bucket` for each block of its SimHash and each of its rarest grams."""
+    by_block = _fingerprints(distinct).select("node", "n_words", F.explode(_block_keys(blocks)).alias("bucket"))
+    unbounded = by_block.withColumn("shareable", grams.n_grams(F.col("n_words")))
+    both = unbounded.unionByName(grams.rare_gram_members(distinct))
+    return store(both.selectExpr("bucket", "node", "struct(n_words, shareable) AS traits"))
 
 
-def within_edit_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """The rows whose strings `a` and `b` reach the edit similarity. Their common ends are set aside first."""
-    allowed = _allowed_edits(F.length("a"), F.length("b"), min_similarity)
-    trimmed = pairs.select(whole_row(), "a", "b", allowed.alias("allowed"))
-    for end, other_end in (("left", "right"), ("right", "left")):
-        # A generator keeps the search from being repeated wherever its result is used.
-        trimmed = trimmed.withColumn("same", F.explode(F.array(F.expr(_COMMON_END.format(end=end)))))
-        trimmed = trimmed.withColumns({side: F.expr(f"{other_end}({side}, length({side}) - same)") for side in "ab"})
-    return trimmed.where("levenshtein(a, b, allowed) >= 0").select("row.*")
+def _plausible(a: Column, b: Column, grams: GramFilter, min_similarity: float) -> Column:
+    edits = _allowed_edits(a["n_words"], b["n_words"], min_similarity)
+    needed = grams.n_grams(F.greatest(a["n_words"], b["n_words"]), edits)
+    return (F.abs(a["n_words"] - b["n_words"]) <= edits) & (F.least(a["shareable"], b["shareable"]) >= needed)
 
 
 def _allowed_edits(size_a: Column, size_b: Column, min_similarity: float) -> Column:
@@ -154,13 +178,6 @@ def _by_document(places: DataFrame, chosen: Column) -> DataFrame:
     return places.groupBy(key).agg(F.collect_set(chosen).alias("chosen")).hint("shuffle_hash")
 
 
-def _spellings_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = _by_document(places, F.struct("line", "node"))
-    texts = documents.select(document_key().alias("key"), "text").join(wanted, "key")
-    lines = texts.select(F.split("text", "\n").alias("lines"), "chosen").select("lines", F.inline("chosen"))
-    return lines.select("node", spelling(_words(F.get("lines", "line"))).alias("content")).distinct()
-
-
 def _without_repeats(documents: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     repeats = _by_document(repeated_lines(documents, min_similarity, blocks), F.col("line"))
     marked = documents.select(whole_row(), document_key().alias("key")).join(repeats, "key", "left")

@@ -1,9 +1,10 @@
 """Fuzzy line removal against a comparison of all lines with each other."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moodwire.llm.line_dedup import (
@@ -62,12 +63,7 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     lines += [" ".join(draw.sample(passages[0].split(), 70)), "Sign up, now!", "SIGN  UP now", "sign up now"]
     draw.shuffle(lines)
     words = [plain_words(line) for line in lines]
-    bits = simhashes(spark, words)
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if any((bits[a] == bits[b])[:, block::4].all() for block in range(4)) and similar(words[a], words[b])
-    ]
+    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if similar(words[a], words[b])]
     first = smallest_connected(range(len(lines)), links)
     assert sum(words[line] != words[root] for line, root in first.items()) >= 8
 
@@ -79,6 +75,26 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert [row["n_lines"] - row["n_removed"] for row in found] == list(map(len, staying))
 
 
+@pytest.mark.parametrize("percent", [80, 70, 50])
+def test_every_similar_pair_is_found_however_its_edits_are_spread(spark, percent):
+    draw, lines = random.Random(percent), []
+    for size in (4, 5, 9, 10, 14, 25, 40):
+        allowed = size * (100 - percent) // 100
+        for edits, new in product((allowed, allowed + 1), ([], ["other"])):
+            base = [f"w{len(lines)}x{n}" for n in range(size)]
+            spread = {(2 * n + 1) * size // (2 * edits) for n in range(edits)}
+            lines += [base, [word for at, old in enumerate(base) for word in (new if at in spread else [old])]]
+    lines += [draw.choices("abc", k=draw.randint(1, 11)) for _ in range(100)]
+    draw.shuffle(lines)
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 100 * edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+    ]
+    found = records(keep_novel_text(documents(spark, numbered(map(" ".join, lines))), percent / 100))
+    assert {row["doc_id"] for row in found} == set(smallest_connected(range(len(lines)), links).values())
+
+
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     long = prose(0, 100_000)
     unchanged = [*numbered(ODD_TEXTS), {"text": "menu\n\n---"}, {"doc_id": 20, "text": long}]
