@@ -72,12 +72,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
         clean[1].replace(" ", "\n", 1) + " more",
         f"{prose('leak', 80)} {question}",
         *ODD_TEXTS[:6],
+        # Wrapped anew, none of its lines resembles the original, but the whole document does.
+        "\n".join(" ".join(clean[3].split()[start : start + 50]) for start in range(0, 200, 50)) + " more",
     ]
     rows = numbered(texts, lang="aa", source="web")
     found = run_pipeline(spark, folder, [*rows, rows[2]], [{"item_id": 1, "text": question}])
     firsts = [row for row in found if row["copy"] == 1]
-    assert sorted((row["doc_id"], row["text"]) for row in firsts) == list(enumerate([texts[0], *clean[1:]]))
-    assert len(found) == 12 and all(row["n_chars"] == len(row["text"]) and row["row"] == "mine" for row in found)
+    # Document 9 loses its long line, a near repeat, and keeps the word on its first.
+    expected = [*enumerate([texts[0], *clean[1:]]), (9, clean[1].split()[0])]
+    assert sorted((row["doc_id"], row["text"]) for row in firsts) == expected
+    assert len(found) == 13 and all(row["n_chars"] == len(row["text"]) and row["row"] == "mine" for row in found)
+
+
+def test_near_copies_with_a_word_changed_in_several_lines_leave_one_document(spark, folder):
+    lines = [prose(number, 30).split() for number in range(6)]
+
+    def near_copy(at):
+        changed = [[*line[:at], "kakikotatito", *line[at + 1 :]] for line in lines[:4]]
+        return [*changed, *lines[4:]]
+
+    texts = ["\n".join(map(" ".join, own)) for own in (lines, *map(near_copy, (3, 14, 25)))]
+    found = run_pipeline(spark, folder, numbered(texts, lang="aa", source="web"), [])
+    assert {(row["doc_id"], row["text"]) for row in found} == {(0, texts[0])}
 
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, folder):
