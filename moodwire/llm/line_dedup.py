@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. It uses Spark's own functions only.
 
-A line is normalized to its lower-cased words: runs of digits, letters and characters beyond ASCII. Its SimHash
+A line is normalized to its lower-cased words: runs of Unicode letters, marks and digits. Its SimHash
 (Charikar, 2002) has 120 bits, each the majority vote of that bit in the hashes of its distinct words, and is cut
 into blocks. Lines that share a block are compared. One changed word often changes every block, so lines that share
 one of their rarest runs of words are compared too, which leaves out no similar pair. They are linked if their edit
@@ -17,8 +17,9 @@ from moodwire.llm.edit_candidates import GramFilter
 from moodwire.llm.frames import Checkpoints, document_key, store, whole_row, with_group_facts, with_results
 from moodwire.llm.grouping import connect_buckets, shared_buckets
 
-# Listed one by one, the separators become a lookup table in Java, which is much faster than ranges.
-WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
+WORD = r"[\p{L}\p{M}\p{N}]+"
+# The same for ASCII lines. Listed one by one, the separators become a lookup table in Java, which is much faster.
+_ASCII_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _PLACE = ("doc_id", "text_hash", "line")
 _HALVES = ("low", "high")
 # One sum counts the votes for six bits of a hash, in lanes of ten bits. So that none overflows, a line has
@@ -159,7 +160,8 @@ def _allowed_edits(size_a: Column, size_b: Column, min_similarity: float) -> Col
 
 
 def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+    plain, general = (F.regexp_extract_all(F.lower(line), F.lit(word), 0) for word in (_ASCII_WORD, WORD))
+    return F.when(F.octet_length(line) == F.length(line), plain).otherwise(general)
 
 
 def _majority(half: str) -> Column:

@@ -95,6 +95,14 @@ def test_every_similar_pair_is_found_however_its_edits_are_spread(spark, percent
     assert {row["doc_id"] for row in found} == set(smallest_connected(range(len(lines)), links).values())
 
 
+def test_punctuation_and_spaces_beyond_ascii_separate_words(spark):
+    # These lines are made up for the test.
+    first = 'Say "good day"\n你好,世界\n• — •\ncafé'
+    second = "Say “good\u00a0day”\n你好，世界。\n• — •\ncafè"
+    found = records(remove_repeated_lines(documents(spark, numbered([first, second]))).orderBy("doc_id"))
+    assert [row["text"] for row in found] == [first, "• — •\ncafè"]
+
+
 def test_odd_rows_keep_their_columns_and_only_emptied_documents_go(spark):
     long = prose(0, 100_000)
     unchanged = [*numbered(ODD_TEXTS), {"text": "menu\n\n---"}, {"doc_id": 20, "text": long}]
