@@ -5,7 +5,10 @@ A record ends at the first LF or CRLF outside quotes. Spark's own reader takes s
 one kind of line end, and lets an unclosed quote swallow the records after it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodwire.sources.folders import materialize
@@ -16,13 +19,17 @@ _UP_TO_OPEN_QUOTE = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 # A line that leaves a quote open if a record starts with it, and one that does if it starts within quotes.
 _OPENS = rf"\A{_UP_TO_OPEN_QUOTE}\z"
 _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:",{_UP_TO_OPEN_QUOTE})?\z'
+# A line that starts within quotes and ends a record.
+_CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
+_PLACE = ["file", "split", "position"]
 
 
 def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Each `csv_record` of some files, with its `file`, a `record_id` from its place, and whether it `is_first` there.
 
     Where no well-formed record of `width` fields starts, a single line is given as it is, and reading resumes
-    at the next. Files are read in splits, by lines. Only lines that an open quote may connect come together.
+    at the next. Files are read in splits, by lines. Only the lines of a well-formed record come together, and
+    those of two that claim the same line.
     """
     scanned = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS n", "*"
@@ -30,17 +37,11 @@ def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     in_split = Window.partitionBy("file", "split").orderBy("n")
     # A split has at most one line more than it has bytes, so these positions rise through the file.
     placed = scanned.withColumn("position", 2 * F.col("split") + F.row_number().over(in_split))
-    opens, shuts = F.col("value").rlike(_OPENS), ~F.col("opens") & ~F.col("value").rlike(_STAYS_OPEN)
-    marks = {"opened": F.when(F.col("opens"), F.col("position")), "shut": F.when(shuts, F.col("position"))}
-    marked = placed.withColumn("opens", opens).withColumns(marks)
-    lines = materialize(marked.withColumns({f"last_{name}": F.max(name).over(_before(in_split)) for name in marks}))
-
-    in_file = _before(Window.partitionBy("file").orderBy("split"))
-    splits = lines.groupBy("file", "split").agg(*(F.max(name).alias(name) for name in marks))
-    earlier = splits.select("file", "split", *(F.max(name).over(in_file).alias(f"earlier_{name}") for name in marks))
-    stretch = F.expr("coalesce(last_shut, earlier_shut, 0)")
-    traced = lines.join(earlier, ["file", "split"]).withColumn("stretch", stretch)
-    connected = F.expr("opens OR coalesce(last_opened, earlier_opened, 0) > stretch")
+    lines = materialize(placed.drop("n"))
+    marked = lines.join(_record_spans(lines, width), _PLACE, "left")
+    traced = _with_earlier(marked, highest=["stretch", "reach"])
+    traced = traced.withColumn("stretch", F.coalesce("stretch", "earlier_stretch"))
+    connected = F.expr("position <= greatest(reach, earlier_reach)")
     stretches = traced.where(connected).groupBy("file", "stretch").agg(
         F.min("position").alias("position"),
         F.expr(r"array_join(sort_array(collect_list(struct(position, value))).value, '\n') AS value"),
@@ -77,5 +78,55 @@ def field_value(written: Column) -> Column:
     return F.when(written.startswith('"'), unquoted).when(written != "", written)
 
 
+def _record_spans(lines: DataFrame, width: int) -> DataFrame:
+    """The places where well-formed records of several lines start, each with the position that it has to `reach`.
+
+    Such a record runs to the next line that doesn't stay open, and has one comma between fields fewer than its
+    `width`. It begins a `stretch`, unless it starts on the last line of another.
+    """
+    line = F.col("value")
+    counts = lines.where(line.contains('"')).select(
+        *_PLACE,
+        F.when(line.rlike(_OPENS), width - 1 - _commas_between_fields(line)).alias("missing"),
+        _commas_between_fields(F.concat(F.lit('"'), line)).alias("commas"),
+        F.when(~line.rlike(_STAYS_OPEN), F.col("position")).alias("shut"),
+        line.rlike(_CLOSES).alias("closes"),
+    )
+    summed = _with_earlier(counts, highest=["shut"], summed=["commas"])
+    openings = summed.where("missing >= 0").selectExpr(
+        *_PLACE, "coalesce(shut, earlier_shut) AS since", "earlier_commas + commas + missing AS total"
+    )
+    closings = summed.where("closes").selectExpr(
+        "file", "earlier_shut AS since", "earlier_commas + commas AS total", "position AS reach"
+    )
+    keys = ["file", "since", "total"]
+    firsts = openings.groupBy(*keys).agg(*(F.min(name).alias(name) for name in ("split", "position")))
+    spans = _with_earlier(firsts.join(closings, keys), highest=["reach"])
+    return spans.selectExpr(*_PLACE, "reach", "if(position > earlier_reach, position, NULL) AS stretch")
+
+
+def _commas_between_fields(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(rf"\G{_FIELD},"))
+
+
+def _with_earlier(rows: DataFrame, highest: Sequence[str], summed: Sequence[str] = ()) -> DataFrame:
+    """Add `earlier_<name>`, a column's maximum or sum over the file's earlier rows, or 0. It works split by split."""
+    folds = dict.fromkeys(highest, (F.max, F.greatest)) | dict.fromkeys(summed, (F.sum, add))
+    in_split = _before(Window.partitionBy("file", "split").orderBy("position"))
+    in_file = _before(Window.partitionBy("file").orderBy("split"))
+
+    def so_far(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(folds[name][0](name).over(window), F.lit(0))
+
+    stored = materialize(rows.withColumns({f"earlier_{name}": so_far(name, in_split) for name in folds}))
+    splits = stored.groupBy("file", "split").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+    carried = splits.select("file", "split", *(so_far(name, in_file).alias(f"carried_{name}") for name in folds))
+    merged = {
+        f"earlier_{name}": merge(F.col(f"earlier_{name}"), F.col(f"carried_{name}"))
+        for name, (_, merge) in folds.items()
+    }
+    return stored.join(carried, ["file", "split"]).withColumns(merged)
+
+
 def _before(window):
     return window.rowsBetween(Window.unboundedPreceding, -1)

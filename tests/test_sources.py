@@ -1,6 +1,8 @@
 """Folders, output tables, topics and CSV corpora."""
 
 import csv
+import random
+import re
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,6 +15,7 @@ from moodwire.jobs.corpus import load_raw_files, write_clean_corpus
 from moodwire.session import in_parallel
 from moodwire.sources import folders
 from moodwire.sources.corpus_csv import parse_raw_records, read_corpus_csv, read_raw_files, write_corpus_csv
+from moodwire.sources.csv_records import read_records
 from moodwire.sources.folders import Folder, materialize, scratch_scope
 from moodwire.sources.outputs import (
     BatchLog,
@@ -154,6 +157,30 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     assert records(from_kafka_records(received)) == [message]
 
 
+@pytest.mark.parametrize("last", ["50,x,y", '50,"x",y', 'too",many,fields'])
+def test_lines_after_an_unclosed_quote_stay_rows_in_their_own_place(spark, tmp_path, setting, last):
+    setting("spark.sql.files.maxPartitionBytes", 100)
+
+    def after(first):
+        (tmp_path / "raw.csv").write_text("\n".join([first, *(f"{n},x,y" for n in range(1, 50)), last]))
+        return {row for row in read_records(spark, str(tmp_path), 3).collect() if not row.is_first}
+
+    # The damaged lines are made up for the test. A line gathered with the first would get another id.
+    found = after('0,"cut')
+    assert len(found) == 50 and found == after("0,a,bc")
+
+
+def test_records_are_cut_as_by_reading_from_start_to_end(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 500)
+    # The damaged text is made up for the test.
+    pieces = ['"', '"', ",", "a", "\n", "\r\n", ',"', '",', '\n",a,"\n', '\n1,"a\n\nb",c\n', '\n",a,b\n']
+    text = "".join(random.Random(0).choices(pieces, k=6000)) + "\n"
+    (tmp_path / "raw.csv").write_bytes(text.encode())
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\r\n]*+)'
+    expected = [record.removesuffix("\r") for record in re.findall(rf"({field},{field},{field}\r?|.*)\n", text)]
+    assert sorted(row.csv_record for row in read_records(spark, str(tmp_path), 3).collect()) == sorted(expected)
+
+
 def test_a_corpus_survives_csv_and_other_readers_understand_the_files(spark, folder):
     texts = [None, "", "NA", "null", *AWKWARD_TEXTS]
     rows = [{"row_id": n, "text": text, "sentiment_category": texts[-n]} for n, text in enumerate(texts)]
