@@ -35,17 +35,17 @@ class GramFilter:
         judged = rows.join(unique.hint("shuffle_hash"), "row", "left")
         return judged.where(F.coalesce("n_unique", F.lit(0)) <= self._spare()).drop("n_unique")
 
-    def rare_gram_members(self, distinct: DataFrame) -> DataFrame:
+    def rare_gram_members(self, distinct: DataFrame, *keep: str) -> DataFrame:
         """File each `node` in a `bucket` for each of its rarest grams: the prefix filter of Xiao and others (2008).
 
         It takes one gram more than it can spare, so similar nodes meet under the rarest that they share. They have
         no more grams in common than either has from that one on, its `shareable` ones.
         """
-        shared = shared_buckets(self._grams(distinct, "node", "n_words"))
+        shared = shared_buckets(self._grams(distinct, "node", "n_words", *keep))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("bucket_size"), "bucket")
         placed = shared.withColumn("shareable", F.row_number().over(commonest_first))
         rarest = placed.where(F.col("shareable") >= self.n_grams(F.col("n_words")) - self._spare())
-        return rarest.groupBy("node", "n_words", "bucket").agg(F.max("shareable").alias("shareable"))
+        return rarest.groupBy("node", "n_words", *keep, "bucket").agg(F.max("shareable").alias("shareable"))
 
     def n_grams(self, n_words: Column, edits: Column | int = 0) -> Column:
         """How many grams of so many words are sure to outlast so many edits."""

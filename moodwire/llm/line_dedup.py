@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodwire.llm.edit_candidates import GramFilter
 from moodwire.llm.frames import Checkpoints, document_key, store, whole_row, with_group_facts, with_results
-from moodwire.llm.grouping import connect_buckets, shared_buckets
+from moodwire.llm.grouping import connect_buckets
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # The same for ASCII lines. Listed one by one, the separators become a lookup table in Java, which is much faster.
@@ -68,7 +68,7 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
     any_words = F.first("words").alias("words")
     distinct = store(lines.groupBy("node", "n_words").agg(F.count("*").alias("copies"), any_words))
 
-    members = store(shared_buckets(_filed(distinct, grams, blocks)), narrow=True).withColumn("rank", F.lit(0))
+    members = store(_merged(_filed(distinct, grams, blocks)), narrow=True)
     examples = distinct.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
     similar = connect_buckets(
         members,
@@ -142,11 +142,24 @@ def _fingerprints(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _filed(distinct: DataFrame, grams: GramFilter, blocks: int) -> DataFrame:
-    """Each `node` with its `traits`, in a `bucket` for each block of its SimHash and each of its rarest grams."""
-    by_block = _fingerprints(distinct).select("node", "n_words", F.explode(_block_keys(blocks)).alias("bucket"))
+    """Each `node` in a `bucket` for each block of its SimHash and each of its rarest grams."""
+    by_block = _fingerprints(distinct, "copies").withColumn("bucket", F.explode(_block_keys(blocks)))
     unbounded = by_block.withColumn("shareable", grams.n_grams(F.col("n_words")))
-    both = unbounded.unionByName(grams.rare_gram_members(distinct))
-    return store(both.selectExpr("bucket", "node", "struct(n_words, shareable) AS traits"))
+    by_gram = grams.rare_gram_members(distinct, "copies")
+    return store(by_gram.union(unbounded.select(by_gram.columns)))
+
+
+def _merged(filed: DataFrame) -> DataFrame:
+    """The members of shared buckets, with their `traits`. Buckets with the same lowest and highest node become one.
+
+    Near copies share most of their buckets, and would meet in each. Merging parts no two lines that met before.
+    The line with the most copies has the lowest `rank`: its variants are nearer to it than to each other.
+    """
+    ends = {"lowest": F.min("node"), "highest": F.max("node")}
+    shared = with_group_facts(filed, ["bucket"], ends, "node", having="lowest < highest")
+    merged = shared.withColumn("bucket", F.xxhash64(*ends)).groupBy("bucket", "node", "n_words", "copies")
+    members = merged.agg(F.max("shareable").alias("shareable"))
+    return members.selectExpr("bucket", "node", "struct(n_words, shareable) AS traits", "-copies AS rank")
 
 
 def _plausible(a: Column, b: Column, grams: GramFilter, min_similarity: float) -> Column:

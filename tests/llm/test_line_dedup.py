@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.llm import line_dedup
+from moodwire.llm.grouping import connect_buckets
 from moodwire.llm.line_dedup import (
     keep_novel_text,
     line_fingerprints,
@@ -95,6 +97,20 @@ def test_every_similar_pair_is_found_however_its_edits_are_spread(spark, percent
     assert {row["doc_id"] for row in found} == set(smallest_connected(range(len(lines)), links).values())
 
 
+def test_near_copies_meet_in_few_buckets_however_many_runs_of_words_they_share(spark, monkeypatch):
+    base, memberships = [f"w{n}" for n in range(100)], []
+    variants = [[*base[:n], "other", *base[n + 1 :]] for n in range(100)]
+
+    def counting(members, *others):
+        memberships.append(members.count())
+        return connect_buckets(members, *others)
+
+    monkeypatch.setattr(line_dedup, "connect_buckets", counting)
+    found = records(keep_novel_text(documents(spark, numbered(map(" ".join, [base, base, *variants])))))
+    assert [row["doc_id"] for row in found] == [0]
+    assert memberships[0] < 20 * len(variants)
+
+
 def test_punctuation_and_spaces_beyond_ascii_separate_words(spark):
     # These lines are made up for the test.
     first = 'Say "good day"\n你好,世界\n• — •\ncafé'
