@@ -2,8 +2,10 @@
 
 import numpy as np
 
+from moodwire.models import solver
 from moodwire.models.kernels import KernelMap
 from moodwire.models.matrix import Matrix, Shape
+from moodwire.models.objective import Objective
 from moodwire.models.placement import placed
 from tests.helpers import frame, records
 
@@ -16,6 +18,19 @@ def matrix_of(spark, x, labels):
     return Matrix(frame(spark, rows, ROW), {0: Shape(*x.shape)})
 
 
+def test_large_blocks_agree_on_common_terms_in_few_rounds(spark, setting, monkeypatch):
+    draw = np.random.default_rng(0)
+    x = 1.0 * (draw.random((20_000, 10)) < 0.5)
+    labels = draw.logistic(size=len(x)) < x @ np.linspace(-0.3, 0.5, 10)
+    setting(solver.BLOCK_ENTRIES_SETTING, 70_000)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 20)
+    weights = np.zeros(11)
+    for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("logistic", "l2", 1)])):
+        weights[row["index"]] = row["weight"]
+    errors = 1 / (1 + np.exp(-x @ weights[:-1] - weights[-1])) - labels
+    assert np.abs([*(errors @ x + weights[:-1]), errors.sum()]).max() < 5e-4 * len(x)
+
+
 def test_kernel_features_bound_the_blocks_but_are_not_stored(spark):
     x = np.random.default_rng(0).random((300, 40)) / 5
     with placed(matrix_of(spark, x, x[:, 0] > 0.1).rows, 200_000, {0: KernelMap("poly", 1, range(40))}) as placement:
