@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from moodwire import schemas
 from moodwire.jobs.training import train_scoring_model
@@ -274,6 +275,21 @@ def test_a_paced_backlog_is_taken_once_also_when_it_is_drained_again(spark, odd_
     assert_same_rows(records(spark.read.parquet(f"{folder}/taken").drop("refreshed_at")), records(messages))
 
 
+def test_a_paced_stream_keeps_light_logs_without_changing_the_callers_session(spark, folder, monkeypatch):
+    before, used, start = spark.conf.getAll, {}, DataStreamWriter.start
+
+    def noting(writer, *path, **options):
+        used.update(writer._spark.conf.getAll)
+        return start(writer, *path, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "start", noting)
+    messages = frame(spark, TABLES["count_messages"][:1], schemas.MESSAGE)
+    assert [row["messages"] for row in records(drain_at_pace(messages, folder, Pace(1, timedelta(seconds=0.1))))] == [1]
+    assert used["spark.sql.streaming.checkpointFileManagerClass"].endswith(".FileSystemBasedCheckpointFileManager")
+    assert used["spark.sql.streaming.fileSink.log.cleanupDelay"] == "10s"
+    assert before.items() <= used.items() and spark.conf.getAll == before
+
+
 def test_the_paced_intake_takes_every_message_and_respects_both_paces(spark, odd_dir):
     rows = records(streams.stream_paced_intake(spark, odd_dir))
     counts = [row for row in TABLES["count_messages"] if row["topic"] in schemas.COUNT_TOPICS]
