@@ -7,6 +7,7 @@ from moodwire.models.kernels import KernelMap
 from moodwire.models.matrix import Matrix, Shape
 from moodwire.models.objective import Objective
 from moodwire.models.placement import placed
+from moodwire.sources.folders import Folder, scratch_path
 from tests.helpers import frame, records
 
 ROW = "problem int, row_id bigint, label int, held_out boolean, indices array<bigint>, `values` array<double>"
@@ -37,3 +38,28 @@ def test_kernel_features_bound_the_blocks_but_are_not_stored(spark):
         stored = placement.parts.selectExpr("sum(length(packed))").first()[0]
         assert placement.blocks == {0: 3} and stored < 30 * x.size
         assert placement.columns().count() == 3 * (1 + 40 * 40) + len(x)
+
+
+def test_rounds_keep_little_on_disk_for_each_kernel_feature_and_nothing_once_they_end(spark, setting, monkeypatch):
+    draw, sizes, totals = np.random.default_rng(0), [], solver._totals
+    x = draw.random((400, 60)) / 5
+    scratch = Folder(spark, scratch_path(spark, "rounds"))
+    monkeypatch.setattr(solver, "scratch_path", lambda _, purpose: scratch.child(f"fit/{purpose}"))
+    monkeypatch.setattr(solver, "_totals", lambda state: sizes.append(scratch.size("fit")) or totals(state))
+    setting(solver.BLOCK_ENTRIES_SETTING, 400_000)
+    maps, blocks, features = {0: KernelMap("rbf", 1, range(60))}, 4, 3 * 60 + 60 * 59 // 2
+    solver.fit_weights(matrix_of(spark, x, x[:, 0] > 0.1), [Objective("hinge", "l2", 1)], maps=maps)
+    assert len(sizes) > 1 and max(sizes) < 100 * blocks * features
+    assert scratch.size("fit") == 0
+
+
+def test_blocks_soon_agree_on_a_feature_that_is_the_same_in_nearly_all_rows(spark, setting, monkeypatch):
+    draw = np.random.default_rng(0)
+    odd, told = draw.random(20_000) < 0.004, draw.random(20_000) < 0.5
+    x, labels = np.column_stack([np.where(odd, 1, 0.6), told & ~odd]), odd | (told ^ (draw.random(20_000) < 0.1))
+    setting(solver.BLOCK_ENTRIES_SETTING, 30_000)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 40)
+    weights = np.zeros(3)
+    for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("hinge", "l2", 1)])):
+        weights[row["index"]] = row["weight"]
+    assert (x[odd] @ weights[:-1] + weights[-1] > 0.5).all()
