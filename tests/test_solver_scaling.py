@@ -1,6 +1,7 @@
 """What keeps a fit affordable once its rows fill many blocks."""
 
 import numpy as np
+import pytest
 
 from moodwire.models import solver
 from moodwire.models.kernels import KernelMap
@@ -8,6 +9,7 @@ from moodwire.models.matrix import Matrix, Shape
 from moodwire.models.objective import Objective
 from moodwire.models.placement import placed
 from moodwire.sources.folders import Folder, scratch_path
+from tests import brute_force
 from tests.helpers import frame, records
 
 ROW = "problem int, row_id bigint, label int, held_out boolean, indices array<bigint>, `values` array<double>"
@@ -63,3 +65,23 @@ def test_blocks_soon_agree_on_a_feature_that_is_the_same_in_nearly_all_rows(spar
     for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("hinge", "l2", 1)])):
         weights[row["index"]] = row["weight"]
     assert (x[odd] @ weights[:-1] + weights[-1] > 0.5).all()
+
+
+@pytest.mark.parametrize("offset", [-1e-4, 1e-4])
+def test_a_fit_next_to_its_minimum_is_proven_though_its_classes_are_not_quite_balanced(spark, monkeypatch, offset):
+    draw = np.random.default_rng(0)
+    x = 1.0 * (draw.random((300, 10)) < 0.3)
+    labels = draw.logistic(size=len(x)) < x @ np.linspace(-3, 3, 10)
+    best, intercept = brute_force.logistic_optimum(x, 2.0 * labels - 1, "l2", 1, steps=5000)
+
+    def nearly_best(fit, *_):
+        weights = np.array([intercept + offset + fit.design.centre[1:] @ best, *best])
+        return weights, 1 / (1 + np.exp(fit.design.by_row(weights)))
+
+    monkeypatch.setattr(solver, "minimize", nearly_best)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 1)
+    matrix, objectives = matrix_of(spark, x, labels), [Objective("logistic", "l2", 1)]
+    assert solver.fit_weights(matrix, objectives).count() == 11
+    found, least = (brute_force.objective(x, 2.0 * labels - 1, best, intercept + by) for by in (offset, 0))
+    with pytest.raises(solver.NotConverged):
+        solver.fit_weights(matrix, objectives, {("logistic", "l2"): 0.99 * (1 - least / found)})
