@@ -85,3 +85,16 @@ def test_a_fit_next_to_its_minimum_is_proven_though_its_classes_are_not_quite_ba
     found, least = (brute_force.objective(x, 2.0 * labels - 1, best, intercept + by) for by in (offset, 0))
     with pytest.raises(solver.NotConverged):
         solver.fit_weights(matrix, objectives, {("logistic", "l2"): 0.99 * (1 - least / found)})
+
+
+def test_blocks_soon_agree_on_raw_counts_of_terms_that_nearly_always_occur_together(spark, setting, monkeypatch):
+    draw = np.random.default_rng(0)
+    x = 1.0 * ((draw.random((20_000, 3)) < 0.4).repeat(2, axis=1) ^ (draw.random((20_000, 6)) < 0.003))
+    labels = draw.logistic(size=len(x)) < x @ [2, -1, 0, -1, 1, -1]
+    setting(solver.BLOCK_ENTRIES_SETTING, 40_000)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 30)
+    weights = np.zeros(7)
+    for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("logistic", "l2", 1)])):
+        weights[row["index"]] = row["weight"]
+    errors = 1 / (1 + np.exp(-x @ weights[:-1] - weights[-1])) - labels
+    assert np.abs([*(errors @ x + weights[:-1]), errors.sum()]).max() < 2e-4 * len(x)
