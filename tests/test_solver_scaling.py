@@ -98,3 +98,15 @@ def test_blocks_soon_agree_on_raw_counts_of_terms_that_nearly_always_occur_toget
         weights[row["index"]] = row["weight"]
     errors = 1 / (1 + np.exp(-x @ weights[:-1] - weights[-1])) - labels
     assert np.abs([*(errors @ x + weights[:-1]), errors.sum()]).max() < 2e-4 * len(x)
+
+
+def test_a_block_is_packed_batch_by_batch_and_scores_the_same(spark, setting):
+    draw = np.random.default_rng(0)
+    x = draw.random((100, 300)) * (draw.random((100, 300)) < 0.01)
+    rows, weights = matrix_of(spark, x, np.arange(100) % 2).rows, draw.normal(size=300)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    with placed(rows, 10**6) as placement:
+        assert placement.blocks == {0: 1} and placement.parts.count() == 10
+    listed = [{"setting": 0, "problem": 0, "index": n, "weight": weight} for n, weight in enumerate(weights)]
+    scored = solver.margins(rows, frame(spark, listed, "setting int, problem int, index bigint, weight double"))
+    assert [row["score"] for row in records(scored.orderBy("row_id"))] == pytest.approx(x @ weights, abs=1e-8)
