@@ -1,10 +1,13 @@
 """The folds of a search share the work of indexing their texts."""
 
+import pytest
+
 from moodwire import schemas
-from moodwire.models.matrix import term_matrix
+from moodwire.models.matrix import Features, term_matrix, vectorize
 from moodwire.operators.corpus import with_folds, with_label
 from moodwire.operators.lookup import Lookup
 from moodwire.operators.terms import Tokenizer
+from tests.brute_force import small_corpus
 from tests.helpers import frame, records
 
 
@@ -15,3 +18,20 @@ def test_the_terms_of_a_text_are_looked_up_once_for_all_folds(spark, monkeypatch
     rows = records(term_matrix(with_folds(with_label(corpus), 5), [Tokenizer()], 5).rows)
     assert looked_up == [20]
     assert len(rows) == 50 and all(len(row["entries"]) == 2 - row["held_out"] for row in rows)
+
+
+@pytest.mark.parametrize("folds", [1, 3])
+def test_a_large_vocabulary_gives_the_same_rows_without_a_join_for_each_term(spark, setting, monkeypatch, folds):
+    odd = [{"row_id": -n, "text": text} for n, text in enumerate([None, " ", "the", "É é é 😷"], 1)]
+    examples = with_folds(with_label(frame(spark, small_corpus() + odd, schemas.CORPUS)), 3)
+    tokenizers = [Tokenizer(lowercase=False), Tokenizer(drop_stop_words=True, stemmed=True)]
+
+    def rows():
+        terms = term_matrix(examples, tokenizers, folds)
+        vectors = vectorize(examples, Features("tfidf", tokenizers[0]), terms.vocabulary.where("problem = 0"))
+        return [records(table.orderBy("problem", "row_id")) for table in (terms.rows, vectors)]
+
+    broadcast = rows()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.delattr(Lookup, "attach")
+    assert rows() == broadcast
