@@ -110,3 +110,16 @@ def test_a_block_is_packed_batch_by_batch_and_scores_the_same(spark, setting):
     listed = [{"setting": 0, "problem": 0, "index": n, "weight": weight} for n, weight in enumerate(weights)]
     scored = solver.margins(rows, frame(spark, listed, "setting int, problem int, index bigint, weight double"))
     assert [row["score"] for row in records(scored.orderBy("row_id"))] == pytest.approx(x @ weights, abs=1e-8)
+
+
+def test_blocks_soon_agree_on_a_sparse_fit_with_many_rare_terms(spark, setting, monkeypatch):
+    draw = np.random.default_rng(0)
+    x = 0.3 * (draw.random((3000, 1000)) < 1 / np.arange(2, 1002))
+    labels = draw.logistic(size=len(x)) < x @ draw.normal(0, 12, 1000)
+    setting(solver.BLOCK_ENTRIES_SETTING, 3000)
+    monkeypatch.setattr(solver, "MAX_ROUNDS", 20)
+    weights = np.zeros(1001)
+    for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("logistic", "l1", 1)])):
+        weights[row["index"]] = row["weight"]
+    errors = 1 / (1 + np.exp(-x @ weights[:-1] - weights[-1])) - labels
+    assert np.abs(errors @ x).max() < 1.1
