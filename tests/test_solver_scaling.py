@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from moodwire.models import solver
+from moodwire.models import block_solver, solver
 from moodwire.models.kernels import KernelMap
 from moodwire.models.matrix import Matrix, Shape
 from moodwire.models.objective import Objective
@@ -123,3 +123,19 @@ def test_blocks_soon_agree_on_a_sparse_fit_with_many_rare_terms(spark, setting,
         weights[row["index"]] = row["weight"]
     errors = 1 / (1 + np.exp(-x @ weights[:-1] - weights[-1])) - labels
     assert np.abs(errors @ x).max() < 1.1
+
+
+@pytest.mark.parametrize(("is_l1", "steps"), [(False, 200), (True, 1000)])
+def test_a_weakly_penalized_logistic_fit_of_raw_counts_takes_few_steps(monkeypatch, is_l1, steps):
+    draw = np.random.default_rng(0)
+    x = np.column_stack([np.ones(4000), draw.poisson(2 / np.arange(2, 1502), (4000, 1500))])
+    labels, (row, column), is_term = draw.logistic(size=len(x)) < x @ draw.normal(size=1501), x.nonzero(), np.ones(1501)
+    is_term[0] = 0
+    design = block_solver.Design(labels, np.arange(-1, 1500), [(np.bincount(row), column, x[row, column])])
+    design.centre = is_term * design.mean_row()
+    penalty = block_solver.Penalty(is_term * (not is_l1), is_term * is_l1, np.zeros(1501))
+    checks, feasible = [], block_solver._feasible
+    monkeypatch.setattr(block_solver, "_feasible", lambda *given: checks.append(1) or feasible(*given))
+    tolerance = solver.TOLERANCES["logistic", "l1" if is_l1 else "l2"]
+    block_solver.minimize(block_solver.LogisticFit(design, penalty, 100), np.zeros(1501), np.zeros(len(x)), tolerance)
+    assert len(checks) * block_solver._STEPS_PER_CHECK <= steps
