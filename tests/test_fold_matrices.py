@@ -1,6 +1,7 @@
 """The folds of a search share the work of indexing their texts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodwire import schemas
 from moodwire.models.matrix import Features, term_matrix, vectorize
@@ -35,3 +36,12 @@ def test_a_large_vocabulary_gives_the_same_rows_without_a_join_for_each_term(spa
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.delattr(Lookup, "attach")
     assert rows() == broadcast
+
+
+def test_texts_are_read_once_for_a_large_vocabulary(spark, setting):
+    reads = spark.sparkContext.accumulator(0)
+    docs = spark.range(20).select(F.col("id").alias("row_id"), F.udf(lambda _: reads.add(1) or "a")("id").alias("text"))
+    vocabulary = frame(spark, [{"term": "a", "index": 0, "idf": 1.0}], "term string, index bigint, idf double")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert [row["values"] for row in records(vectorize(docs, Features(), vocabulary))] == [[1.0]] * 20
+    assert reads.value == 20
