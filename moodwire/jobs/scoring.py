@@ -33,8 +33,9 @@ def score_raw_and_clean(labelled_posts: DataFrame, model: Model, folder: str) ->
     Writes the tables `scores`, which is returned, and `accuracy`, with one row for each `way`.
     """
     both = with_label(clean_corpus(labelled_posts.withColumn("raw_text", F.col("text")), "raw_text"))
-    clean = model.score(both).select("row_id", "label", F.col("polarity").alias("clean_polarity"))
-    raw = model.score(both, text="raw_text").select("row_id", F.col("polarity").alias("raw_polarity"))
+    clean = model.score(both.drop("raw_text")).select("row_id", "label", F.col("polarity").alias("clean_polarity"))
+    written = both.select("row_id", "raw_text")
+    raw = model.score(written, text="raw_text").select("row_id", F.col("polarity").alias("raw_polarity"))
     scores = clean.join(raw, "row_id").selectExpr(
         "row_id", "label", "raw_polarity", "clean_polarity", "(raw_polarity > 0.5) != (clean_polarity > 0.5) AS flipped"
     )

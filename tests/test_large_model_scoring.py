@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import pytest
 
+from moodwire import schemas
+from moodwire.jobs import scoring
 from moodwire.models.linear import LinearModel
 from moodwire.models.matrix import WEIGHTINGS, Features
 from moodwire.operators.lookup import Lookup
@@ -16,6 +18,20 @@ def model(spark):
     return LinearModel(Features(), "polarity", frame(spark, terms, "term string, idf double, weight double"), 0.1)
 
 
+@pytest.fixture
+def carried(setting, monkeypatch):
+    """The columns that each scoring carries through its shuffles."""
+    columns, parts = [], LinearModel._parts_by_text
+
+    def noting(self, texts):
+        columns.append(set(texts.select("row.*").columns))
+        return parts(self, texts)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(LinearModel, "_parts_by_text", noting)
+    return columns
+
+
 @pytest.mark.parametrize("weighting", WEIGHTINGS)
 def test_scores_are_the_same_without_a_join_for_each_term(spark, model, setting, monkeypatch, weighting):
     texts = [(1, "Sad sad\tglad 😷"), (2, None), (3, " "), (4, "unknown"), (None, "glad"), (5, "sad"), (5, "sad")]
@@ -29,3 +45,10 @@ def test_scores_are_the_same_without_a_join_for_each_term(spark, model, setting,
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.delattr(Lookup, "attach")
     assert (scores(docs), scores(docs.where("row_id = 4")), scores(docs.limit(0))) == broadcast
+
+
+def test_raw_and_clean_texts_are_scored_without_each_other(spark, model, carried, folder):
+    post = {"row_id": 1, "text": "#glad", "sentiment_category": "positive"}
+    posts = frame(spark, [post], schemas.TABLES["labelled_posts"])
+    assert [row["flipped"] for row in records(scoring.score_raw_and_clean(posts, model, folder))] == [True]
+    assert [columns & {"text", "raw_text"} for columns in carried] == [{"text"}, {"raw_text"}]
