@@ -16,8 +16,8 @@ _CATEGORIES = ("negative", "neutral", "positive")
 def rescore_posts(posts: DataFrame, model: Model, path: str) -> DataFrame:
     """Score the latest version of every post anew, and replace the table at `path` with old and new scores."""
     latest = latest_delivery(posts.selectExpr("post_id", "arrived_at", "text", "polarity AS old_polarity"))
-    new_polarity = F.when(F.isnotnull("text"), F.col("polarity"))
-    scores = model.score(latest, key="post_id").select(
+    marked, new_polarity = latest.withColumn("has_text", F.isnotnull("text")), F.expr("if(has_text, polarity, NULL)")
+    scores = model.score(marked, key="post_id", drop=["text", "arrived_at"]).select(
         "post_id",
         "old_polarity",
         sentiment_label("old_polarity").alias("old_sentiment"),

@@ -52,3 +52,11 @@ def test_raw_and_clean_texts_are_scored_without_each_other(spark, model, carried
     posts = frame(spark, [post], schemas.TABLES["labelled_posts"])
     assert [row["flipped"] for row in records(scoring.score_raw_and_clean(posts, model, folder))] == [True]
     assert [columns & {"text", "raw_text"} for columns in carried] == [{"text"}, {"raw_text"}]
+
+
+def test_rescored_posts_leave_their_texts_behind(spark, model, carried, folder):
+    deliveries = [(1, "glad"), (1, "sad"), (2, None)]
+    posts = [{"post_id": key, "arrived_at": at(hours=n), "text": text} for n, (key, text) in enumerate(deliveries)]
+    found = scoring.rescore_posts(frame(spark, posts, schemas.TABLES["posts"]), model, folder).orderBy("post_id")
+    assert [row["new_sentiment"] for row in records(found)] == ["Negative", None]
+    assert carried == [{"post_id", "old_polarity", "has_text"}]
