@@ -44,7 +44,7 @@ class Producer(CheckingJob):
 
     def consume(self, rows: DataFrame, batch_id: int) -> None:
         text = clean_for_training("text") if self.clean_first else "text"
-        posts = self.model.score(flatten(self.subscription.select(rows)), "message_id", text)
+        posts = self.model.score(flatten(self.subscription.select(rows)), "message_id", text, drop=["payload"])
         traced = posts.selectExpr("*", "message_id AS line_id", "arrived_at AS fetched_at")
         self.topics.publish(encode(with_written_times(traced), PUBLISHED_POST, schemas.POSTS_TOPIC), batch_id)
 

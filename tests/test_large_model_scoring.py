@@ -1,5 +1,6 @@
 """Scoring with a vocabulary that is too large to broadcast shuffles one narrow row for each text."""
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -8,8 +9,12 @@ from moodwire import schemas
 from moodwire.jobs import scoring
 from moodwire.models.linear import LinearModel
 from moodwire.models.matrix import WEIGHTINGS, Features
+from moodwire.models.storage import save_model
 from moodwire.operators.lookup import Lookup
-from tests.helpers import at, frame, records
+from moodwire.sources.tables import lines_as_messages, stream_input
+from moodwire.sources.topics import FileTopics
+from moodwire.streaming import producer
+from tests.helpers import at, frame, records, write_table
 
 
 @pytest.fixture
@@ -32,6 +37,20 @@ def carried(setting, monkeypatch):
     return columns
 
 
+@pytest.fixture
+def model_path(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path / "model"))
+    return str(tmp_path / "model")
+
+
+@pytest.fixture
+def lines(spark, tmp_path):
+    # This status is made up for the test.
+    payload = json.dumps({"id": 1, "text": "sad covid19", "lang": "en"})
+    write_table(tmp_path, "status_lines", [{"line_id": 1, "fetched_at": at(hours=1), "payload": payload}])
+    return lines_as_messages(stream_input(spark, str(tmp_path), "status_lines"))
+
+
 @pytest.mark.parametrize("weighting", WEIGHTINGS)
 def test_scores_are_the_same_without_a_join_for_each_term(spark, model, setting, monkeypatch, weighting):
     texts = [(1, "Sad sad\tglad 😷"), (2, None), (3, " "), (4, "unknown"), (None, "glad"), (5, "sad"), (5, "sad")]
@@ -60,3 +79,10 @@ def test_rescored_posts_leave_their_texts_behind(spark, model, carried, folder):
     found = scoring.rescore_posts(frame(spark, posts, schemas.TABLES["posts"]), model, folder).orderBy("post_id")
     assert [row["new_sentiment"] for row in records(found)] == ["Negative", None]
     assert carried == [{"post_id", "old_polarity", "has_text"}]
+
+
+def test_published_statuses_are_scored_without_their_json(spark, model_path, lines, carried, folder):
+    topics = FileTopics(spark, f"{folder}/topics")
+    producer.Producer(spark, folder, topics, model_path).drain(lines)
+    assert [json.loads(row["payload"])["polarity"] > 0.9 for row in records(topics.read(schemas.POSTS_TOPIC))] == [True]
+    assert ["payload" in columns for columns in carried] == [False]
