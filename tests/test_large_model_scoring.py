@@ -13,7 +13,7 @@ from moodwire.models.storage import save_model
 from moodwire.operators.lookup import Lookup
 from moodwire.sources.tables import lines_as_messages, stream_input
 from moodwire.sources.topics import FileTopics
-from moodwire.streaming import producer
+from moodwire.streaming import application, producer
 from tests.helpers import at, frame, records, write_table
 
 
@@ -86,3 +86,13 @@ def test_published_statuses_are_scored_without_their_json(spark, model_path, lin
     producer.Producer(spark, folder, topics, model_path).drain(lines)
     assert [json.loads(row["payload"])["polarity"] > 0.9 for row in records(topics.read(schemas.POSTS_TOPIC))] == [True]
     assert ["payload" in columns for columns in carried] == [False]
+
+
+def test_the_application_joins_no_row_for_each_term(spark, model_path, lines, setting, monkeypatch, folder):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.delattr(Lookup, "attach")
+    whole = application.Application(spark, folder, model_path)
+    whole.drain(lines)
+    assert [json.loads(row["payload"])["sentiment"] for row in records(whole.topics.read(schemas.FEED_TOPIC))] == [
+        "Negative"
+    ]
