@@ -64,7 +64,7 @@ class HourlyScores(StreamJob):
         texts = self.subscription.select(batch).where("text IS NOT NULL")
         repeats = count_by(texts, floor_time("fetched_at", HOUR).alias("hour_start"), "text")
         keyed = repeats.selectExpr("*", "sha2(concat_ws(' ', string(unix_seconds(hour_start)), text), 224) AS key")
-        scored = with_sentiment(self.model.score(keyed, "key"))
+        scored = with_sentiment(self.model.score(keyed, "key", drop=["text"]))
         per_label = (f"if(sentiment = '{label}', n, 0) AS n_{label.lower()}" for label in SENTIMENT_LABELS)
         parts = scored.selectExpr("hour_start", "n", *per_label, "n * polarity AS polarity_sum")
         self._sums.merge(_add_up_hours(parts), batch_id)

@@ -96,3 +96,11 @@ def test_the_application_joins_no_row_for_each_term(spark, model_path, lines, se
     assert [json.loads(row["payload"])["sentiment"] for row in records(whole.topics.read(schemas.FEED_TOPIC))] == [
         "Negative"
     ]
+
+
+def test_hourly_scores_leave_their_texts_behind(spark, model_path, carried, folder):
+    statuses = [{"id": n, "fetched_at": at(minutes=n), "text": "sad covid19", "lang": "en"} for n in range(3)]
+    job = producer.HourlyScores(spark, folder, model_path)
+    job.process(frame(spark, statuses, schemas.TABLES["statuses"]), 0)
+    assert [row["n_negative"] for row in records(job.hours())] == [3]
+    assert carried == [{"hour_start", "n", "key"}]
