@@ -6,14 +6,16 @@ from dataclasses import replace
 import pytest
 
 from moodwire import schemas
-from moodwire.jobs import scoring
+from moodwire.jobs import scoring, training
 from moodwire.models.linear import LinearModel
 from moodwire.models.matrix import WEIGHTINGS, Features
+from moodwire.models.search import DEFAULTS
 from moodwire.models.storage import save_model
 from moodwire.operators.lookup import Lookup
 from moodwire.sources.tables import lines_as_messages, stream_input
 from moodwire.sources.topics import FileTopics
 from moodwire.streaming import application, producer
+from tests.brute_force import small_corpus
 from tests.helpers import at, frame, records, write_table
 
 
@@ -104,3 +106,10 @@ def test_hourly_scores_leave_their_texts_behind(spark, model_path, carried, fold
     job.process(frame(spark, statuses, schemas.TABLES["statuses"]), 0)
     assert [row["n_negative"] for row in records(job.hours())] == [3]
     assert carried == [{"hour_start", "n", "key"}]
+
+
+def test_compared_models_leave_the_texts_behind(spark, carried):
+    corpus = frame(spark, small_corpus(), schemas.CORPUS)
+    compared = training.compare_candidates(corpus, {"logistic": DEFAULTS["logistic"]})
+    assert sum(row["n"] for row in records(compared)) == corpus.count()
+    assert carried == [{"row_id", "label", "split"}]
