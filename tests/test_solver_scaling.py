@@ -139,3 +139,10 @@ def test_a_weakly_penalized_logistic_fit_of_raw_counts_takes_few_steps(monkeypat
     tolerance = solver.TOLERANCES["logistic", "l1" if is_l1 else "l2"]
     block_solver.minimize(block_solver.LogisticFit(design, penalty, 100), np.zeros(1501), np.zeros(len(x)), tolerance)
     assert len(checks) * block_solver._STEPS_PER_CHECK <= steps
+
+
+def test_duals_under_a_square_penalty_are_feasible_without_a_pass_over_the_block(monkeypatch):
+    design = block_solver.Design(np.arange(2), np.arange(-1, 1), [(np.full(2, 2), np.arange(4) % 2, np.ones(4))])
+    fit = block_solver.HingeFit(design, block_solver.Penalty(np.arange(2.0), np.zeros(2), np.zeros(2)), 1)
+    monkeypatch.delattr(block_solver.Design, "by_column")
+    assert block_solver._feasible(fit, np.array([0.5, 1])).tolist() == [0.5, 0.5]
