@@ -5,6 +5,7 @@ them (Ukkonen, 1992), so similar sequences share all the others. Both filters fo
 Grams are told by a hash, whose collisions can only add candidates.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,13 @@ from pyspark.sql import functions as F
 from moodwire.llm.frames import store
 from moodwire.llm.grouping import shared_buckets
 
-# All grams together take several times the room of their text, so they are counted one share after another.
+# Words and grams take several times the room of their text, so they are shuffled one share after another.
 _SHARES = 4
 # Longer grams are rarer, but tell little once the allowed edits can spoil more than this share of them.
 _MOST_SPOILED = 0.7
+_BAG_FIELDS = [f"bits{n}" for n in range(16)]
+# Further repeats of a word share a bit, which only weakens the bound.
+_TOLD_REPEATS = 8
 
 
 class GramFilter:
@@ -26,14 +30,20 @@ class GramFilter:
         self._edits_per_word = 1 - min_similarity
         self._width = next((width for width in (3, 2) if width * self._edits_per_word <= _MOST_SPOILED), 1)
 
-    def without_loners(self, rows: DataFrame) -> DataFrame:
-        """Leave out the stored rows, told by `row`, with too many grams of their own to equal or resemble another."""
-        grams = self._grams(rows, "row")
-        shares = (grams.where(F.pmod("bucket", F.lit(_SHARES)) == share) for share in range(_SHARES))
-        counted = reduce(DataFrame.union, (store(_count_unique(share)) for share in shares))
-        unique = counted.groupBy("row").agg(F.sum("count").alias("n_unique"))
-        judged = rows.join(unique.hint("shuffle_hash"), "row", "left")
-        return judged.where(F.coalesce("n_unique", F.lit(0)) <= self._spare()).drop("n_unique")
+    def without_loners(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The `nodes` that have few enough grams of their own to resemble another, each with its `words`.
+
+        Those come from the stored `rows`, in which a `node` may repeat. Its copies don't make its grams shared.
+        """
+        counted = _in_shares(self._grams(rows, "node"), "bucket", _count_unique)
+        unique = counted.groupBy("node").agg(F.sum("count").alias("n_unique"))
+        judged = nodes.join(unique.hint("shuffle_hash"), "node", "left")
+        likely = store(judged.where(F.coalesce("n_unique", F.lit(0)) <= self._spare()).drop("n_unique"))
+
+        def with_words(share: DataFrame) -> DataFrame:
+            return share.join(likely.hint("shuffle_hash"), "node").dropDuplicates(["node"])
+
+        return _in_shares(rows.select("node", "words"), "node", with_words)
 
     def rare_gram_members(self, distinct: DataFrame, *keep: str) -> DataFrame:
         """File each `node` in a `bucket` for each of its rarest grams: the prefix filter of Xiao and others (2008).
@@ -57,10 +67,30 @@ class GramFilter:
 
     def _grams(self, rows: DataFrame, *columns: str) -> DataFrame:
         starts = rows.selectExpr(*columns, "words", f"explode(sequence({1 - self._width}, n_words - 1)) AS start")
-        words = ", ".join(f"coalesce(get(words, start + {n}), 0L)" for n in range(self._width))
-        return starts.selectExpr(*columns, f"xxhash64({words}) AS bucket")
+        words = (f"shiftrightunsigned(coalesce(get(words, start + {n}), 0L), {n})" for n in range(self._width))
+        return starts.selectExpr(*columns, f"{' ^ '.join(words)} AS bucket")
+
+
+def word_bags(distinct: DataFrame) -> DataFrame:
+    """Each `node` with a `bag` of 1,024 bits, in which every word sets one, and each of its repeats another."""
+    ordered = distinct.selectExpr("node", "explode(array(sort_array(words))) AS words")
+    repeat = " + ".join(f"int(get(words, place - {n + 1}) <=> word)" for n in range(_TOLD_REPEATS))
+    bit = f"pmod(hash(word, {repeat}), {64 * len(_BAG_FIELDS)}) AS bit"
+    bits = ordered.selectExpr("*", "posexplode(words) AS (place, word)").selectExpr("node", bit)
+    fields = (f"bit_or(if(bit DIV 64 = {n}, shiftleft(1L, bit), 0L)) AS {name}" for n, name in enumerate(_BAG_FIELDS))
+    return bits.groupBy("node").agg(F.expr(f"struct({', '.join(fields)}) AS bag"))
+
+
+def unmatched_words(bag: Column, other: Column) -> Column:
+    """At least so many words of one of the `word_bags` have no counterpart in the other, and take an edit each."""
+    return sum(F.bit_count(bag[name].bitwiseAND(F.bitwise_not(other[name]))) for name in _BAG_FIELDS)
+
+
+def _in_shares(rows: DataFrame, hashed: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    shares = (rows.where(F.pmod(hashed, F.lit(_SHARES)) == share) for share in range(_SHARES))
+    return reduce(DataFrame.union, (store(step(share)) for share in shares))
 
 
 def _count_unique(grams: DataFrame) -> DataFrame:
-    holders = grams.groupBy("bucket").agg(F.min("row").alias("row"), F.max("row").alias("last_row"))
-    return holders.where("row = last_row").groupBy("row").count()
+    holders = grams.groupBy("bucket").agg(F.min("node").alias("node"), F.max("node").alias("last_node"))
+    return holders.where("node = last_node").groupBy("node").count()

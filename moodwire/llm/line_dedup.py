@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.edit_candidates import GramFilter
+from moodwire.llm.edit_candidates import GramFilter, unmatched_words, word_bags
 from moodwire.llm.frames import Checkpoints, document_key, store, whole_row, with_group_facts, with_results
 from moodwire.llm.grouping import connect_buckets
 
@@ -64,11 +64,11 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1")
     grams, states = GramFilter(min_similarity), Checkpoints(documents.sparkSession)
     lines = states.save(_worded_lines(documents))
-    lines = states.save(grams.without_loners(lines))
-    any_words = F.first("words").alias("words")
-    distinct = store(lines.groupBy("node", "n_words").agg(F.count("*").alias("copies"), any_words))
+    nodes = store(lines.groupBy("node", "n_words").agg(F.count("*").alias("copies")))
+    distinct = grams.without_loners(lines, nodes)
+    lines = states.save(lines.select("node", *_PLACE))
 
-    members = store(_merged(_filed(distinct, grams, blocks)), narrow=True)
+    members = store(_merged(_filed(distinct, grams, blocks), word_bags(distinct)), narrow=True)
     examples = distinct.join(members.select("node").distinct().hint("shuffle_hash"), "node", "left_semi")
     similar = connect_buckets(
         members,
@@ -77,7 +77,7 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
         partial(within_edit_similarity, min_similarity=min_similarity),
     )
 
-    own_roots = similar.select("root").union(distinct.where("copies > 1").select("node")).select("root", "root")
+    own_roots = similar.select("root").union(nodes.where("copies > 1").select("node")).select("root", "root")
     groups = store(similar.union(own_roots).groupBy("node").agg(F.min("root").alias("root")), narrow=True)
     grouped = lines.join(groups.hint("shuffle_hash"), "node")
     placed = grouped.select("root", F.struct(*_PLACE).alias("place"))
@@ -87,7 +87,8 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
 
 def line_fingerprints(documents: DataFrame) -> DataFrame:
     """For each `part` of a line with words: its place, `n_words`, their hash `node`, and SimHash `low` and `high`."""
-    return _fingerprints(_worded_lines(documents), *_PLACE, "row").drop("row")
+    lines = _worded_lines(documents).withColumn("row", F.monotonically_increasing_id())
+    return _fingerprints(lines, *_PLACE, "row").drop("row")
 
 
 def spelling(words: Column) -> Column:
@@ -114,9 +115,7 @@ def _worded_lines(documents: DataFrame) -> DataFrame:
     hashes = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
     # Without an outer explode, Spark would test for words first, and so match the pattern twice.
     worded = lines.select(*_PLACE, F.explode_outer(F.array(hashes)).alias("words")).where("size(words) > 0")
-    return worded.selectExpr(
-        "*", "monotonically_increasing_id() AS row", "xxhash64(words) AS node", "size(words) AS n_words"
-    )
+    return worded.selectExpr("*", "xxhash64(words) AS node", "size(words) AS n_words")
 
 
 def _fingerprints(lines: DataFrame, *keys: str) -> DataFrame:
@@ -149,7 +148,7 @@ def _filed(distinct: DataFrame, grams: GramFilter, blocks: int) -> DataFrame:
     return store(by_gram.union(unbounded.select(by_gram.columns)))
 
 
-def _merged(filed: DataFrame) -> DataFrame:
+def _merged(filed: DataFrame, bags: DataFrame) -> DataFrame:
     """The members of shared buckets, with their `traits`. Buckets with the same lowest and highest node become one.
 
     Near copies share most of their buckets, and would meet in each. Merging parts no two lines that met before.
@@ -158,14 +157,16 @@ def _merged(filed: DataFrame) -> DataFrame:
     ends = {"lowest": F.min("node"), "highest": F.max("node")}
     shared = with_group_facts(filed, ["bucket"], ends, "node", having="lowest < highest")
     merged = shared.withColumn("bucket", F.xxhash64(*ends)).groupBy("bucket", "node", "n_words", "copies")
-    members = merged.agg(F.max("shareable").alias("shareable"))
-    return members.selectExpr("bucket", "node", "struct(n_words, shareable) AS traits", "-copies AS rank")
+    members = merged.agg(F.max("shareable").alias("shareable")).join(bags.hint("shuffle_hash"), "node")
+    return members.selectExpr("bucket", "node", "struct(n_words, shareable, bag) AS traits", "-copies AS rank")
 
 
 def _plausible(a: Column, b: Column, grams: GramFilter, min_similarity: float) -> Column:
     edits = _allowed_edits(a["n_words"], b["n_words"], min_similarity)
-    needed = grams.n_grams(F.greatest(a["n_words"], b["n_words"]), edits)
-    return (F.abs(a["n_words"] - b["n_words"]) <= edits) & (F.least(a["shareable"], b["shareable"]) >= needed)
+    longer = F.greatest(a["n_words"], b["n_words"])
+    has_grams = F.least(a["shareable"], b["shareable"]) >= grams.n_grams(longer, edits)
+    matched = F.least(*(one["n_words"] - unmatched_words(one["bag"], other["bag"]) for one, other in ((a, b), (b, a))))
+    return has_grams & (longer - matched <= edits)
 
 
 def _allowed_edits(size_a: Column, size_b: Column, min_similarity: float) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.llm import line_dedup
+from moodwire.llm.edit_candidates import GramFilter
 from moodwire.llm.grouping import connect_buckets
 from moodwire.llm.line_dedup import (
     keep_novel_text,
@@ -111,6 +112,32 @@ def test_near_copies_meet_in_few_buckets_however_many_runs_of_words_they_share(s
     assert memberships[0] < 20 * len(variants)
 
 
+def test_lines_with_only_exact_copies_are_not_searched_for_similar_ones(spark, monkeypatch):
+    searched, members = [], GramFilter.rare_gram_members
+
+    def counting(self, distinct, *keep):
+        searched.append(distinct.count())
+        return members(self, distinct, *keep)
+
+    monkeypatch.setattr(GramFilter, "rare_gram_members", counting)
+    lines = [" ".join(f"w{line}x{n}" for n in range(20)) for line in range(10)]
+    found = records(keep_novel_text(documents(spark, numbered([*lines, *lines, f"{lines[0]} end"]))))
+    assert sorted(row["doc_id"] for row in found) == list(range(10)) and searched == [2]
+
+
+def test_lines_that_only_share_a_passage_are_told_apart_without_their_edit_distance(spark, monkeypatch):
+    passage, compared = [f"w{n}" for n in range(60)], []
+    lines = [[*(f"own{line}x{n}" for n in range(30)), *passage] for line in range(40)]
+
+    def counting(pairs, min_similarity):
+        compared.append(pairs.count())
+        return within_edit_similarity(pairs, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "within_edit_similarity", counting)
+    found = records(keep_novel_text(documents(spark, numbered(map(" ".join, [*lines, lines[7][18:]])))))
+    assert sorted(row["doc_id"] for row in found) == list(range(40)) and sum(compared) < len(lines)
+
+
 def test_punctuation_and_spaces_beyond_ascii_separate_words(spark):
     # These lines are made up for the test.
     first = 'Say "good day"\n你好,世界\n• — •\ncafé'
