@@ -1,7 +1,10 @@
 """Scoring the live status feed with a saved model."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodwire import schemas
 from moodwire.functions.clock import HOUR, floor_time
@@ -12,6 +15,7 @@ from moodwire.operators.counts import count_by
 from moodwire.operators.messages import encode, with_written_times
 from moodwire.operators.statuses import TRACKED, Subscription, decode_statuses, flatten
 from moodwire.operators.trends import BREAKDOWN, combine_breakdowns, with_sentiment
+from moodwire.sources.folders import materialize
 from moodwire.sources.outputs import MergedTable
 from moodwire.sources.topics import Topics
 from moodwire.streaming.job import CheckingJob, StreamJob
@@ -59,11 +63,21 @@ class HourlyScores(StreamJob):
         schema = f"hour_start timestamp, {', '.join(f'{name} bigint' for name in BREAKDOWN)}, polarity_sum double"
         self._sums = MergedTable(spark, f"{folder}/hours", schema, _add_up_hours)
 
+    def start(self, source: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        """Texts are picked in the stream's own plan. A batch would bring every nested column of every status."""
+        return [self._start_query("main", self._texts(source), self._add_texts, every)]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._add_texts(self._texts(batch), batch_id)
+
+    def _texts(self, statuses: DataFrame) -> DataFrame:
+        tracked = self.subscription.select(statuses).where("text IS NOT NULL")
+        return tracked.select(floor_time("fetched_at", HOUR).alias("hour_start"), "text")
+
+    def _add_texts(self, texts: DataFrame, batch_id: int) -> None:
         """Score each text once per hour, however often it was reposted."""
-        texts = self.subscription.select(batch).where("text IS NOT NULL")
-        repeats = count_by(texts, floor_time("fetched_at", HOUR).alias("hour_start"), "text")
-        keyed = repeats.selectExpr("*", "sha2(concat_ws(' ', string(unix_seconds(hour_start)), text), 224) AS key")
+        # Storing the texts fixes their keys, and a large model passes over them several times.
+        keyed = materialize(count_by(texts, "hour_start", "text").withColumn("key", F.monotonically_increasing_id()))
         scored = with_sentiment(self.model.score(keyed, "key", drop=["text"]))
         per_label = (f"if(sentiment = '{label}', n, 0) AS n_{label.lower()}" for label in SENTIMENT_LABELS)
         parts = scored.selectExpr("hour_start", "n", *per_label, "n * polarity AS polarity_sum")

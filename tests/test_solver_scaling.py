@@ -146,3 +146,17 @@ def test_duals_under_a_square_penalty_are_feasible_without_a_pass_over_the_block
     fit = block_solver.HingeFit(design, block_solver.Penalty(np.arange(2.0), np.zeros(2), np.zeros(2)), 1)
     monkeypatch.delattr(block_solver.Design, "by_column")
     assert block_solver._feasible(fit, np.array([0.5, 1])).tolist() == [0.5, 0.5]
+
+
+def test_a_smooth_fit_mixes_its_rounds_as_soon_as_it_is_near_its_minimum(spark, setting, monkeypatch):
+    draw, mixed, mix = np.random.default_rng(0), [], solver._mix
+    x = 0.3 * (draw.random((3000, 300)) < 1 / np.arange(2, 302))
+    labels = draw.logistic(size=len(x)) < x @ draw.normal(0, 12, 300)
+    setting(solver.BLOCK_ENTRIES_SETTING, 6000)
+    monkeypatch.setattr(solver, "_mix", lambda totals: mixed.append(len(mix(totals))) or mix(totals))
+    weights = np.zeros(301)
+    for row in records(solver.fit_weights(matrix_of(spark, x, labels), [Objective("logistic", "l2", 1)])):
+        weights[row["index"]] = row["weight"]
+    best = brute_force.logistic_optimum(x, 2.0 * labels - 1, "l2", 1, steps=2000)
+    found, least = (brute_force.objective(x, 2.0 * labels - 1, *own) for own in ((weights[:-1], weights[-1]), best))
+    assert max(mixed[:8]) > 1 and found <= least * (1 + 1e-7)
