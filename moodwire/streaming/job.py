@@ -86,11 +86,11 @@ class CheckingJob(StreamJob):
 
     def process_checked(self, checked: DataFrame, batch_id: int) -> None:
         """Handle a micro-batch that `check` has been applied to."""
-        outputs = [
-            lambda: self.consume(accepted(checked), batch_id),
-            lambda: self.rejects.append_if_any(rejected(checked), batch_id),
-        ]
+        outputs = [lambda: self.consume(accepted(checked), batch_id)]
         with cached(checked):
+            # Counting fills the cache. Outputs that raced to fill it would decode twice, or hold cores while waiting.
+            if rejected(checked).count():
+                outputs.append(lambda: self.rejects.append(rejected(checked), batch_id))
             in_parallel(checked.sparkSession, outputs)
 
 

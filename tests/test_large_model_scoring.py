@@ -113,3 +113,8 @@ def test_compared_models_leave_the_texts_behind(spark, carried):
     compared = training.compare_candidates(corpus, {"logistic": DEFAULTS["logistic"]})
     assert sum(row["n"] for row in records(compared)) == corpus.count()
     assert carried == [{"row_id", "label", "split"}]
+
+
+def test_texts_are_not_grouped_again_once_their_parts_are_added_up(spark, model, carried, capsys):
+    model.score(frame(spark, [{"row_id": 1, "text": "sad"}], "row_id bigint, text string")).explain()
+    assert carried and "Aggregate" not in capsys.readouterr().out
