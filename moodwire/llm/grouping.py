@@ -95,10 +95,12 @@ def _draw_leaders(members: DataFrame, links: DataFrame, leaders: int) -> DataFra
     A node follows the leader of the largest bucket in which it was linked, its `root`, or else itself.
     """
     groups = links.groupBy("node").agg(F.expr("min(struct(-size, leader)).leader AS root"))
-    placed = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    weighed = with_group_facts(placed, ["bucket", "root"], {"peers": F.count("*")}, "node")
-    facts = {"size": F.count("*"), "largest": F.max(F.struct("peers", "root"))}
-    split = with_group_facts(weighed, ["bucket"], facts, "node", having="size > largest.peers")
+    placed = store(members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), narrow=True)
+    # Followings ride along as rows without a node, so that their sizes need no join of their own.
+    followings = placed.groupBy("bucket", "root").agg(F.count("*").alias("peers"))
+    both = placed.unionByName(followings, allowMissingColumns=True)
+    facts = {"size": F.count("node"), "largest": F.max(F.struct("peers", "root"))}
+    split = with_group_facts(both, ["bucket"], facts, "node", having="size > largest.peers").where("node IS NOT NULL")
     outsiders = F.col("size") - F.col("largest.peers")
     drawn = uniform_draw("node", F.lit(leaders)) * outsiders <= leaders
     leads = (F.col("root") != F.col("largest.root")) & drawn

@@ -66,6 +66,7 @@ class LanguageModel:
 
     trees: Broadcast
     order: int
+    has_languages: bool
 
     @classmethod
     def fit(cls, documents: DataFrame, order: int = 4, sample_bytes: int = 2**24) -> "LanguageModel":
@@ -80,11 +81,7 @@ class LanguageModel:
         sample = bounded_sample(labelled, sample_bytes, F.col("lang")).select("lang", F.make_valid_utf8("text"))
         counted = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
         counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-        trees = {}
-        for language in sorted(counts["lang"].unique().to_pylist()):
-            own = counts.filter(pc.field("lang") == language)
-            trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-        return cls(share(documents.sparkSession, trees), order)
+        return cls(share(documents.sparkSession, _grow_trees, counts, order), order, len(counts) > 0)
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred`, its posterior probability `score`, and its `bits_per_byte`, from the whole `text` alone.
@@ -102,7 +99,7 @@ class LanguageModel:
         """
         verdict = self._verdict()
         recognized = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
-        return documents.where(recognized if self.trees.value else _has_letter())
+        return documents.where(recognized if self.has_languages else _has_letter())
 
     def _verdict(self) -> Column:
         unknown = F.struct(
@@ -110,7 +107,7 @@ class LanguageModel:
             F.lit(0.0).alias("score"),
             F.lit(None).cast("double").alias("bits_per_byte"),
         )
-        if not self.trees.value:
+        if not self.has_languages:
             return unknown
         measure = partial(_best_languages, self.trees, self.order)
         best = scan_texts(F.col("text"), measure, "lang_pred string, score double, bits_per_byte double")
@@ -135,6 +132,14 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": counts})
 
 
+def _grow_trees(counts: pa.Table, order: int) -> dict[str, ContextTree]:
+    trees = {}
+    for language in sorted(counts["lang"].unique().to_pylist()):
+        own = counts.filter(pc.equal(counts["lang"], language))
+        trees[language] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
+    return trees
+
+
 def _best_languages(trees: Broadcast, order: int, block: TextBlock) -> dict:
     encoded = pa.array(byte_grams(block, order)).dictionary_encode()
     grams, gram_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)

@@ -74,3 +74,10 @@ def test_either_table_may_be_empty(spark):
     rows = documents(spark, numbered(["zebra"]))
     assert records(Decontaminator(benchmark(spark, [])).drop_documents(rows)) == records(rows)
     assert records(Decontaminator(benchmark(spark)).annotate(documents(spark, []))) == []
+
+
+def test_the_index_is_only_built_in_the_tasks_that_use_it(spark, monkeypatch):
+    built, build = [], BenchmarkIndex.__init__
+    monkeypatch.setattr(BenchmarkIndex, "__init__", lambda *given: built.append(1) or build(*given))
+    kept = Decontaminator(benchmark(spark)).drop_documents(documents(spark, numbered([QUESTION, "harmless"])))
+    assert [row["text"] for row in records(kept)] == ["harmless"] and not built

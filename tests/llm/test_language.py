@@ -90,3 +90,10 @@ def test_a_model_of_an_empty_table_names_no_language(spark, model):
     assert [row["lang_pred"] for row in records(blank.identify(rows))] == ["und", "und"]
     assert records(blank.keep_recognized(rows)) == records(rows)[:1]
     assert records(model.identify(empty)) == []
+
+
+def test_trees_are_only_grown_in_the_tasks_that_use_them(spark, monkeypatch):
+    grown, grow = [], ContextTree.__init__
+    monkeypatch.setattr(ContextTree, "__init__", lambda *given: grown.append(1) or grow(*given))
+    rows = documents(spark, TRAINING)
+    assert LanguageModel.fit(rows, ORDER).keep_recognized(rows).count() == len(TRAINING) and not grown
