@@ -15,7 +15,7 @@ from moodwire.llm.frames import store
 from moodwire.llm.grouping import shared_buckets
 
 # Words and grams take several times the room of their text, so they are shuffled one share after another.
-_SHARES = 4
+_WORD_SHARES, _GRAM_SHARES = 2, 4
 # Longer grams are rarer, but tell little once the allowed edits can spoil more than this share of them.
 _MOST_SPOILED = 0.7
 _BAG_FIELDS = [f"bits{n}" for n in range(16)]
@@ -30,20 +30,17 @@ class GramFilter:
         self._edits_per_word = 1 - min_similarity
         self._width = next((width for width in (3, 2) if width * self._edits_per_word <= _MOST_SPOILED), 1)
 
-    def without_loners(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The `nodes` that have few enough grams of their own to resemble another, each with its `words`.
+    def without_loners(self, rows: DataFrame) -> DataFrame:
+        """Each `node` that has several `copies`, or few enough grams of its own that it `may_resemble` another.
 
-        Those come from the stored `rows`, in which a `node` may repeat. Its copies don't make its grams shared.
+        The `rows` should be stored. A node's copies among them don't make its grams shared.
         """
-        counted = _in_shares(self._grams(rows, "node"), "bucket", _count_unique)
-        unique = counted.groupBy("node").agg(F.sum("count").alias("n_unique"))
-        judged = nodes.join(unique.hint("shuffle_hash"), "node", "left")
-        likely = store(judged.where(F.coalesce("n_unique", F.lit(0)) <= self._spare()).drop("n_unique"))
-
-        def with_words(share: DataFrame) -> DataFrame:
-            return share.join(likely.hint("shuffle_hash"), "node").dropDuplicates(["node"])
-
-        return _in_shares(rows.select("node", "words"), "node", with_words)
+        counted = _in_shares(self._grams(rows, "node"), "bucket", _GRAM_SHARES, _count_unique)
+        both = rows.select("node", "n_words").unionByName(counted, allowMissingColumns=True)
+        sums = "max(n_words) AS n_words", "count(n_words) AS copies", "nvl(sum(count), 0) AS n_unique"
+        nodes = both.groupBy("node").agg(*map(F.expr, sums))
+        judged = nodes.withColumn("may_resemble", F.col("n_unique") <= self._spare())
+        return store(judged.where("may_resemble OR copies > 1").drop("n_unique"))
 
     def rare_gram_members(self, distinct: DataFrame, *keep: str) -> DataFrame:
         """File each `node` in a `bucket` for each of its rarest grams: the prefix filter of Xiao and others (2008).
@@ -71,6 +68,15 @@ class GramFilter:
         return starts.selectExpr(*columns, f"{' ^ '.join(words)} AS bucket")
 
 
+def with_words(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `nodes`, each with the `words` of one of its stored `rows`."""
+
+    def of_share(share: DataFrame) -> DataFrame:
+        return share.join(nodes.hint("shuffle_hash"), "node").dropDuplicates(["node"])
+
+    return _in_shares(rows.select("node", "words"), "node", _WORD_SHARES, of_share)
+
+
 def word_bags(distinct: DataFrame) -> DataFrame:
     """Each `node` with a `bag` of 1,024 bits, in which every word sets one, and each of its repeats another."""
     ordered = distinct.selectExpr("node", "explode(array(sort_array(words))) AS words")
@@ -86,8 +92,8 @@ def unmatched_words(bag: Column, other: Column) -> Column:
     return sum(F.bit_count(bag[name].bitwiseAND(F.bitwise_not(other[name]))) for name in _BAG_FIELDS)
 
 
-def _in_shares(rows: DataFrame, hashed: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    shares = (rows.where(F.pmod(hashed, F.lit(_SHARES)) == share) for share in range(_SHARES))
+def _in_shares(rows: DataFrame, hashed: str, count: int, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    shares = (rows.where(F.pmod(hashed, F.lit(count)) == share) for share in range(count))
     return reduce(DataFrame.union, (store(step(share)) for share in shares))
 
 

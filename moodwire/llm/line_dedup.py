@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.llm.edit_candidates import GramFilter, unmatched_words, word_bags
+from moodwire.llm.edit_candidates import GramFilter, unmatched_words, with_words, word_bags
 from moodwire.llm.frames import Checkpoints, document_key, store, whole_row, with_group_facts, with_results
 from moodwire.llm.grouping import connect_buckets
 
@@ -64,8 +64,8 @@ def repeated_lines(documents: DataFrame, min_similarity: float = 0.8, blocks: in
         raise ValueError("min_similarity must be above 0 and at most 1, and blocks at least 1")
     grams, states = GramFilter(min_similarity), Checkpoints(documents.sparkSession)
     lines = states.save(_worded_lines(documents))
-    nodes = store(lines.groupBy("node", "n_words").agg(F.count("*").alias("copies")))
-    distinct = grams.without_loners(lines, nodes)
+    nodes = grams.without_loners(lines)
+    distinct = with_words(nodes.where("may_resemble").drop("may_resemble"), lines)
     lines = states.save(lines.select("node", *_PLACE))
 
     members = store(_merged(_filed(distinct, grams, blocks), word_bags(distinct)), narrow=True)

@@ -69,3 +69,12 @@ def test_a_large_bucket_of_copies_takes_far_fewer_than_all_pairs_even_behind_an_
     confirmed = []
     assert connect(spark, [range(2000)], [99] + [0] * 1999, confirmed) == dict.fromkeys(range(2, 2000), 1)
     assert confirmed[0] == 1999 and sum(confirmed) < 2000 * 1999 / 2 / 10
+
+
+def test_groups_of_any_size_get_their_facts_without_trying_every_salt(spark, capsys):
+    rows = spark.range(40_000).selectExpr("id", "if(id < 1000, -1 - id, int(sqrt(id - 1000))) AS key")
+    found = with_group_facts(rows, ["key"], {"n": F.count("*")}, "id")
+    expected = rows.join(rows.groupBy("key").count(), "key")
+    assert sorted(found.select("key", "id", "n").collect()) == sorted(expected.collect())
+    found.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
